@@ -1,0 +1,17 @@
+"""Independent writes of one job, side by side."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def together(spark: SparkSession, *actions: Callable) -> list:
+    """Run Spark actions at once, so that one's last tasks do not leave the cluster idle.
+
+    Returns their results in order, or raises the first failure once all have ended.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
