@@ -181,7 +181,7 @@ def _as_text(index: Column) -> Column:
     return F.lower(F.hex(index))
 
 
-def point_to_cell(latitude: Column, longitude: Column, resolution: int) -> Column:
+def point_to_cell(latitude: Column | str, longitude: Column | str, resolution: int) -> Column:
     """The cell that holds the point, in lower-case hexadecimal; null off the globe."""
     if not 0 <= resolution <= 15:
         raise ValueError(f"H3 resolutions run from 0 to 15, not {resolution}")

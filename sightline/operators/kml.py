@@ -141,7 +141,6 @@ def rejected_documents(validated: DataFrame) -> DataFrame:
 
 def map_entries(validated: DataFrame) -> DataFrame:
     """``document_id``, ``pos`` and the map entry of each position in the accepted documents."""
-    latitude, longitude = F.col("latitude"), F.col("longitude")
     return (
         validated.where("verdict = 'ok'")
         .select("document_id", "downloaded_at", F.posexplode(F.arrays_zip(*_PATHS)))
@@ -156,7 +155,7 @@ def map_entries(validated: DataFrame) -> DataFrame:
             _degrees(F.col("col.longitudes")).alias("longitude"),
             "downloaded_at",
         )
-        .withColumn("hexid", point_to_cell(latitude, longitude, CELL_RESOLUTION))
+        .withColumn("hexid", point_to_cell("latitude", "longitude", CELL_RESOLUTION))
         .withColumn("extraction_date", F.to_date("downloaded_at"))
         .drop("downloaded_at")
     )
