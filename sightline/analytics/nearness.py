@@ -90,20 +90,23 @@ def hotspots(entries: DataFrame, within_m: float = 500, min_neighbours: int = 4)
     # A cell with enough sightings is all core, so only the points of the others count neighbours.
     cell_weights = points.groupBy("cell").agg(F.sum("point.weight").alias("weight"))
     thin_cells = cell_weights.where(F.col("weight") <= min_neighbours)
-    lonely = materialize(
-        radius.neighbours(lookup(points, thin_cells, ["cell"], "semi"), points)
-        .groupBy(F.col("seeker").alias("point"))
+    thin = materialize(lookup(points, thin_cells, ["cell"], "semi").select("point"))
+    few_neighbours = materialize(
+        radius.neighbours(thin, points)
+        .groupBy("seeker.number")
         .agg(F.sum("target.weight").alias("weight"))
         .where(F.col("weight") <= min_neighbours)
-        .select("point")
+        .select("number")
     )
-    core = materialize(proximity.chains(points.join(lonely, "point", "anti"), within_m))
+    same_point = F.expr("point.number = number")
+    core = materialize(proximity.chains(points.join(few_neighbours, same_point, "anti"), within_m))
     named = core.select(F.col("point").withField("chain", F.col("chain")).alias("point"))
     border = (
-        radius.neighbours(lonely, named)
-        .groupBy(F.col("seeker").alias("point"))
+        radius.neighbours(points.join(few_neighbours, same_point, "semi"), named)
+        .groupBy("seeker.number")
         .agg(F.min("target.chain").alias("chain"), F.lit("border").alias("role"))
-        .join(points, "point")
+        .join(points, same_point)
+        .drop("number")
     )
     members = materialize(border).unionByName(core.withColumn("role", F.lit("core")))
     sizes = members.groupBy("chain").agg(F.sum("point.weight").alias("hotspot_size"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.functions.sphere import distance_m, on_globe
-from sightline.functions.text import fingerprint
 from sightline.operators.lookups import cached_keys
 from sightline.operators.merge import MAP_RULE, REPORT_RULE, first_per_key
 from sightline.operators.ordered import scan_groups
@@ -62,7 +61,7 @@ def version_timeline(history: DataFrame, scraped: DataFrame) -> DataFrame:
     keys, order = ["report_number"], ["pulled_datetime"]
     split = bool(hot_keys(rivals, keys))
     scrapes = first_per_key(rivals, keys + order, REPORT_RULE.order("is_new", "arrival")).select(
-        *keys, *order, "report_class", "observed", fingerprint(*REPORT_CONTENT).alias("content")
+        *keys, *order, F.struct(*REPORT_CONTENT).alias("content")
     )
     compared = scan_groups(
         scrapes,
@@ -72,9 +71,12 @@ def version_timeline(history: DataFrame, scraped: DataFrame) -> DataFrame:
         previous={"content_before": "content"},
         following={"next_scrape": "pulled_datetime"},
     )
-    starts_version = F.expr("int(content IS DISTINCT FROM content_before)")
+    starts = "int(content IS DISTINCT FROM content_before) AS starts"
+    marked = compared.selectExpr(
+        *keys, *order, "next_scrape", "content.report_class", "content.observed", starts
+    )
     return (
-        scan_groups(compared, keys, order, split=split, totals={"version": starts_version})
+        scan_groups(marked, keys, order, split=split, totals={"version": F.col("starts")})
         .groupBy(*keys, F.col("version").cast("int"))
         .agg(
             F.min("pulled_datetime").alias("valid_from"),

@@ -46,7 +46,8 @@ def null_if_spelled_out(text: Column | str) -> Column:
 
 def parse_decimal(text: Column | str, number_type: str = "double") -> Column:
     """The number that ``text`` spells, else null. A cast would also take ``NaN`` or ``1d``."""
-    return F.when(F.rlike(text, F.lit(_DECIMAL)), F.concat(text)).cast(number_type)
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(text.rlike(_DECIMAL), text).cast(number_type)
 
 
 def words(text: Column | str) -> Column:

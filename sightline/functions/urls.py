@@ -3,16 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Scheme, authority, path and query, each with its delimiter so that absent differs from empty.
-_PARTS = r"\A([A-Za-z][A-Za-z0-9+.\-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?"
-_HOST = r"\A(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^:/?#]*)"
+_SCHEME = r"[A-Za-z][A-Za-z0-9+.\-]*:"
+_ORIGIN = rf"\A(?:{_SCHEME})?(?://[^/?#]*+)?+"
+# Groups: origin, path, query with its question mark.
+_PARTS = rf"({_ORIGIN})([^?#]*)([^#]*)"
+_HOST = rf"\A(?:{_SCHEME})?//(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^:/?#]*)"
 
 
 def _parts(url: Column | str) -> list[Column]:
-    return [F.regexp_extract(url, _PARTS, group) for group in (1, 2, 3, 4)]
+    return [F.regexp_extract(url, _PARTS, group) for group in (1, 2, 3)]
 
 
-def _without_dot_segments(path: Column) -> Column:
+def _without_dot_segments(url: Column) -> Column:
     def step(kept: Column, segment: Column) -> Column:
         return (
             F.when(segment == "/.", kept)
@@ -20,34 +22,36 @@ def _without_dot_segments(path: Column) -> Column:
             .otherwise(F.concat(kept, segment))
         )
 
+    origin, path, query = _parts(url)
     closed = F.regexp_replace(path, r"((?:\A|/)\.\.?)\z", "$1/")
     rooted = F.regexp_replace(closed, r"\A(?:\.\.?/)++", "")
-    resolved = F.aggregate(F.split(rooted, "(?=/)"), F.lit(""), step)
-    return F.when(path.rlike(r"(?:\A|/)\.\.?(?:/|\z)"), resolved).otherwise(path)
+    return F.concat(origin, F.aggregate(F.split(rooted, "(?=/)"), F.lit(""), step), query)
 
 
 def resolve_url(base: Column | str, href: Column | str) -> Column:
     """The absolute form of ``href`` on the page ``base``, without its fragment."""
-    scheme, authority, path, query = _parts(href)
-    base_scheme, base_authority, base_path, base_query = _parts(base)
-    empty = F.lit("")
-    own_origin = F.concat(scheme, authority) != ""
-    base_folder = F.when((base_authority != "") & (base_path == ""), "/").otherwise(
-        F.regexp_extract(base_path, r"(?s)\A.*/", 0)
-    )
-    full_path = F.when(own_origin | path.startswith("/"), path).otherwise(
-        F.concat(base_folder, path)
+
+    def start_of_base(pattern: str) -> Column:
+        return F.regexp_extract(base, pattern, 0)
+
+    link = F.substring_index(href, "#", 1)
+    folder = F.coalesce(
+        F.regexp_substr(base, F.lit(f"{_ORIGIN}[^?#]*/")), F.concat(url_origin(base), F.lit("/"))
     )
-    same_page = F.concat(
-        base_scheme, base_authority, base_path, F.coalesce(F.nullif(query, empty), base_query)
+    inherited = (
+        F.when(link.startswith("//"), start_of_base(rf"\A{_SCHEME}"))
+        .when(link.startswith("/"), url_origin(base))
+        .when(link.rlike(rf"\A{_SCHEME}"), "")
+        .otherwise(folder)
     )
-    other_page = F.concat(
-        F.coalesce(F.nullif(scheme, empty), base_scheme),
-        F.when(own_origin, authority).otherwise(base_authority),
-        F.get(F.transform(F.array(full_path), _without_dot_segments), 0),
-        query,
+    joined = F.concat(inherited, link)
+    both = F.concat(base, F.lit("/"), link)
+    return (
+        F.when(link == "", F.substring_index(base, "#", 1))
+        .when(link.startswith("?"), F.concat(start_of_base("[^?#]*"), link))
+        .when(both.contains("/.") | both.contains(":."), _without_dot_segments(joined))
+        .otherwise(joined)
     )
-    return F.when(own_origin | (path != ""), other_page).otherwise(same_page)
 
 
 def url_host(url: Column | str) -> Column:
@@ -57,10 +61,10 @@ def url_host(url: Column | str) -> Column:
 
 def url_origin(url: Column | str) -> Column:
     """Scheme and authority, such as ``https://example.org:8443``."""
-    return F.concat(*_parts(url)[:2])
+    return F.regexp_extract(url, _ORIGIN, 0)
 
 
 def request_target(url: Column | str) -> Column:
     """Path and query, as they are sent to the host."""
-    _, _, path, query = _parts(url)
+    _, path, query = _parts(url)
     return F.concat(F.coalesce(F.nullif(path, F.lit("")), F.lit("/")), query)

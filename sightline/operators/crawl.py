@@ -45,18 +45,20 @@ class Level:
     fetches: DataFrame
 
 
+def _screened(web: Web, urls: DataFrame) -> DataFrame:
+    return materialize(with_permission(urls, web.robots(urls)))
+
+
 def crawl(web: Web, start_urls: DataFrame, hops: Sequence[Hop] = FULL_CRAWL) -> list[Level]:
     """Visit the start URLs and follow the hops; no URL is requested twice or against its rules."""
     levels: list[Level] = []
-    seen: list[DataFrame] = []
     for hop in (None, *hops):
         found = (hop.follow(levels[-1].fetches) if hop else start_urls).select("url").distinct()
-        if seen:
-            found = found.join(reduce(DataFrame.union, seen), "url", "anti")
-        seen.append(materialize(found))
-        hosted = seen[-1].withColumn("host", url_host("url"))
-        urls = with_permission(hosted, web.robots(hosted))
-        levels.append(Level(urls, web.fetch(urls.where("allowed").drop("allowed"))))
+        if levels:
+            seen = reduce(DataFrame.union, (level.urls.select("url") for level in levels))
+            found = found.join(seen, "url", "anti")
+        urls = _screened(web, found.withColumn("host", url_host("url")))
+        levels.append(Level(urls, web.fetch(urls.where("allowed"))))
     return levels
 
 
@@ -83,7 +85,7 @@ def fetch_politely(web: Web, urls: DataFrame, delay_ms: int = CRAWL_DELAY_MS) ->
 
     ``earliest_ms`` is the URL's slot in a schedule that asks each host in the order of its URLs.
     """
-    screened = materialize(with_permission(urls, web.robots(urls)))
+    screened = _screened(web, urls)
     queued = with_position(
         screened.where("allowed"), ["host"], ["url"], split=bool(hot_keys(screened, ["host"]))
     ).withColumn("earliest_ms", (F.col("position") - 1) * delay_ms)

@@ -15,8 +15,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sightline.operators.skew import join_evenly, lookup
-from sightline.sources.scratch import materialize, materialize_counted, materialize_measured
+from sightline.operators.skew import hot_key_rows, join_evenly, lookup
+from sightline.sources.scratch import materialize, materialize_measured
 
 CROWD_SETTING = "spark.sightline.cubeCrowd"
 
@@ -57,9 +57,11 @@ def _placed(targets: DataFrame, sizes: Iterable[float]) -> DataFrame:
     return sized.withColumn("cube", cube_of("target", "_size"))
 
 
-def meet(probes: DataFrame, targets: DataFrame, sizes: Iterable[float]) -> DataFrame:
+def meet(
+    probes: DataFrame, targets: DataFrame, sizes: Iterable[float], few_probes: bool
+) -> DataFrame:
     """``(seeker, target)`` within reach. In each cube, at least one side must be few."""
-    pairs = join_evenly(probes, _placed(targets, sizes), ["cube"])
+    pairs = join_evenly(_placed(targets, sizes), probes, ["cube"], right_repeats=not few_probes)
     return pairs.where(chord() <= F.col("reach")).select("seeker", "target")
 
 
@@ -91,18 +93,22 @@ def meet_splitting(
     crowd = int(probes.sparkSession.conf.get(CROWD_SETTING, "128"))
 
     def crowded_cubes(rows: DataFrame) -> tuple[DataFrame, int]:
-        counts = rows.groupBy("cube").count()
-        return materialize_counted(counts.where(F.col("count") > crowd).select("cube"))
+        counts = rows.groupBy("cube").count().where(F.col("count") > crowd)
+        crowded, measured = materialize_measured(counts, most=F.max("count"))
+        return crowded, measured["most"] or 0
 
-    settled, all_sizes = [], set(sizes)
+    settled, all_sizes, few_probes = [], set(sizes), True
     while True:
-        busy, found = crowded_cubes(probes.where(F.col("size") > _SMALLEST_CUBE_M))
-        if found:
-            busy, found = crowded_cubes(lookup(_placed(targets, sizes), busy, ["cube"], "semi"))
-        if not found:
-            return meet(reduce(DataFrame.unionByName, settled, probes), targets, all_sizes)
+        busy, most = crowded_cubes(probes)
+        few_probes &= most < hot_key_rows(probes)
+        if most:
+            splittable = _placed(targets, (size for size in sizes if size > _SMALLEST_CUBE_M))
+            busy, most = crowded_cubes(lookup(splittable, busy, ["cube"], "semi"))
+        if not most:
+            all_probes = reduce(DataFrame.unionByName, settled, probes)
+            return meet(all_probes, targets, all_sizes, few_probes)
         settled.append(lookup(probes, busy, ["cube"], "anti"))
-        parts = materialize(_parts(lookup(_placed(targets, sizes), busy, ["cube"], "semi")))
+        parts = materialize(_parts(lookup(splittable, busy, ["cube"], "semi")))
         beside_parts = join_evenly(probes, parts, ["cube"], right_repeats=False)
         followed = prune(beside_parts.where(part_within_reach())).selectExpr(
             "seeker", "reach", f"size / {SPLIT_FACTOR} AS size", "part AS cube"

@@ -2,64 +2,74 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightline.functions.sphere import EARTH_RADIUS_M
 from sightline.operators.skew import lookup
 
+_TILE = ["tile_row", "tile_column"]
+# Half a tile's diagonal and half a band's height add up to less than the tolerance.
+_TILES_PER_TOLERANCE, _TILES_PER_BAND = 5, 8
+_BANDS_PER_STRIPE = 8
+
 
 def neighbour_counts(rows: DataFrame, within_m: float, tolerance_m: float) -> DataFrame:
     """Add ``neighbours``: the other rows within ``within_m``, give or take ``tolerance_m``.
 
-    A row asks from the centre of its small tile, and is counted on the centre line of its band;
-    the two moves together stay under the tolerance. A circle cuts each line in one stretch, whose
-    count is the difference of two running sums. Both sides are reduced to tiles first, so the size
-    of a band is limited by the grid and not by the data.
+    A row asks from the centre of its small tile, and is counted on the centre line of its band. A
+    circle cuts each line in one stretch, whose count is the difference of two running sums. A task
+    takes one stripe of bands with the tiles around it; as rows are reduced to tiles first, the grid
+    limits its size and the data does not.
     """
-    columns = math.ceil(2 * math.pi * EARTH_RADIUS_M / (0.2 * tolerance_m))
-    tile, band = 2 * math.pi / columns, 1.6 * tolerance_m / EARTH_RADIUS_M
-    angle = within_m / EARTH_RADIUS_M
+    columns = math.ceil(2 * math.pi * EARTH_RADIUS_M * _TILES_PER_TOLERANCE / tolerance_m)
+    tile, angle = 2 * math.pi / columns, within_m / EARTH_RADIUS_M
+    reach = math.ceil(angle / (tile * _TILES_PER_BAND))
 
-    def latitude_of(index: str, step: float) -> str:
-        return f"greatest(least(({index} + 0.5d) * {step}d, pi() / 2), -pi() / 2)"
+    def latitude(index: np.ndarray, height: float) -> np.ndarray:
+        return np.clip((index + 0.5) * height, -np.pi / 2, np.pi / 2)
 
-    tiled = rows.selectExpr(
-        "*",
-        f"floor(radians(latitude) / {tile}d) AS tile_row",
-        f"pmod(floor(radians(longitude) / {tile}d), {columns}) AS tile_column",
-    )
-    weights = tiled.groupBy(
-        F.expr(f"floor(radians(latitude) / {band}d) AS band"), F.expr("tile_column AS at")
-    ).count()
+    def count_stripe(tiles: pa.Table) -> pa.Table:
+        tiles = tiles.sort_by([("band", "ascending"), ("tile_column", "ascending")])
+        places = tiles["band"].to_numpy() * columns + tiles["tile_column"].to_numpy()
+        sums = np.append(0, tiles["count"].to_numpy().cumsum())
+
+        def before(band: np.ndarray, column: np.ndarray | int) -> np.ndarray:
+            return sums[places.searchsorted(band * columns + column)]
+
+        asking = tiles.filter(pc.field("stripe") == pc.field("home"))
+        here = latitude(asking["tile_row"].to_numpy(), tile)
+        found = np.full(len(asking), -1)
+        for band in (asking["band"].to_numpy() + step for step in range(-reach, reach + 1)):
+            line = latitude(band, tile * _TILES_PER_BAND)
+            cosine = (np.cos(angle) - np.sin(here) * np.sin(line)) / (np.cos(here) * np.cos(line))
+            half = (np.arccos(cosine.clip(-1, 1)) / tile).astype(np.int64)
+            width = np.select([cosine > 1, cosine > -1], [0, 2 * half + 1], columns)
+            west = (asking["tile_column"].to_numpy() - half) % columns
+            wraps, east = np.divmod(west + width, columns)
+            found += before(band, east) - before(band, west)
+            found += wraps * (before(band, columns) - before(band, 0))
+        return asking.select(_TILE).append_column("neighbours", [found])
+
+    def stripe(step: int) -> Column:
+        return F.floor((F.col("band") + step) / _BANDS_PER_STRIPE)
 
-    bands = f"sequence(floor((here - {angle}d) / {band}d), floor((here + {angle}d) / {band}d))"
-    stretch_ends = f"""inline(array(
-        (pmod(east, {columns}) AS at, 1L AS factor),
-        (pmod(west, {columns}) AS at, -1L AS factor),
-        ({columns}L AS at, floor(east / {columns}) - floor(west / {columns}) AS factor)))"""
-    readings = (
-        tiled.select("tile_row", "tile_column")
-        .distinct()
-        .withColumn("here", F.expr(latitude_of("tile_row", tile)))
-        .withColumn("band", F.explode(F.expr(bands)))
-        .withColumn("line", F.expr(latitude_of("band", band)))
-        .withColumn(
-            "cosine", F.expr(f"(cos({angle}d) - sin(here) * sin(line)) / (cos(here) * cos(line))")
-        )
-        .where("cosine <= 1")
-        .withColumn("half", F.expr(f"floor(acos(greatest(cosine, -1)) / {tile}d)"))
-        .withColumn("west", F.expr("tile_column - half - 1"))
-        .withColumn("east", F.expr(f"west + if(cosine > -1, 2 * half + 1, {columns})"))
-        # The third reading adds the band's total to a stretch that wraps around its end.
-        .selectExpr("tile_row", "tile_column", "band", stretch_ends)
-        .where("factor != 0")
+    tiled = rows.withColumns(
+        {
+            "tile_row": F.floor(F.radians("latitude") / tile),
+            "tile_column": F.pmod(F.floor(F.radians("longitude") / tile), columns),
+        }
     )
     counts = (
-        readings.unionByName(weights, allowMissingColumns=True)
-        .withColumn("so_far", F.sum("count").over(Window.partitionBy("band").orderBy("at")))
-        .where("factor IS NOT NULL")
-        .groupBy("tile_row", "tile_column")
-        .agg(F.expr("sum(factor * so_far) - 1 AS neighbours"))
+        tiled.groupBy(*_TILE)
+        .count()
+        .withColumn("band", F.floor(F.col("tile_row") / _TILES_PER_BAND))
+        .withColumn("home", stripe(0))
+        .withColumn("stripe", F.explode(F.sequence(stripe(-reach), stripe(reach))))
+        .groupBy("stripe")
+        .applyInArrow(count_stripe, "tile_row long, tile_column long, neighbours long")
     )
-    return lookup(tiled, counts, ["tile_row", "tile_column"]).select(*rows.columns, "neighbours")
+    return lookup(tiled, counts, _TILE).select(*rows.columns, "neighbours")

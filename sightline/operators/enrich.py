@@ -61,8 +61,9 @@ def enrich_entries(entries: DataFrame, history: DataFrame, cache: DataFrame) ->
 def changed_rows(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The ``fresh`` wide rows that are an ``insert`` into, or an ``update`` of, ``stored``."""
     row = F.struct(*SIGHTINGS.names)
+    affected = stored.join(fresh.select("number"), "number", "semi")
     return (
-        fresh.join(stored.select("number", row.alias("before")), "number", "left")
+        fresh.join(affected.select("number", row.alias("before")), "number", "left")
         .where(~row.eqNullSafe(F.col("before")))
         .selectExpr("if(before IS NULL, 'insert', 'update') AS change", *SIGHTINGS.names)
     )

@@ -7,19 +7,21 @@ implied end tags, and no markup inside comments or scripts.
 import re
 from html import unescape
 from html.entities import html5
-from xml.etree.ElementTree import Element, SubElement
+from xml.etree.ElementTree import Element, TreeBuilder
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
-# Groups: the text before a token, the name of a raw-text element, "/", a tag name, its attributes.
-_TOKEN = re.compile(
-    rf"""((?:[^<]++|<(?![a-z/!?]))*+)(?:
-        <(script|style|title|textarea)(?=[\s/>]){_ATTRIBUTES}.*?(?:</\2(?=[\s/>])[^>]*>?|\Z)
-      | <(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>
-      | <!--(?:-?>|.*?(?:--!?>|\Z))
-      | <[^>]*>?
-      | \Z)""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+_RAW_TEXT = "|".join(
+    rf"{tag}(?=[\s/>]){_ATTRIBUTES}.*?(?:</{tag}(?=[\s/>])[^>]*>?|\Z)"
+    for tag in ("script", "style", "title", "textarea")
 )
+# Most tags are simple and are matched sooner by a pattern of their own.
+_SIMPLE_TAG = r"""(?:[/a-r]|sp|t[dr])[^>=]*+(?:>|="[^"]*+">)"""
+_COMMENT = r"!--(?:-?>|.*?(?:--!?>|\Z))"
+_MARKUP = re.compile(
+    rf"(<(?:{_SIMPLE_TAG}|(?i:{_RAW_TEXT})|/?[A-Za-z]{_ATTRIBUTES}>?|{_COMMENT}|[/!?][^>]*>?))",
+    re.ASCII | re.DOTALL,
+)
+_TAG = re.compile(rf"<(/?)([A-Za-z][^\s/>]*+)({_ATTRIBUTES})>", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ATTRIBUTE_ENTITY = re.compile(r"&(#\w+;?|[A-Za-z0-9]++(?:;|(?!=)))")
 
@@ -62,39 +64,52 @@ def _attributes(source: str) -> dict[str, str]:
     return attributes
 
 
-def _close(open_elements: list[Element], tag: str) -> None:
-    for depth in range(len(open_elements) - 1, 0, -1):
-        found = open_elements[depth].tag
-        if found == tag:
-            del open_elements[depth:]
-            return
-        if found in _BARRIERS.get(tag, _BLOCKS):
-            return
+class _Tags(dict):
+    """Markup as ``(opened, attributes, ended)``. Sites repeat theirs, so it is read only once."""
+
+    def __missing__(self, markup: str) -> tuple[str | None, dict, tuple]:
+        match = _TAG.fullmatch(markup)
+        if not match:
+            return "br", {}, ()
+        if len(self) > 10_000:
+            self.clear()
+        tag = match[2].lower()
+        if match[1] and tag != "br":
+            self[markup] = None, {}, (tag,)
+        else:
+            self[markup] = tag, _attributes(match[3]), _ENDS.get(tag, ())
+        return self[markup]
+
+
+_TAGS = _Tags()
 
 
 def html_tree(html: str) -> Element:
-    """The page as a tree. Comments and scripts become empty elements, as they split text."""
-    open_elements = [Element("page")]
-    for token in _TOKEN.finditer(html):
-        text, _, closing, tag, attributes = token.groups()
-        parent = open_elements[-1]
-        if text and len(parent):
-            parent[-1].tail = (parent[-1].tail or "") + unescape(text)
-        elif text:
-            parent.text = (parent.text or "") + unescape(text)
-        if not tag:
-            SubElement(parent, "#skipped")
-            continue
-        tag = tag.lower()
-        if closing and tag != "br":
-            _close(open_elements, tag)
-            continue
-        for ended in _ENDS.get(tag, ()):
-            _close(open_elements, ended)
-        element = SubElement(open_elements[-1], tag, _attributes(attributes) if attributes else {})
-        if tag not in _VOID:
-            open_elements.append(element)
-    return open_elements[0]
+    """The page as a tree. Comments and scripts count as ``br``, as all they do is split text."""
+    builder, open_tags = TreeBuilder(), ["#page"]
+    root = builder.start("#page", {})
+    pieces = _MARKUP.split(html)
+    for markup, text in zip(pieces[1::2], pieces[2::2]):
+        opened, attributes, ended = _TAGS[markup]
+        for tag in ended:
+            if tag == open_tags[-1]:
+                builder.end(open_tags.pop())
+            elif tag in open_tags:
+                depth = open_tags[::-1].index(tag)
+                if _BARRIERS.get(tag, _BLOCKS).isdisjoint(open_tags[-depth:]):
+                    for _ in range(depth + 1):
+                        builder.end(open_tags.pop())
+        if opened:
+            builder.start(opened, attributes)
+            if opened in _VOID:
+                builder.end(opened)
+            else:
+                open_tags.append(opened)
+        if text:
+            builder.data(unescape(text) if "&" in text else text)
+    while open_tags:
+        builder.end(open_tags.pop())
+    return root
 
 
 def select(root: Element, selector: str) -> list[Element]:
@@ -102,12 +117,12 @@ def select(root: Element, selector: str) -> list[Element]:
     found = [root]
     for step in selector.split():
         tag, _, token = step.partition(".")
-        found = dict.fromkeys(
-            element
+        found = {
+            element: None
             for ancestor in found
             for element in ancestor.iter(tag)
             if element is not ancestor and (not token or token in element.get("class", "").split())
-        )
+        }
     return list(found)
 
 
@@ -115,6 +130,7 @@ def text_nodes(elements: list[Element]) -> list[str]:
     """The texts directly inside the elements; text inside their children is left out."""
     texts = []
     for element in elements:
-        texts.append(element.text)
-        texts.extend(child.tail for child in element)
-    return [text for text in texts if text]
+        if element.text:
+            texts.append(element.text)
+        texts += [child.tail for child in element[:] if child.tail]
+    return texts

@@ -107,13 +107,13 @@ def millimetres(distance_m: str) -> Column:
 class Radius:
     """The grid for a fixed distance: the points of a *cell* are all within it of each other."""
 
-    def __init__(self, arc_m: float):
-        self.reach = chord_m(arc_m)
-        self._cell_size = 0.999 * self.reach / math.sqrt(3)
-        self.cube_size = self._cell_size * cubes.SPLIT_FACTOR
+    def __init__(self, within_m: float, cells_per_cube: int = 8):
+        self.reach = chord_m(within_m)
+        self.cell_size = 0.999 * self.reach / math.sqrt(3)
+        self.cube_size = self.cell_size * cells_per_cube
 
     def cell(self) -> Column:
-        return cubes.cube_of("point", self._cell_size)
+        return cubes.cube_of("point", self.cell_size)
 
     def probes(self, points: DataFrame) -> DataFrame:
         return cubes.probes_of(
@@ -125,7 +125,7 @@ class Radius:
     def neighbours(self, sparse: DataFrame, points: DataFrame) -> DataFrame:
         """``(seeker, target)`` within the distance. A cell may hold only few ``sparse`` points."""
         targets = points.selectExpr("point AS target")
-        return cubes.meet(self.probes(sparse), targets, [self.cube_size])
+        return cubes.meet(self.probes(sparse), targets, [self.cube_size], few_probes=True)
 
 
 def chains(points: DataFrame, within_m: float, within_zones: int = 0) -> DataFrame:
@@ -135,7 +135,7 @@ def chains(points: DataFrame, within_m: float, within_zones: int = 0) -> DataFra
     most. The points of a cell are linked as a matter of course, so only cells need connecting, and
     one link between two cells ends the search between them.
     """
-    radius = Radius(within_m)
+    radius = Radius(within_m, cells_per_cube=cubes.SPLIT_FACTOR**2)
     spanned = F.expr(
         "struct(point.zone AS exact_zone, point.x, point.y, point.z,"
         f" floor(point.zone / {within_zones + 1}) AS zone)"
@@ -159,8 +159,10 @@ def chains(points: DataFrame, within_m: float, within_zones: int = 0) -> DataFra
     links = []
 
     def unlinked(beside_parts: DataFrame) -> DataFrame:
-        hopeful = beside_parts.where(in_time).withColumns(ends).where("a != b")
-        linked = hopeful.where(cubes.chord() <= radius.reach).select("a", "b")
+        # A part that is still larger than a cell has no name, and so is always followed.
+        is_one_cell = F.col("size") <= radius.cell_size * cubes.SPLIT_FACTOR
+        hopeful = beside_parts.where(in_time).withColumns(ends | {"b": F.when(is_one_cell, ends["b"])})
+        linked = hopeful.where(is_one_cell & (cubes.chord() <= radius.reach)).select("a", "b")
         links.append(materialize(linked.distinct()))
         return lookup(hopeful, links[-1], ["a", "b"], "anti")
 
@@ -183,14 +185,16 @@ def _leaders_in_turn(points: DataFrame, radius: Radius) -> DataFrame:
         zone, covering = None, defaultdict(list)
         for batch in batches:
             chosen = []
-            for row, (point, cube) in enumerate(zip(*(c.to_pylist() for c in batch.columns[:2]))):
-                if point["zone"] != zone:
-                    zone, covering = point["zone"], defaultdict(list)
-                place = point["x"], point["y"], point["z"]
+            fields = (batch["point"].field(name) for name in ("zone", "x", "y", "z"))
+            rows = zip(*(column.to_numpy().tolist() for column in (batch["cube"], *fields)))
+            touched = batch["touched"].to_numpy(zero_copy_only=False)
+            for row, (cube, own_zone, *place) in enumerate(rows):
+                if own_zone != zone:
+                    zone, covering = own_zone, defaultdict(list)
                 if all(math.dist(place, leader) > reach for leader in covering[cube]):
                     chosen.append(row)
-                    for touched in batch["touched"][row].as_py():
-                        covering[touched].append(place)
+                    for covered in touched[row].tolist():
+                        covering[covered].append(place)
             yield batch.select(["point"]).take(pa.array(chosen, pa.int64()))
 
     return (

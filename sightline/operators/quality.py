@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sightline.functions.text import fingerprint
 from sightline.operators.checks import (
     AcceptedRange,
     AcceptedValues,
@@ -19,6 +18,8 @@ from sightline.operators.checks import (
     Unique,
     of_kind,
 )
+from sightline.operators.skew import lookup
+from sightline.sources.scratch import materialize
 
 
 def _where_violated(checks: Sequence[RowCheck], values: Iterable[Column | str]) -> Column:
@@ -85,10 +86,10 @@ def run_checks(tables: Mapping[str, DataFrame], suite: CheckSuite) -> DataFrame:
 
 
 def failed_row_checks(checks: Sequence[Check]) -> Column:
-    """An array that names, as ``check:column``, each check that the row fails on its own."""
+    """The checks that a row fails on its own, as ``check:column`` with commas; null if none."""
     checks = of_kind(checks, RowCheck)
-    reasons = _where_violated(checks, (f"{check.name}:{check.column}" for check in checks))
-    return reasons.cast("array<string>")
+    names = (F.when(check.violated(), f"{check.name}:{check.column}") for check in checks)
+    return F.nullif(F.concat_ws(",", *names), F.lit(""))
 
 
 def fails_any(checks: Sequence[RowCheck]) -> Column:
@@ -133,14 +134,19 @@ def range_violations(frame: DataFrame, checks: Sequence[Check], keys: Sequence[s
 
 
 def repeated_keys(frame: DataFrame, check: KeyCheck) -> DataFrame:
-    """The keys in several rows, with ``row_count`` and ``distinct_rows``; 1 means plain copies."""
+    """The keys in several rows, with ``row_count`` and ``distinct_rows``; 1 means plain copies.
+
+    The keys are counted alone first, so that only the rows of repeated ones are shuffled whole.
+    """
     keyed = frame.where(F.isnotnull(check.column)) if isinstance(check, Unique) else frame
+    keyed = keyed.withColumn("_key", F.struct(*check.columns))
+    repeated = materialize(keyed.groupBy("_key").count().where("count > 1").select("_key"))
     return (
-        keyed.groupBy(*check.columns, fingerprint(*frame.columns))
+        lookup(keyed, repeated, ["_key"], "semi")
+        .groupBy(*frame.columns)
         .count()
         .groupBy(*check.columns)
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
-        .where("row_count > 1")
     )
 
 

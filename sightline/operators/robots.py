@@ -1,9 +1,8 @@
 """The robots exclusion protocol (RFC 9309) for the agent ``*``, over a table of URLs."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.functions.json_values import once
 from sightline.functions.urls import request_target
 from sightline.operators.skew import lookup
 
@@ -16,40 +15,34 @@ _RULE = r"(?im)^{}[ \t]*:[ \t]*(\S(?:[^\n]*\S)?)"
 _KEPT_ESCAPE = r"(?i)%(?![0-9a-f]{2})|%(?=2[1345-9abcf]|3[abdf]|40|5[bd])"
 
 
-def _comparable(path: Column) -> Column:
+def _comparable(path: str) -> str:
     """Decode the percent escapes that do not change the meaning of a path."""
-    guarded = F.replace(F.regexp_replace(path, _KEPT_ESCAPE, "%25"), F.lit("+"), F.lit("%2B"))
-    return F.coalesce(F.when(path.contains("%"), F.try_url_decode(guarded)), path)
+    guarded = f"replace(regexp_replace({path}, r'{_KEPT_ESCAPE}', '%25'), '+', '%2B')"
+    return f"if(contains({path}, '%'), coalesce(try_url_decode({guarded}), {path}), {path})"
 
 
 def robots_rules(robots: DataFrame) -> DataFrame:
     """Per ``host``, the ``allow`` and ``disallow`` patterns of all groups for the agent ``*``."""
-    records = F.array_join(F.regexp_extract_all("body", F.lit(_RECORD)), "\n")
-    groups = F.regexp_extract_all(records, F.lit(_GROUP))
-    ours = F.array_join(F.filter(groups, lambda group: group.rlike(_ANY_AGENT)), "\n")
-    return robots.select("host", ours.alias("rules")).select(
-        "host",
-        *(
-            F.transform(F.regexp_extract_all("rules", F.lit(_RULE.format(kind))), _comparable).alias(
-                kind
-            )
-            for kind in ("allow", "disallow")
-        ),
+    records = rf"array_join(regexp_extract_all(body, r'{_RECORD}'), '\n')"
+    groups = f"regexp_extract_all({records}, r'{_GROUP}')"
+    ours = rf"array_join(filter({groups}, lines -> lines RLIKE r'{_ANY_AGENT}'), '\n') AS ours"
+    patterns = (
+        f"transform(regexp_extract_all(ours, r'{_RULE.format(kind)}'),"
+        f" pattern -> {_comparable('pattern')}) AS {kind}"
+        for kind in ("allow", "disallow")
     )
+    return robots.selectExpr("host", ours).selectExpr("host", *patterns)
 
 
-def _longest_match(patterns: str, target: Column) -> Column:
-    def matches(pattern: Column) -> Column:
-        literal = F.regexp_replace(pattern, r"([^\w*$]|\$(?!\z))", r"\\$1")
-        # Each inner wildcard takes its earliest match for good, which rules out backtracking.
-        inner = F.regexp_replace(literal, r"\*([^*]*)(?=\*)", "(?>.{0,}?$1)")
-        regex = F.concat(F.lit(r"(?s)\A"), F.replace(inner, F.lit("*"), F.lit(".*")))
-        return F.when(pattern.rlike(r"\*|\$\z"), F.rlike(target, regex)).otherwise(
-            target.startswith(pattern)
-        )
-
-    lengths = F.transform(F.filter(patterns, matches), lambda pattern: F.octet_length(pattern))
-    return F.coalesce(F.array_max(lengths), F.lit(0))
+def _longest_match(patterns: str) -> str:
+    escaped = r"regexp_replace(pattern, r'([^\w*$]|\$(?!\z))', r'\\$1')"
+    # Each inner wildcard takes its earliest match for good, which rules out backtracking.
+    inner = rf"regexp_replace({escaped}, r'\*([^*]*)(?=\*)', '(?>.{{0,}}?$1)')"
+    matches = rf"""if(contains(pattern, '*') OR endswith(pattern, '$'),
+        _target RLIKE r'(?s)\A' || replace({inner}, '*', '.*'),
+        startswith(_target, pattern))"""
+    lengths = f"transform({patterns}, pattern -> if({matches}, octet_length(pattern), 0))"
+    return f"coalesce(array_max({lengths}), 0)"
 
 
 def with_permission(urls: DataFrame, robots: DataFrame) -> DataFrame:
@@ -57,11 +50,10 @@ def with_permission(urls: DataFrame, robots: DataFrame) -> DataFrame:
 
     The longest matching rule decides and allow wins ties. A host without rules allows all.
     """
-    target = F.col("_target")
-    allowed = _longest_match("allow", target) >= _longest_match("disallow", target)
+    allowed = f"{_longest_match('allow')} >= {_longest_match('disallow')}"
     return (
         lookup(urls, robots_rules(robots), ["host"])
-        .withColumn("_target", once(request_target("url")))
-        .withColumn("_target", _comparable(target))
-        .select(*urls.columns, (allowed | (target == "/robots.txt")).alias("allowed"))
+        .withColumn("_target", request_target("url"))
+        .withColumn("_target", F.expr(_comparable("_target")))
+        .selectExpr(*urls.columns, f"{allowed} OR _target = '/robots.txt' AS allowed")
     )

@@ -20,8 +20,7 @@ def screen(frame: DataFrame, checks: Sequence[Check], rule: MergeRule | None = N
     They name the checks that the row fails. With a ``rule``, a passing row that loses to another
     passing row of its key is ``superseded``.
     """
-    failed = F.nullif(F.array_join(failed_row_checks(checks), ","), F.lit(""))
-    judged = frame.withColumn("reasons", failed)
+    judged = frame.withColumn("reasons", failed_row_checks(checks))
     if rule is None:
         return judged
     passing_first = [F.asc_nulls_first("reasons"), *rule.order()]

@@ -46,40 +46,42 @@ def _with_day(answers: DataFrame, keys: Iterable[str]) -> DataFrame:
     return answers.where("data IS NOT NULL").withColumn("day", once(parsed))
 
 
-def _problem() -> Column:
-    texts = F.expr(f"array({', '.join(f'day.{DAY_KEYS[name]}' for name in _NUMERIC)})")
-    unreadable = F.exists(
-        texts, lambda text: F.isnull(parse_decimal(text)) & F.isnotnull(null_if_spelled_out(text))
+def unpack_judged(cache: DataFrame) -> DataFrame:
+    """:func:`unpack`, with the ``reject_reason`` and ``data`` of payloads that it cannot all read.
+
+    Such a payload is ``malformed`` or holds a ``non_numeric_measure``.
+    """
+    values = (
+        parse_decimal(f"day.{key}", "float") if name in _NUMERIC else null_if_spelled_out(f"day.{key}")
+        for name, key in DAY_KEYS.items()
     )
+    unreadable = (f"{name} IS NULL AND day.{DAY_KEYS[name]} != 'null'" for name in _NUMERIC)
     any_object = parse_object("data", StructType().add("days", StringType()))
-    return F.when(F.isnull("day") & F.isnull(any_object), "malformed").when(
-        unreadable, "non_numeric_measure"
+    reason = F.when(F.isnull("day") & F.isnull(any_object), "malformed").when(
+        F.expr(" OR ".join(unreadable)), "non_numeric_measure"
+    )
+    return (
+        _with_day(cache, DAY_KEYS.values())
+        .withColumns(dict(zip(DAY_KEYS, values)))
+        .withColumn("reject_reason", reason)
+        .selectExpr(*WEATHER.names, "reject_reason", "nvl2(reject_reason, data, NULL) AS data")
     )
 
 
-def unpack(cache: DataFrame, strict: bool = False) -> DataFrame:
-    """One weather row per cache row with a payload.
-
-    What cannot be read becomes null or, if ``strict``, fails the job.
-    """
-    days = _with_day(cache, DAY_KEYS.values())
-    if strict:
-        message = F.concat_ws(" ", F.lit("unreadable weather payload:"), "problem", *WEATHER_KEY)
-        days = days.withColumn("problem", _problem()).where(
-            F.isnull(F.assert_true(F.isnull("problem"), message))
-        )
+def unpack(cache: DataFrame) -> DataFrame:
+    """One weather row per cache row with a payload. What cannot be read becomes null."""
+    return unpack_judged(cache).drop("reject_reason", "data")
 
-    def typed(name: str) -> Column:
-        text = F.col(f"day.{DAY_KEYS[name]}")
-        return parse_decimal(text, "float") if name in _NUMERIC else null_if_spelled_out(text)
 
-    return days.select(*WEATHER_KEY, *(typed(name).alias(name) for name in DAY_KEYS))
+def strictly(judged: DataFrame) -> DataFrame:
+    """Make :func:`unpack_judged` fail at the first payload that it cannot read."""
+    message = F.concat_ws(" ", F.lit("unreadable weather payload:"), "reject_reason", *WEATHER_KEY)
+    return judged.where(F.isnull(F.assert_true(F.isnull("reject_reason"), message)))
 
 
-def payload_problems(cache: DataFrame) -> DataFrame:
-    """The cache rows whose payload is ``malformed`` or holds a ``non_numeric_measure``."""
-    judged = _with_day(cache, DAY_KEYS.values()).withColumn("reject_reason", _problem())
-    return judged.where("reject_reason IS NOT NULL").drop("day")
+def payload_problems(judged: DataFrame) -> DataFrame:
+    """The key, ``data`` and ``reject_reason`` of the payloads that could not all be read."""
+    return judged.where("reject_reason IS NOT NULL").select(*WEATHER_KEY, "data", "reject_reason")
 
 
 def standing_answers(cache: DataFrame) -> DataFrame:

@@ -13,7 +13,13 @@ from sightline.operators.merge import MAP_RULE, REPORT_RULE, WEATHER_RULE
 from sightline.operators.quality import run_checks
 from sightline.operators.records import accepted_lines
 from sightline.operators.skew import lookup
-from sightline.operators.weather import payload_problems, standing_answers, unpack
+from sightline.operators.weather import (
+    payload_problems,
+    standing_answers,
+    strictly,
+    unpack,
+    unpack_judged,
+)
 from sightline.plans.concurrent import together
 from sightline.schemas import SOURCE_TABLES
 from sightline.sources.data_folder import DataFolder
@@ -38,12 +44,9 @@ def build_weather(warehouse: DataFolder, strict: bool = False) -> DataFrame:
 
     If ``strict``, such a payload fails the job and the stored table stays as it was.
     """
-    cache = warehouse.expose("weather_cache")
-    together(
-        warehouse.spark,
-        lambda: warehouse.store("weather", unpack(cache, strict)),
-        lambda: warehouse.quarantine("weather_payloads").publish(payload_problems(cache)),
-    )
+    judged = unpack_judged(warehouse.expose("weather_cache"))
+    stored = warehouse.store("weather", strictly(judged) if strict else judged)
+    warehouse.quarantine("weather_payloads").publish(payload_problems(stored))
     return warehouse.expose("weather")
 
 
@@ -115,12 +118,12 @@ def publish_screened(warehouse: DataFolder, suite: CheckSuite | None = None) ->
 
 
 def update_sightings(warehouse: DataFolder, lines: DataFrame, new_entries: DataFrame) -> DataFrame:
-    """Merge new lines and entries, upsert the wide rows that they change, and return those rows.
+    """Upsert the wide rows that new lines and map entries change, and return those rows.
 
-    Only the numbers in the new input are joined and compared again. The stored wide table has one
-    row per number; it is built first if there is none yet. No weather is looked up.
+    Only the numbers in the new input are merged, joined and compared again, and no weather is
+    looked up. The wide table has one row per number and is built first if there is none yet. The
+    source tables are left to their merge jobs, which must have taken in all earlier batches.
     """
-    spark = warehouse.spark
     history, entries, cache = map(warehouse.current, SOURCE_TABLES)
 
     def stored_sightings() -> DataFrame:
@@ -131,25 +134,17 @@ def update_sightings(warehouse: DataFolder, lines: DataFrame, new_entries: DataF
         sightings = enrich.build_sightings(reports, entries, weather, unique_keys=True)
         return warehouse.store("reports_enriched", sightings)
 
-    new_reports = accepted_lines(lines)
-    numbers = new_entries.select("number").union(new_reports.select("report_number"))
-    stored, merged_reports, merged_entries, touched = together(
-        spark,
-        stored_sightings,
-        lambda: warehouse.publish(
-            "report_history", REPORT_RULE.merge(history, new_reports, arrival="line_id")
-        ),
-        lambda: warehouse.publish("geocoded_history", MAP_RULE.merge(entries, new_entries)),
-        lambda: materialize(numbers.dropna().distinct()),
-    )
-    touched_entries = lookup(merged_entries, touched, ["number"], "semi")
-    fresh = enrich.build_sightings(
-        lookup(merged_reports, touched.toDF("report_number"), ["report_number"], "semi"),
-        touched_entries,
-        enrich.weather_of(cache, touched_entries),
-        unique_keys=True,
-    )
-    before = lookup(stored, touched, ["number"], "semi")
-    changes = warehouse.store("sighting_changes", enrich.changed_rows(before, fresh))
+    def fresh_sightings() -> DataFrame:
+        new_reports = materialize(accepted_lines(lines).where("report_number IS NOT NULL"))
+        numbers = new_entries.select("number").union(new_reports.select("report_number"))
+        touched = materialize(numbers.distinct())
+        old_reports = lookup(history, touched.toDF("report_number"), ["report_number"], "semi")
+        reports = REPORT_RULE.merge(old_reports, new_reports, arrival="line_id")
+        located = materialize(MAP_RULE.merge(entries.join(touched, "number", "semi"), new_entries))
+        weather = enrich.weather_of(cache, located)
+        return materialize(enrich.build_sightings(reports, located, weather, unique_keys=True))
+
+    stored, fresh = together(warehouse.spark, stored_sightings, fresh_sightings)
+    changes = warehouse.store("sighting_changes", enrich.changed_rows(stored, fresh))
     warehouse.publish("reports_enriched", enrich.apply_changes(stored, changes))
     return changes

@@ -1,6 +1,6 @@
 """The declared checks on the stored tables, as summaries and as offending rows."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sightline.operators import quality
 from sightline.operators.checks import AcceptedValues, KeyCheck, load_checks, of_kind
 from sightline.operators.weather import unpack
+from sightline.plans.concurrent import together
 from sightline.schemas import SOURCE_TABLES, WEATHER_KEY
 from sightline.sources.tables import load
 
@@ -38,9 +39,10 @@ def check_not_null(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def check_unique_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The repeated keys of the source tables, telling plain copies from conflicting rows."""
-    suite = load_checks()
-    repeats = (
-        quality.repeated_keys(table, check).select(
+    suite, tables = load_checks(), _sources(spark, sf_dir)
+
+    def repeats(name: str, check: KeyCheck) -> DataFrame:
+        return quality.repeated_keys(tables[name], check).select(
             F.lit(name).alias("table_name"),
             F.lit(check.column).alias("column_name"),
             F.col(check.columns[0]).cast("string").alias("key_value"),
@@ -48,10 +50,9 @@ def check_unique_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
             "row_count",
             "distinct_rows",
         )
-        for name, table in _sources(spark, sf_dir).items()
-        for check in of_kind(suite[name], KeyCheck)
-    )
-    return reduce(DataFrame.union, repeats)
+
+    keys = (partial(repeats, name, key) for name in tables for key in of_kind(suite[name], KeyCheck))
+    return reduce(DataFrame.union, together(spark, *keys))
 
 
 def check_accepted_values(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """The sites that are crawled: live, or replayed from recorded fetches."""
 
-from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -8,8 +7,8 @@ from pyspark.sql import functions as F
 
 from sightline.functions.urls import url_origin
 from sightline.operators.merge import first_per_key
+from sightline.operators.skew import lookup
 from sightline.sources.http import Transport, fetch_urls, http_get
-from sightline.sources.scratch import materialize
 
 CRAWL_DELAY_MS = 250
 INDEX_PAGE = "/index.html"
@@ -38,23 +37,17 @@ class RecordedWeb:
         self._fetches = fetches
         self._robots_files = robots_files
 
-    @cached_property
-    def _latest(self) -> DataFrame:
-        """Chosen once and without the bodies, which are then looked up by their unique id."""
-        return materialize(latest_fetches(self._fetches.drop("html")))
-
     def urls(self) -> DataFrame:
-        return self._latest.select("url", "host")
+        return latest_fetches(self._fetches).select("url", "host")
 
     def index_urls(self) -> DataFrame:
-        return self._latest.where(F.col("url").endswith(INDEX_PAGE)).select("url")
+        return self._fetches.where(F.col("url").endswith(INDEX_PAGE)).select("url").distinct()
 
     def robots(self, urls: DataFrame) -> DataFrame:
         return self._robots_files
 
     def fetch(self, urls: DataFrame) -> DataFrame:
-        answered = urls.join(self._latest.drop("host"), "url")
-        return answered.join(self._fetches.select("fetch_id", "html"), "fetch_id")
+        return latest_fetches(lookup(self._fetches.drop("host"), urls, ["url"], "inner"))
 
 
 class LiveWeb:

@@ -4,11 +4,13 @@ import json
 from datetime import date, datetime
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 
 from sightline.analytics.fields import field_drift, infer_fields
 from sightline.operators import records, weather
-from tests.support import CELL, DAY, NOON, assert_same_rows, rows_of, table
+from sightline.plans.warehouse import build_weather
+from sightline.sources.csv_files import write_csv
+from sightline.sources.data_folder import DataFolder
+from tests.support import CELL, DAY, FAILED_JOB, NOON, assert_same_rows, rows_of, table
 
 
 def lines_of(spark, lines):
@@ -142,11 +144,17 @@ def test_payloads_unpack_leniently_and_problems_are_named(spark):
     unpacked = rows_of(weather.unpack(cache), "temperature_mid", "precip_type")
     assert unpacked == [expected[:2] for expected in PAYLOADS.values()]
     problems = {payload: problem for payload, (*_, problem) in PAYLOADS.items() if problem}
-    assert dict(rows_of(weather.payload_problems(cache), "data", "reject_reason")) == problems
+    assert dict(rows_of(weather.payload_problems(weather.unpack_judged(cache)), "data", "reject_reason")) == problems
 
 
 @pytest.mark.parametrize("payload", ['{"days": [', '{"days": [{"dew": "damp"}]}'])
-def test_strict_unpacking_fails_on_unreadable_payloads(spark, payload):
-    assert weather.unpack(cache_of(spark, ["{}", None]), strict=True).count() == 1
-    with pytest.raises(SparkRuntimeException, match="unreadable weather payload"):
-        weather.unpack(cache_of(spark, ["{}", payload]), strict=True).count()
+def test_a_strict_build_fails_on_unreadable_payloads_and_keeps_the_old_table(spark, tmp_path, payload):
+    warehouse = DataFolder(spark, tmp_path)
+    write_csv(cache_of(spark, ["{}", None]), warehouse.csv_path("weather_cache"))
+    assert build_weather(warehouse, strict=True).count() == 1
+    write_csv(cache_of(spark, ["{}", payload]), warehouse.csv_path("weather_cache"))
+    with pytest.raises(FAILED_JOB, match="unreadable weather payload"):
+        build_weather(warehouse, strict=True)
+    assert warehouse.current("weather").count() == 1
+    assert build_weather(warehouse).count() == spark.table("weather").count() == 2
+    assert rows_of(warehouse.quarantine("weather_payloads").current(), "data") == [(payload,)]

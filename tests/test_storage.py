@@ -6,8 +6,6 @@ from datetime import datetime
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from sightline.schemas import MAP_ENTRIES, REPORTS
@@ -16,9 +14,7 @@ from sightline.sources.data_folder import DataFolder
 from sightline.sources.json_files import read_dump, read_lines
 from sightline.sources.scratch import materialize
 from sightline.sources.versions import Versions
-from tests.support import NOON, assert_same_rows, entry, report, rows_of, table
-
-FAILED_JOB = (PySparkException, Py4JJavaError)
+from tests.support import FAILED_JOB, NOON, assert_same_rows, entry, report, rows_of, table
 
 PIECES = [*' ",\n\r\t\\#\0\ufeff\u2028é😀a', "\r\n", "null", "\\N", '""']
 TEXTS = st.none() | st.text(max_size=3) | st.lists(st.sampled_from(PIECES), max_size=5).map("".join)
