@@ -1,6 +1,6 @@
 """What lies near each sighting. Entries with coordinates off the globe are left out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.functions.sphere import arc_m, on_globe
@@ -27,40 +27,25 @@ def _dated_sightings(entries: DataFrame, *columns: str) -> DataFrame:
 def nearest_others(entries: DataFrame) -> DataFrame:
     """Each sighting's nearest other one, however far, with the distance and the days between."""
     rows = _sightings(entries)
-    identity = F.struct("number", "day")
-    points = materialize(distinct_points(rows, day=F.min_by("day", "number")))
-    everyone = F.lit(True)
-    elsewhere = proximity.nearest(points, everyone, everyone, zoned=False).select(
-        F.col("seeker.number").alias("first_number"),
-        F.struct(
-            proximity.millimetres("distance_m").alias("rank"),
-            F.struct("target.number", "target.day").alias("other"),
-            "distance_m",
-        ).alias("elsewhere"),
+    # Two rows stand for a position, however many share it: all later ones fare like the second.
+    place = F.row_number().over(Window.partitionBy(*POSITION).orderBy("number"))
+    carried = {name: F.col(name) for name in ("day", *POSITION)}
+    first_two = rows.withColumn("place", place).where("place <= 2")
+    points = materialize(first_two.select(proximity.point(F.col("number"), **carried)))
+    answer = F.expr("(seeker.number AS own, target.number, target.day, distance_m)")
+    answers = (
+        proximity.nearest(points, seeks=F.lit(True), offers=F.lit(True))
+        .groupBy(*(f"seeker.{axis}" for axis in POSITION))
+        .agg(F.min(answer).alias("first"), F.max(answer).alias("later"))
     )
-    places = points.select(
-        *POSITION,
-        F.col("point.number").alias("first_number"),
-        F.struct("point.number", "point.day").alias("first"),
-        "point.weight",
-    )
-    # The first row of a shared position is nearest to the second, and all others to the first.
-    seconds = (
-        lookup(rows, places.where("weight > 1"), POSITION, "inner")
-        .where("number != first_number")
-        .groupBy("first_number")
-        .agg(F.min(identity).alias("second"))
-    )
-    answers = places.join(elsewhere, "first_number", "left").join(seconds, "first_number", "left")
-    here = "(0L AS rank, if(number = first_number, second, first) AS other, 0d AS distance_m)"
     return (
         lookup(rows, answers, POSITION)
-        .withColumn("best", F.expr(f"least(elsewhere, if(weight > 1, {here}, NULL))"))
+        .withColumn("other", F.expr("if(number = first.own, first, later)"))
         .selectExpr(
             "number",
-            "best.other.number AS nearest_number",
-            "best.distance_m",
-            "abs(day - best.other.day) AS days_apart",
+            "other.number AS nearest_number",
+            "other.distance_m",
+            "abs(day - other.day) AS days_apart",
         )
     )
 

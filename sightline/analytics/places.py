@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.analytics.dates import written_year
+from sightline.functions.hexgrid import point_to_cell
 from sightline.functions.sphere import distance_m, on_globe
-from sightline.operators.merge import latest_reports
+from sightline.operators.kml import CELL_RESOLUTION
+from sightline.operators.merge import first_per_key, latest_reports
 from sightline.operators.ordered import exact_medians
 from sightline.operators.proximity import POSITION
 from sightline.operators.skew import lookup
 from sightline.sources.scratch import materialize
 
 _COUNTY = ["state", "county"]
+_CENTER = ["center_latitude", "center_longitude"]
 
 
 def reconcile(history: DataFrame, entries: DataFrame) -> DataFrame:
@@ -93,17 +96,40 @@ def county_outliers(
     history: DataFrame, entries: DataFrame, beyond_km: float = 100, min_points: int = 5
 ) -> DataFrame:
     """The points far from the median position of their report's county: likely geocoding errors."""
-    points = materialize(with_positions(latest_reports(history, *_COUNTY).dropna(), entries, "inner"))
-    center = ["center_latitude", "center_longitude"]
-    centers = exact_medians(points, _COUNTY, POSITION).withColumnsRenamed(dict(zip(POSITION, center)))
-    distance_km = (distance_m(*POSITION, *center) / 1000).alias("distance_km")
+    reports = latest_reports(history, *_COUNTY).dropna()
+    points = materialize(with_positions(reports, entries, "inner"))
+    centers = exact_medians(points, _COUNTY, POSITION).toDF(*_COUNTY, "points", *_CENTER)
+    distance_km = (distance_m(*POSITION, *_CENTER) / 1000).alias("distance_km")
     return (
-        lookup(points, centers.where(F.col("row_count") >= min_points), _COUNTY, "inner")
-        .select("number", *_COUNTY, *center, distance_km)
+        lookup(points, centers.where(F.col("points") >= min_points), _COUNTY, "inner")
+        .select("number", *_COUNTY, *_CENTER, distance_km)
         .where(F.col("distance_km") > beyond_km)
     )
 
 
+def mirror_repairs(outliers: DataFrame, entries: DataFrame, within_km: float = 100) -> DataFrame:
+    """Those :func:`county_outliers` that a lost sign or swapped axes explain, put right."""
+    readings = """inline(array(
+        ('longitude_sign' AS mistake, latitude AS new_latitude, -longitude AS new_longitude),
+        ('latitude_sign' AS mistake, -latitude AS new_latitude, longitude AS new_longitude),
+        ('both_signs' AS mistake, -latitude AS new_latitude, -longitude AS new_longitude),
+        ('swapped' AS mistake, longitude AS new_latitude, latitude AS new_longitude)))"""
+    position = ("new_latitude", "new_longitude")
+    plausible = (
+        outliers.join(entries.select("number", *POSITION), "number")
+        .selectExpr("*", readings)
+        .withColumn("distance_km", distance_m(*position, *_CENTER) / 1000)
+        .where(on_globe(*position) & (F.col("distance_km") <= within_km))
+    )
+    return first_per_key(plausible, ["number"], ["distance_km", "mistake"]).select(
+        "number",
+        "mistake",
+        *position,
+        point_to_cell(*position, CELL_RESOLUTION).alias("new_hexid"),
+        "distance_km",
+    )
+
+
 def impute_positions(history: DataFrame, entries: DataFrame) -> DataFrame:
     """For each report without a position, the median of its town's or else its county's reports."""
     town = [*_COUNTY, "nearest_town"]

@@ -72,7 +72,7 @@ def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _extract_entries(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn a folder of KML documents into map entries."""
-    maps.extract_entries(spark, args.documents, args.data_folder)
+    maps.extract_entries(spark, args.documents, args.data_folder, args.by_placemark)
 
 
 def _merge_entries(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -138,7 +138,8 @@ def _parser() -> argparse.ArgumentParser:
     migrate = add("migrate", _migrate, "dump", "output")
     migrate.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(UTC))
     migrate.add_argument("--arrays", action="store_true", help="each file is one JSON array")
-    add("extract-entries", _extract_entries, "documents", "data_folder")
+    extract = add("extract-entries", _extract_entries, "documents", "data_folder")
+    extract.add_argument("--by-placemark", action="store_true", help="split very large files")
     add("ingest-archives", _ingest_archives, "archives", "data_folder")
     fill = add("fill-weather", _fill_weather, "data_folder")
     _weather_options(fill)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 # Groups: local date and time, sign of the offset, its hours, its minutes.
 _ISO_TIME = (
-    r"\A(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?|\z))"
+    r"\A(?!0000)(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?|\z))"
     r"(?:Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)?\z"
 )
 _WHOLE_SECONDS = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"

@@ -16,49 +16,66 @@ MODEL_TABLE = "report_class_model"
 _FEATURES = 1 << 18
 _PRIOR = -1
 _WEIGHTS = [name.lower().replace(" ", "_") for name in REPORT_CLASSES]
+_DAMPINGS = [0.8**step for step in range(12)]
 
 
 def _features(reports: DataFrame) -> DataFrame:
-    """One row per word of ``observed``, and one for the report itself, which carries the prior."""
+    """One row per distinct word of ``observed``, and one for the report, which carries the prior."""
     hashed = F.transform(words("observed"), lambda word: F.pmod(F.hash(word), _FEATURES))
-    return reports.withColumn("feature", F.explode(F.array_append(hashed, _PRIOR))).drop("observed")
+    features = F.array_append(F.array_distinct(hashed), _PRIOR)
+    return reports.withColumn("feature", F.explode(features)).drop("observed")
+
+
+def _with_scores(reports: DataFrame, model: DataFrame) -> DataFrame:
+    """Replace ``observed`` by ``scores``: each class's log-odds against the likeliest one."""
+    # Whole numbers add up alike in any order, so equal narratives get exactly equal scores.
+    sums = (F.expr(f"coalesce(sum(bigint({name} * 1e9)), 0) / 1e9") for name in _WEIGHTS)
+    return (
+        _features(reports)
+        .join(F.broadcast(model), "feature", "left")
+        .groupBy(*reports.drop("observed").columns)
+        .agg(F.array(*sums).alias("scores"))
+        .withColumn("scores", F.expr("transform(scores, score -> score - array_max(scores))"))
+    )
+
+
+def _total_odds(damping: float = 1) -> str:
+    return " + ".join(f"exp({damping}d * scores[{place}])" for place in range(len(_WEIGHTS)))
 
 
 def fit(reports: DataFrame) -> DataFrame:
-    """The log-probability of each feature in each class, from ``observed`` and ``actual_class``."""
+    """Each feature's weight for each class, from distinct rows with an ``actual_class``.
+
+    The weights are log-probabilities. Words come in phrases and so overstate their evidence; all
+    weights are therefore damped by the factor that makes the probabilities fit best.
+    """
     counts, totals = materialize_measured(
         _features(reports)
         .groupBy("feature")
-        .agg(*(F.count_if(F.col("actual_class") == c) for c in REPORT_CLASSES))
+        .agg(*(F.count_if(F.col("actual_class") == name) for name in REPORT_CLASSES))
         .toDF("feature", *_WEIGHTS),
         **{name: F.expr(f"sum(if(feature = {_PRIOR}, 0, {name} + 1))") for name in _WEIGHTS},
     )
-    is_prior = F.col("feature") == _PRIOR
-    return counts.withColumns(
-        {
-            name: F.log1p(name) - F.when(is_prior, 0).otherwise(F.log(F.lit(totals[name])))
+
+    def damped(damping: float) -> DataFrame:
+        weights = {
+            name: f"{damping}d * ln(({name} + 1) / if(feature = {_PRIOR}, 1, {totals[name] or 1}))"
             for name in _WEIGHTS
         }
-    )
+        return counts.selectExpr("feature", *(f"{weights[name]} AS {name}" for name in _WEIGHTS))
+
+    actual = f"element_at(scores, int(array_position(array{REPORT_CLASSES}, actual_class)))"
+    losses = (f"coalesce(avg(ln({_total_odds(d)}) - {d}d * {actual}), 0)" for d in _DAMPINGS)
+    _, best = min(zip(_with_scores(reports, damped(1)).selectExpr(*losses).first(), _DAMPINGS))
+    return damped(best)
 
 
 def predict(reports: DataFrame, model: DataFrame) -> DataFrame:
     """Replace ``observed`` in distinct rows by ``predicted_class`` and its ``confidence``."""
-    kept = reports.drop("observed").columns
-    # Whole numbers add up alike in any order, so equal narratives get exactly equal scores.
-    scores = (F.expr(f"coalesce(sum(bigint({name} * 1e9)), 0) / 1e9") for name in _WEIGHTS)
-    best = F.expr("int(array_position(scores, array_max(scores)))")
-    odds = F.expr("aggregate(scores, 0d, (sum, score) -> sum + exp(score - array_max(scores)))")
-    return (
-        _features(reports)
-        .join(F.broadcast(model), "feature", "left")
-        .groupBy(*kept)
-        .agg(F.array(*scores).alias("scores"))
-        .select(
-            *kept,
-            F.element_at(F.lit(list(REPORT_CLASSES)), best).alias("predicted_class"),
-            (1 / odds).alias("confidence"),
-        )
+    return _with_scores(reports, model).selectExpr(
+        *reports.drop("observed").columns,
+        f"element_at(array{REPORT_CLASSES}, int(array_position(scores, 0d))) AS predicted_class",
+        f"1 / ({_total_odds()}) AS confidence",
     )
 
 

@@ -16,7 +16,7 @@ from sightline.sources.scratch import materialize_counted
 _VOCABULARY_SIZE = 5000
 _LABEL_TERMS = 6
 # Online learning takes a random batch of reports per step; every report is scored afterwards.
-_STEPS, _REPORTS_PER_STEP = 30, 1000
+_STEPS, _REPORTS_PER_STEP = 16, 2000
 
 
 def _vocabulary(reports: DataFrame, report_count: int) -> list[str]:

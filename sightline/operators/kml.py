@@ -12,6 +12,7 @@ from sightline.functions.times import parse_iso_time
 from sightline.operators.archives import main_documents
 from sightline.operators.markup import text_nodes
 from sightline.operators.parsing import parse_column
+from sightline.schemas import MAP_ENTRIES
 
 CELL_RESOLUTION = 10
 
@@ -29,6 +30,10 @@ _TITLE_NUMBER = r"Report ([0-9]+):"
 _ONCE_PER_FOLDER = ("times", "latitudes", "longitudes")
 
 
+def _texts(placemark: ElementTree.Element, outer: str, inner: str) -> list[str]:
+    return text_nodes([leaf for part in placemark.findall(outer) for leaf in part.findall(inner)])
+
+
 def _placemarks(kml: str) -> list[tuple] | None:
     # Comments and instructions stay in the tree because they split text nodes.
     builder = ElementTree.TreeBuilder(insert_comments=True, insert_pis=True)
@@ -42,13 +47,7 @@ def _placemarks(kml: str) -> list[tuple] | None:
                 element.tag = element.tag.rpartition("}")[2]
     firsts = {root, *(parent.find("Placemark") for parent in root.iter())}
     return [
-        (
-            placemark in firsts,
-            *(
-                text_nodes([leaf for part in placemark.findall(outer) for leaf in part.findall(inner)])
-                for outer, inner in _PATHS.values()
-            ),
-        )
+        (placemark in firsts, *(_texts(placemark, *path) for path in _PATHS.values()))
         for placemark in root.iter("Placemark")
     ]
 
@@ -90,13 +89,7 @@ def scan_placemarks(documents: DataFrame) -> DataFrame:
     )
 
 
-def validate_documents(documents: DataFrame) -> DataFrame:
-    """Replace ``kml`` by the document's five lists of values and a ``verdict`` on them.
-
-    The lists are paired by position, so a document is ``ok`` only if none of these applies:
-    ``malformed``, ``misaligned`` (their lengths differ), ``bad_title``, ``bad_coordinate``.
-    """
-
+def _judged(parsed: DataFrame) -> DataFrame:
     def all_within(name: str, limit: int) -> Column:
         return F.forall(name, lambda text: F.coalesce(F.abs(_degrees(text)) <= limit, F.lit(False)))
 
@@ -113,8 +106,16 @@ def validate_documents(documents: DataFrame) -> DataFrame:
         .when(all_within("latitudes", 90) & all_within("longitudes", 180), "ok")
         .otherwise("bad_coordinate")
     )
-    listed = _with_placemarks(documents).withColumns(lists).drop("placemarks")
-    return listed.withColumn("verdict", once(verdict))
+    return parsed.withColumns(lists).withColumn("verdict", once(verdict))
+
+
+def validate_documents(documents: DataFrame) -> DataFrame:
+    """Replace ``kml`` by the document's five lists of values and a ``verdict`` on them.
+
+    The lists are paired by position, so a document is ``ok`` only if none of these applies:
+    ``malformed``, ``misaligned`` (their lengths differ), ``bad_title``, ``bad_coordinate``.
+    """
+    return _judged(_with_placemarks(documents)).drop("placemarks")
 
 
 def validate_archives(archives: DataFrame) -> DataFrame:
@@ -159,3 +160,18 @@ def map_entries(validated: DataFrame) -> DataFrame:
         .withColumn("extraction_date", F.to_date("downloaded_at"))
         .drop("downloaded_at")
     )
+
+
+def salvage_entries(documents: DataFrame) -> DataFrame:
+    """The entries of those placemarks in rejected documents that are complete and valid alone."""
+    rejected = _judged(_with_placemarks(documents)).where("verdict != 'ok'")
+    alone = rejected.select(
+        "document_id", "downloaded_at", F.posexplode("placemarks").alias("place", "placemark")
+    ).select(
+        F.struct("document_id", "place").alias("document_id"),
+        "downloaded_at",
+        F.array(F.col("placemark").withField("is_first", F.lit(True))).alias("placemarks"),
+    )
+    return map_entries(_judged(alone)).selectExpr(
+        "document_id.document_id", "document_id.place AS pos", *MAP_ENTRIES.names
+    )

@@ -11,6 +11,7 @@ from sightline.operators.ordered import with_position
 from sightline.operators.skew import lookup
 from sightline.operators.weather import standing_answers
 from sightline.schemas import WEATHER_CACHE, WEATHER_KEY
+from sightline.sources.scratch import materialize
 
 DEFAULT_LIMIT = 900
 DEFAULT_SERVICE_URL = "https://weather.example/timeline"
@@ -34,6 +35,26 @@ def missing_keys(entries: DataFrame, cache: DataFrame) -> DataFrame:
     )
 
 
+def unused_keys(entries: DataFrame, cache: DataFrame) -> DataFrame:
+    """The cached keys that no entry has, with the entries that miss them only by the time of day.
+
+    Such ``near_misses`` point to a shifted time, for which a call would be spent a second time.
+    """
+    uses = entries.selectExpr(*WEATHER_KEY, "1 AS entries", "false AS cached").union(
+        cache.selectExpr(*WEATHER_KEY, "0", "true")
+    )
+    keys = materialize(
+        uses.dropna()
+        .groupBy(*WEATHER_KEY)
+        .agg(F.sum("entries").alias("entries"), F.bool_or("cached").alias("cached"))
+        .where("entries = 0 OR NOT cached")
+        .withColumn("day", F.to_date("timestamp"))
+    )
+    waiting = keys.groupBy("hexid", "day").agg(F.sum("entries").alias("near_misses"))
+    unused = lookup(keys.where("cached"), waiting, ["hexid", "day"])
+    return unused.select(*WEATHER_KEY, "near_misses")
+
+
 def next_calls(entries: DataFrame, cache: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """The first missing keys that fit into one run's budget."""
     missing = missing_keys(entries, cache).select(*WEATHER_KEY)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from sightline.functions.sphere import arc_m, cartesian, chord_m
 from sightline.operators import cubes
 from sightline.operators.graph import connected_components
-from sightline.operators.ordered import scan_groups
 from sightline.operators.skew import hot_keys, lookup
 from sightline.sources.scratch import materialize, materialize_measured
 
@@ -47,39 +46,45 @@ def _z_order(unit_m: float) -> Column:
     return F.expr(" + ".join(f"bigint(conv({d}, 8, 10)) * {2**n}" for n, d in enumerate(digits)))
 
 
-def nearest(
-    points: DataFrame, seeks: Column, offers: Column, within_m: float = math.inf, zoned: bool = True
-) -> DataFrame:
-    """``(seeker, target, distance_m)``: for each point that seeks, the nearest other that offers.
+def _seekers(points: DataFrame, seeks: Column, offers: Column, within_m: float) -> DataFrame:
+    """Each ``seeker``, a ``reach`` sure to cover its nearest offer, and a cube ``size`` to fit.
 
-    Distances equal to the millimetre go to the smallest number. A seeker's neighbours on a
-    space-filling curve bound its search, so the cubes fit the density around it.
+    The reach is the distance to the closer of the offers before and after it on a space-filling
+    curve. Any offer gives a valid bound, so the curve can be cut into even ranges anywhere.
     """
-    on_curve = points.select(
+    curve = ["zone", "coarse", "fine"]
+    ranged = points.select(
         "point",
         "point.zone",
         seeks.alias("seeks"),
         F.when(offers, F.struct("point.x", "point.y", "point.z")).alias("offer"),
         _z_order(8).alias("coarse"),
         _z_order(8 / 2**21).alias("fine"),
-    )
-    neighboured = scan_groups(
-        on_curve,
-        ["zone"],
-        ["coarse", "fine"],
-        split=not zoned or bool(hot_keys(on_curve, ["zone"])),
-        previous={"before": "offer"},
-        following={"after": "offer"},
-    )
-    known = F.least(*(cubes.chord("point", side) for side in ("before", "after")))
-    reach = F.least(known, F.lit(chord_m(within_m))) + _TIE_MARGIN_M
+    ).repartitionByRange(*curve)
+    along = Window.partitionBy("range", "zone").orderBy("coarse", "fine")
+    sides = {side: F.expr(f"{side}(offer) IGNORE NULLS").over(along) for side in ("lag", "lead")}
+    bounds = (cubes.chord("point", side) for side in sides)
+    reach = F.least(*bounds, F.lit(chord_m(within_m))) + _TIE_MARGIN_M
     span = F.greatest(reach * 2.001, F.lit(_FINEST_SEARCH_CUBE_M))
     size = F.pow(cubes.SPLIT_FACTOR, F.ceil(F.log(float(cubes.SPLIT_FACTOR), span)))
+    return (
+        ranged.withColumn("range", F.spark_partition_id())
+        .withColumns(sides)
+        .where("seeks")
+        .select(F.col("point").alias("seeker"), reach.alias("reach"), size.alias("size"))
+    )
+
+
+def nearest(
+    points: DataFrame, seeks: Column, offers: Column, within_m: float = math.inf
+) -> DataFrame:
+    """``(seeker, target, distance_m)``: for each point that seeks, the nearest other that offers.
+
+    Distances equal to the millimetre go to the smallest number. Each seeker looks into cubes of its
+    own size, which thereby fit the density around it.
+    """
     seekers, measured = materialize_measured(
-        neighboured.where(F.col("seeks") & known.isNotNull()).select(
-            F.col("point").alias("seeker"), reach.alias("reach"), size.alias("size")
-        ),
-        sizes=F.collect_set("size"),
+        _seekers(points, seeks, offers, within_m), sizes=F.collect_set("size")
     )
 
     def tighten(beside_parts: DataFrame) -> DataFrame:
@@ -89,7 +94,7 @@ def nearest(
         return tightened.where(cubes.part_within_reach())
 
     targets = points.where(offers).selectExpr("point AS target")
-    best = F.min(F.struct(millimetres("distance_m"), "target", "distance_m")).alias("best")
+    best = F.expr("min((floor(distance_m * 1000 + 0.5d), target, distance_m)) AS best")
     return (
         cubes.meet_splitting(cubes.probes_of(seekers), targets, measured["sizes"], tighten)
         .withColumn("distance_m", arc_m(cubes.chord()))
@@ -100,10 +105,6 @@ def nearest(
     )
 
 
-def millimetres(distance_m: str) -> Column:
-    return F.expr(f"floor({distance_m} * 1000 + 0.5d)")
-
-
 class Radius:
     """The grid for a fixed distance: the points of a *cell* are all within it of each other."""
 

@@ -62,14 +62,16 @@ def _salted(
 ) -> DataFrame:
     """Deal the rows of ``split`` keys over the salts, and copy those of ``copied`` keys to all.
 
-    The salt is the input partition: unlike a random one it is the same when a task is run again,
-    and unlike a hash of the row it separates identical rows.
+    The salt hashes the row's narrow columns and its input partition. Unlike a random one it is the
+    same when a task is run again, and it still separates identical rows.
     """
     key = F.xxhash64(*keys)
     is_copy = key.isin(copied)
     for name in keys:
         is_copy &= F.isnotnull(name)
-    salt = F.when(key.isin(split), F.spark_partition_id() % ways).otherwise(0)
+    narrow = [name for name, kind in side.dtypes if "string" not in kind and "binary" not in kind]
+    dealt = F.pmod(F.hash(F.spark_partition_id(), *narrow), ways)
+    salt = F.when(key.isin(split), dealt).otherwise(0)
     if copied:
         salt = F.explode(
             F.when(is_copy, F.sequence(F.lit(0), F.lit(ways - 1))).otherwise(F.array(salt))

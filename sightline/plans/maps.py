@@ -7,15 +7,21 @@ from sightline.operators.merge import MAP_RULE
 from sightline.plans.concurrent import together
 from sightline.schemas import MAP_ENTRIES
 from sightline.sources.data_folder import DataFolder
-from sightline.sources.map_files import read_archives, read_documents
+from sightline.sources.map_files import read_archives, read_documents, read_placemark_documents
 from sightline.sources.scratch import materialize
 from sightline.sources.tables import read_table
 
 
-def extract_entries(spark: SparkSession, documents_path: str, output_folder: str) -> DataFrame:
-    """Publish the entries of all valid KML documents as ``map_entries``; quarantine the others."""
+def extract_entries(
+    spark: SparkSession, documents_path: str, output_folder: str, by_placemark: bool = False
+) -> DataFrame:
+    """Publish the entries of all valid KML documents as ``map_entries``; quarantine the others.
+
+    With ``by_placemark``, files of any size are read in parallel and judged placemark by placemark.
+    """
     warehouse = DataFolder(spark, output_folder)
-    validated = materialize(kml.validate_documents(read_documents(spark, documents_path)))
+    read = read_placemark_documents if by_placemark else read_documents
+    validated = materialize(kml.validate_documents(read(spark, documents_path)))
     entries, _ = together(
         spark,
         lambda: warehouse.publish("map_entries", kml.map_entries(validated)),

@@ -47,6 +47,11 @@ def county_outlier_points(spark: SparkSession, sf_dir: str) -> DataFrame:
     return places.county_outliers(history(spark, sf_dir), entries(spark, sf_dir))
 
 
+def repair_mirrored_points(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The outlying positions that a lost sign or swapped axes explain, with their repair."""
+    return places.mirror_repairs(county_outlier_points(spark, sf_dir), entries(spark, sf_dir))
+
+
 def impute_missing_locations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An approximate position for reports without a map entry, from their town or county."""
     return places.impute_positions(history(spark, sf_dir), entries(spark, sf_dir))

@@ -70,6 +70,21 @@ COUNTY_OUTLIERS = f"""
         WINDOW place AS (PARTITION BY state, county))
     WHERE points >= 5 AND distance_km > 100"""
 
+_REPAIRED_M = shared.distance_m(
+    "new_latitude", "new_longitude", "center_latitude", "center_longitude"
+)
+
+# Without the repaired point's cell, which DuckDB cannot compute.
+MIRROR_REPAIRS = f"""
+    SELECT number, mistake, new_latitude, new_longitude, {_REPAIRED_M} / 1000 AS distance_km
+    FROM ({COUNTY_OUTLIERS}) JOIN geocoded_history USING (number),
+    LATERAL (VALUES
+        ('longitude_sign', latitude, -longitude), ('latitude_sign', -latitude, longitude),
+        ('both_signs', -latitude, -longitude), ('swapped', longitude, latitude)
+    ) readings(mistake, new_latitude, new_longitude)
+    WHERE abs(new_latitude) <= 90 AND {_REPAIRED_M} <= 100000
+    QUALIFY row_number() OVER (PARTITION BY number ORDER BY {_REPAIRED_M}, mistake) = 1"""
+
 _MEDIANS = "count(*) AS donors, median(latitude) AS latitude, median(longitude) AS longitude"
 
 IMPUTED_POSITIONS = f"""

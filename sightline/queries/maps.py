@@ -35,6 +35,11 @@ def geocode_placemarks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return maps.extract_entries(spark, table_path(sf_dir, "map_documents"), scratch_folder(spark))
 
 
+def salvage_map_entries(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sound entries that are lost because their document is rejected as a whole."""
+    return kml.salvage_entries(load(spark, sf_dir, "map_documents"))
+
+
 def ingest_map_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The map history after the downloaded archives are merged in."""
     return maps.ingest_archives(seeded_warehouse(spark, sf_dir), table_path(sf_dir, "map_archives"))

@@ -22,6 +22,11 @@ def missing_cache_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lookups.missing_keys(*_entries_and_cache(spark, sf_dir))
 
 
+def unused_cache_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cached lookups that serve no sighting, and how many just miss them by the time of day."""
+    return lookups.unused_keys(*_entries_and_cache(spark, sf_dir))
+
+
 def weather_request_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The requests that the next refresh would make, without spending quota."""
     return lookups.request_plan(*_entries_and_cache(spark, sf_dir))

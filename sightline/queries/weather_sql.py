@@ -12,6 +12,16 @@ _NUMBERED_ANSWERS = """(
 
 MISSING_KEYS = f"SELECT * FROM {shared.MISSING_KEYS}"
 
+UNUSED_KEYS = f"""
+    SELECT hexid, timestamp, (
+        SELECT coalesce(sum(waiting_reports), 0)::BIGINT FROM {shared.MISSING_KEYS} missing
+        WHERE missing.hexid = unused.hexid AND missing.timestamp::DATE = unused.timestamp::DATE
+    ) AS near_misses
+    FROM (
+        SELECT hexid, timestamp FROM weather_cache
+        EXCEPT SELECT hexid, timestamp FROM geocoded_history) unused
+    WHERE hexid IS NOT NULL AND timestamp IS NOT NULL"""
+
 UNPACKED_WEATHER = f"SELECT * FROM {shared.unpacked('weather_cache')}"
 
 STAGGERED_CALLS = f"""

@@ -10,11 +10,11 @@ from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegerType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import BinaryType, IntegerType, StringType, StructType, TimestampNTZType
 
 from sightline.sources.scratch import materialize
 
-Transport = Callable[[str], tuple[int, str]]
+Transport = Callable[[str], tuple[int, str | bytes]]
 """Requests one URL inside a task: status and body, or ``OSError`` if there is no answer."""
 
 _TIMEOUT_S = 30
@@ -28,9 +28,8 @@ class _NoRedirects(urllib.request.HTTPRedirectHandler):
         return None
 
 
-def http_get(url: str) -> tuple[int, str]:
-    """The default transport."""
-    if urlsplit(url).scheme not in ("http", "https"):
+def _request(url: str) -> tuple[int, bytes, str]:
+    if not is_web_address(url):
         raise OSError("only http and https are requested")
     encoded = quote(url, safe="%/:?#[]@!$&'()*+,;=")
     request = urllib.request.Request(encoded, headers={"User-Agent": "sightline"})
@@ -39,11 +38,27 @@ def http_get(url: str) -> tuple[int, str]:
     except urllib.error.HTTPError as error:
         answer = error
     with answer:
-        charset = answer.headers.get_content_charset("utf-8")
-        return answer.status, answer.read().decode(charset, "replace")
+        return answer.status, answer.read(), answer.headers.get_content_charset("utf-8")
+
+
+def is_web_address(path: str) -> bool:
+    return urlsplit(str(path)).scheme in ("http", "https")
+
+
+def http_get(url: str) -> tuple[int, str]:
+    """The default transport for text."""
+    status, content, charset = _request(url)
+    return status, content.decode(charset, "replace")
+
+
+def http_download(url: str) -> tuple[int, bytes]:
+    """The default transport for files."""
+    return _request(url)[:2]
 
 
-def fetch_urls(requests: DataFrame, transport: Transport, delay_s: float = 0) -> DataFrame:
+def fetch_urls(
+    requests: DataFrame, transport: Transport, delay_s: float = 0, binary: bool = False
+) -> DataFrame:
     """Request each row's ``url`` and add ``fetched_at``, ``status`` and ``body``.
 
     With ``delay_s``, a task keeps its requests to one ``host`` that far apart. A request that
@@ -51,7 +66,7 @@ def fetch_urls(requests: DataFrame, transport: Transport, delay_s: float = 0) ->
     since a lazy plan would repeat the requests; only a retried task can repeat its own.
     """
 
-    def fetch(url: str | None) -> tuple[int, int | None, str | None]:
+    def fetch(url: str | None) -> tuple:
         try:
             status, body = (None, None) if url is None else transport(url)
         except (OSError, HTTPException, ValueError, LookupError):
@@ -81,13 +96,13 @@ def fetch_urls(requests: DataFrame, transport: Transport, delay_s: float = 0) ->
                 yield (
                     rows.append_column("fetched_at", times)
                     .append_column("status", pa.array(statuses, pa.int32()))
-                    .append_column("body", pa.array(bodies, pa.string()))
+                    .append_column("body", pa.array(bodies, pa.binary() if binary else pa.string()))
                 )
 
     schema = (
         StructType(list(requests.schema))
         .add("fetched_at", TimestampNTZType())
         .add("status", IntegerType())
-        .add("body", StringType())
+        .add("body", BinaryType() if binary else StringType())
     )
     return materialize(requests.mapInArrow(fetch_batches, schema))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from sightline.functions.times import utc_clock
 from sightline.schemas import TABLES
+from sightline.sources.http import Transport, fetch_urls, http_download, is_web_address
+from sightline.sources.json_files import describe_lines, with_line_ids
 from sightline.sources.tables import is_parquet, read_table
 
 
@@ -17,8 +19,17 @@ def describe_archives(files: DataFrame) -> DataFrame:
     return files.select(F.col("path").alias("archive_id"), downloaded_at, "content")
 
 
+def download_archives(urls: DataFrame, transport: Transport = http_download) -> DataFrame:
+    """Download each ``url``. A failed download has no content, and is quarantined as unreadable."""
+    return fetch_urls(urls, transport, binary=True).selectExpr(
+        "url AS archive_id", "fetched_at AS downloaded_at", "if(status = 200, body, NULL) AS content"
+    )
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """``(archive_id, downloaded_at, content)``, one row per archive."""
+    """``(archive_id, downloaded_at, content)``, one row per archive. A URL is downloaded."""
+    if is_web_address(path):
+        return download_archives(spark.createDataFrame([(path,)], "url string"))
     if is_parquet(path):
         return read_table(spark, path, TABLES["map_archives"])
     return describe_archives(spark.read.format("binaryFile").load(str(path)))
@@ -33,3 +44,19 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
         "downloaded_at",
         "try_validate_utf8(CAST(content AS string)) AS kml",
     )
+
+
+def read_placemark_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_documents`, but every placemark becomes a document of its own.
+
+    This is for KML files too large for one task: they are split between tasks at the closing tags,
+    and each placemark is accepted or rejected alone.
+    """
+    closing = "</Placemark>"
+    pieces = with_line_ids(describe_lines(spark.read.text(str(path), lineSep=closing)))
+    placemark = F.regexp_substr("line", F.lit(r"(?s)<Placemark[\s>].*"))
+    return pieces.select(
+        F.col("line_id").alias("document_id"),
+        F.col("batch_date").cast("timestamp_ntz").alias("downloaded_at"),
+        F.concat(placemark, F.lit(closing)).alias("kml"),
+    ).where("kml IS NOT NULL")

@@ -1,5 +1,6 @@
 """The weather service: live, or replayed from recorded calls."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from typing import Protocol
 from urllib.parse import urlencode
@@ -39,18 +40,27 @@ class RecordedWeather:
 class LiveWeather:
     """Calls over the network. Calls that are due after today are not made, to protect the quota.
 
-    The key is added inside the task, so it appears in no column, plan or error message.
+    The key is added inside the task, so it appears in no column, plan or error message. Redirects
+    and ``retry_statuses``, such as 401 or 429, count as no answer and so are not cached as failures.
     """
 
     def __init__(
-        self, base_url: str, key: str, transport: Transport = http_get, connections: int = 4
+        self,
+        base_url: str,
+        key: str,
+        transport: Transport = http_get,
+        connections: int = 4,
+        retry_statuses: Sequence[int] = (),
     ):
         self._base_url = base_url
         self._transport = lambda url: transport(f"{url}&{urlencode({'key': key})}")
         self._connections = connections
+        self._retry_statuses = retry_statuses
 
     def ask(self, calls: DataFrame, max_attempt: int) -> DataFrame:
         due = F.col("date_pulled") <= datetime.now(UTC).date()
         requests = calls.withColumn("url", F.when(due, request_url(self._base_url)))
         answers = fetch_urls(requests.repartition(self._connections, *WEATHER_KEY), self._transport)
-        return answers.drop("url", "fetched_at")
+        status = F.col("status")
+        is_final = ~status.between(300, 399) & ~status.isin(*self._retry_statuses)
+        return answers.withColumn("status", F.when(is_final, status)).drop("url", "fetched_at")

@@ -170,6 +170,21 @@ def test_document_verdicts_and_entries(spark, tables):
     assert_same_rows(maps.geocode_placemarks(spark, tables), values(entries))
 
 
+def test_salvaged_entries(spark, given_tables):
+    expected = [
+        (document["document_id"], pos, number, latitude)
+        for document in read_rows(given_tables, "map_documents")
+        if plain_maps.validate(document["kml"])[0] != "ok"
+        for pos, mark in enumerate(plain_maps.placemarks(document["kml"]) or ())
+        if all(mark[tag] for tag in ("b", "a", "when", "latitude", "longitude"))
+        if (number := plain_maps.number_in(mark["b"][0])) is not None
+        if (latitude := plain_maps.decimal(mark["latitude"][0])) is not None
+    ]
+    salvaged = maps.salvage_map_entries(spark, given_tables)
+    assert expected
+    assert_same_rows(salvaged.select("document_id", "pos", "number", "latitude"), expected)
+
+
 @pytest.mark.parametrize("query", [maps.ingest_map_archives, streams.stream_map_archives])
 def test_archive_ingest(spark, tables, query):
     expected = ingested_entries(spark, read_rows(tables, "geocoded_history"), tables)

@@ -39,6 +39,7 @@ STATED = {
     maps.geocode_corrections: maps_sql.MOVED_ENTRIES,
     maps.cell_density_pyramid: maps_sql.DENSITY_PYRAMID,
     weather.missing_cache_keys: weather_sql.MISSING_KEYS,
+    weather.unused_cache_keys: weather_sql.UNUSED_KEYS,
     weather.refresh_weather_cache: weather_sql.REFRESHED_CACHE,
     weather.resume_weather_refresh: weather_sql.CALLS_OF_THREE_DAYS,
     weather.hydrate_weather_cache: weather_sql.STAGGERED_CALLS,
@@ -82,3 +83,9 @@ STATED = {
 @pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, tables, query):
     assert_matches_sql(query(spark, tables), tables, STATED[query])
+
+
+def test_mirror_repairs_match_their_sql(spark, given_tables):
+    repairs = insights.repair_mirrored_points(spark, given_tables)
+    assert repairs.where("new_hexid IS NOT NULL").count() > 0
+    assert_matches_sql(repairs.drop("new_hexid"), given_tables, insights_sql.MIRROR_REPAIRS)

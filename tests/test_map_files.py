@@ -11,6 +11,8 @@ from sightline.functions.times import parse_iso_time
 from sightline.operators import archives, kml
 from sightline.plans.maps import extract_entries, ingest_archives
 from sightline.sources.data_folder import DataFolder
+from sightline.sources.map_files import download_archives, read_placemark_documents
+from tests.fake_network import FakeNetwork
 from tests.support import CELL, NOON, assert_same_rows, rows_of, table
 
 
@@ -144,3 +146,27 @@ def test_extraction_from_a_folder_of_documents(spark, tmp_path):
     assert list((tmp_path / "out/published/map_entries.csv").glob("*.csv"))
     quarantine = DataFolder(spark, tmp_path / "out").quarantine("map_documents")
     assert reasons(quarantine) == {"bad.kml": "malformed"}
+
+
+def test_a_large_file_is_split_between_tasks_by_placemark(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"})
+    marks = [placemark(f"Report {number}: é") for number in range(100)] + [placemark("untitled")]
+    folder = land(tmp_path / "in", {"all.kml": document(*marks).encode()})
+    assert read_placemark_documents(spark, folder).rdd.getNumPartitions() > 5
+    entries = extract_entries(spark, folder, tmp_path / "out", by_placemark=True)
+    assert sorted(rows_of(entries, "number", "hexid")) == [(number, CELL) for number in range(100)]
+
+
+def test_archives_are_downloaded(spark, tmp_path):
+    network = FakeNetwork(tmp_path, {"/map": (200, zipped(("doc.kml", document())))}, default=None)
+    urls = spark.createDataFrame([("http://a.example/map",), ("http://a.example/x",)], "url string")
+    validated = kml.validate_archives(download_archives(urls, network.transport))
+    assert sorted(rows_of(validated, "verdict")) == [("ok",), ("unreadable_archive",)]
+
+
+def test_only_sound_placemarks_of_rejected_documents_are_salvaged(spark):
+    crowded = placemark("untitled") + placemark("Report 2: b") + placemark("Report 3: c", when="")
+    documents = documents_of(spark, [document(placemark()), document(crowded), "<kml>" + crowded])
+    assert rows_of(kml.salvage_entries(documents), "document_id", "pos", "number", "hexid") == [
+        (1, 1, 2, CELL)
+    ]

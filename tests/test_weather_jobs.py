@@ -66,6 +66,12 @@ def test_a_stop_before_publishing_spends_no_quota_twice(start_filler, warehouse,
     assert (CELL, on_day(3), MONDAY, "{}") in rows_of(cache)
 
 
+def test_chosen_statuses_are_not_cached_as_failures(warehouse, network):
+    service = LiveWeather("https://weather.example", KEY, network.transport, retry_statuses=[404])
+    cache = CacheFiller(warehouse, service, limit=2).refresh(MONDAY).cache
+    assert rows_of(cache, "timestamp") == [(on_day(3),)]
+
+
 def test_a_full_cache_makes_no_call(start_filler, network, tmp_path):
     cached = ({"hexid": CELL, "timestamp": on_day(day), "date_pulled": DAY} for day in range(1, 6))
     write_table(tmp_path / "seed", "weather_cache", cached)
