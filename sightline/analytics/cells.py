@@ -17,7 +17,7 @@ def _per_resolution(resolutions: Sequence[int], cells: Sequence[Column]) -> Colu
 
 def index_points(entries: DataFrame, resolutions: Sequence[int]) -> DataFrame:
     """Each entry's own cell at each resolution, which near an edge is no ancestor of its hexid."""
-    cells = [hexgrid.point_to_cell("latitude", "longitude", resolution) for resolution in resolutions]
+    cells = [hexgrid.point_to_cell("latitude", "longitude", level) for level in resolutions]
     return entries.select("number", _per_resolution(resolutions, cells))
 
 

@@ -9,7 +9,7 @@ _MONTHS = "jan feb mar apr may jun jul aug sep oct nov dec".split()
 
 # The ways to write a day: 14 or 14th, 10/14/1998, 1998-10-14, October 14.
 _DAY_FORMS = (
-    r"(?i)(\d\d?)(?:st|nd|rd|th)?",
+    r"(\d\d?)(?:st|nd|rd|th)?",
     r"\d\d?/(\d\d?)/\d{4}",
     r"\d{4}-\d\d?-(\d\d?)",
     r"[A-Za-z]+ (\d\d?)",
@@ -29,8 +29,8 @@ def written_month(text: Column) -> Column:
 
 def written_day(text: Column) -> Column:
     """The day of the month, if the whole text is one of the known ways to write it."""
-    stripped = strip(text)
-    return F.coalesce(*(capture(stripped, rf"\A{form}\z") for form in _DAY_FORMS)).cast("int")
+    any_form = rf"(?is)\A(?:{'|'.join(_DAY_FORMS)}|.*)\z"
+    return F.nullifzero(F.regexp_replace(strip(text), any_form, "0$1$2$3$4").cast("int"))
 
 
 def sighting_dates(reports: DataFrame) -> DataFrame:

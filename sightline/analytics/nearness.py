@@ -50,7 +50,9 @@ def nearest_others(entries: DataFrame) -> DataFrame:
     )
 
 
-def borrow_temperatures(entries: DataFrame, cache: DataFrame, within_m: float = 50_000) -> DataFrame:
+def borrow_temperatures(
+    entries: DataFrame, cache: DataFrame, within_m: float = 50_000
+) -> DataFrame:
     """For each sighting without a temperature, that of the nearest one of the same day."""
     measured = lookup(entries, day_measures(cache, "temp"), WEATHER_KEY)
     rows = materialize(_dated_sightings(measured, "temp")).withColumn("lacks", F.isnull("temp"))

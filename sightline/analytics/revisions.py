@@ -91,9 +91,10 @@ def version_timeline(history: DataFrame, scraped: DataFrame) -> DataFrame:
 def moved_entries(history: DataFrame, batches: DataFrame, cache: DataFrame) -> DataFrame:
     """The stored entries whose place or time a merge of ``batches`` changes, and by how much."""
     position, old_position = ("latitude", "longitude"), ("old.latitude", "old.longitude")
+    stored = history.select("number", F.struct(*history.drop("title").columns).alias("old"))
     moved = (
         MAP_RULE.reduce(batches)
-        .join(history.select("number", F.struct(*history.drop("title").columns).alias("old")), "number")
+        .join(stored, "number")
         .where("struct(extraction_date) >= struct(old.extraction_date)")
         .where("(latitude, longitude, timestamp) != (old.latitude, old.longitude, old.timestamp)")
     )

@@ -53,11 +53,15 @@ def search_reports(history: DataFrame, searches: Sequence[str], hits: int = 20)
             parts.append(f"{rarity}d * {_K1 + 1}d * {name} / ({name} + {damping})")
         return F.expr(" + ".join(parts))
 
-    scores = (F.struct(F.lit(text).alias("search"), score(text).alias("score")) for text in searches)
+    scores = (
+        F.struct(F.lit(text).alias("search"), score(text).alias("score")) for text in searches
+    )
     best_first = Window.partitionBy("search").orderBy(F.round("score", 9).desc(), "report_number")
     return (
         counts.select("report_number", F.inline(F.array(*scores)))
         .where("score > 0")
-        .select("search", F.row_number().over(best_first).alias("hit_rank"), "report_number", "score")
+        .select(
+            "search", F.row_number().over(best_first).alias("hit_rank"), "report_number", "score"
+        )
         .where(F.col("hit_rank") <= hits)
     )

@@ -85,9 +85,7 @@ def compare_with_record(history: DataFrame, entries: DataFrame, cache: DataFrame
         .withColumns({"clock_hour": _clock_hour(text), **said})
         .withColumn("time_of_day", _time_of_day(text, F.col("clock_hour")))
     )
-    recorded = lookup(
-        entries.select("number", *WEATHER_KEY), day_measures(cache, *_MEASURES), WEATHER_KEY, "inner"
-    )
+    recorded = lookup(entries, day_measures(cache, *_MEASURES), WEATHER_KEY, "inner")
 
     def claims_where(test: str) -> str:
         names = (

@@ -15,6 +15,7 @@ from sightline.plans.refresh import run_refresh
 from sightline.queries.inputs import recorded_weather, recorded_web
 from sightline.session import build_session
 from sightline.sources.data_folder import DataFolder
+from sightline.sources.scratch import scratch_scope
 from sightline.sources.weather_service import LiveWeather, WeatherService
 from sightline.sources.web import LiveWeb, Web
 
@@ -154,4 +155,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("sightline").setLevel(logging.INFO)
-    return args.run(build_session(), args) or 0
+    spark = build_session()
+    with scratch_scope(spark):
+        return args.run(spark, args) or 0

@@ -126,7 +126,9 @@ def place_reports(warehouse: DataFolder) -> DataFrame:
     trials = _guesses(known.where(held_out()), gazetteer, "trial").groupBy("basis", "ample")
     errors = warehouse.store(
         "gazetteer_errors",
-        trials.agg(F.count("*").alias("trials"), F.percentile_approx(missed_km, 0.8).alias("error_km")),
+        trials.agg(
+            F.count("*").alias("trials"), F.percentile_approx(missed_km, 0.8).alias("error_km")
+        ),
     )
 
     # Two rows per kind of clue are broadcast.
@@ -134,8 +136,12 @@ def place_reports(warehouse: DataFolder) -> DataFrame:
         F.broadcast(errors), ["basis", "ample"], "left"
     )
     clueless = unplaced.selectExpr("number", "'none' AS basis")
-    best_first = [F.asc_nulls_last("error_km"), F.array_position(F.lit([*_CLUES]), F.col("basis")).desc()]
-    best = first_per_key(rated.unionByName(clueless, allowMissingColumns=True), ["number"], best_first)
+    specificity = F.array_position(F.lit(list(_CLUES)), F.col("basis"))
+    best = first_per_key(
+        rated.unionByName(clueless, allowMissingColumns=True),
+        ["number"],
+        [F.asc_nulls_last("error_km"), specificity.desc()],
+    )
     return best.selectExpr(
         "number AS report_number",
         "basis",

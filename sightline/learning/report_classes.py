@@ -20,7 +20,7 @@ _DAMPINGS = [0.8**step for step in range(12)]
 
 
 def _features(reports: DataFrame) -> DataFrame:
-    """One row per distinct word of ``observed``, and one for the report, which carries the prior."""
+    """One row per distinct word of ``observed``, and one for the report to carry the prior."""
     hashed = F.transform(words("observed"), lambda word: F.pmod(F.hash(word), _FEATURES))
     features = F.array_append(F.array_distinct(hashed), _PRIOR)
     return reports.withColumn("feature", F.explode(features)).drop("observed")

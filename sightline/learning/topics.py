@@ -5,18 +5,22 @@ from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sightline.functions.json_values import once
 from sightline.functions.text import words
 from sightline.operators.merge import latest_reports
 from sightline.operators.skew import spread
 from sightline.sources.data_folder import DataFolder
-from sightline.sources.scratch import materialize_counted
+from sightline.sources.scratch import materialize, materialize_counted
+from sightline.sources.tables import empty_table
 
 _VOCABULARY_SIZE = 5000
 _LABEL_TERMS = 6
-# Online learning takes a random batch of reports per step; every report is scored afterwards.
-_STEPS, _REPORTS_PER_STEP = 16, 2000
+# Online learning goes through the reports in random batches, and through few reports repeatedly.
+_STEPS, _LEAST_REPORTS_PER_STEP = 16, 2000
+
+_MIXES = "report_number bigint, topic int, top_terms string, weight double, is_main boolean"
 
 
 def _vocabulary(reports: DataFrame, report_count: int) -> list[str]:
@@ -24,11 +28,10 @@ def _vocabulary(reports: DataFrame, report_count: int) -> list[str]:
     stop_words = StopWordsRemover.loadDefaultStopWords("english")
     spreads = reports.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
     telling = spreads.count().where(
-        (F.length("word") > 2)
-        & ~F.col("word").rlike(f"^(?:{'|'.join(stop_words)})$")
-        & (F.col("count") <= max(report_count / 2, 1))
+        (F.length("word") > 2) & (F.col("count") <= max(report_count / 2, 1))
     )
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE)]
+    commonest = telling.orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE)
+    return [row.word for row in commonest if row.word not in stop_words]
 
 
 def find_topics(warehouse: DataFolder, topics: int = 8) -> DataFrame:
@@ -37,38 +40,37 @@ def find_topics(warehouse: DataFolder, topics: int = 8) -> DataFrame:
     A report's weights add up to 1; one without any word of the vocabulary has no rows. The topics'
     words and their probabilities are stored as ``narrative_topics``.
     """
-    narratives = spread(latest_reports(warehouse.current("report_history"), "observed").dropna())
-    reports, report_count = materialize_counted(
-        narratives.select(F.col("number").alias("report_number"), words("observed").alias("words"))
+    narratives, report_count = materialize_counted(
+        spread(latest_reports(warehouse.current("report_history"), "observed").dropna())
     )
+    reports = narratives.select("number", once(words("observed")).alias("words"))
     vocabulary = _vocabulary(reports, report_count)
-    labels, mix = [], F.array()
-    if vocabulary:
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-        reports = counter.transform(reports)
-        model = LDA(
-            k=topics,
-            maxIter=_STEPS,
-            subsamplingRate=min(1.0, _REPORTS_PER_STEP / report_count),
-            learningOffset=1.0,
-            seed=0,
-        ).fit(reports)
-        described = [
-            (topic, [vocabulary[index] for index in indexes], weights)
-            for topic, indexes, weights in sorted(model.describeTopics(_LABEL_TERMS).collect())
-        ]
-        schema = "topic int, terms array<string>, probabilities array<double>"
-        warehouse.store("narrative_topics", warehouse.spark.createDataFrame(described, schema))
-        labels = [" ".join(terms) for _, terms, _ in described]
-        reports, mix = model.transform(reports), vector_to_array(F.col("topicDistribution"))
+    if not vocabulary:
+        return empty_table(warehouse.spark, StructType.fromDDL(_MIXES))
+
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+    counts = materialize(counter.transform(reports).drop("words"))
+    batch_share = min(1.0, max(1 / _STEPS, _LEAST_REPORTS_PER_STEP / report_count))
+    learner = LDA(k=topics, maxIter=_STEPS, subsamplingRate=batch_share, learningOffset=1.0, seed=0)
+    model = learner.fit(counts)
+    described = [
+        (topic, [vocabulary[index] for index in indexes], weights)
+        for topic, indexes, weights in sorted(model.describeTopics(_LABEL_TERMS).collect())
+    ]
+    schema = "topic int, terms array<string>, probabilities array<double>"
+    warehouse.store("narrative_topics", warehouse.spark.createDataFrame(described, schema))
+
+    labels = F.lit([" ".join(terms) for _, terms, _ in described])
+    mix = vector_to_array(F.col("topicDistribution"))
     return (
-        reports.select("report_number", once(mix.cast("array<double>")).alias("mix"))
+        model.transform(counts)
+        .select("number", once(mix).alias("mix"))
         .select("*", F.posexplode("mix").alias("topic", "weight"))
         .where("weight > 0")
         .select(
-            "report_number",
+            F.col("number").alias("report_number"),
             "topic",
-            F.get(F.lit(labels).cast("array<string>"), "topic").alias("top_terms"),
+            F.get(labels, "topic").alias("top_terms"),
             "weight",
             F.expr("topic + 1 = array_position(mix, array_max(mix)) AS is_main"),
         )

@@ -1,4 +1,4 @@
-"""A level-by-level crawl: each level is one set of URLs, filtered, fetched and parsed as a table."""
+"""A level-by-level crawl: each level is a table of URLs that is filtered, fetched and parsed."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass

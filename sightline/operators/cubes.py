@@ -69,7 +69,11 @@ def _parts(targets: DataFrame) -> DataFrame:
     """The occupied parts of each cube, with the box around their targets and the greatest one."""
     return targets.groupBy("cube", cube_of("target", f"_size / {SPLIT_FACTOR}").alias("part")).agg(
         F.max("target").alias("target"),
-        *(F.expr(f"{end}(target.{axis}) AS {end}_{axis}") for end in ("min", "max") for axis in "xyz"),
+        *(
+            F.expr(f"{end}(target.{axis}) AS {end}_{axis}")
+            for end in ("min", "max")
+            for axis in "xyz"
+        ),
     )
 
 

@@ -47,10 +47,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, remaining = _simple(edges)
     merges: list[DataFrame] = []
     while remaining > 10 * hot_key_rows(edges):
-        ends = "inline(array((a AS x, b AS y), (b AS x, a AS y), (a AS x, a AS y), (b AS x, b AS y)))"
-        choice = F.min_by("y", F.xxhash64("y", F.lit(len(merges))))
-        merged = edges.selectExpr(ends).groupBy("x").agg(choice).toDF("node", "component")
-        merges.append(materialize(merged))
+        step = len(merges)
+        offers = edges.selectExpr(
+            "explode(array(a, b)) AS node",
+            f"if(xxhash64({step}, a) < xxhash64({step}, b), a, b) AS offer",
+        )
+        choice = F.expr(f"min_by(offer, xxhash64({step}, offer)) AS component")
+        merges.append(materialize(offers.groupBy("node").agg(choice)))
         edges, remaining = _simple(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]))
     labels = edges.groupBy(F.lit(True)).applyInArrow(_label_remainder, "node long, component long")
     if not merges:

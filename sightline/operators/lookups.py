@@ -77,12 +77,14 @@ def request_plan(entries: DataFrame, cache: DataFrame, limit: int = DEFAULT_LIMI
     # These windows see no more rows than the budget.
     in_order = Window.orderBy(*WEATHER_KEY)
     whole_run = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return next_calls(entries, cache, limit).select(
-        F.row_number().over(in_order).alias("call_no"),
-        *WEATHER_KEY,
-        request_url().alias("url"),
-        (F.count("*").over(whole_run) == call_budget(limit)).alias("budget_reached"),
+    numbered = next_calls(entries, cache, limit).withColumns(
+        {
+            "call_no": F.row_number().over(in_order),
+            "budget_reached": F.count("*").over(whole_run) == call_budget(limit),
+        }
     )
+    # Directly on top of the limit, the UDF for the centres would turn its top-k into a full sort.
+    return numbered.select("call_no", *WEATHER_KEY, request_url().alias("url"), "budget_reached")
 
 
 def stagger(missing: DataFrame, first_day: date, limit: int = DEFAULT_LIMIT) -> DataFrame:

@@ -105,7 +105,9 @@ def exact_medians(frame: DataFrame, keys: Sequence[str], columns: Sequence[str])
     middles = (
         frame.groupBy(*keys)
         .agg(F.count("*").alias("row_count"))
-        .withColumn("position", F.expr("explode(array((row_count + 1) DIV 2, row_count DIV 2 + 1))"))
+        .withColumn(
+            "position", F.expr("explode(array((row_count + 1) DIV 2, row_count DIV 2 + 1))")
+        )
     )
     return (
         ranked.join(middles, [*keys, "position"])

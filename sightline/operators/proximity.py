@@ -162,7 +162,8 @@ def chains(points: DataFrame, within_m: float, within_zones: int = 0) -> DataFra
     def unlinked(beside_parts: DataFrame) -> DataFrame:
         # A part that is still larger than a cell has no name, and so is always followed.
         is_one_cell = F.col("size") <= radius.cell_size * cubes.SPLIT_FACTOR
-        hopeful = beside_parts.where(in_time).withColumns(ends | {"b": F.when(is_one_cell, ends["b"])})
+        named = ends | {"b": F.when(is_one_cell, ends["b"])}
+        hopeful = beside_parts.where(in_time).withColumns(named)
         linked = hopeful.where(is_one_cell & (cubes.chord() <= radius.reach)).select("a", "b")
         links.append(materialize(linked.distinct()))
         return lookup(hopeful, links[-1], ["a", "b"], "anti")

@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from sightline.functions.json_values import once, parse_object, whole_number
 from sightline.functions.times import parse_iso_time, parse_whole_seconds
+from sightline.operators.skew import spread
 from sightline.schemas import REPORT_CONTENT, REPORTS, external_name
 
 LINE_KEYS = {name: external_name(name) for name in REPORTS.names}
@@ -25,9 +26,8 @@ def _with_record(frame: DataFrame, text: str, keys: Mapping[str, str]) -> DataFr
         return StructType(list(map(StructField, names, kinds)))
 
     record = parse_object(text, shape(keys.values())).cast(shape(keys))
-    return frame.withColumn("record", once(record)).withColumn(
-        "report_number", whole_number(F.col("record.report_number"))
-    )
+    parsed = spread(frame).withColumn("record", once(record))
+    return parsed.withColumn("report_number", whole_number(F.col("record.report_number")))
 
 
 def _judged(lines: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ on a sample of the key columns and salted. Without hot keys the plan is the plai
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.sightline.hotKeyRows"
@@ -16,9 +16,12 @@ HOT_KEY_ROWS_SETTING = "spark.sightline.hotKeyRows"
 # A key outside the hottest 500 holds less than a five-hundredth of the rows, and is joined plainly.
 _HOTTEST_KEYS = 500
 _SAMPLED_ROWS_PER_HOT_KEY = 200
+# Salts are hashed to tasks, and several small shares even out better than one large one each.
+_SALTS_PER_TASK = 4
+# A narrow row in compressed Parquet.
 _STORED_BYTES_PER_ROW = 40
-_SCAN_SPLIT_BYTES = 4 << 20
-_PARSING_TASK_BYTES = 32 << 10
+# Spark gives a scan task at least 4 MB; parsing is worth a task of its own for far less.
+_SCAN_SPLIT_BYTES, _PARSING_TASK_BYTES = 4 << 20, 128 << 10
 
 
 def hot_key_rows(frame: DataFrame) -> int:
@@ -57,26 +60,34 @@ def hot_keys(frame: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     return dict(counts.where(F.col("rows") >= limit).orderBy(F.desc("rows")).take(_HOTTEST_KEYS))
 
 
+def _salts(keys: Sequence[str], salts: dict[int, int]) -> Column:
+    """The number of salts of the row's key: 1 unless its hash is listed."""
+    if not salts:
+        return F.lit(1)
+    key = f"xxhash64({', '.join(f'`{name}`' for name in keys)})"
+    hashes = ", ".join(f"{hashed}L" for hashed in salts)
+    table = ", ".join(f"{hashed}L, {count}" for hashed, count in salts.items())
+    return F.expr(f"if({key} IN ({hashes}), map({table})[{key}], 1)")
+
+
 def _salted(
-    side: DataFrame, keys: Sequence[str], split: set[int], copied: set[int], ways: int, flag: str
+    side: DataFrame, keys: Sequence[str], split: dict[int, int], copied: dict[int, int], flag: str
 ) -> DataFrame:
-    """Deal the rows of ``split`` keys over the salts, and copy those of ``copied`` keys to all.
+    """Deal the rows of ``split`` keys over their salts, and copy those of ``copied`` keys to all.
 
     The salt hashes the row's narrow columns and its input partition. Unlike a random one it is the
     same when a task is run again, and it still separates identical rows.
     """
-    key = F.xxhash64(*keys)
-    is_copy = key.isin(copied)
-    for name in keys:
-        is_copy &= F.isnotnull(name)
     narrow = [name for name, kind in side.dtypes if "string" not in kind and "binary" not in kind]
-    dealt = F.pmod(F.hash(F.spark_partition_id(), *narrow), ways)
-    salt = F.when(key.isin(split), dealt).otherwise(0)
-    if copied:
-        salt = F.explode(
-            F.when(is_copy, F.sequence(F.lit(0), F.lit(ways - 1))).otherwise(F.array(salt))
-        )
-    return side.select("*", is_copy.alias(flag), salt.alias("_salt"))
+    dealt = F.pmod(F.hash(F.spark_partition_id(), *narrow), _salts(keys, split))
+    can_match = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in keys))
+    copies = F.when(can_match, _salts(keys, copied)).otherwise(1)
+    return (
+        side.withColumns({"_first": dealt, "_copies": copies})
+        .withColumn("_salt", F.expr("explode(sequence(_first, _first + _copies - 1))"))
+        .withColumn(flag, F.expr("_copies > 1"))
+        .drop("_first", "_copies")
+    )
 
 
 def join_evenly(
@@ -97,13 +108,16 @@ def join_evenly(
     if not left_hot and not right_hot:
         return left.join(right, keys, how)
 
-    split_left = {key for key, rows in left_hot.items() if rows >= right_hot.get(key, 0)}
-    split_right = right_hot.keys() - split_left
-    tasks_needed = math.ceil(max([*left_hot.values(), *right_hot.values()]) / hot_key_rows(left))
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = 4 * min(tasks_needed, partitions)
-    joined = _salted(left, keys, split_left, split_right, ways, "_left_copy").join(
-        _salted(right, keys, split_right, split_left, ways, "_right_copy"), [*keys, "_salt"], how
+    rows_per_task = hot_key_rows(left)
+
+    def salts(rows: float) -> int:
+        return _SALTS_PER_TASK * min(math.ceil(rows / rows_per_task), partitions)
+
+    split_left = {key: salts(n) for key, n in left_hot.items() if n >= right_hot.get(key, 0)}
+    split_right = {key: salts(n) for key, n in right_hot.items() if key not in split_left}
+    joined = _salted(left, keys, split_left, split_right, "_left_copy").join(
+        _salted(right, keys, split_right, split_left, "_right_copy"), [*keys, "_salt"], how
     )
     if not filters_only:
         # A copy without a partner is no unmatched row: its key has partners under other salts.

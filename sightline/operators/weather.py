@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, FloatType, StringType, StructField, Str
 from sightline.functions.json_values import once, parse_object
 from sightline.functions.text import null_if_spelled_out, parse_decimal
 from sightline.operators.merge import WEATHER_RULE
+from sightline.operators.skew import spread
 from sightline.schemas import WEATHER, WEATHER_KEY
 
 # The key of each weather column in an answer's first day.
@@ -46,23 +47,24 @@ def _with_day(answers: DataFrame, keys: Iterable[str]) -> DataFrame:
     return answers.where("data IS NOT NULL").withColumn("day", once(parsed))
 
 
+def _typed(name: str) -> Column:
+    text = f"day.{DAY_KEYS[name]}"
+    return parse_decimal(text, "float") if name in _NUMERIC else null_if_spelled_out(text)
+
+
 def unpack_judged(cache: DataFrame) -> DataFrame:
     """:func:`unpack`, with the ``reject_reason`` and ``data`` of payloads that it cannot all read.
 
     Such a payload is ``malformed`` or holds a ``non_numeric_measure``.
     """
-    values = (
-        parse_decimal(f"day.{key}", "float") if name in _NUMERIC else null_if_spelled_out(f"day.{key}")
-        for name, key in DAY_KEYS.items()
-    )
     unreadable = (f"{name} IS NULL AND day.{DAY_KEYS[name]} != 'null'" for name in _NUMERIC)
     any_object = parse_object("data", StructType().add("days", StringType()))
     reason = F.when(F.isnull("day") & F.isnull(any_object), "malformed").when(
         F.expr(" OR ".join(unreadable)), "non_numeric_measure"
     )
     return (
-        _with_day(cache, DAY_KEYS.values())
-        .withColumns(dict(zip(DAY_KEYS, values)))
+        _with_day(spread(cache), DAY_KEYS.values())
+        .withColumns({name: _typed(name) for name in DAY_KEYS})
         .withColumn("reject_reason", reason)
         .selectExpr(*WEATHER.names, "reject_reason", "nvl2(reject_reason, data, NULL) AS data")
     )

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sightline.operators import kml
 from sightline.operators.merge import MAP_RULE
-from sightline.plans.concurrent import together
+from sightline.plans.parallel import together
 from sightline.schemas import MAP_ENTRIES
+from sightline.sources.csv_files import write_csv
 from sightline.sources.data_folder import DataFolder
 from sightline.sources.map_files import read_archives, read_documents, read_placemark_documents
 from sightline.sources.scratch import materialize
@@ -17,6 +18,7 @@ def extract_entries(
 ) -> DataFrame:
     """Publish the entries of all valid KML documents as ``map_entries``; quarantine the others.
 
+    The CSV form leaves out where an entry was found, so that :func:`merge_entries` accepts it.
     With ``by_placemark``, files of any size are read in parallel and judged placemark by placemark.
     """
     warehouse = DataFolder(spark, output_folder)
@@ -24,9 +26,10 @@ def extract_entries(
     validated = materialize(kml.validate_documents(read(spark, documents_path)))
     entries, _ = together(
         spark,
-        lambda: warehouse.publish("map_entries", kml.map_entries(validated)),
+        lambda: warehouse.store("map_entries", kml.map_entries(validated)),
         lambda: warehouse.quarantine("map_documents").publish(kml.rejected_documents(validated)),
     )
+    write_csv(entries.select(*MAP_ENTRIES.names), warehouse.csv_path("map_entries"))
     return entries
 
 

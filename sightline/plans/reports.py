@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sightline.operators import pages, records
-from sightline.operators.crawl import FULL_CRAWL, TEST_CRAWL, crawl
+from sightline.operators.crawl import FULL_CRAWL, TEST_CRAWL, crawl, fetch_politely
 from sightline.operators.merge import REPORT_RULE
-from sightline.plans.concurrent import together
+from sightline.plans.parallel import together
 from sightline.schemas import REPORTS
 from sightline.sources.csv_files import read_csv, write_csv
 from sightline.sources.data_folder import DataFolder
@@ -19,6 +19,11 @@ from sightline.sources.web import Web
 _LANDED = StructType([StructField("url", StringType()), *REPORTS])
 
 
+def store_pages(warehouse: DataFolder, web: Web, urls: DataFrame) -> DataFrame:
+    """Fetch distinct rows of ``url`` and ``host`` politely, and store them as ``fetched_pages``."""
+    return warehouse.store("fetched_pages", fetch_politely(web, urls))
+
+
 def scrape_sites(
     web: Web, start_urls: DataFrame, output_folder: str, test_mode: bool = False
 ) -> DataFrame:

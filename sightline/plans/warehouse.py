@@ -20,7 +20,7 @@ from sightline.operators.weather import (
     unpack,
     unpack_judged,
 )
-from sightline.plans.concurrent import together
+from sightline.plans.parallel import together
 from sightline.schemas import SOURCE_TABLES
 from sightline.sources.data_folder import DataFolder
 from sightline.sources.scratch import materialize, materialize_measured

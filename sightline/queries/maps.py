@@ -52,7 +52,7 @@ def merge_geocoded(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def snapshot_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The versions of the map history after three loads, the second of which is interrupted once."""
+    """The versions of the map history after three loads, of which the second is interrupted."""
     batches, day = load(spark, sf_dir, "geocoded_batches"), F.col("extraction_date")
     versions = Versions(spark, scratch_folder(spark), batches.schema)
     current = versions.publish(load(spark, sf_dir, "geocoded_history"))

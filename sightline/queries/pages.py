@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sightline.analytics import sites
 from sightline.operators import crawl, pages
-from sightline.plans.reports import scrape_sites
-from sightline.queries.inputs import recorded_web
+from sightline.plans.reports import scrape_sites, store_pages
+from sightline.queries.inputs import recorded_web, seeded_warehouse
 from sightline.sources.scratch import scratch_folder
 from sightline.sources.tables import load
 
@@ -38,7 +38,7 @@ def crawl_levels(spark: SparkSession, sf_dir: str) -> DataFrame:
 def polite_fetch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every known URL with its permission, its slot in the host's schedule, and its answer."""
     web = recorded_web(spark, sf_dir)
-    return crawl.fetch_politely(web, web.urls())
+    return store_pages(seeded_warehouse(spark, sf_dir), web, web.urls())
 
 
 def scrape_site(spark: SparkSession, sf_dir: str) -> DataFrame:

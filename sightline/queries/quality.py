@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sightline.operators import quality
 from sightline.operators.checks import AcceptedValues, KeyCheck, load_checks, of_kind
 from sightline.operators.weather import unpack
-from sightline.plans.concurrent import together
+from sightline.plans.parallel import together
 from sightline.schemas import SOURCE_TABLES, WEATHER_KEY
 from sightline.sources.tables import load
 
@@ -51,7 +51,9 @@ def check_unique_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
             "distinct_rows",
         )
 
-    keys = (partial(repeats, name, key) for name in tables for key in of_kind(suite[name], KeyCheck))
+    keys = (
+        partial(repeats, name, key) for name in tables for key in of_kind(suite[name], KeyCheck)
+    )
     return reduce(DataFrame.union, together(spark, *keys))
 
 

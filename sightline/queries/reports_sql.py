@@ -22,7 +22,8 @@ MIGRATED_REPORTS = f"""
 DUMP_FIELDS = f"""
     WITH kinds AS (
         SELECT key, CASE
-            WHEN type IN ('BIGINT', 'UBIGINT') AND try_cast(value AS BIGINT) IS NOT NULL THEN 'bigint'
+            WHEN type IN ('BIGINT', 'UBIGINT') AND try_cast(value AS BIGINT) IS NOT NULL
+            THEN 'bigint'
             WHEN type IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN 'double'
             WHEN type = 'OBJECT' THEN 'struct'
             WHEN type = 'VARCHAR' THEN 'string'
@@ -50,6 +51,7 @@ FIELD_DRIFT = f"""
 _DIFFERING = (f"if(o.{c} IS DISTINCT FROM n.{c}, '{c}', NULL)" for c in sorted(REPORT_CONTENT))
 _ERASED = (f"(o.{c} IS NOT NULL AND n.{c} IS NULL)::INT" for c in REPORT_CONTENT)
 _NUMBERED = "WHERE report_number IS NOT NULL"
+_NUMBERED_LINES = f"{shared.ACCEPTED_LINES} {_NUMBERED}"
 
 CHANGE_FEED = f"""
     SELECT report_number,
@@ -62,8 +64,7 @@ CHANGE_FEED = f"""
         if(change = 'updated', concat_ws(',', {", ".join(_DIFFERING)}), NULL) AS changed_columns,
         if(change = 'updated', {" + ".join(_ERASED)}, 0) AS erased
     FROM {shared.best_reports(f"report_history {_NUMBERED}")} o
-    FULL JOIN
-        {shared.first_rows(f"{shared.ACCEPTED_LINES} {_NUMBERED}", "report_number", shared.REPORT_ORDER)} n
+    FULL JOIN {shared.first_rows(_NUMBERED_LINES, "report_number", shared.REPORT_ORDER)} n
     USING (report_number)"""
 
 VERSION_TIMELINE = f"""

@@ -7,36 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 from sightline.operators import lookups
 from sightline.plans import weather
 from sightline.plans.warehouse import build_weather
-from sightline.queries.inputs import RUN_DATE, recorded_weather, seeded_warehouse
+from sightline.queries.inputs import RUN_DATE, cache, entries, recorded_weather, seeded_warehouse
 from sightline.schemas import WEATHER_KEY
 from sightline.sources.scratch import scratch_folder
 from sightline.sources.tables import load, table_path
 
 
-def _entries_and_cache(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load(spark, sf_dir, "geocoded_history"), load(spark, sf_dir, "weather_cache")
-
-
 def missing_cache_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The places and days that still need a lookup, and how many reports wait for each."""
-    return lookups.missing_keys(*_entries_and_cache(spark, sf_dir))
+    return lookups.missing_keys(entries(spark, sf_dir), cache(spark, sf_dir))
 
 
 def unused_cache_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The cached lookups that serve no sighting, and how many just miss them by the time of day."""
-    return lookups.unused_keys(*_entries_and_cache(spark, sf_dir))
+    return lookups.unused_keys(entries(spark, sf_dir), cache(spark, sf_dir))
 
 
 def weather_request_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The requests that the next refresh would make, without spending quota."""
-    return lookups.request_plan(*_entries_and_cache(spark, sf_dir))
+    return lookups.request_plan(entries(spark, sf_dir), cache(spark, sf_dir))
 
 
 def refresh_weather_cache(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The cache after one day's budget of lookups."""
-    cache, entries = table_path(sf_dir, "weather_cache"), table_path(sf_dir, "geocoded_history")
+    paths = table_path(sf_dir, "weather_cache"), table_path(sf_dir, "geocoded_history")
     output, service = scratch_folder(spark), recorded_weather(spark, sf_dir)
-    return weather.refresh_cache(spark, cache, entries, output, service, RUN_DATE).cache
+    return weather.refresh_cache(spark, *paths, output, service, RUN_DATE).cache
 
 
 def resume_weather_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:

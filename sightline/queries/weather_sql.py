@@ -60,7 +60,8 @@ CALLS_OF_THREE_DAYS = f"""
 MERGED_CACHE = """
     SELECT hexid, timestamp, date_pulled, data FROM (
         SELECT *, NULL::BIGINT AS response_id FROM weather_cache
-        UNION ALL SELECT hexid, timestamp, called_at::DATE, if(status < 400, body, NULL), response_id
+        UNION ALL
+        SELECT hexid, timestamp, called_at::DATE, if(status < 400, body, NULL), response_id
         FROM weather_responses WHERE status IS NOT NULL)
     QUALIFY row_number() OVER (
         PARTITION BY hexid, timestamp

@@ -2,17 +2,27 @@
 
 import uuid
 from collections.abc import Callable
+from functools import partial
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def hadoop_path(spark: SparkSession, path: str) -> JavaObject:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
+def file_system(spark: SparkSession, path: str) -> JavaObject:
+    return hadoop_path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system; it need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._to_path = partial(hadoop_path, spark)
+        self._files = file_system(spark, self.path)
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"

@@ -22,7 +22,9 @@ def describe_archives(files: DataFrame) -> DataFrame:
 def download_archives(urls: DataFrame, transport: Transport = http_download) -> DataFrame:
     """Download each ``url``. A failed download has no content, and is quarantined as unreadable."""
     return fetch_urls(urls, transport, binary=True).selectExpr(
-        "url AS archive_id", "fetched_at AS downloaded_at", "if(status = 200, body, NULL) AS content"
+        "url AS archive_id",
+        "fetched_at AS downloaded_at",
+        "if(status = 200, body, NULL) AS content",
     )
 
 

@@ -6,10 +6,17 @@ table's true size.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from sightline.sources.folders import file_system, hadoop_path
+
+_written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -27,11 +34,29 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{_shared_root(spark).rstrip('/')}/sightline/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the tables that :func:`materialize` wrote within it.
+
+    Outside such a block they stay, since a returned DataFrame may still read them.
+    """
+    written: list[str] = []
+    token = _written_in_scope.set(written)
+    try:
+        yield
+    finally:
+        _written_in_scope.reset(token)
+        for table in written:
+            file_system(spark, table).delete(hadoop_path(spark, table), True)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and return it as read back from a scratch table."""
     spark = frame.sparkSession
     path = scratch_folder(spark)
     frame.write.parquet(path)
+    if (written := _written_in_scope.get(None)) is not None:
+        written.append(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -41,7 +41,7 @@ class LiveWeather:
     """Calls over the network. Calls that are due after today are not made, to protect the quota.
 
     The key is added inside the task, so it appears in no column, plan or error message. Redirects
-    and ``retry_statuses``, such as 401 or 429, count as no answer and so are not cached as failures.
+    and ``retry_statuses``, such as 401 or 429, count as no answer and are not cached as failures.
     """
 
     def __init__(

@@ -46,7 +46,8 @@ def feed_page_records(streams: Streams, fetches_path: str) -> DataFrame:
     news = _first_arrivals(reports.withColumn("seen", fingerprint(*reports.columns)), ["seen"])
     output = streams.folder("page_records", "records.jsonl")
     lines = news.drop("seen").toDF(*map(external_name, reports.columns))
-    streams.run("page_records", lines.writeStream.format("json").option("path", output), _STATE_ON_DISK)
+    writer = lines.writeStream.format("json").option("path", output)
+    streams.run("page_records", writer, _STATE_ON_DISK)
     return read_json_lines(streams.warehouse.spark, output, reports.schema)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sightline.operators.records import accepted_lines
 from sightline.operators.skew import join_evenly
-from sightline.plans.concurrent import together
+from sightline.plans.parallel import together
 from sightline.sources.json_files import with_line_ids
 from sightline.sources.scratch import materialize_measured
 from sightline.sources.tables import empty_table
@@ -57,7 +57,8 @@ def feed_matches(
             logged = log.read(n for n in log.numbers() if n < number)
             return logged.where(F.col(column).between(near["first"], near["last"]))
 
-        old_lines, old_entries = earlier(line_log, "batch_date"), earlier(entry_log, "extraction_date")
+        old_lines = earlier(line_log, "batch_date")
+        old_entries = earlier(entry_log, "extraction_date")
         new_lines = batch.where("batch_date IS NOT NULL").select(*_LINE)
         new_entries = batch.select(*_ENTRY).dropna().distinct().join(old_entries, _ENTRY, "anti")
         matched = _pairs(new_lines, new_entries.union(old_entries), within_days).union(

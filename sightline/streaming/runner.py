@@ -15,6 +15,7 @@ from sightline.sources.csv_files import read_csv_with
 from sightline.sources.data_folder import DataFolder
 from sightline.sources.json_files import describe_lines
 from sightline.sources.map_files import describe_archives
+from sightline.sources.scratch import scratch_scope
 from sightline.sources.tables import is_parquet
 
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
@@ -80,10 +81,18 @@ class Streams:
     def run(self, job: str, writer: DataStreamWriter, settings: dict | None = None) -> None:
         """Run a query from its checkpoint, with session ``settings`` that apply to it alone."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        checkpoint = self.folder(job, "checkpoint")
         with _settings(self.warehouse.spark, settings or {}):
-            query = writer.trigger(**trigger).start(checkpointLocation=self.folder(job, "checkpoint"))
+            query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
         query.awaitTermination()
 
-    def each_batch(self, job: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
-        """Call ``handle`` with every batch and its number. After a stop, the last may come again."""
-        self.run(job, rows.writeStream.foreachBatch(handle))
+    def each_batch(
+        self, job: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]
+    ) -> None:
+        """Call ``handle`` with each batch and its number; after a stop, the last may recur."""
+
+        def handle_in_scope(batch: DataFrame, number: int) -> None:
+            with scratch_scope(batch.sparkSession):
+                handle(batch, number)
+
+        self.run(job, rows.writeStream.foreachBatch(handle_in_scope))

@@ -7,7 +7,7 @@ from pyspark.sql.types import BooleanType, StringType, StructType
 from sightline.operators import kml, records
 from sightline.operators.lookups import logged_answers
 from sightline.operators.merge import MAP_RULE, REPORT_RULE, WEATHER_RULE, MergeRule
-from sightline.plans.concurrent import together
+from sightline.plans.parallel import together
 from sightline.schemas import TABLES
 from sightline.sources.folders import Folder
 from sightline.sources.json_files import with_line_ids
@@ -50,7 +50,8 @@ class UpsertTable:
         marked = self._rule.as_new(rows, arrival)
         if marked.schema["arrival"].dataType != StringType():
             # Numbers become text that sorts the same way, as the ids of lines from files are text.
-            marked = marked.withColumn("arrival", F.expr("lpad(hex(arrival ^ (1L << 63)), 16, '0')"))
+            as_text = F.expr("lpad(hex(arrival ^ (1L << 63)), 16, '0')")
+            marked = marked.withColumn("arrival", as_text)
         self._changes.publish_once(self._rule.settle(marked), batch)
         if len(self._unfolded()) >= self._fold_after:
             self.fold()

@@ -65,7 +65,9 @@ class Page(HTMLParser):
                     paragraphs.setdefault(label, []).append(element)
         return {
             label: " ".join(text.strip() for found in group for text in found["texts"])
-            or next((c["all"] for found in group for c in found["children"] if c["tag"] == "a"), None)
+            or next(
+                (c["all"] for found in group for c in found["children"] if c["tag"] == "a"), None
+            )
             for label, group in paragraphs.items()
         }
 

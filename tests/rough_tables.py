@@ -24,7 +24,11 @@ _SHAPES = {
     "map_documents": ("document_id", ["downloaded_at", "kml"], ["kml"]),
     "map_archives": ("archive_id", ["downloaded_at", "content"], ["content"]),
     "weather_cache": (None, ["date_pulled"], ["hexid", "timestamp"]),
-    "weather_responses": ("response_id", ["hexid", "timestamp", "called_at"], ["hexid", "timestamp"]),
+    "weather_responses": (
+        "response_id",
+        ["hexid", "timestamp", "called_at"],
+        ["hexid", "timestamp"],
+    ),
 }
 INPUT_TABLES = [*_SHAPES, "robots_files"]
 

@@ -36,7 +36,9 @@ def merged(stored, new, key, ranking, columns):
 
 def ingested_reports(stored, fetches, robots):
     ranking = ("pulled_datetime", "is_new", "url")
-    return merged(stored, plain_sites.scraped(fetches, robots), "report_number", ranking, REPORTS.names)
+    return merged(
+        stored, plain_sites.scraped(fetches, robots), "report_number", ranking, REPORTS.names
+    )
 
 
 def ingested_entries(spark, stored, tables):

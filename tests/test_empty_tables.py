@@ -4,13 +4,35 @@ import inspect
 
 import pytest
 
-from sightline.queries import insights, maps, models, nearness, pages, quality, reports, streams, warehouse, weather
+from sightline.queries import (
+    insights,
+    maps,
+    models,
+    nearness,
+    pages,
+    quality,
+    reports,
+    streams,
+    warehouse,
+    weather,
+)
 from tests.rough_tables import INPUT_TABLES
 from tests.support import write_table
 
 QUERIES = [
     function
-    for module in (insights, maps, models, nearness, pages, quality, reports, streams, warehouse, weather)
+    for module in (
+        insights,
+        maps,
+        models,
+        nearness,
+        pages,
+        quality,
+        reports,
+        streams,
+        warehouse,
+        weather,
+    )
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 ]

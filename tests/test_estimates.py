@@ -13,7 +13,19 @@ from sightline.queries import insights
 from sightline.queries import shared_sql as shared
 from sightline.schemas import SOURCE_TABLES
 from sightline.sources.data_folder import DataFolder
-from tests.support import CELL, DAY, NOON, dicts_of, entry, read_rows, report, rows_of, run_sql, table, write_table
+from tests.support import (
+    CELL,
+    DAY,
+    NOON,
+    dicts_of,
+    entry,
+    read_rows,
+    report,
+    rows_of,
+    run_sql,
+    table,
+    write_table,
+)
 
 
 @pytest.fixture
@@ -49,7 +61,8 @@ def test_weather_quantiles(spark, tables):
             FROM (SELECT *, {shared.day_measure(measure)} AS value FROM {shared.standing_cache()})
             WHERE hexid IS NOT NULL AND timestamp IS NOT NULL AND value IS NOT NULL GROUP BY 1"""
         exact |= {(month, measure): values for month, values in run_sql(tables, sql)[1]}
-    for month, measure, count, *estimates in rows_of(insights.approx_weather_quantiles(spark, tables)):
+    found = rows_of(insights.approx_weather_quantiles(spark, tables))
+    for month, measure, count, *estimates in found:
         values = exact.pop((month, measure))
         assert count == len(values)
         for quantile, estimate in zip((0.05, 0.5, 0.95), estimates):
@@ -88,11 +101,15 @@ def test_classifier_beats_the_commonest_class_and_its_model_can_be_reused(spark,
     accuracy = np.mean([row["actual_class"] == row["predicted_class"] for row in known])
     commonest = max(Counter(row["actual_class"] for row in known).values()) / len(known)
     assert accuracy >= commonest + 0.15
-    assert warehouse.current("report_class_proposals_metrics").first().accuracy == pytest.approx(accuracy)
+    assert np.mean([row["confidence"] for row in known]) == pytest.approx(accuracy, abs=0.07)
+    reported = warehouse.current("report_class_proposals_metrics").first()
+    assert reported.accuracy == pytest.approx(accuracy)
 
     texts = ["I saw a tall figure", "We heard knocks, found footprints", "I saw a tall figure"]
     later = spark.createDataFrame(list(enumerate(texts)), "number long, observed string")
-    scored = sorted(rows_of(report_classes.predict(later, warehouse.current(report_classes.MODEL_TABLE))))
+    scored = sorted(
+        rows_of(report_classes.predict(later, warehouse.current(report_classes.MODEL_TABLE)))
+    )
     assert [row[1] for row in scored] == ["Class A", "Class B", "Class A"]
     assert scored[0][2] == scored[2][2]
 
@@ -110,7 +127,9 @@ def test_temperature_estimates_beat_the_mean(warehouse):
 
 def test_regimes_explain_half_of_the_variance(warehouse, given_tables):
     measures = ", ".join(map(shared.day_measure, regimes.MEASURES))
-    _, days = run_sql(given_tables, f"SELECT hexid, timestamp, {measures} FROM {shared.standing_cache()}")
+    _, days = run_sql(
+        given_tables, f"SELECT hexid, timestamp, {measures} FROM {shared.standing_cache()}"
+    )
     days = sorted(day for day in days if None not in day)
     found = sorted(rows_of(regimes.find_regimes(warehouse)))
     assert [row[:2] for row in found] == [day[:2] for day in days]
@@ -121,7 +140,9 @@ def test_regimes_explain_half_of_the_variance(warehouse, given_tables):
     assert dict(rows_of(warehouse.current("weather_regimes"), "regime", "days")) == Counter(labels)
 
 
-def test_forecast_beats_repeating_last_year_and_never_looks_ahead(spark, warehouse, given_tables, tmp_path):
+def test_forecast_beats_repeating_last_year_and_never_looks_ahead(
+    spark, warehouse, given_tables, tmp_path
+):
     rows = {row[:2]: row[2:] for row in rows_of(forecasts.forecast_months(warehouse))}
     assert set(Counter(state for state, _ in rows).values()) == {132}
     sql = f"""SELECT state, date_trunc('month', timestamp)::DATE, count(*)
@@ -142,7 +163,9 @@ def test_forecast_beats_repeating_last_year_and_never_looks_ahead(spark, warehou
         spark,
         tmp_path / "blind",
         report_history=read_rows(given_tables, "report_history"),
-        geocoded_history=[row for row in entries if row["timestamp"] and row["timestamp"].year < 2018],
+        geocoded_history=[
+            row for row in entries if row["timestamp"] and row["timestamp"].year < 2018
+        ],
     )
     for state, month, _, forecast in rows_of(forecasts.forecast_months(blind)):
         if month < date(2019, 1, 1):
@@ -150,9 +173,15 @@ def test_forecast_beats_repeating_last_year_and_never_looks_ahead(spark, warehou
 
 
 def test_topics_separate_planted_themes(spark, tmp_path):
-    themes = ["tracks mud creek prints", "howl knocks ridge scream", "highway headlights truck bend"]
+    themes = [
+        "tracks mud creek prints",
+        "howl knocks ridge scream",
+        "highway headlights truck bend",
+    ]
     chance = np.random.default_rng(0)
-    reports = [report(n, observed=" ".join(chance.choice(themes[n % 3].split(), 20))) for n in range(150)]
+    reports = [
+        report(n, observed=" ".join(chance.choice(themes[n % 3].split(), 20))) for n in range(150)
+    ]
     odd = [report(200), report(201, observed="the 12"), report(None, observed="mud")]
     warehouse = warehouse_of(spark, tmp_path, report_history=reports + odd)
     mixes = dicts_of(topics.find_topics(warehouse, topics=3))
@@ -166,13 +195,23 @@ def test_gazetteer_follows_directions_from_a_learned_town(spark, tmp_path):
     mile = 1 / 69.09
     walks = {n: n % 7 - 3 for n in range(1, 31)}
     reports = [
-        report(n, location_details=f"{abs(miles)} miles {'north' if miles > 0 else 'south'} of Elm.")
+        report(
+            n, location_details=f"{abs(miles)} miles {'north' if miles > 0 else 'south'} of Elm."
+        )
         for n, miles in walks.items()
     ]
-    unplaced = [report(91, location_details="Ten miles east of ELM, by a pond"), report(92), report(93, state=None)]
+    unplaced = [
+        report(91, location_details="Ten miles east of ELM, by a pond"),
+        report(92),
+        report(93, state=None),
+    ]
     entries = [entry(n, 60 + miles * mile, 20.0) for n, miles in walks.items()]
-    warehouse = warehouse_of(spark, tmp_path, report_history=reports + unplaced, geocoded_history=entries)
-    placed = rows_of(gazetteer.place_reports(warehouse), "report_number", "basis", "latitude", "longitude")
+    warehouse = warehouse_of(
+        spark, tmp_path, report_history=reports + unplaced, geocoded_history=entries
+    )
+    placed = rows_of(
+        gazetteer.place_reports(warehouse), "report_number", "basis", "latitude", "longitude"
+    )
     assert sorted(placed) == [
         (91, "directions", pytest.approx(60, abs=0.001), pytest.approx(20 + 20 * mile, abs=0.001)),
         (92, "county", pytest.approx(60), pytest.approx(20)),
@@ -181,7 +220,9 @@ def test_gazetteer_follows_directions_from_a_learned_town(spark, tmp_path):
 
 
 def test_gazetteer_tells_the_landmarks_of_a_county_apart(spark, tmp_path):
-    reports = [report(n, location_details=f"Near {('Elm', 'Oak')[n % 2]} ridge.") for n in range(32)]
+    reports = [
+        report(n, location_details=f"Near {('Elm', 'Oak')[n % 2]} ridge.") for n in range(32)
+    ]
     entries = [entry(n, 45 + n % 2 + n / 10_000) for n in range(30)]
     warehouse = warehouse_of(spark, tmp_path, report_history=reports, geocoded_history=entries)
     assert sorted(rows_of(gazetteer.place_reports(warehouse), "clue", "latitude")) == [
@@ -192,7 +233,9 @@ def test_gazetteer_tells_the_landmarks_of_a_county_apart(spark, tmp_path):
 
 def test_roads_and_towns_place_held_out_reports_better_than_counties(warehouse):
     gazetteer.place_reports(warehouse)
-    errors = dict(rows_of(warehouse.current("gazetteer_errors").where("ample"), "basis", "error_km"))
+    errors = dict(
+        rows_of(warehouse.current("gazetteer_errors").where("ample"), "basis", "error_km")
+    )
     assert max(errors["road_near_town"], errors["town"]) < errors["county"] / 2
 
 
@@ -207,8 +250,16 @@ def test_witness_words_against_the_record(spark):
     }
     data = '{"days": [{"precip": 0, "cloudcover": 5, "tempmin": 70}]}'
     compared = compare_with_record(
-        table(spark, "report_history", (report(n, time_and_conditions=t) for n, t in enumerate(statements))),
+        table(
+            spark,
+            "report_history",
+            (report(n, time_and_conditions=t) for n, t in enumerate(statements)),
+        ),
         table(spark, "geocoded_history", map(entry, range(len(statements)))),
-        table(spark, "weather_cache", [{"hexid": CELL, "timestamp": NOON, "date_pulled": DAY, "data": data}]),
+        table(
+            spark,
+            "weather_cache",
+            [{"hexid": CELL, "timestamp": NOON, "date_pulled": DAY, "data": data}],
+        ),
     )
     assert {text: tuple(rest) for _, text, *rest in rows_of(compared)} == statements

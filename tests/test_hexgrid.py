@@ -96,9 +96,9 @@ def test_cells_in_use_cover_entries_and_cache(spark, tables):
 def test_request_plan_asks_for_the_centres_of_the_first_keys(spark, tables):
     _, missing = run_sql(tables, weather_sql.MISSING_KEYS)
     centres = {cell: rest for cell, *rest in rows_of(maps.h3_cell_centers(spark, tables))}
-    url = "https://weather.example/timeline/{0[0]:.6f},{0[1]:.6f}/{1:%Y-%m-%dT%H:%M:%S}?include=days"
+    url = "https://weather.example/timeline/{0[0]:.6f},{0[1]:.6f}/{1}?include=days"
     expected = [
-        (call, cell, time, url.format(centres[cell], time), len(missing) >= 901)
+        (call, cell, time, url.format(centres[cell], time.isoformat()), len(missing) >= 901)
         for call, (cell, time, _) in enumerate(sorted(missing)[:901], 1)
     ]
     assert sorted(rows_of(weather.weather_request_plan(spark, tables))) == expected

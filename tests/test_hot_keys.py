@@ -77,7 +77,12 @@ def test_exact_medians(spark, any_size):
 def test_components_of_a_long_chain_a_star_and_pairs(spark, any_size):
     chain = random.Random(3).sample(range(1000, 1400), 400)
     edges = [*zip(chain, chain[1:]), *((2050, n) for n in range(2000, 2200)), (1, -2), (-2, 1)]
-    expected = [*((n, 1000) for n in chain), *((n, 2000) for n in range(2000, 2200)), (1, -2), (-2, -2)]
+    expected = [
+        *((n, 1000) for n in chain),
+        *((n, 2000) for n in range(2000, 2200)),
+        (1, -2),
+        (-2, -2),
+    ]
     assert_same_rows(connected_components(spark.createDataFrame(edges, "a long, b long")), expected)
 
 

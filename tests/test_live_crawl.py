@@ -73,14 +73,16 @@ def test_test_mode_overwrites_the_output_and_keeps_unknown_labels(network, start
     scraped = scrape_sites(LiveWeb(network.transport, delay_ms=0), start, output, test_mode=True)
     assert sorted(rows_of(scraped, "report_number")) == [(1,), (3,)]
     lines = [line for file in output.glob("part-*") for line in file.read_text().splitlines()]
-    assert {(line["moon"], line["label:url"]) for line in map(json.loads, lines)} == {("full", "none")}
+    found = {(line["moon"], line["label:url"]) for line in map(json.loads, lines)}
+    assert found == {("full", "none")}
 
 
 def test_requests_to_one_host_keep_their_distance(spark, network):
     rows = [(f"http://{h}.example/r{n}", f"{h}.example") for h in "ab" for n in (1, 2, 3)]
     urls = spark.createDataFrame(rows, "url string, host string")
     fetched = fetch_politely(LiveWeb(network.transport), urls)
-    assert sorted(rows_of(fetched, "earliest_ms", "status")) == sorted([(0, 200), (250, 200), (500, 200)] * 2)
+    found = sorted(rows_of(fetched, "earliest_ms", "status"))
+    assert found == sorted([(0, 200), (250, 200), (500, 200)] * 2)
     for host in ("a.example", "b.example"):
         times = [time for url, time in network.requests if host in url]
         assert len(times) == 4

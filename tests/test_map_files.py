@@ -24,7 +24,8 @@ def placemark(title=" Report 7: Tracks ", when="2001-07-04T12:00:00Z", latitude=
 
 
 def document(*folders):
-    return f"<kml><Document>{''.join(f'<Folder>{marks}</Folder>' for marks in folders)}</Document></kml>"
+    content = "".join(f"<Folder>{marks}</Folder>" for marks in folders)
+    return f"<kml><Document>{content}</Document></kml>"
 
 
 def zipped(*members) -> bytes:
@@ -60,7 +61,8 @@ def test_verdicts(spark):
         document(placemark(latitude="NaN")): "bad_coordinate",
     }
     validated = kml.validate_documents(documents_of(spark, verdicts))
-    assert sorted(rows_of(validated, "document_id", "verdict")) == list(enumerate(verdicts.values()))
+    found = sorted(rows_of(validated, "document_id", "verdict"))
+    assert found == list(enumerate(verdicts.values()))
     assert_same_rows(
         kml.map_entries(validated).select("document_id", "number", "title", "timestamp"),
         [
@@ -87,14 +89,18 @@ def test_times_are_converted_to_utc_in_any_session_zone(spark, configure):
         "2001-07-04T12:00:00.25+0100": datetime(2001, 7, 4, 11, 0, 0, 250_000),
         "2001-07-04 12:00+02": datetime(2001, 7, 4, 10),
         "2001-07-04": datetime(2001, 7, 4),
-        **dict.fromkeys(["2001-02-30T12:00:00Z", "2001-07-04T12:00:00 EST", "now", "2001", "", None]),
+        **dict.fromkeys(
+            ["2001-02-30T12:00:00Z", "2001-07-04T12:00:00 EST", "now", "2001", "", None]
+        ),
     }
     texts = spark.createDataFrame([(text,) for text in times], "text string")
     assert dict(rows_of(texts.select("text", parse_iso_time(F.col("text"))))) == times
 
 
 def test_archive_members(spark):
-    whole = zipped(("dir/", ""), ("a.KML", "x"), ("b.kml", b"\xff"), ("é/c.kml", "é"), ("d", "pixels"))
+    whole = zipped(
+        ("dir/", ""), ("a.KML", "x"), ("b.kml", b"\xff"), ("é/c.kml", "é"), ("d", "pixels")
+    )
     contents = [whole, zipped(), whole[:-9], whole.replace(b"pixels", b"pixelz"), b""]
     rows = ({"archive_id": n, "content": content} for n, content in enumerate(contents))
     assert rows_of(archives.archive_members(table(spark, "map_archives", rows))) == [
@@ -128,7 +134,9 @@ def test_ingest_from_a_folder_of_archives(spark, tmp_path, configure, recwarn):
         "latin.kmz": zipped(("doc.kml", "<é/>".encode("latin-1"))),
     }
     warehouse, folder = DataFolder(spark, tmp_path / "data"), land(tmp_path / "in", files)
-    expected = [(7, "Report 7: Tracks", " Class A", NOON, 40.689167, -74.044444, CELL, date(2024, 2, 20))]
+    expected = [
+        (7, "Report 7: Tracks", " Class A", NOON, 40.689167, -74.044444, CELL, date(2024, 2, 20))
+    ]
     assert rows_of(ingest_archives(warehouse, folder)) == expected
     assert rows_of(ingest_archives(warehouse, folder)) == expected
     assert reasons(warehouse.quarantine("map_archives")) == {

@@ -1,4 +1,4 @@
-"""The three history merges, as operators and as jobs over files."""
+"""The three history merges, as operators and as jobs over files. Broken lines are made up."""
 
 import json
 from datetime import date, datetime
@@ -20,7 +20,7 @@ def test_latest_entry_wins_then_the_new_one_then_the_greatest(spark):
     stored = [entry(n, title="stored") for n in (1, 2, 3, 4)] + [entry(5, extraction_date=None)]
     new = [
         entry(2, title="late", extraction_date=EARLIER),
-        *(entry(3, title=title) for title in ("a", "😀", "￿", "😀")),
+        *(entry(3, title=title) for title in ("a", "😀", "\uffff", "😀")),
         entry(4, title="newer", classification=None, extraction_date=LATER),
         entry(5, title="dated", extraction_date=EARLIER),
     ]
@@ -79,9 +79,12 @@ def test_a_migrated_dump_serves_as_history(spark, tmp_path):
     (tmp_path / "dump.json").write_text('{"REPORT_NUMBER": "7", "YEAR": 1998}\n{"YEAR"\n')
     (tmp_path / "new.jsonl").write_text('{"report_number": "8"}\n')
     migrate_dump(spark, tmp_path / "dump.json", tmp_path / "old.csv", datetime(2024, 3, 1))
-    merged = merge_report_lines(spark, tmp_path / "old.csv", tmp_path / "new.jsonl", tmp_path / "out")
+    merged = merge_report_lines(
+        spark, tmp_path / "old.csv", tmp_path / "new.jsonl", tmp_path / "out"
+    )
     assert_same_rows(
         merged.select("report_number", "year", "pulled_datetime"),
         [(7, "1998", datetime(2024, 3, 1)), (8, None, None)],
     )
-    assert rows_of(Versions(spark, tmp_path / "old.csv.quarantine").read(), "payload") == [('{"YEAR"',)]
+    found = rows_of(Versions(spark, tmp_path / "old.csv.quarantine").read(), "payload")
+    assert found == [('{"YEAR"',)]

@@ -70,7 +70,9 @@ class AllPairs:
             + np.cos(north[:, None]) * np.cos(north) * np.sin((east[:, None] - east) / 2) ** 2
         )
         self.metres = 2 * 6_371_000 * np.arcsin(np.sqrt(np.minimum(haversine, 1)))
-        days = np.array([r["timestamp"].toordinal() if r["timestamp"] else np.nan for r in self.rows])
+        days = np.array(
+            [r["timestamp"].toordinal() if r["timestamp"] else np.nan for r in self.rows]
+        )
         self.days = np.abs(days[:, None] - days)
 
     def nearest(self, own: int, eligible) -> int | None:
@@ -151,7 +153,9 @@ def test_hotspots(history, entries):
     near = pairs.metres <= 500
     core = near.sum(axis=1) >= 5
     groups = pairs.groups(near & core & core[:, None])
-    ids = [min((groups[other] for other in np.flatnonzero(row & core)), default=None) for row in near]
+    ids = [
+        min((groups[other] for other in np.flatnonzero(row & core)), default=None) for row in near
+    ]
     expected = [
         (number, "noise", None, None)
         if hotspot is None

@@ -26,7 +26,9 @@ FIELDS = {
     f"<p>{label('DATE:')} 4</p><p>{label('UPDATE:')} 5</p>": {"date": "4", "update": "5"},
     f"<p>{X} a</p><p>{label('x')} b</p>": {"x": "a b"},
     f"<p>{X}{X} once{label('Y')}</p>": {"x": "once", "y": "once"},
-    f"<p>{label('NEAREST TOWN:')} <a href=t> Elm <i>Hill</i></a></p>": {"nearest_town": " Elm Hill"},
+    f"<p>{label('NEAREST TOWN:')} <a href=t> Elm <i>Hill</i></a></p>": {
+        "nearest_town": " Elm Hill"
+    },
     f"<p>{X} <a>link</a> </p>": {"x": " "},
     f"<p>{X}<b><a>deep</a></b></p>": {"x": None},
     f"<p>{X}</p><p>{X}<a>second</a></p>": {"x": "second"},
@@ -54,9 +56,11 @@ def test_labeled_fields(spark):
 
 
 def test_headers_and_empty_records(spark):
-    number, kind = '<span class="x reportheader">{}</span>', "<span class=reportclassification>{}</span>"
+    number = '<span class="x reportheader">{}</span>'
+    kind = "<span class=reportclassification>{}</span>"
+    nested = number.format("report # 1<b>Report # 2</b>Report # 003")
     cases = {
-        number.format("report # 1<b>Report # 2</b>Report # 003") + number.format("Report # 4"): (3, None),
+        nested + number.format("Report # 4"): (3, None),
         kind.format("(Class A) (revised)"): (None, "Class A) (revised"),
         kind.format("(open\n( B )"): (None, " B "),
         number.format("Report # 0") + kind.format("()"): (0, ""),
@@ -152,4 +156,6 @@ def test_robots_rules(spark, body, allowed, forbidden):
     urls = paths.withColumn("url", F.concat(F.lit("http://me@a.example:81"), "path"))
     robots = spark.createDataFrame([("a.example", body)], "host string, body string")
     verdicts = with_permission(urls.withColumn("host", url_host("url")), robots)
-    assert dict(rows_of(verdicts, "path", "allowed")) == {p: p in allowed for p in allowed + forbidden}
+    assert dict(rows_of(verdicts, "path", "allowed")) == {
+        p: p in allowed for p in allowed + forbidden
+    }

@@ -1,4 +1,4 @@
-"""Typing the scraper's lines, the old dump and the weather payloads. The corrupt text is made up."""
+"""Typing scraped lines, the old dump and weather payloads. The corrupt text is made up."""
 
 import json
 from datetime import date, datetime
@@ -63,7 +63,8 @@ def test_reject_reasons(spark, reason, lines):
 def test_accepted_lines_keep_their_values(spark):
     lines = [
         '{"report_number": "042", "year": 1998, "a_&_g_references": "", "a_and_g_references": "x"}',
-        '{"report_number": -5, "year": [1, {"b": null, "a": true}], "a_&_g_references": " \\u00e9\\n"}',
+        '{"report_number": -5, "year": [1, {"b": null, "a": true}],'
+        ' "a_&_g_references": " \\u00e9\\n"}',
         '{"report_number": "9223372036854775807", "year": "a", "year": "null"}',
         '{"pulled_datetime": "2024-03-10T02:30:00"}',
     ]
@@ -109,7 +110,12 @@ def test_field_types_are_inferred_from_all_values(spark):
 
 def test_drift_lists_every_field_on_every_day_with_records(spark):
     first, second, third = (date(2024, 1, day) for day in (1, 2, 3))
-    days = [(first, "{}"), (second, '{"year": 0, "new": ""}'), (second, '{"year": null}'), (third, "x")]
+    days = [
+        (first, "{}"),
+        (second, '{"year": 0, "new": ""}'),
+        (second, '{"year": null}'),
+        (third, "x"),
+    ]
     lines = table(spark, "scraped_lines", ({"batch_date": d, "line": line} for d, line in days))
     assert_same_rows(
         field_drift(lines),
@@ -121,7 +127,11 @@ def test_drift_lists_every_field_on_every_day_with_records(spark):
 
 
 PAYLOADS = {
-    '{"days": [{"temp": 5, "preciptype": ["rain", "snow"]}, {"temp": 6}]}': (5.0, '["rain","snow"]', None),
+    '{"days": [{"temp": 5, "preciptype": ["rain", "snow"]}, {"temp": 6}]}': (
+        5.0,
+        '["rain","snow"]',
+        None,
+    ),
     '{"days": [{"temp": "-1.5", "preciptype": "rain"}, 7]}': (-1.5, "rain", None),
     '{"days": [{"temp": 1e10, "preciptype": ""}]}': (1e10, "", None),
     '{"days": [{"temp": "null", "preciptype": "null"}]}': (None, None, None),
@@ -144,11 +154,16 @@ def test_payloads_unpack_leniently_and_problems_are_named(spark):
     unpacked = rows_of(weather.unpack(cache), "temperature_mid", "precip_type")
     assert unpacked == [expected[:2] for expected in PAYLOADS.values()]
     problems = {payload: problem for payload, (*_, problem) in PAYLOADS.items() if problem}
-    assert dict(rows_of(weather.payload_problems(weather.unpack_judged(cache)), "data", "reject_reason")) == problems
+    found = dict(
+        rows_of(weather.payload_problems(weather.unpack_judged(cache)), "data", "reject_reason")
+    )
+    assert found == problems
 
 
 @pytest.mark.parametrize("payload", ['{"days": [', '{"days": [{"dew": "damp"}]}'])
-def test_a_strict_build_fails_on_unreadable_payloads_and_keeps_the_old_table(spark, tmp_path, payload):
+def test_a_strict_build_fails_on_unreadable_payloads_and_keeps_the_old_table(
+    spark, tmp_path, payload
+):
     warehouse = DataFolder(spark, tmp_path)
     write_csv(cache_of(spark, ["{}", None]), warehouse.csv_path("weather_cache"))
     assert build_weather(warehouse, strict=True).count() == 1

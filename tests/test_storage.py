@@ -1,4 +1,4 @@
-"""CSV and JSON files, versioned tables and the scratch folder."""
+"""CSV and JSON files, versioned tables and the scratch folder. Hostile text is made up."""
 
 import csv
 from datetime import datetime
@@ -8,11 +8,13 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from sightline.plans.parallel import together
 from sightline.schemas import MAP_ENTRIES, REPORTS
 from sightline.sources.csv_files import read_csv, write_csv
 from sightline.sources.data_folder import DataFolder
+from sightline.sources.folders import Folder
 from sightline.sources.json_files import read_dump, read_lines
-from sightline.sources.scratch import materialize
+from sightline.sources.scratch import materialize, scratch_scope
 from sightline.sources.versions import Versions
 from tests.support import FAILED_JOB, NOON, assert_same_rows, entry, report, rows_of, table
 
@@ -27,7 +29,9 @@ TEXTS = st.none() | st.text(max_size=3) | st.lists(st.sampled_from(PIECES), max_
 @example([])
 def test_csv_carries_any_text(spark, tmp_path_factory, texts):
     time = datetime(2023, 3, 12, 2, 30, 0, 123_456)
-    rows = [report(None, year=first, observed=second, pulled_datetime=time) for first, second in texts]
+    rows = [
+        report(None, year=first, observed=second, pulled_datetime=time) for first, second in texts
+    ]
     reports = table(spark, "report_history", rows)
     written = write_csv(reports, tmp_path_factory.mktemp("csv") / "reports.csv")
     assert_same_rows(read_csv(spark, written, REPORTS), rows_of(reports))
@@ -53,7 +57,10 @@ def test_csv_of_other_tools_is_read(spark, tmp_path):
 @pytest.mark.parametrize(
     "header, row",
     [
-        (",".join(MAP_ENTRIES.names).replace("latitude,longitude", "longitude,latitude"), "7,,,,1,2,,"),
+        (
+            ",".join(MAP_ENTRIES.names).replace("latitude,longitude", "longitude,latitude"),
+            "7,,,,1,2,,",
+        ),
         (",".join(MAP_ENTRIES.names), "seven,,,,1,2,,"),
         (",".join(MAP_ENTRIES.names), "7,,,soon,1,2,,"),
     ],
@@ -80,7 +87,8 @@ def test_a_failed_write_leaves_the_old_table_readable(spark, tmp_path):
     with pytest.raises(FAILED_JOB):
         write_csv(doomed, warehouse.csv_path("geocoded_history"))
     assert rows_of(warehouse.current("geocoded_history")) == rows_of(old)
-    assert rows_of(read_csv(spark, warehouse.csv_path("geocoded_history"), MAP_ENTRIES)) == rows_of(old)
+    found = rows_of(read_csv(spark, warehouse.csv_path("geocoded_history"), MAP_ENTRIES))
+    assert found == rows_of(old)
 
 
 def test_drafts_stay_invisible_and_old_versions_readable(spark, tmp_path):
@@ -98,7 +106,8 @@ def test_line_ids_follow_file_name_and_place_across_splits(spark, tmp_path, conf
     lines = [f"line {number}" for number in range(900)]
     (tmp_path / "day-2.jsonl").write_text("\n".join(lines[200:]))
     (tmp_path / "day-1.jsonl").write_text("\n".join(lines[:200]))
-    assert [line for _, line in sorted(rows_of(read_lines(spark, tmp_path), "line_id", "line"))] == lines
+    found = [line for _, line in sorted(rows_of(read_lines(spark, tmp_path), "line_id", "line"))]
+    assert found == lines
 
 
 def test_a_dump_may_be_one_array_per_file(spark, tmp_path):
@@ -112,3 +121,11 @@ def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     [file, *_] = materialize(spark.range(1)).inputFiles()
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert root.removeprefix("file:") in file
+
+
+def test_a_scope_removes_just_the_scratch_tables_written_within_it(spark):
+    outside = materialize(spark.range(1))
+    with scratch_scope(spark):
+        [inside] = together(spark, lambda: materialize(outside))
+    assert not any(Folder(spark, file).exists() for file in inside.inputFiles())
+    assert outside.count() == 1

@@ -15,7 +15,17 @@ from sightline.sources.data_folder import DataFolder
 from sightline.sources.tables import table_path
 from sightline.streaming import feeds, matching, monitors, upserts
 from sightline.streaming.runner import Streams
-from tests.support import DAY, NOON, arrow_table, assert_same_rows, entry, read_rows, rows_of, table, write_table
+from tests.support import (
+    DAY,
+    NOON,
+    arrow_table,
+    assert_same_rows,
+    entry,
+    read_rows,
+    rows_of,
+    table,
+    write_table,
+)
 from tests.test_map_files import document, placemark, zipped
 
 JOBS = {
@@ -41,7 +51,9 @@ def lose_last_commit(data_folder: Path) -> None:
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_shuffled_batches_with_a_stop_give_the_same_rows(spark, rough_tables, tmp_path, job, configure):
+def test_shuffled_batches_with_a_stop_give_the_same_rows(
+    spark, rough_tables, tmp_path, job, configure
+):
     configure({"spark.sql.shuffle.partitions": "3"})
 
     def run(data_folder, input_folder):
@@ -111,5 +123,7 @@ def test_upserts_are_readable_before_they_are_folded(spark, streams):
 
 def test_a_pause_of_exactly_ten_minutes_does_not_end_a_session(streams, tmp_path):
     pauses = [timedelta(0), timedelta(minutes=10), timedelta(minutes=20, microseconds=1)]
-    path = write_table(tmp_path, "site_pages", ({"host": "a", "fetched_at": NOON + p} for p in pauses))
+    path = write_table(
+        tmp_path, "site_pages", ({"host": "a", "fetched_at": NOON + p} for p in pauses)
+    )
     assert sorted(rows_of(monitors.watch_crawl_sessions(streams, path), "fetches")) == [(1,), (2,)]

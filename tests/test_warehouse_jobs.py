@@ -47,7 +47,11 @@ def test_a_failed_check_blocks_only_what_is_downstream(spark, warehouse):
         geocoded_history=[entry(1), entry(3, timestamp=NOON.replace(second=1))],
         weather_cache=[answer()],
     )
-    clean = [(1, "2001-07-04", "Class B", 1), (2, "late fall", "Class B", None), (3, "2001-07-04", "Class A", None)]
+    clean = [
+        (1, "2001-07-04", "Class B", 1),
+        (2, "late fall", "Class B", None),
+        (3, "2001-07-04", "Class A", None),
+    ]
     assert build_checked(spark, warehouse.path).passed
     assert published(warehouse) == clean
     assert spark.sql("SELECT * FROM reports_enriched JOIN weather USING (hexid)").count() == 2
@@ -78,7 +82,11 @@ def test_checks_are_declared_in_a_file(spark, tmp_path):
         """
     )
     rows = spark.range(20).selectExpr(
-        "id", "1 AS one", "int(NULL) AS nothing", "nullif(id, 0) AS most", "nullif(id % 10, 0) AS fewer"
+        "id",
+        "1 AS one",
+        "int(NULL) AS nothing",
+        "nullif(id, 0) AS most",
+        "nullif(id % 10, 0) AS fewer",
     )
     results = run_checks({"t": rows}, load_checks(tmp_path / "checks.toml"))
     assert_same_rows(
@@ -96,14 +104,22 @@ def test_every_row_is_either_published_or_quarantined(warehouse):
     put_sources(
         warehouse,
         report_history=[
-            *[report(1), report(1), report(1, season="", state=None, pulled_datetime=NOON.replace(2024))],
-            *[report(None), report(2)],
+            *map(report, (1, 1, 2, None)),
+            report(1, season="", state=None, pulled_datetime=NOON.replace(2024)),
         ],
         geocoded_history=[entry(1), entry(2, classification="Class D"), entry(3, hexid="other")],
-        weather_cache=[answer(), answer() | {"date_pulled": date(2024, 2, 1)}, answer("other", uvindex=11)],
+        weather_cache=[
+            answer(),
+            answer() | {"date_pulled": date(2024, 2, 1)},
+            answer("other", uvindex=11),
+        ],
     )
     publish_screened(warehouse)
-    assert published(warehouse) == [(1, "2001-07-04", "Class B", 1), (2, None, "Class B", None), (3, "2001-07-04", "Class A", None)]
+    assert published(warehouse) == [
+        (1, "2001-07-04", "Class B", 1),
+        (2, None, "Class B", None),
+        (3, "2001-07-04", "Class A", None),
+    ]
     assert_same_rows(
         warehouse.quarantine("rows").current().select("table_name", "reasons"),
         [

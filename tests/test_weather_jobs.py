@@ -45,7 +45,9 @@ def days_asked(network) -> list[int]:
 def test_refreshes_keep_the_budget_and_repeat_only_unanswered_calls(start_filler, network):
     first = start_filler().refresh(MONDAY)
     assert (first.calls, first.budget_reached, days_asked(network)) == (3, True, [1, 2, 3])
-    assert_same_rows(first.cache, [(CELL, on_day(1), MONDAY, None), (CELL, on_day(3), MONDAY, "{}")])
+    assert_same_rows(
+        first.cache, [(CELL, on_day(1), MONDAY, None), (CELL, on_day(3), MONDAY, "{}")]
+    )
     assert min(network.urls) == (
         "https://weather.example/timeline/40.689422,-74.044431/2001-07-01T12:00:00"
         f"?include=days&key={KEY}"
@@ -58,7 +60,9 @@ def test_refreshes_keep_the_budget_and_repeat_only_unanswered_calls(start_filler
 
 
 @pytest.mark.parametrize("restart, asked", [(MONDAY, [1, 2, 3]), (TUESDAY, [1, 2, 2, 3, 4, 5])])
-def test_a_stop_before_publishing_spends_no_quota_twice(start_filler, warehouse, network, restart, asked):
+def test_a_stop_before_publishing_spends_no_quota_twice(
+    start_filler, warehouse, network, restart, asked
+):
     start_filler().collect_answers(MONDAY)
     assert warehouse.current("weather_cache").count() == 0
     cache = start_filler().refresh(restart).cache
@@ -85,7 +89,9 @@ def test_a_live_backfill_does_not_spend_the_quota_of_days_to_come(start_filler,
 
 
 def test_request_urls_use_plain_decimals_and_skip_invalid_cells(spark):
-    entries = table(spark, "geocoded_history", [entry(1, hexid="8f754e64992d6d8"), entry(2, hexid="x")])
+    entries = table(
+        spark, "geocoded_history", [entry(1, hexid="8f754e64992d6d8"), entry(2, hexid="x")]
+    )
     plan = request_plan(entries, table(spark, "weather_cache", []), limit=1)
     url = "https://weather.example/timeline/0.000002,0.000002/2001-07-04T12:00:00?include=days"
     assert rows_of(plan, "call_no", "url", "budget_reached") == [(1, url, True), (2, None, True)]
