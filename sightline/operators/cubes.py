@@ -21,6 +21,7 @@ from sightline.sources.scratch import materialize, materialize_measured
 CROWD_SETTING = "spark.sightline.cubeCrowd"
 
 SPLIT_FACTOR = 4
+_SPLITS_AT_ONCE = 8
 _SMALLEST_CUBE_M = 0.001
 
 
@@ -65,15 +66,20 @@ def meet(
     return pairs.where(chord() <= F.col("reach")).select("seeker", "target")
 
 
-def _parts(targets: DataFrame) -> DataFrame:
-    """The occupied parts of each cube, with the box around their targets and the greatest one."""
-    return targets.groupBy("cube", cube_of("target", f"_size / {SPLIT_FACTOR}").alias("part")).agg(
-        F.max("target").alias("target"),
-        *(
-            F.expr(f"{end}(target.{axis}) AS {end}_{axis}")
-            for end in ("min", "max")
-            for axis in "xyz"
-        ),
+def _parts(targets: DataFrame, crowd: int) -> DataFrame:
+    """The occupied parts of each cube, with the box around their targets and the greatest one.
+
+    A crowded part shrinks at once to the smallest cube that still holds its box.
+    """
+    box = (f"{end}(target.{axis}) AS {end}_{axis}" for end in ("min", "max") for axis in "xyz")
+    holds_box = " AND ".join(f"floor(min_{a} / size) = floor(max_{a} / size)" for a in "xyz")
+    splits = f"sequence(1, if(targets > {crowd}, {_SPLITS_AT_ONCE}, 1))"
+    sizes = f"transform({splits}, splits -> _size / pow({SPLIT_FACTOR}, splits))"
+    return (
+        targets.groupBy("cube", "_size", cube_of("target", f"_size / {SPLIT_FACTOR}").alias("part"))
+        .agg(F.max("target").alias("target"), F.count("*").alias("targets"), *map(F.expr, box))
+        .withColumn("part_size", F.expr(f"array_min(filter({sizes}, size -> {holds_box}))"))
+        .withColumn("part", cube_of("target", "part_size"))
     )
 
 
@@ -112,10 +118,10 @@ def meet_splitting(
             all_probes = reduce(DataFrame.unionByName, settled, probes)
             return meet(all_probes, targets, all_sizes, few_probes)
         settled.append(lookup(probes, busy, ["cube"], "anti"))
-        parts = materialize(_parts(lookup(splittable, busy, ["cube"], "semi")))
+        parts = materialize(_parts(lookup(splittable, busy, ["cube"], "semi"), crowd))
         beside_parts = join_evenly(probes, parts, ["cube"], right_repeats=False)
         followed = prune(beside_parts.where(part_within_reach())).selectExpr(
-            "seeker", "reach", f"size / {SPLIT_FACTOR} AS size", "part AS cube"
+            "seeker", "reach", "part_size AS size", "part AS cube"
         )
         probes, measured = materialize_measured(followed, sizes=F.collect_set("size"))
         sizes = measured["sizes"]

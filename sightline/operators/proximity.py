@@ -114,7 +114,9 @@ class Radius:
         self.cube_size = self.cell_size * cells_per_cube
 
     def cell(self) -> Column:
-        return cubes.cube_of("point", self.cell_size)
+        """The point's cell. It is not hashed, as a collision would join distant points."""
+        indexes = (f"floor(point.{axis} / {self.cell_size}d) AS {axis}" for axis in "xyz")
+        return F.expr(f"struct(point.zone, {', '.join(indexes)})")
 
     def probes(self, points: DataFrame) -> DataFrame:
         return cubes.probes_of(
@@ -129,27 +131,24 @@ class Radius:
         return cubes.meet(self.probes(sparse), targets, [self.cube_size], few_probes=True)
 
 
-def chains(points: DataFrame, within_m: float, within_zones: int = 0) -> DataFrame:
-    """Add ``chain``, the smallest number among the points that a point is connected to.
+def _in_cells(points: DataFrame, radius: Radius, within_zones: int) -> DataFrame:
+    """Add ``node``, the smallest number in a point's cell, and move ``point`` to ``original``.
 
-    Points are linked if they are ``within_m`` apart and their zones differ by ``within_zones`` at
-    most. The points of a cell are linked as a matter of course, so only cells need connecting, and
-    one link between two cells ends the search between them.
+    The new ``point`` has a wider zone, chosen so that the exact zones within it are all linked.
     """
-    radius = Radius(within_m, cells_per_cube=cubes.SPLIT_FACTOR**2)
-    spanned = F.expr(
+    widened = F.expr(
         "struct(point.zone AS exact_zone, point.x, point.y, point.z,"
         f" floor(point.zone / {within_zones + 1}) AS zone)"
     )
-    placed = points.withColumns({"original": F.col("point"), "point": spanned}).withColumn(
-        "cube", radius.cell()
-    )
-    names = placed.groupBy("cube").agg(F.min("original.number").alias("node"))
-    members = materialize(
-        lookup(placed, names, ["cube"])
-        .withColumn("point", F.col("point").withField("cell", F.col("node")))
-        .drop("cube")
-    )
+    placed = points.withColumns({"original": F.col("point"), "point": widened})
+    placed = placed.withColumn("_cell", radius.cell())
+    nodes = placed.groupBy("_cell").agg(F.min("original.number").alias("node"))
+    named = F.col("point").withField("cell", F.col("node"))
+    return lookup(placed, nodes, ["_cell"]).withColumn("point", named).drop("_cell")
+
+
+def _cell_links(members: DataFrame, radius: Radius, within_zones: int) -> DataFrame:
+    """``(a, b)`` for every two cells that hold a linked pair of points, with repeats."""
     seekers = members.select("point")
     if within_zones:
         looking_back = F.col("point").withField("zone", F.expr("point.zone - 1"))
@@ -161,7 +160,7 @@ def chains(points: DataFrame, within_m: float, within_zones: int = 0) -> DataFra
 
     def unlinked(beside_parts: DataFrame) -> DataFrame:
         # A part that is still larger than a cell has no name, and so is always followed.
-        is_one_cell = F.col("size") <= radius.cell_size * cubes.SPLIT_FACTOR
+        is_one_cell = F.col("part_size") <= radius.cell_size
         named = ends | {"b": F.when(is_one_cell, ends["b"])}
         hopeful = beside_parts.where(in_time).withColumns(named)
         linked = hopeful.where(is_one_cell & (cubes.chord() <= radius.reach)).select("a", "b")
@@ -171,7 +170,19 @@ def chains(points: DataFrame, within_m: float, within_zones: int = 0) -> DataFra
     targets = members.selectExpr("point AS target")
     pairs = cubes.meet_splitting(radius.probes(seekers), targets, [radius.cube_size], unlinked)
     links.append(pairs.where(in_time).withColumns(ends).select("a", "b"))
-    components = connected_components(reduce(DataFrame.union, links))
+    return reduce(DataFrame.union, links)
+
+
+def chains(points: DataFrame, within_m: float, within_zones: int = 0) -> DataFrame:
+    """Add ``chain``, the smallest number among the points that a point is connected to.
+
+    Points are linked if they are ``within_m`` apart and their zones differ by ``within_zones`` at
+    most. The points of a cell are linked as a matter of course, so only cells need connecting, and
+    one link between two cells ends the search between them.
+    """
+    radius = Radius(within_m, cells_per_cube=cubes.SPLIT_FACTOR**2)
+    members = materialize(_in_cells(points, radius, within_zones))
+    components = connected_components(_cell_links(members, radius, within_zones))
     return (
         lookup(members, components, ["node"])
         .withColumn("point", F.col("original"))

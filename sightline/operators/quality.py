@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from sightline.operators.checks import (
     NotNullProportion,
     RowCheck,
     Unique,
+    UniqueCombination,
     of_kind,
 )
 from sightline.operators.skew import lookup
@@ -28,61 +30,74 @@ def _where_violated(checks: Sequence[RowCheck], values: Iterable[Column | str])
     return F.array_compact(F.array(*flagged))
 
 
-def _summary(frame: DataFrame, checks: Sequence[Check], failures: Iterable[Column]) -> DataFrame:
-    names = F.lit([check.name for check in checks]).alias("check_name")
-    columns = F.lit([check.column for check in checks]).alias("column_name")
-    totals = frame.agg(columns, names, F.array(*failures).alias("failures"))
-    return totals.select(F.inline(F.arrays_zip(*totals.columns)))
-
-
-def _row_failures(frame: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Checks that count rows share one scan and shuffle only their totals."""
-
-    def failures(check: Check) -> Column:
-        if isinstance(check, NotNullProportion):
-            return F.when(check.share() < check.at_least, 1).otherwise(0).cast("bigint")
-        return F.count_if(check.violated())
-
-    return _summary(frame, checks, map(failures, checks))
-
-
-def _value_failures(frame: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Checks that count distinct values share one scan and one pre-aggregated shuffle."""
-
-    def suspect(number: int, check: Check) -> Column:
-        listed = isinstance(check, AcceptedValues)
-        texts = ", ".join(f"string(`{c}`)" for c in ([check.column] if listed else check.columns))
-        value = texts if isinstance(check, AcceptedValues | Unique) else f"to_json(array({texts}))"
-        entry = F.expr(f"struct({number} AS id, {0 if listed else 1} AS allowed, {value} AS value)")
-        return F.when(check.violated(), entry) if listed else entry
-
-    offenders = (
-        frame.select(F.inline(F.array(*(suspect(*numbered) for numbered in enumerate(checks)))))
-        .where("value IS NOT NULL")
-        .groupBy("id", "allowed", "value")
-        .count()
-        .where("count > allowed")
-    )
-    return _summary(offenders, checks, (F.expr(f"count_if(id = {n})") for n in range(len(checks))))
+def _evidence(check: Check) -> Column:
+    """The text under which a row is counted for the check; null if it is of no interest."""
+    match check:
+        case NotNull() | AcceptedRange():
+            return F.when(check.violated(), "")
+        case AcceptedValues():
+            return F.when(check.violated(), F.col(check.column).cast("string"))
+        case NotNullProportion():
+            return F.expr(f"nvl2(`{check.column}`, 'filled', '')")
+        case Unique():
+            return F.expr(f"string(`{check.column}`)")
+        case UniqueCombination():
+            texts = ", ".join(f"string(`{name}`)" for name in check.columns)
+            return F.expr(f"to_json(array({texts}))")
+
+
+_FAILURES = f"""coalesce(CASE check_name
+    WHEN '{NotNull.name}' THEN row_count
+    WHEN '{AcceptedRange.name}' THEN row_count
+    WHEN '{AcceptedValues.name}' THEN distinct_values
+    WHEN '{NotNullProportion.name}' THEN bigint(filled_rows / row_count < at_least)
+    ELSE repeated_values
+END, 0) AS failures"""
+
+_DECLARATIONS = pa.schema(
+    {
+        "table_name": pa.string(),
+        "place": pa.int32(),
+        "column_name": pa.string(),
+        "check_name": pa.string(),
+        "at_least": pa.float64(),
+    }
+)
 
 
 def run_checks(tables: Mapping[str, DataFrame], suite: CheckSuite) -> DataFrame:
     """One row per check declared on the tables, with its ``failures`` and whether it ``passed``.
 
-    However many checks it has, a table is scanned twice, and only for the checked columns.
+    Each table is scanned once, for its checked columns only, and all the checks share one
+    pre-aggregated shuffle.
     """
-    parts = [
-        evaluate(frame, checks).select(F.lit(name).alias("table_name"), "*")
-        for name, frame in tables.items()
-        for evaluate, kinds in (
-            (_row_failures, NotNull | AcceptedRange | NotNullProportion),
-            (_value_failures, AcceptedValues | KeyCheck),
+    declarations, evidence = [], []
+    for name, frame in tables.items():
+        checks = suite.get(name, ())
+        for place, check in enumerate(checks):
+            values = name, place, check.column, check.name, getattr(check, "at_least", None)
+            declarations.append(dict(zip(_DECLARATIONS.names, values)))
+        found = F.posexplode(F.array(*map(_evidence, checks))).alias("place", "value")
+        evidence.append(frame.select(F.lit(name).alias("table_name"), found))
+    tallies = (
+        reduce(DataFrame.union, evidence)
+        .where("value IS NOT NULL")
+        .groupBy("table_name", "place", "value")
+        .count()
+        .groupBy("table_name", "place")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.expr("sum(if(value = 'filled', count, 0)) AS filled_rows"),
+            F.count("*").alias("distinct_values"),
+            F.expr("count_if(count > 1) AS repeated_values"),
         )
-        if (checks := of_kind(suite.get(name, ()), kinds))
-    ]
-    if not parts:
-        raise ValueError(f"no checks are declared on {', '.join(tables)}")
-    return reduce(DataFrame.union, parts).withColumn("passed", F.expr("failures = 0"))
+    )
+    return (
+        tallies.sparkSession.createDataFrame(pa.Table.from_pylist(declarations, _DECLARATIONS))
+        .join(tallies, ["table_name", "place"], "left")
+        .selectExpr("table_name", "column_name", "check_name", _FAILURES)
+        .withColumn("passed", F.expr("failures = 0"))
+    )
 
 
 def failed_row_checks(checks: Sequence[Check]) -> Column:
