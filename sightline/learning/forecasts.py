@@ -44,9 +44,8 @@ def forecast_months(
         .withColumn("expected", F.sum("level").over(same_target) * F.col("part"))
         .where(F.col("established") >= min_sightings)
     )
-    month_parts = (
-        f"(sum(if(month = {m}, count, 0)) + 1) / (sum(count) + 12)" for m in range(1, 13)
-    )
+    month_part = "(sum(if(month = {}, count, 0)) + 1) / (sum(count) + 12)"
+    month_parts = map(month_part.format, range(1, 13))
     seasons = past.groupBy("target").agg(F.expr(f"array({', '.join(month_parts)}) AS seasons"))
     month = ["state", "target", "month"]
     known = (

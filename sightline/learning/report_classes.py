@@ -19,21 +19,25 @@ _WEIGHTS = [name.lower().replace(" ", "_") for name in REPORT_CLASSES]
 _DAMPINGS = [0.8**step for step in range(12)]
 
 
-def _features(reports: DataFrame) -> DataFrame:
-    """One row per distinct word of ``observed``, and one for the report to carry the prior."""
+def featurize(reports: DataFrame) -> DataFrame:
+    """Replace ``observed`` by ``features``: its distinct words, and one that carries the prior."""
     hashed = F.transform(words("observed"), lambda word: F.pmod(F.hash(word), _FEATURES))
     features = F.array_append(F.array_distinct(hashed), _PRIOR)
-    return reports.withColumn("feature", F.explode(features)).drop("observed")
+    return reports.withColumn("features", features).drop("observed")
+
+
+def _features(reports: DataFrame) -> DataFrame:
+    return reports.withColumn("feature", F.explode("features"))
 
 
 def _with_scores(reports: DataFrame, model: DataFrame) -> DataFrame:
-    """Replace ``observed`` by ``scores``: each class's log-odds against the likeliest one."""
+    """Replace ``features`` by ``scores``: each class's log-odds against the likeliest one."""
     # Whole numbers add up alike in any order, so equal narratives get exactly equal scores.
     sums = (F.expr(f"coalesce(sum(bigint({name} * 1e9)), 0) / 1e9") for name in _WEIGHTS)
     return (
         _features(reports)
         .join(F.broadcast(model), "feature", "left")
-        .groupBy(*reports.drop("observed").columns)
+        .groupBy(*reports.drop("features").columns)
         .agg(F.array(*sums).alias("scores"))
         .withColumn("scores", F.expr("transform(scores, score -> score - array_max(scores))"))
     )
@@ -44,7 +48,7 @@ def _total_odds(damping: float = 1) -> str:
 
 
 def fit(reports: DataFrame) -> DataFrame:
-    """Each feature's weight for each class, from distinct rows with an ``actual_class``.
+    """Each feature's weight for each class, from featurized reports with an ``actual_class``.
 
     The weights are log-probabilities. Words come in phrases and so overstate their evidence; all
     weights are therefore damped by the factor that makes the probabilities fit best.
@@ -71,9 +75,9 @@ def fit(reports: DataFrame) -> DataFrame:
 
 
 def predict(reports: DataFrame, model: DataFrame) -> DataFrame:
-    """Replace ``observed`` in distinct rows by ``predicted_class`` and its ``confidence``."""
+    """Replace ``features`` in distinct rows by ``predicted_class`` and its ``confidence``."""
     return _with_scores(reports, model).selectExpr(
-        *reports.drop("observed").columns,
+        *reports.drop("features").columns,
         f"element_at(array{REPORT_CLASSES}, int(array_position(scores, 0d))) AS predicted_class",
         f"1 / ({_total_odds()}) AS confidence",
     )
@@ -82,11 +86,12 @@ def predict(reports: DataFrame, model: DataFrame) -> DataFrame:
 def propose_classes(warehouse: DataFolder) -> DataFrame:
     """Learn and store the model, then classify the held-out reports and those without a class."""
     valid = F.when(F.col("report_class").isin(*REPORT_CLASSES), F.col("report_class"))
-    reports = materialize(
+    narratives = (
         latest_reports(warehouse.current("report_history"), "observed", "report_class")
         .where(F.col("observed").rlike(r"\p{L}"))
         .select("number", valid.alias("actual_class"), "observed")
     )
+    reports = materialize(featurize(narratives))
     teaches = F.isnotnull("actual_class") & ~held_out()
     model = warehouse.store(MODEL_TABLE, fit(reports.where(teaches)))
     proposals = predict(reports.where(~teaches), model).withColumnRenamed("number", "report_number")

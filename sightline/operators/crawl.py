@@ -11,7 +11,6 @@ from sightline.functions.urls import url_host
 from sightline.operators.ordered import with_position
 from sightline.operators.pages import LISTING_LINKS, REPORT_LINKS, page_links, readable
 from sightline.operators.robots import with_permission
-from sightline.operators.skew import hot_keys
 from sightline.sources.scratch import materialize
 from sightline.sources.web import CRAWL_DELAY_MS, Web
 
@@ -86,9 +85,9 @@ def fetch_politely(web: Web, urls: DataFrame, delay_ms: int = CRAWL_DELAY_MS) ->
     ``earliest_ms`` is the URL's slot in a schedule that asks each host in the order of its URLs.
     """
     screened = _screened(web, urls)
-    queued = with_position(
-        screened.where("allowed"), ["host"], ["url"], split=bool(hot_keys(screened, ["host"]))
-    ).withColumn("earliest_ms", (F.col("position") - 1) * delay_ms)
+    # A few hosts have all the URLs, so their queues are always numbered in ranges.
+    numbered = with_position(screened.where("allowed"), ["host"], ["url"], split=True)
+    queued = numbered.withColumn("earliest_ms", (F.col("position") - 1) * delay_ms)
     return (
         web.fetch(queued)
         .unionByName(screened.where("NOT allowed"), allowMissingColumns=True)

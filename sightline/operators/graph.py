@@ -1,20 +1,21 @@
 """Connected components and shortest link paths over tables of edges.
 
-Both shrink the graph by distributed steps, each stored before the next. A counted remainder that
-fits one task is finished there, since a long thin tail would cost a Spark job for a few edges.
+Every step is stored before the next, so lineage stays short and a lost executor costs one step.
 """
 
+import heapq
+import math
 from collections import defaultdict
 from functools import reduce
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from sightline.operators.skew import hot_key_rows, lookup
-from sightline.sources.scratch import materialize, materialize_counted
+from sightline.sources.scratch import materialize, materialize_counted, materialize_measured
 
 
 def _label_remainder(edges: pa.Table) -> pa.Table:
@@ -42,7 +43,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after its smallest node. Each step merges every node into the neighbour
     with the least hash, which shrinks even a long chain by a constant factor (Bögeholz, Brand and
-    Todor, "In-database connected component analysis", 2020).
+    Todor, "In-database connected component analysis", 2020). Once the edges that remain are
+    counted to fit one task, that task finishes them.
     """
     edges, remaining = _simple(edges)
     merges: list[DataFrame] = []
@@ -66,45 +68,72 @@ def connected_components(edges: DataFrame) -> DataFrame:
 _REACHED = pa.schema({"node": pa.string(), "depth": pa.int32(), "parent": pa.string()})
 
 
-def _walk_remainder(edges: pa.Table) -> pa.Table:
-    targets, frontier, reached = defaultdict(list), {}, {}
+def _walk_block(edges: pa.Table) -> pa.Table:
+    """The best way to each node that one block's edges reach from its sources with a ``depth``."""
+    targets, starts, reached = defaultdict(list), set(), {}
     for edge in edges.to_pylist():
         targets[edge["source"]].append(edge["target"])
         if edge["depth"] is not None:
-            frontier[edge["source"]] = edge["depth"]
-    while frontier:
-        level, frontier = sorted(frontier.items()), {}
-        for source, depth in level:
-            for target in targets[source]:
-                if target not in reached:
-                    frontier[target] = depth + 1
-                    reached[target] = {"node": target, "depth": depth + 1, "parent": source}
+            starts.add((edge["depth"], edge["source"]))
+    waiting = sorted(starts)
+    while waiting:
+        depth, source = heapq.heappop(waiting)
+        for target in targets.pop(source, ()):
+            if target not in reached:
+                reached[target] = {"node": target, "depth": depth + 1, "parent": source}
+                heapq.heappush(waiting, (depth + 1, target))
     return pa.Table.from_pylist(list(reached.values()), _REACHED)
 
 
+def _walk_blocks(frontier: DataFrame, edges: DataFrame) -> DataFrame:
+    """The frontier and all that it reaches, in one pass per border that a shortest path crosses.
+
+    A block is a range of sources, so a long chain of similar URLs is walked inside few tasks.
+    """
+    edges, edge_count = materialize_counted(edges)
+    blocks = max(1, math.ceil(edge_count / hot_key_rows(edges)))
+    ranged = edges.repartitionByRange(blocks, "source", "target")
+    edges = materialize(ranged.withColumn("block", F.spark_partition_id()))
+    known = improved = frontier
+    while True:
+        offers = (
+            lookup(edges, improved.selectExpr("node AS source", "depth"), ["source"])
+            .groupBy("block")
+            .applyInArrow(_walk_block, from_arrow_schema(_REACHED))
+        )
+        best, measured = materialize_measured(
+            known.withColumn("before", F.col("depth"))
+            .unionByName(offers, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.expr("min((depth, parent)) AS way"), F.min("before").alias("before"))
+            .selectExpr("node", "way.*", "way.depth IS DISTINCT FROM before AS improved"),
+            improved=F.count_if("improved"),
+        )
+        known, improved = best.drop("improved"), best.where("improved")
+        if blocks == 1 or not measured["improved"]:
+            return known
+
+
 def breadth_first(roots: DataFrame, edges: DataFrame, wide_levels: int = 1) -> DataFrame:
     """``(node, depth, parent)`` of all that edges ``(source, target)`` reach from distinct roots.
 
     Nodes are strings, and the parent is the smallest one a step nearer to a root. The first
-    ``wide_levels`` levels, which hold the bulk of the graph, are always joins.
+    ``wide_levels`` levels, which hold the bulk of the graph, are one join each. What is left may be
+    thin and very deep, and is walked in blocks.
     """
+
+    def not_into(level: DataFrame, remaining: DataFrame) -> DataFrame:
+        return lookup(remaining, level.selectExpr("node AS target"), ["target"], "anti")
+
     frontier = roots.toDF("node").selectExpr("node", "0 AS depth", "string(NULL) AS parent")
-    levels = [frontier]
-    for depth in count(1):
-        edges, remaining = materialize_counted(
-            lookup(edges, frontier.selectExpr("node AS target"), ["target"], "anti")
-        )
-        sources = frontier.selectExpr("node AS source", "depth")
-        if depth > wide_levels and remaining <= hot_key_rows(edges):
-            remainder = lookup(edges, sources, ["source"]).groupBy(F.lit(True))
-            levels.append(remainder.applyInArrow(_walk_remainder, levels[-1].schema))
-            break
-        frontier, reached = materialize_counted(
-            lookup(edges, sources, ["source"], "semi")
+    levels = []
+    for depth in range(1, wide_levels + 1):
+        levels.append(frontier)
+        edges = materialize(not_into(frontier, edges))
+        frontier = materialize(
+            lookup(edges, frontier.selectExpr("node AS source"), ["source"], "semi")
             .groupBy(F.col("target").alias("node"))
             .agg(F.lit(depth).alias("depth"), F.min("source").alias("parent"))
         )
-        if not reached:
-            break
-        levels.append(frontier)
-    return reduce(DataFrame.union, levels)
+    deeper = _walk_blocks(frontier, not_into(frontier, edges).distinct())
+    return reduce(DataFrame.union, levels, deeper)

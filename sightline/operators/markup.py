@@ -14,7 +14,7 @@ _RAW_TEXT = "|".join(
     rf"{tag}(?=[\s/>]){_ATTRIBUTES}.*?(?:</{tag}(?=[\s/>])[^>]*>?|\Z)"
     for tag in ("script", "style", "title", "textarea")
 )
-# Most tags are simple and are matched sooner by a pattern of their own.
+# A shortcut for most tags: at most one quoted attribute, and a name that no raw-text element has.
 _SIMPLE_TAG = r"""(?:[/a-r]|sp|t[dr])[^>=]*+(?:>|="[^"]*+">)"""
 _COMMENT = r"!--(?:-?>|.*?(?:--!?>|\Z))"
 _MARKUP = re.compile(

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from sightline.functions.urls import request_target
 from sightline.operators.skew import lookup
 
+# A file is first reduced to its records, one per line and without comments. A group is then a run
+# of agents followed by their rules.
 _RECORD = r"(?i)(?:\A\uFEFF?|[\r\n])[ \t]*((?:user-agent|allow|disallow)[ \t]*:[^#\r\n]*)"
 _GROUP = r"(?im)((?:^user-agent[^\n]*\n?)++(?:^(?:dis)?allow[^\n]*\n?)*+)"
 _ANY_AGENT = r"(?im)^user-agent[ \t]*:[ \t]*\*[ \t]*$"
@@ -35,6 +37,7 @@ def robots_rules(robots: DataFrame) -> DataFrame:
 
 
 def _longest_match(patterns: str) -> str:
+    """The length of the longest pattern that matches ``_target``; 0 if none does."""
     escaped = r"regexp_replace(pattern, r'([^\w*$]|\$(?!\z))', r'\\$1')"
     # Each inner wildcard takes its earliest match for good, which rules out backtracking.
     inner = rf"regexp_replace({escaped}, r'\*([^*]*)(?=\*)', '(?>.{{0,}}?$1)')"

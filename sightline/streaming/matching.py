@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sightline.operators.records import accepted_lines
 from sightline.operators.skew import join_evenly
 from sightline.plans.parallel import together
+from sightline.schemas import REPORTS
 from sightline.sources.json_files import with_line_ids
 from sightline.sources.scratch import materialize_measured
 from sightline.sources.tables import empty_table
@@ -37,8 +38,9 @@ def feed_matches(
     lines = accepted_lines(streams.lines(lines_path)).withColumnRenamed("report_number", "number")
     entries = streams.table(entries_path, "geocoded_batches").select(*_ENTRY)
     arrivals = lines.unionByName(entries, allowMissingColumns=True).where("number IS NOT NULL")
-    arrivals = arrivals.select(*(c for c in arrivals.columns if c in ("block", *_LINE, *_ENTRY)))
+    arrivals = arrivals.drop(*(name for name in REPORTS.names if name not in _LINE))
 
+    # The type of a line's id depends on its source, so the logs take their schemas from no rows.
     nothing = with_line_ids(empty_table(spark, arrivals.schema))
     no_lines, no_entries = nothing.select(*_LINE), nothing.select(*_ENTRY)
     line_log = Versions(spark, streams.folder(_JOB, "lines"), no_lines.schema)

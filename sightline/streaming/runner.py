@@ -19,6 +19,7 @@ from sightline.sources.scratch import scratch_scope
 from sightline.sources.tables import is_parquet
 
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @contextmanager
@@ -36,6 +37,11 @@ def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def _state_partitions(spark: SparkSession) -> str:
+    """Every batch commits every partition of state, so their default follows the cores."""
+    return spark.conf.get(_PARTITIONS, None) or str(max(spark.sparkContext.defaultParallelism, 8))
+
+
 @dataclass(frozen=True)
 class Streams:
     """The streaming jobs' access to a warehouse; each keeps its state in ``streams/<job>``.
@@ -82,7 +88,8 @@ class Streams:
         """Run a query from its checkpoint, with session ``settings`` that apply to it alone."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         checkpoint = self.folder(job, "checkpoint")
-        with _settings(self.warehouse.spark, settings or {}):
+        spark = self.warehouse.spark
+        with _settings(spark, {_PARTITIONS: _state_partitions(spark), **(settings or {})}):
             query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
         query.awaitTermination()
 

@@ -107,9 +107,8 @@ def test_classifier_beats_the_commonest_class_and_its_model_can_be_reused(spark,
 
     texts = ["I saw a tall figure", "We heard knocks, found footprints", "I saw a tall figure"]
     later = spark.createDataFrame(list(enumerate(texts)), "number long, observed string")
-    scored = sorted(
-        rows_of(report_classes.predict(later, warehouse.current(report_classes.MODEL_TABLE)))
-    )
+    model = warehouse.current(report_classes.MODEL_TABLE)
+    scored = sorted(rows_of(report_classes.predict(report_classes.featurize(later), model)))
     assert [row[1] for row in scored] == ["Class A", "Class B", "Class A"]
     assert scored[0][2] == scored[2][2]
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sightline.operators.graph import breadth_first, connected_components
 from sightline.operators.ordered import exact_medians, scan_groups
-from sightline.operators.skew import hot_keys, join_evenly, lookup
+from sightline.operators.skew import HOT_KEY_ROWS_SETTING, hot_keys, join_evenly, lookup
 from tests.support import assert_same_rows, rows_of
 
 
@@ -95,3 +95,24 @@ def test_breadth_first_takes_the_smallest_parent_and_survives_cycles(spark, any_
     )
     top = [("r", 0, None), ("s", 0, None), ("a", 1, "s"), ("b", 1, "r"), ("n00", 2, "a")]
     assert_same_rows(reached, top + [(to, n + 3, parent) for n, (parent, to) in enumerate(tail)])
+
+
+def test_a_deep_graph_in_several_blocks_gets_its_shortest_paths(spark, configure):
+    configure({HOT_KEY_ROWS_SETTING: "1000"})
+    chance, name = random.Random(4), "page {:04}".format
+    links = {n: {n - 1, n + 1, n + chance.randint(-4, 4)} for n in range(1500)}
+    links[40].add(1400)
+    links[1390].add(700)
+    reached, frontier = {0: (0, None)}, [0]
+    while frontier:
+        level, frontier = sorted(frontier), []
+        for source in level:
+            for target in links.get(source, set()) - reached.keys():
+                reached[target] = reached[source][0] + 1, name(source)
+                frontier.append(target)
+    edges = [(name(source), name(target)) for source in links for target in links[source]]
+    found = breadth_first(
+        spark.createDataFrame([(name(0),)], "url string"),
+        spark.createDataFrame(edges, "source string, target string"),
+    )
+    assert_same_rows(found, [(name(node), *way) for node, way in reached.items()])
