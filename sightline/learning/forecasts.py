@@ -1,16 +1,62 @@
 """Each state's monthly sightings a year ahead."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.analytics.places import state_sightings
 from sightline.learning.evaluation import root_mean_square, store_scored
 from sightline.sources.data_folder import DataFolder
-from sightline.sources.scratch import materialize
 
-# How much of its weight a year keeps for each year that it lies further back. The overall level
-# moves quickly and is well measured; a state's part of it is steady and noisy.
-_LEVEL_MEMORY, _STATE_MEMORY = 0.2, 0.85
+# The part of the last two years' mean change that is expected to go on.
+_TREND_DAMPING = 0.8
+# From this many sightings on, a figure of its own counts for more than the broader one behind it.
+_TRUST_LAST_YEAR, _TRUST_STATE_SEASONS = 5000, 1000
+
+
+def _record_by_month(sightings: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """Per ``target`` year, state and month: its ``actual`` count and those of earlier years."""
+    spans = {
+        "actual": "year = target",
+        "year_before": "year = target - 1",
+        "three_years_before": "year = target - 3",
+        "ever_before": "year < target",
+        "established": f"year < {first_year}",
+    }
+    by_month = ", ".join(f"count_if(month(timestamp) = {month})" for month in range(1, 13))
+    return (
+        sightings.groupBy("state", F.year("timestamp").alias("year"))
+        .agg(F.expr(f"array({by_month}) AS by_month"))
+        .selectExpr("state", "year", "posexplode(by_month) AS (month, count)")
+        .withColumn("target", F.expr(f"explode(sequence({first_year}, {last_year}))"))
+        .groupBy("target", "state", "month")
+        .agg(
+            *(F.expr(f"sum(if({span}, count, 0)) AS {name}") for name, span in spans.items()),
+            F.expr("max(if(year < target, count, 0)) AS peak"),
+        )
+        # One flood of reports, as from a default date, must not set the seasons for good.
+        .withColumn("ever_before", F.expr("least(ever_before, (ever_before - peak) * 1.2d + 5)"))
+    )
+
+
+def _forecast() -> Column:
+    """The year's total, times the state's part of it, times the month's part of the state's."""
+
+    def total(column: str, *within: str) -> Column:
+        return F.sum(column).over(Window.partitionBy("target", *within))
+
+    last_year, state_ever = total("year_before"), total("ever_before", "state")
+    trend = (last_year - total("three_years_before")) / 2
+    year_total = F.greatest(last_year + trend * _TREND_DAMPING, last_year / 2)
+
+    usual_state_part = state_ever / F.greatest(total("ever_before"), F.lit(1))
+    state_part = (total("year_before", "state") + usual_state_part * _TRUST_LAST_YEAR) / (
+        last_year + _TRUST_LAST_YEAR
+    )
+    usual_month_part = (total("ever_before", "month") + 1) / (total("ever_before") + 12)
+    month_part = (F.col("ever_before") + usual_month_part * _TRUST_STATE_SEASONS) / (
+        state_ever + _TRUST_STATE_SEASONS
+    )
+    return year_total * state_part * month_part
 
 
 def forecast_months(
@@ -18,55 +64,18 @@ def forecast_months(
 ) -> DataFrame:
     """Actual and forecast sightings per month, for states with enough before ``first_year``.
 
-    A year's forecast is the recent overall level, times the state's part of it, times the month's
-    part of a year, all from earlier years only. The years before ``last_year`` are the backtest.
+    Each year is forecast from earlier years only, so those before ``last_year`` are a backtest.
     """
-    # One row per state and month from here on.
-    counts = materialize(
-        state_sightings(warehouse.current("report_history"), warehouse.current("geocoded_history"))
-        .groupBy("state", F.year("timestamp").alias("year"), F.month("timestamp").alias("month"))
-        .count()
-    )
-    past = (
-        counts.withColumn("target", F.expr(f"explode(sequence({first_year}, {last_year}))"))
-        .where("year < target")
-        .withColumn("age", F.expr("target - year - 1"))
-    )
-    same_target = Window.partitionBy("target")
-    yearly = (
-        past.groupBy("target", "state")
-        .agg(
-            F.expr(f"sum(count * pow({_LEVEL_MEMORY}, age)) * (1 - {_LEVEL_MEMORY}) AS level"),
-            F.expr(f"sum(count * pow({_STATE_MEMORY}, age)) AS weight"),
-            F.expr(f"sum(if(year < {first_year}, count, 0)) AS established"),
-        )
-        .withColumn("part", F.try_divide("weight", F.sum("weight").over(same_target)))
-        .withColumn("expected", F.sum("level").over(same_target) * F.col("part"))
-        .where(F.col("established") >= min_sightings)
-    )
-    month_part = "(sum(if(month = {}, count, 0)) + 1) / (sum(count) + 12)"
-    month_parts = map(month_part.format, range(1, 13))
-    seasons = past.groupBy("target").agg(F.expr(f"array({', '.join(month_parts)}) AS seasons"))
-    month = ["state", "target", "month"]
-    known = (
-        counts.withColumn("target", F.expr("explode(array(year, year + 1))"))
-        .groupBy(*month)
-        .agg(
-            F.expr("sum(if(year = target, count, 0)) AS actual"),
-            F.expr("sum(if(year < target, count, 0)) AS year_before"),
-        )
-    )
+    sightings = state_sightings(*map(warehouse.current, ("report_history", "geocoded_history")))
     forecasts = (
-        yearly.join(seasons, "target")
-        .withColumn("month", F.expr("explode(sequence(1, 12))"))
-        .join(known, month, "left")
-        .selectExpr(
-            "state",
-            "make_date(target, month, 1) AS month_start",
-            "coalesce(actual, 0) AS actual",
-            "expected * seasons[month - 1] AS forecast",
-            "coalesce(year_before, 0) AS year_before",
-        )
+        _record_by_month(sightings, first_year, last_year)
+        # Twelve rows per state and year remain, and all the windows share this one shuffle.
+        .repartition("target")
+        .withColumn("forecast", _forecast())
+        .withColumn("history", F.sum("established").over(Window.partitionBy("target", "state")))
+        .where(F.col("history") >= min_sightings)
+        .withColumn("month_start", F.expr("make_date(target, month + 1, 1)"))
+        .select("state", "month_start", "actual", "forecast", "year_before")
     )
     backtested = f"if(year(month_start) < {last_year}, actual, NULL)"
     return store_scored(

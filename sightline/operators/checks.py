@@ -115,5 +115,9 @@ def load_checks(path: str | None = None) -> CheckSuite:
     }
 
 
+def checked_columns(checks: Sequence[Check]) -> set[str]:
+    return {name for check in checks for name in check.column.split(",")}
+
+
 def of_kind(checks: Sequence[Check], kind) -> list:
     return [check for check in checks if isinstance(check, kind)]

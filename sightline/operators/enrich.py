@@ -1,5 +1,7 @@
 """The wide sighting table: report text, map position and the day's weather."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,22 @@ def build_sightings(
     return _wide_columns(join_evenly(_by_number(reports), located, ["number"], "full", multiplied))
 
 
+def counted_sightings(
+    reports: DataFrame, entries: DataFrame, weather: DataFrame, columns: Collection[str]
+) -> DataFrame:
+    """Some columns of :func:`build_sightings`, each row standing for its number of ``copies``.
+
+    Weather rows that agree in these columns are counted before the join, so that a key repeated
+    among both the entries and the weather does not produce every combination.
+    """
+    measures = [name for name in weather.columns if name in columns and name not in WEATHER_KEY]
+    counted = weather.groupBy(*WEATHER_KEY, *measures).count()
+    located = join_evenly(entries, counted, WEATHER_KEY, "left", right_repeats=bool(measures))
+    joined = join_evenly(_by_number(reports), located, ["number"], "full", right_repeats=False)
+    values = (_PRECEDENCE.get(name, name) for name in columns)
+    return joined.selectExpr(*values, "coalesce(count, 1) AS copies")
+
+
 def reports_of(history: DataFrame, numbers: DataFrame) -> DataFrame:
     """The winning report of each of the distinct ``numbers``; other reports are not ranked."""
     wanted = numbers.withColumnRenamed("number", "report_number")

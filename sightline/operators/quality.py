@@ -69,7 +69,7 @@ def run_checks(tables: Mapping[str, DataFrame], suite: CheckSuite) -> DataFrame:
     """One row per check declared on the tables, with its ``failures`` and whether it ``passed``.
 
     Each table is scanned once, for its checked columns only, and all the checks share one
-    pre-aggregated shuffle.
+    pre-aggregated shuffle. In a table with a column ``copies``, a row counts that many times.
     """
     declarations, evidence = [], []
     for name, frame in tables.items():
@@ -78,12 +78,13 @@ def run_checks(tables: Mapping[str, DataFrame], suite: CheckSuite) -> DataFrame:
             values = name, place, check.column, check.name, getattr(check, "at_least", None)
             declarations.append(dict(zip(_DECLARATIONS.names, values)))
         found = F.posexplode(F.array(*map(_evidence, checks))).alias("place", "value")
-        evidence.append(frame.select(F.lit(name).alias("table_name"), found))
+        copies = F.col("copies") if "copies" in frame.columns else F.lit(1).alias("copies")
+        evidence.append(frame.select(F.lit(name).alias("table_name"), found, copies))
     tallies = (
         reduce(DataFrame.union, evidence)
         .where("value IS NOT NULL")
         .groupBy("table_name", "place", "value")
-        .count()
+        .agg(F.sum("copies").alias("count"))
         .groupBy("table_name", "place")
         .agg(
             F.sum("count").alias("row_count"),

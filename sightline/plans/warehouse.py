@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.operators import enrich, screening
-from sightline.operators.checks import CheckSuite, load_checks
+from sightline.operators.checks import CheckSuite, checked_columns, load_checks
 from sightline.operators.merge import MAP_RULE, REPORT_RULE, WEATHER_RULE
 from sightline.operators.quality import run_checks
 from sightline.operators.records import accepted_lines
@@ -68,27 +68,31 @@ def build_checked(
     A failed check blocks every table downstream of its own. A blocked table is still checked, on
     the rows it would have, while its published version stays untouched.
     """
-    warehouse = DataFolder(spark, data_folder, seed_folder)
-    tables = {name: warehouse.expose(name) for name in SOURCE_TABLES}
-    tables["weather"] = materialize(unpack(tables["weather_cache"]))
-    tables["reports_enriched"] = enrich.build_sightings(
-        tables["report_history"], tables["geocoded_history"], tables["weather"]
-    )
+    warehouse, suite = DataFolder(spark, data_folder, seed_folder), suite or load_checks()
+    sources = {name: warehouse.expose(name) for name in SOURCE_TABLES}
+    reports, entries, cache = sources.values()
+    weather = materialize(unpack(cache))
+    columns = checked_columns(suite.get("reports_enriched", ()))
+    counted = enrich.counted_sightings(reports, entries, weather, columns)
     results, measured = materialize_measured(
-        run_checks(tables, suite or load_checks()),
-        failed=F.expr("concat_ws(' ', collect_set(if(passed, NULL, table_name)))"),
+        run_checks(sources | {"weather": weather, "reports_enriched": counted}, suite),
+        failed=F.expr("collect_set(if(passed, NULL, table_name))"),
     )
-    failed = set(measured["failed"].split())
+    failed = set(measured["failed"])
     blocked = [name for name, upstream in _UPSTREAM.items() if upstream & failed]
     flagged = results.withColumn("blocked", F.col("table_name").isin(blocked))
     checks = warehouse.store("check_results", flagged)
-    for name in _UPSTREAM:
-        if name not in blocked:
-            warehouse.publish(name, tables[name])
-            tables[name] = warehouse.expose(name)
     if failed:
         _log.warning("build failed: checks failed on %s; blocked: %s", sorted(failed), blocked)
-    return Build(checks, tables["reports_enriched"], passed=not failed)
+
+    def publish_unless_blocked(name: str, table: DataFrame) -> DataFrame:
+        if name in blocked:
+            return table
+        warehouse.publish(name, table)
+        return warehouse.expose(name)
+
+    sightings = enrich.build_sightings(reports, entries, publish_unless_blocked("weather", weather))
+    return Build(checks, publish_unless_blocked("reports_enriched", sightings), passed=not failed)
 
 
 def last_build(warehouse: DataFolder) -> Build:

@@ -171,6 +171,25 @@ def test_forecast_beats_repeating_last_year_and_never_looks_ahead(
             assert forecast == pytest.approx(rows[state, month][1])
 
 
+def test_forecast_follows_trend_and_local_seasons_and_ignores_one_flood(spark, tmp_path):
+    places = [
+        (state, NOON.replace(year, month))
+        for year in range(2008, 2024)
+        for state, month in (("North", 7), ("South", 1))
+        for _ in range((2025 - year) * 200)
+    ]
+    places += [("North", NOON.replace(2001, 3))] * 30_000
+    warehouse = warehouse_of(
+        spark,
+        tmp_path,
+        report_history=[report(n, state=state) for n, (state, _) in enumerate(places)],
+        geocoded_history=[entry(n, timestamp=time) for n, (_, time) in enumerate(places)],
+    )
+    forecasts.forecast_months(warehouse)
+    [(error, error_of_repeating)] = rows_of(warehouse.current("sighting_forecasts_metrics"))
+    assert error < error_of_repeating / 2
+
+
 def test_topics_separate_planted_themes(spark, tmp_path):
     themes = [
         "tracks mud creek prints",

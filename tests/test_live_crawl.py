@@ -1,7 +1,10 @@
 """Crawling through a transport. The sites are made up, and no request leaves the process."""
 
+import io
 import json
+import socket
 from itertools import pairwise
+from unittest.mock import Mock
 
 import pytest
 
@@ -89,6 +92,23 @@ def test_requests_to_one_host_keep_their_distance(spark, network):
         assert all(later - earlier >= 0.25 for earlier, later in pairwise(times))
 
 
+@pytest.mark.parametrize(
+    "reply, answer",
+    [
+        (b"200 OK\r\nContent-Type: text/html; charset=latin-1\r\n\r\ncaf\xe9", (200, "café")),
+        (b"404 Not Found\r\n\r\ngone", (404, "gone")),
+        (b"302 Found\r\nLocation: /private\r\n\r\n", (302, "")),
+    ],
+)
+def test_the_default_transport_makes_one_request_and_returns_any_status(monkeypatch, reply, answer):
+    connection = Mock(makefile=Mock(return_value=io.BytesIO(b"HTTP/1.0 " + reply)))
+    monkeypatch.setattr(socket, "create_connection", Mock(return_value=connection))
+    monkeypatch.setenv("no_proxy", "*")
+    assert http_get("http://a.example/é x?id=1") == answer
+    [sent] = connection.sendall.call_args_list
+    assert sent.args[0].startswith(b"GET /%C3%A9%20x?id=1 HTTP/1.1")
+
+
 def test_the_default_transport_opens_no_local_files():
     with pytest.raises(OSError, match="only http"):
         http_get("file:///etc/hostname")

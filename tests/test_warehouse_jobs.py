@@ -16,7 +16,17 @@ from sightline.schemas import SIGHTINGS
 from sightline.sources.csv_files import read_csv, write_csv
 from sightline.sources.data_folder import DataFolder
 from sightline.sources.tables import load, table_path
-from tests.support import CELL, DAY, NOON, assert_same_rows, entry, report, rows_of, table
+from tests.support import (
+    CELL,
+    DAY,
+    NOON,
+    assert_same_rows,
+    entry,
+    report,
+    rows_of,
+    table,
+    write_table,
+)
 
 
 def answer(hexid=CELL, **measures):
@@ -64,6 +74,14 @@ def test_a_failed_check_blocks_only_what_is_downstream(spark, warehouse):
     assert published(warehouse) == clean
 
 
+def test_checking_does_not_multiply_out_a_key_that_repeats_on_both_sides(spark, tmp_path):
+    write_table(tmp_path, "geocoded_history", map(entry, range(100_000)))
+    write_table(tmp_path, "weather_cache", [answer() | {"data": "{}"}] * 100_000)
+    checks = build_checked(spark, tmp_path / "data", seed_folder=tmp_path).checks
+    wide = checks.where("table_name = 'reports_enriched'")
+    assert dict(rows_of(wide, "check_name", "failures")) == {"not_null": 0, "unique": 100_000}
+
+
 def test_empty_tables_pass_every_check(spark, warehouse):
     build = build_checked(spark, warehouse.path)
     assert build.passed
