@@ -53,14 +53,13 @@ def find_topics(warehouse: DataFolder, topics: int = 8) -> DataFrame:
     batch_share = min(1.0, max(1 / _STEPS, _LEAST_REPORTS_PER_STEP / report_count))
     learner = LDA(k=topics, maxIter=_STEPS, subsamplingRate=batch_share, learningOffset=1.0, seed=0)
     model = learner.fit(counts)
-    described = [
-        (topic, [vocabulary[index] for index in indexes], weights)
-        for topic, indexes, weights in sorted(model.describeTopics(_LABEL_TERMS).collect())
-    ]
-    schema = "topic int, terms array<string>, probabilities array<double>"
-    warehouse.store("narrative_topics", warehouse.spark.createDataFrame(described, schema))
+    described = model.describeTopics(_LABEL_TERMS).toArrow().sort_by("topic")
+    terms = [[vocabulary[index] for index in row] for row in described["termIndices"].to_pylist()]
+    summary = described.select(["topic", "termWeights"]).append_column("terms", [terms])
+    names = ["topic", "probabilities", "terms"]
+    warehouse.store("narrative_topics", warehouse.spark.createDataFrame(summary).toDF(*names))
 
-    labels = F.lit([" ".join(terms) for _, terms, _ in described])
+    labels = F.lit([" ".join(leading) for leading in terms])
     mix = vector_to_array(F.col("topicDistribution"))
     return (
         model.transform(counts)
