@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SCHEME = r"[A-Za-z][A-Za-z0-9+.\-]*:"
-_ORIGIN = rf"\A(?:{_SCHEME})?(?://[^/?#]*+)?+"
+_ORIGIN = rf"\A(?:{_SCHEME})?+(?://[^/?#]*+)?+"
 # Groups: origin, path, query with its question mark.
 _PARTS = rf"({_ORIGIN})([^?#]*)([^#]*)"
 _HOST = rf"\A(?:{_SCHEME})?//(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^:/?#]*)"

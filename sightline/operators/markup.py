@@ -24,6 +24,8 @@ _MARKUP = re.compile(
 _TAG = re.compile(rf"<(/?)([A-Za-z][^\s/>]*+)({_ATTRIBUTES})>", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ATTRIBUTE_ENTITY = re.compile(r"&(#\w+;?|[A-Za-z0-9]++(?:;|(?!=)))")
+# No character has such a number, and Python refuses to convert the longest of them.
+_OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
 
 # Element categories of the HTML standard.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -88,7 +90,7 @@ def html_tree(html: str) -> Element:
     """The page as a tree. Comments and scripts count as ``br``, as all they do is split text."""
     builder, open_tags = TreeBuilder(), ["#page"]
     root = builder.start("#page", {})
-    pieces = _MARKUP.split(html)
+    pieces = _MARKUP.split(_OVERLONG_ENTITY.sub("\ufffd", html))
     for markup, text in zip(pieces[1::2], pieces[2::2]):
         opened, attributes, ended = _TAGS[markup]
         for tag in ended:

@@ -1,5 +1,7 @@
 """The layout of a warehouse on storage."""
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -9,6 +11,9 @@ from sightline.sources.folders import Folder
 from sightline.sources.tables import empty_table, read_table, table_path
 from sightline.sources.versions import Versions
 
+# A session has one set of view names, which the jobs of several warehouses may use at once.
+_VIEW_NAMES = threading.Lock()
+
 
 class DataFolder:
     """A warehouse's folder.
@@ -65,5 +70,7 @@ class DataFolder:
 
     def expose(self, name: str) -> DataFrame:
         """Make the current table available to SQL under its name, and return that view."""
-        self.current(name).createOrReplaceTempView(name)
-        return self.spark.table(name)
+        table = self.current(name)
+        with _VIEW_NAMES:
+            table.createOrReplaceTempView(name)
+            return self.spark.table(name)

@@ -43,6 +43,7 @@ FIELDS = {
     f"<p title='a > b'>{X}a<img alt=\"</p>\">b</p>": {"x": "a b"},
     f'<p><b>{X}</b>a</p><p><span class="field wide">Y</span>b</p><p>{label(":")}c</p>': {},
     f"<p>{X}cut <a href='": {"x": "cut"},
+    f"<p>{X}&#{'9' * 5000};": {"x": "\ufffd"},
     "": {},
 }
 
@@ -124,6 +125,11 @@ def test_resolution_follows_the_examples_of_rfc_3986(spark):
     assert dict(rows_of(resolved)) == examples
 
 
+@pytest.mark.parametrize("base", ["http://a", "http://a/", "http://a?b/c", "http://a/b/../c#d/e"])
+def test_a_relative_link_on_a_top_page_keeps_its_host(spark, base):
+    assert rows_of(spark.range(1).select(resolve_url(F.lit(base), F.lit("g")))) == [("http://a/g",)]
+
+
 @pytest.mark.parametrize(
     "body, allowed, forbidden",
     [
