@@ -18,9 +18,25 @@ from sightline.sources.data_folder import DataFolder
 from sightline.sources.scratch import scratch_scope
 from sightline.sources.weather_service import LiveWeather, WeatherService
 from sightline.sources.web import LiveWeb, Web
+from sightline.streaming import feeds, matching, monitors, upserts
+from sightline.streaming.runner import Streams
 
 KEY_VARIABLE = "SIGHTLINE_WEATHER_KEY"
 
+# Each streaming job, and the folders that it follows.
+_STREAMS = {
+    upserts.follow_report_lines: ["lines"],
+    upserts.follow_archives: ["archives"],
+    upserts.follow_weather_calls: ["responses"],
+    feeds.feed_page_records: ["fetches"],
+    feeds.feed_weather_requests: ["entries"],
+    feeds.feed_sightings: ["entries"],
+    matching.feed_matches: ["lines", "entries"],
+    monitors.watch_scrape_quality: ["lines"],
+    monitors.watch_crawl_sessions: ["fetches"],
+    monitors.watch_quota: ["responses"],
+}
+
 
 def _sites(spark: SparkSession, args: argparse.Namespace) -> tuple[Web, DataFrame]:
     if args.replay_sites:
@@ -98,6 +114,17 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0 if build.passed else 1
 
 
+def _build_screened(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Quarantine the rows that fail their checks, and publish the wide table from the rest."""
+    folder = DataFolder(spark, args.data_folder, args.seed)
+    warehouse.publish_screened(folder, load_checks(args.checks))
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    streams = Streams(DataFolder(spark, args.data_folder), every=args.every)
+    args.stream(streams, *(getattr(args, folder) for folder in _STREAMS[args.stream]))
+
+
 def _site_options(job: argparse.ArgumentParser) -> None:
     source = job.add_mutually_exclusive_group(required=True)
     source.add_argument("--start-url", action="append", help="an index page; may be repeated")
@@ -122,8 +149,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sightline")
     jobs = parser.add_subparsers(required=True, metavar="job")
 
-    def add(name: str, run: Callable, *paths: str) -> argparse.ArgumentParser:
-        job = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def add(name: str, run: Callable, *paths: str, summary: str = "") -> argparse.ArgumentParser:
+        summary = summary or run.__doc__
+        job = jobs.add_parser(name, help=summary, description=summary)
         job.set_defaults(run=run)
         for path in paths:
             job.add_argument(path)
@@ -147,6 +175,12 @@ def _parser() -> argparse.ArgumentParser:
     fill.add_argument("--cache", help="a cache to use in place of the data folder's")
     fill.add_argument("--entries", help="map entries to use in place of the data folder's")
     _build_options(add("build", _build, "data_folder"))
+    _build_options(add("build-screened", _build_screened, "data_folder"))
+    for stream, folders in _STREAMS.items():
+        name, summary = stream.__name__.replace("_", "-"), stream.__doc__.splitlines()[0]
+        job = add(name, _stream, *folders, "data_folder", summary=summary)
+        job.add_argument("--every", help="keep running, with a batch every so often: '1 minute'")
+        job.set_defaults(stream=stream)
     return parser
 
 

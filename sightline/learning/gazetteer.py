@@ -39,7 +39,7 @@ _COMPASS = "north northeast east southeast south southwest west northwest".split
 _PLACE = r"(?:the )?(\p{L}[\p{L}\d' -]*)"
 _DIRECTIONS = rf"\b(\d{{1,3}}(?:\.\d+)?|[a-z]+) miles? ({'|'.join(_COMPASS)}) of {_PLACE}"
 _LANDMARK = rf"\b(?:near|close to|next to) {_PLACE}"
-_ROAD = r"\b(?:off|on|along) ((?:route|highway) \d+|[\p{L}' -]+? (?:road|lane|trail)\b)"
+_ROAD = r"\b(?:off|on|along) ((?:route|highway) \d+|[\p{L}' -]{1,80}? (?:road|lane|trail)\b)"
 
 _DEGREES_PER_MILE = math.degrees(1609.344 / EARTH_RADIUS_M)
 # So many entries at exactly one position mean a map's default, which says nothing about a place.
@@ -68,6 +68,7 @@ def clues_of(reports: DataFrame) -> DataFrame:
                 "bearing": (F.array_position(F.lit(_COMPASS), heading) - 1) * (math.pi / 4),
             }
         )
+        .withColumn("nearest_town", F.coalesce("nearest_town", "origin"))
         .selectExpr("number", *POSITION, "away", "bearing", f"inline(array({clues}))")
         .where("clue IS NOT NULL")
         .withColumn("north", F.expr("if(basis = 'directions', away * cos(bearing), 0)"))

@@ -31,6 +31,19 @@ def test_a_refresh_with_failing_checks_exits_with_1(spark, rough_tables, tmp_pat
     assert main(["refresh", archives, str(tmp_path), "--seed", rough_tables, *replay]) == 1
 
 
+def test_streams_fill_the_tables_that_a_screened_build_publishes_from(
+    spark, rough_tables, tmp_path
+):
+    for job, name in (
+        ("follow-report-lines", "scraped_lines"),
+        ("follow-archives", "map_archives"),
+    ):
+        assert main([job, table_path(rough_tables, name), str(tmp_path)]) == 0
+    assert main(["build-screened", str(tmp_path)]) == 0
+    wide = DataFolder(spark, tmp_path).current("reports_enriched")
+    assert min(wide.selectExpr("count(observed)", "count(hexid)").first()) > 0
+
+
 def test_live_weather_needs_its_key(spark, tmp_path, monkeypatch):
     monkeypatch.delenv(KEY_VARIABLE, raising=False)
     with pytest.raises(SystemExit, match=KEY_VARIABLE):

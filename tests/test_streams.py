@@ -3,6 +3,8 @@
 import json
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
@@ -102,6 +104,26 @@ def test_archive_files_are_picked_up(streams, tmp_path):
     assert rows_of(upserts.follow_archives(streams, tmp_path / "in"), "number") == [(7,)]
 
 
+def test_a_running_stream_takes_in_files_as_they_land(spark, streams, tmp_path):
+    warehouse = streams.warehouse
+    (tmp_path / "in").mkdir()
+    running = Streams(warehouse, every="200 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(monitors.watch_scrape_quality, running, tmp_path / "in")
+        try:
+            for version in range(2):
+                (tmp_path / "file").write_text("{}\n")
+                (tmp_path / "file").rename(tmp_path / "in" / str(version))
+                deadline = time.monotonic() + 120
+                while version not in warehouse.versions("scrape_quality").numbers():
+                    assert time.monotonic() < deadline and not job.done()
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(warehouse.current("scrape_quality").selectExpr("sum(line_count)")) == [(2,)]
+
+
 def test_raw_lines_are_matched_with_csv_entries(spark, streams, tmp_path):
     (tmp_path / "lines").mkdir()
     (tmp_path / "lines/a").write_text('{"report_number": "1"}\n' * 2)
