@@ -8,7 +8,7 @@ A cube with many probes and many targets would pair all with all, so it is split
 probes go on that can still gain from a part. The work thus grows with the points, not their pairs.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from functools import reduce
 from itertools import product
 
@@ -59,10 +59,22 @@ def _placed(targets: DataFrame, sizes: Iterable[float]) -> DataFrame:
 
 
 def meet(
-    probes: DataFrame, targets: DataFrame, sizes: Iterable[float], few_probes: bool
+    probes: DataFrame, targets: DataFrame, sizes: Collection[float], few_probes: bool
 ) -> DataFrame:
-    """``(seeker, target)`` within reach. In each cube, at least one side must be few."""
-    pairs = join_evenly(_placed(targets, sizes), probes, ["cube"], right_repeats=not few_probes)
+    """``(seeker, target)`` within reach. In each cube, at least one side must be few.
+
+    Each size would shuffle the targets once more. The probes of a size that only a few lonely
+    points need are therefore counted and broadcast.
+    """
+    rare = set()
+    if len(sizes) > 1:
+        counts = dict(probes.groupBy("size").count().collect())
+        rare = {size for size in sizes if counts.get(size, 0) < hot_key_rows(probes) / 10}
+    is_rare = F.col("size").isin(rare)
+    shuffled = _placed(targets, set(sizes) - rare)
+    pairs = join_evenly(shuffled, probes.where(~is_rare), ["cube"], right_repeats=not few_probes)
+    if rare:
+        pairs = pairs.union(_placed(targets, rare).join(F.broadcast(probes.where(is_rare)), "cube"))
     return pairs.where(chord() <= F.col("reach")).select("seeker", "target")
 
 
