@@ -120,17 +120,18 @@ def waves(entries: DataFrame, within_m: float = 5_000, within_days: int = 7) ->
 def shared_lookups(entries: DataFrame, cache: DataFrame, within_m: float = 10_000) -> DataFrame:
     """For each uncached sighting, the leader of the same day whose lookup it can share."""
     rows = materialize(_dated_sightings(lookup(entries, cached_keys(cache), WEATHER_KEY, "anti")))
-    points = rows.select(proximity.point(F.col("number"), zone=F.col("day")))
-    leaders = materialize(proximity.leaders(points, within_m))
-    return (
+    place = {name: F.col(name) for name in (*POSITION, "day")}
+    points = materialize(distinct_points(rows, "day", zone=F.col("day"), **place))
+    served = (
         Radius(within_m)
-        .neighbours(leaders, points)
-        .groupBy("target.number")
+        .neighbours(proximity.leaders(points, within_m), points)
+        .groupBy(*(f"target.{name}" for name in place))
         .agg(
             F.min("seeker.number").alias("leader_number"),
             arc_m(F.min_by(cubes.chord(), "seeker.number")).alias("distance_m"),
         )
     )
+    return lookup(rows, served, list(place), "inner").select("number", "leader_number", "distance_m")
 
 
 def neighbour_density(entries: DataFrame, within_m: float = 10_000) -> DataFrame:

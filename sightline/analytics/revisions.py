@@ -9,7 +9,7 @@ from sightline.functions.sphere import distance_m, on_globe
 from sightline.operators.lookups import cached_keys
 from sightline.operators.merge import MAP_RULE, REPORT_RULE, first_per_key
 from sightline.operators.ordered import scan_groups
-from sightline.operators.skew import hot_keys, lookup
+from sightline.operators.skew import has_hot_keys, lookup
 from sightline.schemas import REPORT_CONTENT, REPORTS, WEATHER_KEY
 from sightline.sources.versions import Versions
 
@@ -59,7 +59,7 @@ def version_timeline(history: DataFrame, scraped: DataFrame) -> DataFrame:
         .where(f"{_NUMBERED} AND pulled_datetime IS NOT NULL")
     )
     keys, order = ["report_number"], ["pulled_datetime"]
-    split = bool(hot_keys(rivals, keys))
+    split = has_hot_keys(rivals, keys)
     scrapes = first_per_key(rivals, keys + order, REPORT_RULE.order("is_new", "arrival")).select(
         *keys, *order, F.struct(*REPORT_CONTENT).alias("content")
     )

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.functions.urls import url_host
-from sightline.operators.crawl import FULL_CRAWL
 from sightline.operators.graph import breadth_first
 from sightline.operators.ordered import scan_groups
 from sightline.operators.pages import page_links, readable
-from sightline.operators.skew import hot_keys, lookup
+from sightline.operators.skew import has_hot_keys, lookup
 from sightline.sources.scratch import materialize
 from sightline.sources.web import INDEX_PAGE, latest_fetches
 
@@ -57,7 +56,7 @@ def page_events(fetches: DataFrame) -> DataFrame:
         telling,
         ["url"],
         ["fetched_at", "fetch_id"],
-        split=bool(hot_keys(telling, ["url"])),
+        split=has_hot_keys(telling, ["url"]),
         totals={"times_present": F.expr("int(page.present)")},
         previous={"before": "page"},
     )
@@ -75,5 +74,5 @@ def link_depths(fetches: DataFrame) -> DataFrame:
     current, links = _current_links(fetches)
     urls = current.select("url")
     roots = urls.where(F.col("url").endswith(INDEX_PAGE))
-    reached = breadth_first(roots, materialize(links), wide_levels=len(FULL_CRAWL))
+    reached = breadth_first(roots, materialize(links))
     return urls.join(reached.withColumnRenamed("node", "url"), "url", "left")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.operators.merge import REPORT_RULE
-from sightline.operators.skew import hot_keys, join_evenly, lookup
+from sightline.operators.skew import has_hot_keys, join_evenly, lookup
 from sightline.operators.weather import standing_answers, unpack
 from sightline.schemas import SIGHTINGS, WEATHER_KEY
 
@@ -39,7 +39,7 @@ def build_sightings(
         return _wide_columns(_by_number(reports).join(located, "number", "full"))
     located = join_evenly(entries, weather, WEATHER_KEY, "left")
     # An entry's number is unique, and repeats only as often as its weather key does.
-    multiplied = bool(hot_keys(weather, WEATHER_KEY))
+    multiplied = has_hot_keys(weather, WEATHER_KEY)
     return _wide_columns(join_evenly(_by_number(reports), located, ["number"], "full", multiplied))
 
 

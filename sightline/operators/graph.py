@@ -3,137 +3,105 @@
 Every step is stored before the next, so lineage stays short and a lost executor costs one step.
 """
 
-import heapq
-import math
-from collections import defaultdict
+from collections.abc import Iterator
 from functools import reduce
+from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from sightline.operators.skew import hot_key_rows, lookup
+from sightline.operators.skew import lookup
 from sightline.sources.scratch import materialize, materialize_counted, materialize_measured
 
+# About a million edges, at Spark's default batch size.
+_BATCHES_AT_A_TIME = 100
+_LEVELS_BETWEEN_PRUNING = 4
 
-def _label_remainder(edges: pa.Table) -> pa.Table:
-    nodes, (a, b) = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
+
+def _local_roots(edges: pa.Table) -> pa.Table:
+    """Each node of some edges beside its ``root``, the first in rank that they connect it to."""
+    ends = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks]).dictionary_encode()
+    ranks = np.empty(len(ends.dictionary), np.int64)
+    ranks[ends.indices.to_numpy()] = np.concatenate([edges["rank_a"], edges["rank_b"]])
+    by_rank = np.argsort(ranks)
+    nodes = ends.dictionary.take(by_rank)
+    a, b = np.argsort(by_rank)[ends.indices.to_numpy()].reshape(2, -1)
     root = np.arange(len(nodes))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root != root[root]).any():
             root = root[root]
-    return pa.table({"node": nodes, "component": nodes[root]})
+    return pa.table({"node": nodes, "root": nodes.take(root)})
 
 
-def _simple(edges: DataFrame) -> tuple[DataFrame, int]:
-    ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize_counted(ordered.distinct())
+def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for held in batched(batches, _BATCHES_AT_A_TIME):
+        yield from _local_roots(pa.Table.from_batches(held)).to_batches()
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    relabelled = lookup(rows, labels.toDF(column, "_label"), [column])
-    return relabelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
+def _relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    relabelled = lookup(rows, labels.toDF("component", "label"), ["component"])
+    return relabelled.select("node", F.coalesce("label", "component").alias("component"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for the ends of undirected edges ``(a, b)`` between whole numbers.
+    """``(node, component)`` for the ends of undirected edges ``(a, b)`` between different nodes.
 
-    A component is named after its smallest node. Each step merges every node into the neighbour
-    with the least hash, which shrinks even a long chain by a constant factor (Bögeholz, Brand and
-    Todor, "In-database connected component analysis", 2020). Once the edges that remain are
-    counted to fit one task, that task finishes them.
+    A component is named after its smallest node. In each step, every task contracts its share of
+    the edges into roots, and the roots that claim the same node are the ends of the next step's
+    edges, until no edge is left. Roots are chosen by a fresh hash, which shrinks even a long,
+    scattered chain by a constant factor.
     """
-    edges, remaining = _simple(edges)
+    node_type = edges.schema["a"].dataType.simpleString()
     merges: list[DataFrame] = []
-    while remaining > 10 * hot_key_rows(edges):
-        step = len(merges)
-        offers = edges.selectExpr(
-            "explode(array(a, b)) AS node",
-            f"if(xxhash64({step}, a) < xxhash64({step}, b), a, b) AS offer",
+    for step in count():
+        rank = f"xxhash64({step}, {{}})".format
+        first_root = F.expr(f"min_by(root, {rank('root')})").over(Window.partitionBy("node"))
+        claims, measured = materialize_measured(
+            edges.where("a != b")
+            .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+            .distinct()
+            .selectExpr("a", "b", f"{rank('a')} AS rank_a", f"{rank('b')} AS rank_b")
+            .mapInArrow(_combine, f"node {node_type}, root {node_type}")
+            .withColumn("component", first_root)
+            .distinct(),
+            edges=F.expr("count_if(root != component)"),
         )
-        choice = F.expr(f"min_by(offer, xxhash64({step}, offer)) AS component")
-        merges.append(materialize(offers.groupBy("node").agg(choice)))
-        edges, remaining = _simple(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]))
-    labels = edges.groupBy(F.lit(True)).applyInArrow(_label_remainder, "node long, component long")
-    if not merges:
-        return labels
+        merges.append(claims.where("root = component").drop("root"))
+        edges = claims.selectExpr("root AS a", "component AS b")
+        if not measured["edges"]:
+            break
+    labels = merges.pop()
     for merged in reversed(merges):
-        labels = materialize(_relabel(merged, "component", labels))
-    return _relabel(labels, "component", labels.groupBy("component").agg(F.min("node")))
-
-
-_REACHED = pa.schema({"node": pa.string(), "depth": pa.int32(), "parent": pa.string()})
-
+        labels = materialize(_relabel(merged, labels))
+    return _relabel(labels, labels.groupBy("component").agg(F.min("node")))
 
-def _walk_block(edges: pa.Table) -> pa.Table:
-    """The best way to each node that one block's edges reach from its sources with a ``depth``."""
-    targets, starts, reached = defaultdict(list), set(), {}
-    for edge in edges.to_pylist():
-        targets[edge["source"]].append(edge["target"])
-        if edge["depth"] is not None:
-            starts.add((edge["depth"], edge["source"]))
-    waiting = sorted(starts)
-    while waiting:
-        depth, source = heapq.heappop(waiting)
-        for target in targets.pop(source, ()):
-            if target not in reached:
-                reached[target] = {"node": target, "depth": depth + 1, "parent": source}
-                heapq.heappush(waiting, (depth + 1, target))
-    return pa.Table.from_pylist(list(reached.values()), _REACHED)
 
-
-def _walk_blocks(frontier: DataFrame, edges: DataFrame) -> DataFrame:
-    """The frontier and all that it reaches, in one pass per border that a shortest path crosses.
-
-    A block is a range of sources, so a long chain of similar URLs is walked inside few tasks.
-    """
-    edges, edge_count = materialize_counted(edges)
-    blocks = max(1, math.ceil(edge_count / hot_key_rows(edges)))
-    ranged = edges.repartitionByRange(blocks, "source", "target")
-    edges = materialize(ranged.withColumn("block", F.spark_partition_id()))
-    known = improved = frontier
-    while True:
-        offers = (
-            lookup(edges, improved.selectExpr("node AS source", "depth"), ["source"])
-            .groupBy("block")
-            .applyInArrow(_walk_block, from_arrow_schema(_REACHED))
-        )
-        best, measured = materialize_measured(
-            known.withColumn("before", F.col("depth"))
-            .unionByName(offers, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.expr("min((depth, parent)) AS way"), F.min("before").alias("before"))
-            .selectExpr("node", "way.*", "way.depth IS DISTINCT FROM before AS improved"),
-            improved=F.count_if("improved"),
-        )
-        known, improved = best.drop("improved"), best.where("improved")
-        if blocks == 1 or not measured["improved"]:
-            return known
-
-
-def breadth_first(roots: DataFrame, edges: DataFrame, wide_levels: int = 1) -> DataFrame:
+def breadth_first(roots: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, depth, parent)`` of all that edges ``(source, target)`` reach from distinct roots.
 
-    Nodes are strings, and the parent is the smallest one a step nearer to a root. The first
-    ``wide_levels`` levels, which hold the bulk of the graph, are one join each. What is left may be
-    thin and very deep, and is walked in blocks.
+    Nodes are strings, and the parent is the smallest one a step nearer to a root. Each level joins
+    only its frontier to the edges. Every few levels the edges into reached nodes are dropped, so a
+    long, thin tail does not read the bulk of the graph again.
     """
-
-    def not_into(level: DataFrame, remaining: DataFrame) -> DataFrame:
-        return lookup(remaining, level.selectExpr("node AS target"), ["target"], "anti")
-
     frontier = roots.toDF("node").selectExpr("node", "0 AS depth", "string(NULL) AS parent")
-    levels = []
-    for depth in range(1, wide_levels + 1):
-        levels.append(frontier)
-        edges = materialize(not_into(frontier, edges))
-        frontier = materialize(
+    recent, earlier = [], []
+    for depth in count(1):
+        frontier, width = materialize_counted(frontier)
+        if not width:
+            return reduce(DataFrame.union, earlier + recent, frontier)
+        recent.append(frontier)
+        reached = reduce(DataFrame.union, recent)
+        reached_targets = reached.selectExpr("node AS target")
+        if len(recent) == _LEVELS_BETWEEN_PRUNING:
+            edges = materialize(lookup(edges, reached_targets, ["target"], "anti"))
+            recent, earlier = [], [*earlier, materialize(reached)]
+        frontier = (
             lookup(edges, frontier.selectExpr("node AS source"), ["source"], "semi")
-            .groupBy(F.col("target").alias("node"))
+            .groupBy("target")
             .agg(F.lit(depth).alias("depth"), F.min("source").alias("parent"))
+            .join(reached_targets, "target", "anti")
+            .withColumnRenamed("target", "node")
         )
-    deeper = _walk_blocks(frontier, not_into(frontier, edges).distinct())
-    return reduce(DataFrame.union, levels, deeper)

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sightline.operators.skew import hot_keys
+from sightline.operators.skew import has_hot_keys
 from sightline.sources.scratch import materialize
 
 
@@ -101,7 +101,7 @@ def exact_medians(frame: DataFrame, keys: Sequence[str], columns: Sequence[str])
     task's memory; this ranks them instead and averages the middle one or two.
     """
     values = frame.unpivot(list(keys), list(columns), "column", "value")
-    ranked = with_position(values, [*keys, "column"], ["value"], split=bool(hot_keys(frame, keys)))
+    ranked = with_position(values, [*keys, "column"], ["value"], split=has_hot_keys(frame, keys))
     middles = (
         frame.groupBy(*keys)
         .agg(F.count("*").alias("row_count"))

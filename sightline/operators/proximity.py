@@ -4,19 +4,16 @@ The operators take a table with the struct ``point``, as :func:`point` builds it
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.functions.sphere import arc_m, cartesian, chord_m
 from sightline.operators import cubes
 from sightline.operators.graph import connected_components
-from sightline.operators.skew import hot_keys, lookup
-from sightline.sources.scratch import materialize, materialize_measured
+from sightline.operators.skew import lookup
+from sightline.sources.scratch import materialize, materialize_counted, materialize_measured
 
 POSITION = ["latitude", "longitude"]
 
@@ -190,60 +187,27 @@ def chains(points: DataFrame, within_m: float, within_zones: int = 0) -> DataFra
     )
 
 
-def _leaders_in_turn(points: DataFrame, radius: Radius) -> DataFrame:
-    """Go through each zone's points by number, remembering only its leaders."""
-    reach = radius.reach
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        zone, covering = None, defaultdict(list)
-        for batch in batches:
-            chosen = []
-            fields = (batch["point"].field(name) for name in ("zone", "x", "y", "z"))
-            rows = zip(*(column.to_numpy().tolist() for column in (batch["cube"], *fields)))
-            touched = batch["touched"].to_numpy(zero_copy_only=False)
-            for row, (cube, own_zone, *place) in enumerate(rows):
-                if own_zone != zone:
-                    zone, covering = own_zone, defaultdict(list)
-                if all(math.dist(place, leader) > reach for leader in covering[cube]):
-                    chosen.append(row)
-                    for covered in touched[row].tolist():
-                        covering[covered].append(place)
-            yield batch.select(["point"]).take(pa.array(chosen, pa.int64()))
-
-    return (
-        points.repartition("point.zone")
-        .sortWithinPartitions("point.zone", "point.number")
-        .select(
-            "point",
-            cubes.cube_of("point", radius.cube_size).alias("cube"),
-            cubes.touched_cubes("point", reach, radius.cube_size).alias("touched"),
-        )
-        .mapInArrow(choose, points.schema)
-    )
-
-
 def leaders(points: DataFrame, within_m: float) -> DataFrame:
     """The points that have no leader with a smaller number ``within_m`` in their zone.
 
-    A hot zone is first thinned out in parallel: a point with the smallest number of all around it
-    leads, and everything around it is then out of the running.
+    In each step, every point with the smallest number of all around it leads, and everything
+    around it is out of the running. Unless numbers follow the map, few steps are needed (Blelloch,
+    Fineman and Shun, "Greedy sequential maximal independent set and matching are parallel on
+    average", 2012).
     """
     radius = Radius(within_m)
-    points = points.select("point")
-    chosen, calm = [], []
-    while hot := hot_keys(points, ["point.zone"]):
-        is_hot = F.xxhash64("point.zone").isin(*hot)
-        calm.append(points.where(~is_hot))
-        contested = points.where(is_hot)
-        candidates = contested.groupBy(radius.cell()).agg(F.min("point").alias("point"))
+    points, chosen = points.select("point"), []
+    while True:
+        candidates = points.groupBy(radius.cell()).agg(F.min("point").alias("point"))
         unrivalled = (
-            radius.neighbours(materialize(candidates.select("point")), contested)
+            radius.neighbours(candidates.select("point"), points)
             .groupBy(F.col("seeker").alias("point"))
             .agg(F.min("target.number").alias("smallest"))
             .where("point.number = smallest")
         )
         chosen.append(materialize(unrivalled.select("point")))
-        covered = radius.neighbours(chosen[-1], contested).select("target.number")
-        points = materialize(contested.join(covered, F.expr("point.number = number"), "anti"))
-    rest = _leaders_in_turn(reduce(DataFrame.union, calm, points), radius)
-    return reduce(DataFrame.union, chosen, rest)
+        covered = radius.neighbours(chosen[-1], points).select("target.number")
+        undecided = points.join(covered, F.expr("point.number = number"), "anti")
+        points, remaining = materialize_counted(undecided)
+        if not remaining:
+            return reduce(DataFrame.union, chosen)

@@ -9,7 +9,7 @@ from sightline.operators.checks import Check
 from sightline.operators.merge import MergeRule
 from sightline.operators.ordered import with_position
 from sightline.operators.quality import failed_row_checks
-from sightline.operators.skew import hot_keys
+from sightline.operators.skew import has_hot_keys
 
 _EXACT_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -24,7 +24,7 @@ def screen(frame: DataFrame, checks: Sequence[Check], rule: MergeRule | None = N
     if rule is None:
         return judged
     passing_first = [F.asc_nulls_first("reasons"), *rule.order()]
-    ranked = with_position(judged, rule.keys, passing_first, split=bool(hot_keys(frame, rule.keys)))
+    ranked = with_position(judged, rule.keys, passing_first, split=has_hot_keys(frame, rule.keys))
     reasons = F.expr("coalesce(reasons, if(position > 1, 'superseded', NULL))")
     return ranked.withColumn("reasons", reasons).drop("position")
 

@@ -5,21 +5,22 @@ a full outer join. Most joins here follow a deduplication on the same key, so ho
 on a sample of the key columns and salted. Without hot keys the plan is the plain join.
 """
 
-import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sightline.sources.scratch import materialize_counted
+from sightline.sources.sizes import input_bytes, input_rows
+
 HOT_KEY_ROWS_SETTING = "spark.sightline.hotKeyRows"
 
-# A key outside the hottest 500 holds less than a five-hundredth of the rows, and is joined plainly.
-_HOTTEST_KEYS = 500
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 # Salts are hashed to tasks, and several small shares even out better than one large one each.
 _SALTS_PER_TASK = 4
-# A narrow row in compressed Parquet.
-_STORED_BYTES_PER_ROW = 40
+# Rows of three numbers.
+_BROADCAST_HOT_KEYS = 1_000_000
 # Spark gives a scan task at least 4 MB; parsing is worth a task of its own for far less.
 _SCAN_SPLIT_BYTES, _PARSING_TASK_BYTES = 4 << 20, 128 << 10
 
@@ -29,15 +30,9 @@ def hot_key_rows(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, "100000"))
 
 
-def input_bytes(frame: DataFrame) -> int:
-    """The stored size of all that ``frame`` reads; an input of unknown size counts as huge."""
-    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(n).computeStats().sizeInBytes()) for n in range(inputs.size()))
-
-
 def _is_small(frame: DataFrame) -> bool:
-    """Whether all of the input takes less storage than a single hot key would."""
-    return input_bytes(frame) < hot_key_rows(frame) * _STORED_BYTES_PER_ROW
+    """Whether all of the input fits one scan task and has fewer rows than a single hot key."""
+    return input_bytes(frame) < _SCAN_SPLIT_BYTES and input_rows(frame) < hot_key_rows(frame)
 
 
 def spread(frame: DataFrame) -> DataFrame:
@@ -49,44 +44,61 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(min(cores, size // _PARSING_TASK_BYTES))
 
 
-def hot_keys(frame: DataFrame, keys: Sequence[str]) -> dict[int, float]:
-    """The estimated rows of each hot key, by the key's ``xxhash64``."""
-    if _is_small(frame):
-        return {}
+def hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``xxhash64`` of every hot ``key``, and its estimated ``rows``."""
     limit = hot_key_rows(frame)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
     sample = frame.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
     counts = sample.groupBy("key").agg((F.count("*") / fraction).alias("rows"))
-    return dict(counts.where(F.col("rows") >= limit).orderBy(F.desc("rows")).take(_HOTTEST_KEYS))
-
-
-def _salts(keys: Sequence[str], salts: dict[int, int]) -> Column:
-    """The number of salts of the row's key: 1 unless its hash is listed."""
-    if not salts:
-        return F.lit(1)
-    key = f"xxhash64({', '.join(f'`{name}`' for name in keys)})"
-    hashes = ", ".join(f"{hashed}L" for hashed in salts)
-    table = ", ".join(f"{hashed}L, {count}" for hashed, count in salts.items())
-    return F.expr(f"if({key} IN ({hashes}), map({table})[{key}], 1)")
+    return counts.where(F.col("rows") >= limit)
+
+
+def has_hot_keys(frame: DataFrame, keys: Sequence[str]) -> bool:
+    return not _is_small(frame) and not hot_keys(frame, keys).isEmpty()
+
+
+def _salting_plan(sides: dict[str, DataFrame], keys: Sequence[str]) -> DataFrame | None:
+    """Per hot key, the side that has more of it and is split, and into how many salts."""
+    hot = [
+        hot_keys(side, keys).withColumn("side", F.lit(name))
+        for name, side in sides.items()
+        if not _is_small(side)
+    ]
+    if not hot:
+        return None
+    partitions = int(hot[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = f"least(ceil(max(rows) / {hot_key_rows(hot[0])}), {partitions})"
+    plan, hot_count = materialize_counted(
+        reduce(DataFrame.union, hot)
+        .groupBy(F.col("key").alias("_hot_key"))
+        .agg(
+            F.expr("max((rows, side)).side AS _split"),
+            F.expr(f"int({_SALTS_PER_TASK} * {tasks}) AS _salts"),
+        )
+    )
+    if not hot_count:
+        return None
+    return F.broadcast(plan) if hot_count <= _BROADCAST_HOT_KEYS else plan
 
 
-def _salted(
-    side: DataFrame, keys: Sequence[str], split: dict[int, int], copied: dict[int, int], flag: str
-) -> DataFrame:
-    """Deal the rows of ``split`` keys over their salts, and copy those of ``copied`` keys to all.
+def _salted(side: DataFrame, name: str, keys: Sequence[str], plan: DataFrame) -> DataFrame:
+    """Deal the rows of this side's hot keys over their salts, and copy the other's to all salts.
 
     The salt hashes the row's narrow columns and its input partition. Unlike a random one it is the
     same when a task is run again, and it still separates identical rows.
     """
-    narrow = [name for name, kind in side.dtypes if "string" not in kind and "binary" not in kind]
-    dealt = F.pmod(F.hash(F.spark_partition_id(), *narrow), _salts(keys, split))
-    can_match = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in keys))
-    copies = F.when(can_match, _salts(keys, copied)).otherwise(1)
+    wide = ("string", "binary", "map")
+    narrow = [column for column, kind in side.dtypes if not any(part in kind for part in wide)]
+    dealt = F.pmod(F.hash("_partition", *narrow), F.col("_salts"))
+    can_match = F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+    first = F.when(F.col("_split") == name, dealt).otherwise(0)
+    copies = F.when((F.col("_split") != name) & can_match, F.col("_salts")).otherwise(1)
     return (
-        side.withColumns({"_first": dealt, "_copies": copies})
-        .withColumn("_salt", F.expr("explode(sequence(_first, _first + _copies - 1))"))
-        .withColumn(flag, F.expr("_copies > 1"))
-        .drop("_first", "_copies")
+        side.withColumn("_partition", F.spark_partition_id())
+        .join(plan, F.xxhash64(*keys) == F.col("_hot_key"), "left")
+        .withColumn("_salt", F.explode(F.sequence(first, first + copies - 1)))
+        .withColumn(f"_{name}_copy", copies > 1)
+        .drop("_partition", *plan.columns)
     )
 
 
@@ -97,27 +109,19 @@ def join_evenly(
     how: str = "inner",
     right_repeats: bool = True,
 ) -> DataFrame:
-    """An ``inner``, ``left``, ``full``, ``semi`` or ``anti`` equi-join that splits hot keys.
+    """An ``inner``, ``left``, ``full``, ``semi`` or ``anti`` equi-join that splits all hot keys.
 
     Finding them computes the key columns of a side once more, so pass scans or stored tables, and
     clear ``right_repeats`` if the right side has few rows per key.
     """
     keys, filters_only = list(keys), how in ("semi", "anti")
-    left_hot = hot_keys(left, keys)
-    right_hot = hot_keys(right, keys) if right_repeats and not filters_only else {}
-    if not left_hot and not right_hot:
+    repeating = {"left": left} | ({"right": right} if right_repeats and not filters_only else {})
+    plan = _salting_plan(repeating, keys)
+    if plan is None:
         return left.join(right, keys, how)
 
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows_per_task = hot_key_rows(left)
-
-    def salts(rows: float) -> int:
-        return _SALTS_PER_TASK * min(math.ceil(rows / rows_per_task), partitions)
-
-    split_left = {key: salts(n) for key, n in left_hot.items() if n >= right_hot.get(key, 0)}
-    split_right = {key: salts(n) for key, n in right_hot.items() if key not in split_left}
-    joined = _salted(left, keys, split_left, split_right, "_left_copy").join(
-        _salted(right, keys, split_right, split_left, "_right_copy"), [*keys, "_salt"], how
+    joined = _salted(left, "left", keys, plan).join(
+        _salted(right, "right", keys, plan), [*keys, "_salt"], how
     )
     if not filters_only:
         # A copy without a partner is no unmatched row: its key has partners under other salts.
@@ -131,7 +135,7 @@ def join_evenly(
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that reduces its input to at most one row per key.
 
-    The table is broadcast if that input is small on storage; otherwise hot keys are split.
+    The table is broadcast if that input has few rows and bytes; otherwise hot keys are split.
     """
     if _is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)

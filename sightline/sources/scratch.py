@@ -4,17 +4,19 @@ A written table survives the loss of any executor, cuts the lineage, and tells t
 table's true size.
 """
 
-import tempfile
+import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.sources.folders import file_system, hadoop_path
 
+LOCAL_SCRATCH_VARIABLE = "SIGHTLINE_SCRATCH_DIR"
+
 _written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
 
 
@@ -25,12 +27,14 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master != "local" and not context.master.startswith("local["):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="sightline-"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_SCRATCH_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """An unused path under ``spark.checkpoint.dir``."""
+    """An unused path under ``spark.checkpoint.dir``.
+
+    A local session without that setting uses ``$SIGHTLINE_SCRATCH_DIR``, or else its warehouse.
+    """
     return f"{_shared_root(spark).rstrip('/')}/sightline/{uuid.uuid4().hex}"
 
 
@@ -71,3 +75,10 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     """:func:`materialize`, with the number of rows written."""
     stored, measured = materialize_measured(frame, rows=F.count("*"))
     return stored, measured["rows"]
+
+
+def materialize_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``build`` returns, and remove the tables it wrote on the way."""
+    callers = copy_context()
+    with scratch_scope(spark):
+        return callers.run(materialize, build())

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from sightline.operators.graph import breadth_first, connected_components
 from sightline.operators.ordered import exact_medians, scan_groups
-from sightline.operators.skew import HOT_KEY_ROWS_SETTING, hot_keys, join_evenly, lookup
+from sightline.operators.skew import (
+    HOT_KEY_ROWS_SETTING,
+    has_hot_keys,
+    hot_keys,
+    join_evenly,
+    lookup,
+)
 from tests.support import assert_same_rows, rows_of
 
 
@@ -32,7 +38,23 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, as_if_large):
 
 
 def test_only_frequent_keys_are_hot(spark, as_if_large):
-    assert sorted(hot_keys(keyed(spark, "a", {1: 30, 2: 7, None: 9}), ["k"]).values()) == [9, 30]
+    hot = hot_keys(keyed(spark, "a", {1: 30, 2: 7, None: 9}), ["k"])
+    assert_same_rows(hot.select("rows"), [(9.0,), (30.0,)])
+
+
+def test_six_hundred_hot_keys_are_all_split(spark, as_if_large):
+    rows = spark.range(600 * 60).selectExpr("id % 600 AS k", "id")
+    joined = lookup(rows, spark.range(600).selectExpr("id AS k", "-id AS v"), ["k"])
+    tasks = joined.select("k", "v", F.spark_partition_id()).distinct().groupBy("k", "v").count()
+    assert tasks.where("count > 1 AND v = -k").count() == 600
+
+
+def test_a_hot_key_in_a_tiny_file_is_found(spark, tmp_path):
+    for name, rows in {"hot keys": 2_000_000, "calm": 2_000}.items():
+        spark.range(rows, numPartitions=1).selectExpr("7 AS k").write.parquet(str(tmp_path / name))
+    assert sum(file.stat().st_size for file in (tmp_path / "hot keys").iterdir()) < 100_000
+    assert has_hot_keys(spark.read.parquet(str(tmp_path / "hot keys")), ["k"])
+    assert not has_hot_keys(spark.read.parquet(str(tmp_path / "calm")), ["k"])
 
 
 @pytest.mark.parametrize("keys", [["k"], []])
@@ -97,7 +119,7 @@ def test_breadth_first_takes_the_smallest_parent_and_survives_cycles(spark, any_
     assert_same_rows(reached, top + [(to, n + 3, parent) for n, (parent, to) in enumerate(tail)])
 
 
-def test_a_deep_graph_in_several_blocks_gets_its_shortest_paths(spark, configure):
+def test_a_deep_graph_gets_its_shortest_paths(spark, configure):
     configure({HOT_KEY_ROWS_SETTING: "1000"})
     chance, name = random.Random(4), "page {:04}".format
     links = {n: {n - 1, n + 1, n + chance.randint(-4, 4)} for n in range(1500)}
