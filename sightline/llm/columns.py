@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sightline.operators.skew import lookup
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -67,18 +69,31 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(let(values, cut), scan_all)
 
 
+def _append(rows: DataFrame, own: str, result: Column) -> DataFrame:
+    wide = rows.select(own, F.inline_outer(F.array(result)))
+    names, given = wide.columns, len(rows.select(own).columns)
+    added = {name.lower() for name in names[given:]}
+    kept = [n for n, name in enumerate(names) if n >= given or name.lower() not in added]
+    numbered = wide.toDF(*(f"c{n}" for n in range(len(names))))
+    return numbered.select(*(F.col(f"c{n}").alias(names[n]) for n in kept))
+
+
 def annotate(rows: DataFrame, result: Column) -> DataFrame:
     """Append the fields of the struct ``result``, in place of any input columns of their names.
 
     The struct passes through a generator, so it is computed once however the rows are filtered.
     Columns are picked by position, so the input's names may repeat or hold any character.
     """
-    wide = rows.select("*", F.inline_outer(F.array(result)))
-    names, given = wide.columns, len(rows.columns)
-    added = {name.lower() for name in names[given:]}
-    kept = [n for n, name in enumerate(names) if n >= given or name.lower() not in added]
-    numbered = wide.toDF(*(f"c{n}" for n in range(len(names))))
-    return numbered.select(*(F.col(f"c{n}").alias(names[n]) for n in kept))
+    return _append(rows, "*", result)
+
+
+def annotate_from(rows: DataFrame, key: Column, table: DataFrame, result: Column) -> DataFrame:
+    """:func:`annotate` after a left join to a ``table`` with one row per ``key``.
+
+    ``result`` sees the table's columns, and the input's as fields of ``row``.
+    """
+    packed = rows.select(key.alias("key"), F.struct("*").alias("row"))
+    return _append(lookup(packed, table, ["key"]), "row.*", result)
 
 
 def in_fold(folds: int, fold: int) -> Column:

@@ -3,22 +3,29 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightline.llm.chat import ChatTemplate, audit_conversations, format_conversations
 from sightline.llm.columns import in_fold, whole_text
+from sightline.llm.decontamination import find_leaks, flag_contaminated
 from sightline.llm.fitting import labelled_sample
+from sightline.llm.jaccard import similarity_classes
 from sightline.llm.language import fit_languages, identify_languages
 from sightline.llm.licenses import scan_licenses
+from sightline.llm.mixing import cyclic_weights, mix_sources, word_count
+from sightline.llm.parity import Similarity
 from sightline.llm.pii import find_personal_data, fit_span_model
 from sightline.llm.pii_kinds import KINDS
 from sightline.llm.quality import fit_quality, judge_quality
 from sightline.llm.tokens import count_tokens, load_byte_level
 from sightline.llm.toxicity import fit_toxicity, score_toxicity
 from sightline.operators.skew import spread
+from sightline.sources.scratch import materialize
 from sightline.sources.tables import table_path
 
 TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
 TOXIC_FROM = 0.7
 TRUSTED_EXAMPLES = 50_000
+MIX = {"weights": cyclic_weights(3, 1, 2), "share": 1.5, "max_copies": 2}
 
 
 def read_input(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -29,6 +36,15 @@ def _documents(spark: SparkSession, sf_dir: str, *more: str) -> DataFrame:
     return spread(read_input(spark, sf_dir, "documents").select("doc_id", "text", *more))
 
 
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The words that a mix of one and a half times the corpus takes from each document."""
+    docs = _documents(spark, sf_dir, "source")
+    sized = materialize(docs.select("doc_id", "source", word_count().alias("size")))
+    return mix_sources(sized, size=F.col("size"), **MIX).select(
+        "doc_id", "size", "source_size", "target", "taken", "rate", "copies", "source"
+    )
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's statistics, and whether it reads like those labelled as good."""
     docs = _documents(spark, sf_dir)
@@ -50,6 +66,19 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and how exactly."""
+    leaks = find_leaks(_documents(spark, sf_dir), read_input(spark, sf_dir, "benchmark"))
+    docs = read_input(spark, sf_dir, "documents").select("doc_id", "text")
+    return flag_contaminated(docs, leaks).drop("text")
+
+
+def jaccard_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class under links of at least 90 % equal three-word shingles."""
+    rule = Similarity(width=3, threshold=0.9)
+    return similarity_classes(_documents(spark, sf_dir), rule).drop("text")
+
+
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows a model's context."""
     return count_tokens(_documents(spark, sf_dir), load_byte_level(TOKENIZER)).select(
@@ -104,3 +133,9 @@ def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return identify_languages(docs, fit_languages(docs.where(~held_out))).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score"
     )
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format the conversations for training, and digest what can be read back from the result."""
+    template = ChatTemplate(load_byte_level(TOKENIZER))
+    return audit_conversations(format_conversations(turns, template), template)

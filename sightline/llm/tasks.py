@@ -13,8 +13,6 @@ from sightline.llm.columns import whole_text
 
 SlabReader = Callable[[list[bytes]], list]
 
-_SLAB_ROWS, _SLAB_BYTES = 256, 1 << 20
-
 
 def text_bytes() -> Column:
     """The text as UTF-8. Unlike a string, this also reaches Python if it is malformed."""
@@ -25,12 +23,12 @@ def decode(text: bytes) -> str:
     return text.decode(errors="replace")
 
 
-def slabs(texts: pa.Array) -> Iterator[slice]:
-    """Cut a column into runs of at most 256 texts that end with the first megabyte."""
+def slabs(texts: pa.Array, max_rows: int = 256, max_bytes: int = 1 << 20) -> Iterator[slice]:
+    """Cut a column into runs, each of which ends with the text that reaches a limit."""
     start = held = 0
     for end, size in enumerate(pc.binary_length(texts).to_pylist(), start=1):
         held += size
-        if held >= _SLAB_BYTES or end - start == _SLAB_ROWS or end == len(texts):
+        if held >= max_bytes or end - start == max_rows or end == len(texts):
             yield slice(start, end)
             start, held = end, 0
 
