@@ -52,7 +52,7 @@ def _announced_by(words: str) -> str:
 def _evidence(kind: Kind, span: Column, before: Column, after: Column) -> Column:
     """The votes of :data:`LABELERS` (1, -1, or 0 to abstain), followed by the span's shapes."""
     return F.array(
-        F.when(kind.valid(span), 1).otherwise(-1) if kind.valid else F.lit(0),
+        F.zeroifnull(2 * kind.valid(span).cast("int") - 1) if kind.valid else F.lit(0),
         _vote(span, kind.listed, kind.excluded),
         _vote(
             F.right(before, F.lit(_CONTEXT_CHARS)),
@@ -79,6 +79,9 @@ def _in_code_points(offset: Column) -> Column:
 
 def _candidates_of(text: Column, number: int, kind: Kind) -> Column:
     def placed(spans: Column, gaps: Column) -> Column:
+        def before(n: Column) -> Column:
+            return F.concat_ws("", F.get(spans, n - 1), gaps[n])
+
         steps = F.transform(spans, lambda span, n: _extent(gaps[n]) + _extent(span))
         return F.transform(
             running(steps, lambda so_far, step: so_far + step),
@@ -86,7 +89,7 @@ def _candidates_of(text: Column, number: int, kind: Kind) -> Column:
                 (end - _extent(spans[n])).alias("start"),
                 F.lit(number).alias("kind"),
                 end.alias("end"),
-                _evidence(kind, spans[n], gaps[n], gaps[n + 1]).alias("evidence"),
+                _evidence(kind, spans[n], before(n), gaps[n + 1]).alias("evidence"),
             ),
         )
 

@@ -18,8 +18,8 @@ class Kind:
     """One kind of span. A labeler abstains where the kind gives it nothing to go by.
 
     ``finder`` proposes candidates generously, in texts that hold one of the ``needs``. ``valid``
-    is the strict format, which settles the matter for a ``certain`` kind. ``listed`` and
-    ``excluded`` are its gazetteers, and ``cues`` the words that announce it.
+    tests the strict format, with null for no opinion, and settles the matter for a ``certain``
+    kind. ``listed`` and ``excluded`` are its gazetteers, and ``cues`` the words that announce it.
     """
 
     name: str
@@ -162,6 +162,7 @@ KINDS = (
         finder=r"(?<=[=:]|[=:][ \"']|[=:] [\"'])[^\s\"'=:/][^\s\"']{5,}+",
         needs="=:",
         cues="passphrase passwd password pwd",
+        valid=lambda span: F.when(span.rlike(r"^[a-z]++[.,;]?$"), False),
         excluded=r"(?i)^[*<$%{]|^(?:hidden|optional|required)\W*$",
     ),
     Kind(
