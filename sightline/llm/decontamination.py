@@ -57,7 +57,7 @@ def _document_windows(docs: DataFrame, sizes: list[int]) -> DataFrame:
 
 def _passages(hits: DataFrame) -> DataFrame:
     """The shingles where a hit places its item, with a margin for inserted words."""
-    first, margin = F.col("start") - F.col("offset"), (F.col("length") / 8).cast("int") + 2
+    first, margin = F.col("start") - F.col("offset"), (F.col("length") / 4).cast("int") + 2
     begin, end = F.greatest(first - margin, F.lit(0)), first + F.col("length") + margin
     passage = F.slice("shingles", begin + 1, end - begin).alias("passage")
     start = F.greatest(first, F.lit(0)).alias("start")
