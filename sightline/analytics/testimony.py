@@ -47,26 +47,38 @@ _TIME_WORDS = {
 }
 _TIME_STARTS = {0: "night", 5: "morning", 11: "midday", 14: "afternoon", 18: "evening", 22: "night"}
 
-_DENIED = r"\b(?:no|not|never|without|\w+n't)(?: (?:very|too|a|any|much|really))? \w+(?: or \w+)*"
+_CLAUSE_END = r"[,.;!?()\n]| - |\b(?:and|but|just|only|so|though|yet)\b|$"
+_DENIED = rf"\b(?:no|not|neither|never|without|\w+n't)\b.*?(?={_CLAUSE_END})"
 _TWELVE_HOUR = r"(?<![\d:])(1[0-2]|0?[1-9])(?::[0-5]\d)? ?([ap])\.?m\b"
 _TWENTY_FOUR_HOUR = r"(?<![\d:])(0\d|1[3-9]|2[0-3]):[0-5]\d\b"
+_EITHER_HALF = r"(?<![\d:])(1[0-2]|[1-9]):[0-5]\d\b"
 
 
 def _says(text: Column, alternatives: str) -> Column:
-    return text.rlike(rf"\b(?:{alternatives})\b")
+    """Whether one of the wordings stands alone, and not in a compound such as "clear-cut"."""
+    return text.rlike(rf"(?<!\w-)\b(?:{alternatives})\b(?!-\w)")
+
+
+def _names_time(text: Column, *names: str) -> Column:
+    return text.rlike(rf"\b(?:{'|'.join(_TIME_WORDS[name] for name in names)})\b")
 
 
 def _clock_hour(text: Column) -> Column:
+    """A time such as 11:30 stands as written, unless the words put it in the day's other half."""
     afternoon = (F.regexp_extract(text, _TWELVE_HOUR, 2) == "p").cast("int")
+    bare = capture(text, _EITHER_HALF).cast("int")
     return F.coalesce(
         capture(text, _TWELVE_HOUR).cast("int") % 12 + afternoon * 12,
         capture(text, _TWENTY_FOUR_HOUR).cast("int"),
+        F.when(_names_time(text, "afternoon", "dusk", "evening"), bare % 12 + 12)
+        .when(_names_time(text, "night"), F.when(bare > 5, (bare + 12) % 24).otherwise(bare))
+        .otherwise(bare),
     )
 
 
 def _time_of_day(text: Column, hour: Column) -> Column:
     by_clock = (F.when(hour >= start, name) for start, name in reversed(_TIME_STARTS.items()))
-    by_word = (F.when(_says(text, words), name) for name, words in _TIME_WORDS.items())
+    by_word = (F.when(_names_time(text, name), name) for name in _TIME_WORDS)
     return F.coalesce(*by_clock, *by_word)
 
 
@@ -76,12 +88,11 @@ def compare_with_record(history: DataFrame, entries: DataFrame, cache: DataFrame
     The verdict is ``no_claim``, ``unverifiable`` without the measures that would test any claim,
     ``contradicted``, or ``consistent``.
     """
-    text = F.col("text")
-    affirmed = F.regexp_replace(F.lower("time_and_conditions"), _DENIED, "")
-    said = {name: _says(text, claim.words) for name, claim in _CLAIMS.items()}
+    text = F.lower("time_and_conditions")
+    said = {name: _says(F.col("affirmed"), claim.words) for name, claim in _CLAIMS.items()}
     statements = (
         latest_reports(history, "time_and_conditions")
-        .withColumn("text", once(affirmed))
+        .withColumn("affirmed", once(F.regexp_replace(text, _DENIED, "")))
         .withColumns({"clock_hour": _clock_hour(text), **said})
         .withColumn("time_of_day", _time_of_day(text, F.col("clock_hour")))
     )

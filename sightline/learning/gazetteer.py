@@ -1,8 +1,9 @@
 """Positions from written directions, by a gazetteer learned from the located reports.
 
 A report's text yields *clues*: directions from a place, a landmark, a road, its town, county and
-state. The gazetteer gives a clue the median position of the located reports that share it.
-Held-out reports show how far off each kind of clue tends to be, and a report takes its best one.
+state. The gazetteer gives a clue the median position of the located reports that share it. Each
+distinct position votes once, so a map's default position cannot outvote the real ones. Held-out
+reports show how far off each kind of clue tends to be, and a report takes its best one.
 """
 
 import math
@@ -42,9 +43,7 @@ _LANDMARK = rf"\b(?:near|close to|next to) {_PLACE}"
 _ROAD = r"\b(?:off|on|along) ((?:route|highway) \d+|[\p{L}' -]{1,80}? (?:road|lane|trail)\b)"
 
 _DEGREES_PER_MILE = math.degrees(1609.344 / EARTH_RADIUS_M)
-# So many entries at exactly one position mean a map's default, which says nothing about a place.
-_DEFAULT_POSITION_ENTRIES = 10
-# From this many reports on, a median withstands a wrongly placed one.
+# From this many positions on, a median withstands a wrongly placed one.
 _AMPLE_SUPPORT = 3
 
 
@@ -116,8 +115,8 @@ def place_reports(warehouse: DataFolder) -> DataFrame:
     reports = materialize(with_positions(reports, entries, "left"))
     unplaced = reports.where("latitude IS NULL")
 
-    shared = entries.groupBy(*POSITION).count().where(F.col("count") >= _DEFAULT_POSITION_ENTRIES)
-    known = materialize(clues_of(lookup(reports.dropna(subset=POSITION), shared, POSITION, "anti")))
+    located = clues_of(reports.dropna(subset=POSITION))
+    known = materialize(first_per_key(located, ["basis", "clue", *POSITION], [F.asc("number")]))
     learned = known.groupBy("basis", "clue").agg(
         _entry(F.lit(True)).alias("place"), _entry(~held_out()).alias("trial")
     )

@@ -1,76 +1,86 @@
 """Recurring themes in the report narratives, by latent Dirichlet allocation."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sightline.functions.json_values import once
 from sightline.functions.text import words
-from sightline.operators.merge import latest_reports
+from sightline.operators.merge import first_per_key, latest_reports
 from sightline.operators.skew import spread
 from sightline.sources.data_folder import DataFolder
 from sightline.sources.scratch import materialize, materialize_counted
-from sightline.sources.tables import empty_table
 
-_VOCABULARY_SIZE = 5000
+_FEATURES = 1 << 15
+_PASSES = 16
 _LABEL_TERMS = 6
-# Online learning goes through the reports in random batches, and through few reports repeatedly.
-_STEPS, _LEAST_REPORTS_PER_STEP = 16, 2000
 
-_MIXES = "report_number bigint, topic int, top_terms string, weight double, is_main boolean"
 
+def _stop_words(spreads: DataFrame, report_count: int) -> list[str]:
+    """English stop words and those in over half of the reports.
 
-def _vocabulary(reports: DataFrame, report_count: int) -> list[str]:
-    """The most widespread words, without stop words and those in over half of the reports."""
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    spreads = reports.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
-    telling = spreads.count().where(
-        (F.length("word") > 2) & (F.col("count") <= max(report_count / 2, 1))
+    There are fewer of the latter than twice the words of an average report.
+    """
+    everywhere = spreads.where(F.col("count") > max(report_count / 2, 1)).collect()
+    return [*StopWordsRemover.loadDefaultStopWords("english"), *(row.word for row in everywhere)]
+
+
+def _leading_terms(model: LDAModel, vocabulary: DataFrame) -> DataFrame:
+    """Per topic, its likeliest features, each named after the most widespread word hashed to it."""
+    leading = model.describeTopics(_LABEL_TERMS).selectExpr(
+        "topic", "inline(arrays_zip(termIndices, termWeights)) AS (feature, probability)"
+    )
+    named = vocabulary.withColumn("feature", F.get(F.unwrap_udt("features")["indices"], 0))
+    candidates = named.join(F.broadcast(leading), "feature")
+    return (
+        first_per_key(candidates, ["topic", "feature"], [F.desc("count"), F.asc("word")])
+        .groupBy("topic")
+        .agg(F.expr("sort_array(collect_list((probability, word)), false) AS terms"))
+        .selectExpr("topic", "terms.probability AS probabilities", "terms.word AS terms")
     )
-    commonest = telling.orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE)
-    return [row.word for row in commonest if row.word not in stop_words]
 
 
 def find_topics(warehouse: DataFolder, topics: int = 8) -> DataFrame:
     """Per report and topic, the topic's leading words and its ``weight`` in the report.
 
-    A report's weights add up to 1; one without any word of the vocabulary has no rows. The topics'
-    words and their probabilities are stored as ``narrative_topics``.
+    All words are hashed into the features, and every pass of the fit reads all reports. A report's
+    weights add up to 1; without a telling word they are equal, and no topic ``is_main``. The
+    topics' words and their probabilities are stored as ``narrative_topics``.
     """
     narratives, report_count = materialize_counted(
-        spread(latest_reports(warehouse.current("report_history"), "observed").dropna())
+        spread(latest_reports(warehouse.current("report_history"), "observed"))
+    )
+    long_words = F.filter(words("observed"), lambda word: F.length(word) > 2)
+    reports = narratives.fillna("").select("number", once(long_words).alias("words"))
+    uses = reports.select(F.explode(F.array_distinct("words")).alias("word"))
+    spreads = materialize(uses.groupBy("word").count())
+    remover = StopWordsRemover(
+        inputCol="words", outputCol="telling", stopWords=_stop_words(spreads, report_count)
     )
-    reports = narratives.select("number", once(words("observed")).alias("words"))
-    vocabulary = _vocabulary(reports, report_count)
-    if not vocabulary:
-        return empty_table(warehouse.spark, StructType.fromDDL(_MIXES))
+    hasher = HashingTF(numFeatures=_FEATURES, inputCol="telling", outputCol="features")
+
+    def hashed(texts: DataFrame) -> DataFrame:
+        return hasher.transform(remover.transform(texts)).drop("words", "telling")
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    counts = materialize(counter.transform(reports).drop("words"))
-    batch_share = min(1.0, max(1 / _STEPS, _LEAST_REPORTS_PER_STEP / report_count))
-    learner = LDA(k=topics, maxIter=_STEPS, subsamplingRate=batch_share, learningOffset=1.0, seed=0)
-    model = learner.fit(counts)
-    described = model.describeTopics(_LABEL_TERMS).toArrow().sort_by("topic")
-    terms = [[vocabulary[index] for index in row] for row in described["termIndices"].to_pylist()]
-    summary = described.select(["topic", "termWeights"]).append_column("terms", [terms])
-    names = ["topic", "probabilities", "terms"]
-    warehouse.store("narrative_topics", warehouse.spark.createDataFrame(summary).toDF(*names))
+    counts = materialize(hashed(reports))
+    learner = LDA(k=topics, maxIter=_PASSES, subsamplingRate=1.0, learningOffset=1.0, seed=0)
+    model = learner.setTopicConcentration(0.01).fit(counts)
+    vocabulary = hashed(spreads.withColumn("words", F.array("word")))
+    described = warehouse.store("narrative_topics", _leading_terms(model, vocabulary))
+    terms = dict(described.selectExpr("topic", "array_join(terms, ' ')").collect())
 
-    labels = F.lit([" ".join(leading) for leading in terms])
-    mix = vector_to_array(F.col("topicDistribution"))
+    labels = F.lit([terms.get(topic, "") for topic in range(topics)])
     return (
         model.transform(counts)
-        .select("number", once(mix).alias("mix"))
-        .select("*", F.posexplode("mix").alias("topic", "weight"))
-        .where("weight > 0")
+        .select("number", once(vector_to_array(F.col("topicDistribution"))).alias("mix"))
+        .select("*", F.posexplode("mix").alias("topic", "share"))
         .select(
             F.col("number").alias("report_number"),
             "topic",
             F.get(labels, "topic").alias("top_terms"),
-            "weight",
-            F.expr("topic + 1 = array_position(mix, array_max(mix)) AS is_main"),
+            F.expr("if(array_max(mix) > 0, share, 1 / size(mix)) AS weight"),
+            F.expr("share > 0 AND topic + 1 = array_position(mix, array_max(mix)) AS is_main"),
         )
     )

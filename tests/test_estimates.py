@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pytest
@@ -203,12 +204,30 @@ def test_topics_separate_planted_themes(spark, tmp_path):
     odd = [report(200), report(201, observed="the 12"), report(None, observed="mud")]
     warehouse = warehouse_of(spark, tmp_path, report_history=reports + odd)
     mixes = dicts_of(topics.find_topics(warehouse, topics=3))
-    assert sum(row["weight"] for row in mixes) == pytest.approx(150)
+    assert sum(row["weight"] for row in mixes) == pytest.approx(152)
     main = {(row["report_number"] % 3, row["top_terms"]) for row in mixes if row["is_main"]}
     assert len(main) == 3
     assert all(set(terms.split()[:4]) == set(themes[theme].split()) for theme, terms in main)
 
 
+def test_every_report_gets_topics_however_large_the_vocabulary(spark, tmp_path):
+    words = ["zq" + "".join(letters) for letters in product("abcdefghijklmnopqrst", repeat=3)]
+    reports = [report(n, observed=f"{word} {word}") for n, word in enumerate(words)]
+    mixes = topics.find_topics(warehouse_of(spark, tmp_path, report_history=reports), topics=2)
+    assert sorted(rows_of(mixes.where("is_main"), "report_number")) == [(n,) for n in range(8000)]
+
+
+def test_copies_and_a_default_position_do_not_move_the_gazetteer(spark, tmp_path):
+    latitudes = [45.0, 45.1, 45.2, 45.3] * 12 + [10.0] * 200
+    warehouse = warehouse_of(
+        spark,
+        tmp_path,
+        report_history=[report(n) for n in range(len(latitudes) + 1)],
+        geocoded_history=[entry(n, latitude) for n, latitude in enumerate(latitudes)],
+    )
+    assert rows_of(gazetteer.place_reports(warehouse), "support", "latitude") == [(5, 45.1)]
+
+
 def test_gazetteer_follows_directions_from_a_learned_town(spark, tmp_path):
     mile = 1 / 69.09
     walks = {n: n % 7 - 3 for n in range(1, 31)}
@@ -264,6 +283,11 @@ def test_witness_words_against_the_record(spark):
         "Just after DUSK; clear, no rain or fog": (None, "dusk", "clear", None, "consistent"),
         "15:30, foggy": (15, "afternoon", "fog", None, "unverifiable"),
         "12:30 pm in a clearing": (12, "midday", None, None, "no_claim"),
+        "no heavy rain": (None, None, None, None, "no_claim"),
+        "No sign of rain at 11:30": (11, "midday", None, None, "no_claim"),
+        "not at all cold but cloudy": (None, None, "overcast", "overcast", "contradicted"),
+        "Edge of a clear-cut, mid-morning": (None, "morning", None, None, "no_claim"),
+        "11:30 at night": (23, "night", None, None, "no_claim"),
         None: (None, None, None, None, "no_claim"),
     }
     data = '{"days": [{"precip": 0, "cloudcover": 5, "tempmin": 70}]}'
