@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
+from pyspark.sql.types import DataType, MapType, StringType, StructType
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -24,20 +24,19 @@ def parse_object(text: Column | str, shape: DataType) -> Column:
     """``text`` as the struct or map ``shape``; null unless it is exactly one JSON object.
 
     ``from_json`` ignores whatever follows the first value, so the text is parsed inside an
-    envelope whose end must be reached. A non-string value in a string field becomes compact JSON.
+    envelope that must hold nothing else. Its two keys are made of the text's own hash, which the
+    text cannot forge. A non-string value in a string field becomes compact JSON.
     """
-    envelope = (
-        StructType()
-        .add("values", ArrayType(shape))
-        .add("envelope_closed", BooleanType())
-        .add("corrupt", StringType())
+    envelope = StructType().add("sealed", MapType(StringType(), shape)).add("corrupt", StringType())
+    seal = F.xxhash64(text).cast("string")
+    keys = [seal, F.concat(seal, F.lit(" end"))]
+    wrapped = F.concat(
+        F.lit('{"sealed":{"'), keys[0], F.lit('":'), text, F.lit(',"'), keys[1], F.lit('":null}}')
     )
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"envelope_closed":true}'))
 
     def only_value(parsed: Column) -> Column:
-        values = parsed["values"]
-        whole = parsed["envelope_closed"] & F.isnull(parsed["corrupt"]) & (F.size(values) == 1)
-        return F.when(whole, F.get(values, 0))
+        whole = F.isnull(parsed["corrupt"]) & (F.map_keys(parsed["sealed"]) == F.array(*keys))
+        return F.when(whole, F.get(F.map_values(parsed["sealed"]), 0))
 
     return F.get(F.transform(F.array(F.from_json(wrapped, envelope, _STRICT)), only_value), 0)
 
