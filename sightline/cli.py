@@ -23,6 +23,8 @@ from sightline.streaming.runner import Streams
 
 KEY_VARIABLE = "SIGHTLINE_WEATHER_KEY"
 
+_OUTPUTS = ("data_folder", "output_folder", "output")
+
 # Each streaming job, and the folders that it follows.
 _STREAMS = {
     upserts.follow_report_lines: ["lines"],
@@ -68,6 +70,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
         limit=args.limit,
         suite=load_checks(args.checks),
         seed_folder=args.seed,
+        strict=args.strict,
     )
     return 0 if build.passed else 1
 
@@ -110,7 +113,8 @@ def _fill_weather(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> int:
     """Check the sources and publish the derived tables. Exits with 1 if a check fails."""
-    build = warehouse.build_checked(spark, args.data_folder, load_checks(args.checks), args.seed)
+    suite = load_checks(args.checks)
+    build = warehouse.build_checked(spark, args.data_folder, suite, args.seed, args.strict)
     return 0 if build.passed else 1
 
 
@@ -174,7 +178,10 @@ def _parser() -> argparse.ArgumentParser:
     _weather_options(fill)
     fill.add_argument("--cache", help="a cache to use in place of the data folder's")
     fill.add_argument("--entries", help="map entries to use in place of the data folder's")
-    _build_options(add("build", _build, "data_folder"))
+    build = add("build", _build, "data_folder")
+    _build_options(build)
+    for job in (refresh, build):
+        job.add_argument("--strict", action="store_true", help="fail on unreadable weather")
     _build_options(add("build-screened", _build_screened, "data_folder"))
     for stream, folders in _STREAMS.items():
         name, summary = stream.__name__.replace("_", "-"), stream.__doc__.splitlines()[0]
@@ -190,5 +197,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("sightline").setLevel(logging.INFO)
     spark = build_session()
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        output = next(vars(args)[name] for name in _OUTPUTS if name in args)
+        spark.sparkContext.setCheckpointDir(f"{output.rstrip('/')}.scratch")
     with scratch_scope(spark):
         return args.run(spark, args) or 0

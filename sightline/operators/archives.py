@@ -4,6 +4,7 @@ import io
 import lzma
 import zipfile
 import zlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -25,34 +26,34 @@ _UNREADABLE = (
 )
 
 
-def _unpack(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> bytes | None:
-    """A KML member's bytes. Other members are only read through, to verify their checksums."""
+def _unpack(archive: zipfile.ZipFile, member: zipfile.ZipInfo, wanted: bool) -> bytes | None:
+    """A wanted member's bytes. Other members are only read through, to verify their checksums."""
     with archive.open(member) as stream:
-        if member.filename.endswith(".kml"):
+        if wanted:
             return stream.read()
         while stream.read(_CHUNK_BYTES):
             pass
     return None
 
 
-def _members(content: bytes) -> list[tuple] | None:
-    try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            files = [member for member in archive.infolist() if not member.filename.endswith("/")]
-            return [(file.filename, file.file_size, _unpack(archive, file)) for file in files]
-    except _UNREADABLE:
-        return None
+def _with_members(archives: DataFrame, wanted: Callable[[zipfile.ZipInfo], bool]) -> DataFrame:
+    def members(content: bytes) -> list[tuple] | None:
+        try:
+            with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                files = [file for file in archive.infolist() if not file.filename.endswith("/")]
+                return [(f.filename, f.file_size, _unpack(archive, f, wanted(f))) for f in files]
+        except _UNREADABLE:
+            return None
 
-
-def _with_members(archives: DataFrame) -> DataFrame:
     members_type = "array<struct<name:string, size:bigint, content:binary>>"
-    return parse_column(archives, "content", _members, "members", members_type)
+    return parse_column(archives, "content", members, "members", members_type)
 
 
 def archive_members(archives: DataFrame) -> DataFrame:
     """One row per member file, with the text of KML members; one per unreadable archive."""
+    packed = archives.select("archive_id", "content")
     return (
-        _with_members(archives.select("archive_id", "content"))
+        _with_members(packed, lambda file: file.filename.endswith(".kml"))
         .where("members IS NULL OR size(members) > 0")
         .selectExpr("archive_id", "posexplode_outer(members) AS (pos, file)")
         .selectExpr(
@@ -66,15 +67,23 @@ def archive_members(archives: DataFrame) -> DataFrame:
     )
 
 
-def main_documents(archives: DataFrame) -> DataFrame:
-    """Each archive's main document as ``(document_id, downloaded_at, kml, archive_problem)``."""
+def main_documents(archives: DataFrame, max_bytes: float) -> DataFrame:
+    """Each archive's main document as ``(document_id, downloaded_at, kml, archive_problem)``.
+
+    One of over ``max_bytes`` is not unpacked into memory, and has the problem ``oversized``.
+    """
+
+    def wanted(file: zipfile.ZipInfo) -> bool:
+        return file.filename == MAIN_DOCUMENT and file.file_size <= max_bytes
+
     problem = """CASE
         WHEN members IS NULL THEN 'unreadable_archive'
         WHEN main IS NULL THEN 'no_document'
+        WHEN main.content IS NULL THEN 'oversized'
     END AS archive_problem"""
     main = f"try_element_at(filter(members, file -> file.name = '{MAIN_DOCUMENT}'), -1) AS main"
     return (
-        _with_members(archives)
+        _with_members(archives, wanted)
         .selectExpr("*", main)
         .selectExpr(
             "archive_id AS document_id",

@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.functions.urls import url_host
+from sightline.functions.json_values import once
+from sightline.functions.text import strip
+from sightline.functions.urls import resolve_url, url_host
 from sightline.operators.ordered import with_position
-from sightline.operators.pages import LISTING_LINKS, REPORT_LINKS, page_links, readable
+from sightline.operators.pages import LISTING_LINKS, REPORT_LINKS, parse_fetches
 from sightline.operators.robots import with_permission
 from sightline.sources.scratch import materialize
 from sightline.sources.web import CRAWL_DELAY_MS, Web
@@ -23,12 +25,13 @@ class Hop:
     skip: int = 0
     take: int | None = None
 
-    def follow(self, fetches: DataFrame) -> DataFrame:
-        links = page_links(readable(fetches, "url"), {"next": self.selector})
-        links = links.where(F.col("pos") >= self.skip)
-        if self.take is not None:
-            links = links.where(F.col("pos") < self.skip + self.take)
-        return links.select(F.col("target").alias("url"))
+    def follow(self, fetches: DataFrame, selectors: Sequence[str]) -> DataFrame:
+        """The target ``url`` of each such link in fetches that were parsed for the selectors."""
+        hrefs = F.col("page.hrefs")[selectors.index(self.selector)]
+        taken = F.slice(hrefs, self.skip + 1, F.size(hrefs) if self.take is None else self.take)
+        links = fetches.select("location", F.explode(taken).alias("href"))
+        trimmed = links.withColumn("href", strip("href"))
+        return trimmed.select(once(resolve_url("location", "href")).alias("url"))
 
 
 # From the index to the states, to their counties, to their reports.
@@ -38,7 +41,7 @@ TEST_CRAWL = (Hop(LISTING_LINKS, take=1), Hop(LISTING_LINKS, skip=1), Hop(REPORT
 
 @dataclass(frozen=True)
 class Level:
-    """The URLs first met at one depth, and the answers for the allowed ones."""
+    """The URLs first met at one depth, and the parsed answers for the allowed ones."""
 
     urls: DataFrame
     fetches: DataFrame
@@ -49,15 +52,24 @@ def _screened(web: Web, urls: DataFrame) -> DataFrame:
 
 
 def crawl(web: Web, start_urls: DataFrame, hops: Sequence[Hop] = FULL_CRAWL) -> list[Level]:
-    """Visit the start URLs and follow the hops; no URL is requested twice or against its rules."""
+    """Visit the start URLs and follow the hops; no link is requested twice or against its rules.
+
+    Each page is parsed once. Raises ``ConnectionError`` if no live start page can be read.
+    """
+    selectors = sorted({hop.selector for hop in hops})
+    parse = partial(parse_fetches, selectors=selectors)
+    is_partial = any(hop.take is not None for hop in hops)
+    read = (lambda urls: materialize(parse(web.fetch(urls)))) if is_partial else web.reader(parse)
     levels: list[Level] = []
     for hop in (None, *hops):
-        found = (hop.follow(levels[-1].fetches) if hop else start_urls).select("url").distinct()
+        found = hop.follow(levels[-1].fetches, selectors) if hop else start_urls.select("url")
         if levels:
             seen = reduce(DataFrame.union, (level.urls.select("url") for level in levels))
-            found = found.join(seen, "url", "anti")
-        urls = _screened(web, found.withColumn("host", url_host("url")))
-        levels.append(Level(urls, web.fetch(urls.where("allowed"))))
+            found = found.distinct().join(seen, "url", "anti")
+        urls = _screened(web, found.distinct().withColumn("host", url_host("url")))
+        levels.append(Level(urls, read(urls.where("allowed"))))
+        if hop is None and web.is_live and levels[0].fetches.where("status = 200").isEmpty():
+            raise ConnectionError("none of the start pages could be read")
     return levels
 
 

@@ -5,7 +5,6 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.operators.merge import REPORT_RULE
 from sightline.operators.skew import has_hot_keys, join_evenly, lookup
 from sightline.operators.weather import standing_answers, unpack
 from sightline.schemas import SIGHTINGS, WEATHER_KEY
@@ -37,9 +36,9 @@ def build_sightings(
     if unique_keys:
         located = lookup(entries, weather, WEATHER_KEY)
         return _wide_columns(_by_number(reports).join(located, "number", "full"))
-    located = join_evenly(entries, weather, WEATHER_KEY, "left")
     # An entry's number is unique, and repeats only as often as its weather key does.
     multiplied = has_hot_keys(weather, WEATHER_KEY)
+    located = join_evenly(entries, weather, WEATHER_KEY, "left", multiplied)
     return _wide_columns(join_evenly(_by_number(reports), located, ["number"], "full", multiplied))
 
 
@@ -59,22 +58,15 @@ def counted_sightings(
     return joined.selectExpr(*values, "coalesce(count, 1) AS copies")
 
 
-def reports_of(history: DataFrame, numbers: DataFrame) -> DataFrame:
-    """The winning report of each of the distinct ``numbers``; other reports are not ranked."""
-    wanted = numbers.withColumnRenamed("number", "report_number")
-    return REPORT_RULE.reduce(lookup(history, wanted, ["report_number"], "semi"))
-
-
 def weather_of(cache: DataFrame, entries: DataFrame) -> DataFrame:
     """The standing weather of the entries' keys; other payloads are not parsed."""
     wanted = entries.select(*WEATHER_KEY).distinct()
     return unpack(standing_answers(lookup(cache, wanted, WEATHER_KEY, "semi")))
 
 
-def enrich_entries(entries: DataFrame, history: DataFrame, cache: DataFrame) -> DataFrame:
-    """Exactly one wide row per row of ``entries``, a small batch beside the stored tables."""
-    located = lookup(entries, weather_of(cache, entries), WEATHER_KEY)
-    reports = reports_of(history, entries.select("number").distinct())
+def enrich_entries(entries: DataFrame, reports: DataFrame, weather: DataFrame) -> DataFrame:
+    """Exactly one wide row per row of ``entries``; the other two have one row per key."""
+    located = lookup(entries, weather, WEATHER_KEY)
     return _wide_columns(lookup(located, _by_number(reports), ["number"]))
 
 
@@ -87,9 +79,3 @@ def changed_rows(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         .where(~row.eqNullSafe(F.col("before")))
         .selectExpr("if(before IS NULL, 'insert', 'update') AS change", *SIGHTINGS.names)
     )
-
-
-def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Upsert :func:`changed_rows` into ``stored``; applying them again alters nothing."""
-    untouched = stored.join(changes.select("number"), "number", "anti")
-    return changes.drop("change").unionByName(untouched)

@@ -1,5 +1,6 @@
 """Map entries from a table of KML documents."""
 
+import math
 from xml.etree import ElementTree
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,10 @@ _TITLE_NUMBER = r"Report ([0-9]+):"
 # A folder describes one sighting, so only its first placemark gives a time and a position.
 _ONCE_PER_FOLDER = ("times", "latitudes", "longitudes")
 
+LISTS = tuple(_PATHS)
+# From the gravest to the best.
+VERDICTS = ("malformed", "misaligned", "bad_title", "bad_coordinate", "ok")
+
 
 def _texts(placemark: ElementTree.Element, outer: str, inner: str) -> list[str]:
     return text_nodes([leaf for part in placemark.findall(outer) for leaf in part.findall(inner)])
@@ -89,15 +94,12 @@ def scan_placemarks(documents: DataFrame) -> DataFrame:
     )
 
 
-def _judged(parsed: DataFrame) -> DataFrame:
+def judge_lists(documents: DataFrame) -> DataFrame:
+    """Add the ``verdict`` on each row's five lists of values."""
+
     def all_within(name: str, limit: int) -> Column:
         return F.forall(name, lambda text: F.coalesce(F.abs(_degrees(text)) <= limit, F.lit(False)))
 
-    firsts = "filter(placemarks, placemark -> placemark.is_first)"
-    lists = {
-        name: F.expr(f"flatten({firsts if name in _ONCE_PER_FOLDER else 'placemarks'}.{name})")
-        for name in _PATHS
-    }
     lengths = [F.size(name) for name in _PATHS]
     verdict = (
         F.when(F.isnull("titles"), "malformed")
@@ -106,7 +108,16 @@ def _judged(parsed: DataFrame) -> DataFrame:
         .when(all_within("latitudes", 90) & all_within("longitudes", 180), "ok")
         .otherwise("bad_coordinate")
     )
-    return parsed.withColumns(lists).withColumn("verdict", once(verdict))
+    return documents.withColumn("verdict", once(verdict))
+
+
+def _judged(parsed: DataFrame) -> DataFrame:
+    firsts = "filter(placemarks, placemark -> placemark.is_first)"
+    lists = {
+        name: F.expr(f"flatten({firsts if name in _ONCE_PER_FOLDER else 'placemarks'}.{name})")
+        for name in _PATHS
+    }
+    return judge_lists(parsed.withColumns(lists | {"first_pos": F.lit(0)}))
 
 
 def validate_documents(documents: DataFrame) -> DataFrame:
@@ -118,12 +129,13 @@ def validate_documents(documents: DataFrame) -> DataFrame:
     return _judged(_with_placemarks(documents)).drop("placemarks")
 
 
-def validate_archives(archives: DataFrame) -> DataFrame:
+def validate_archives(archives: DataFrame, max_bytes: float = math.inf) -> DataFrame:
     """:func:`validate_documents` on each archive's main document.
 
-    An archive can also be rejected as an ``unreadable_archive`` or for having ``no_document``.
+    An archive can also be rejected as an ``unreadable_archive`` or for having ``no_document``,
+    and a document of over ``max_bytes`` is left unread as ``oversized``.
     """
-    validated = validate_documents(main_documents(archives))
+    validated = validate_documents(main_documents(archives, max_bytes))
     verdict = F.coalesce("archive_problem", "verdict")
     return validated.withColumn("verdict", verdict).drop("archive_problem")
 
@@ -144,10 +156,10 @@ def map_entries(validated: DataFrame) -> DataFrame:
     """``document_id``, ``pos`` and the map entry of each position in the accepted documents."""
     return (
         validated.where("verdict = 'ok'")
-        .select("document_id", "downloaded_at", F.posexplode(F.arrays_zip(*_PATHS)))
+        .select("document_id", "downloaded_at", "first_pos", F.posexplode(F.arrays_zip(*_PATHS)))
         .select(
             "document_id",
-            "pos",
+            F.expr("first_pos + pos AS pos"),
             _number(F.col("col.titles")).alias("number"),
             strip("col.titles").alias("title"),
             F.col("col.classes").alias("classification"),

@@ -4,7 +4,8 @@ Each operator replaces the column ``html`` by its results and passes the other c
 Python only finds the nodes of a page; everything that gives them meaning is a Spark expression.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from xml.etree.ElementTree import Element
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,8 +57,7 @@ def page_links(pages: DataFrame, kinds: Mapping[str, str] = LINK_KINDS) -> DataF
     )
 
 
-def _report_nodes(html: str) -> tuple:
-    root = html_tree(html)
+def _report_nodes(root: Element) -> tuple:
     paragraphs = []
     for paragraph in root.iter("p"):
         spans = [span for span in paragraph.findall("span") if span.get("class") == _LABEL_CLASS]
@@ -73,6 +73,30 @@ _NODES_TYPE = """struct<numbers:array<string>, classes:array<string>,
     paragraphs:array<struct<labels:array<string>, texts:array<string>, anchors:array<string>>>>"""
 
 
+def _with_nodes(pages: DataFrame) -> DataFrame:
+    return parse_column(
+        pages, "html", lambda html: _report_nodes(html_tree(html)), "nodes", _NODES_TYPE
+    )
+
+
+def parse_fetches(fetches: DataFrame, selectors: Sequence[str]) -> DataFrame:
+    """Replace ``html`` by all that a crawl needs of the ``page``, or null if there is none.
+
+    That is the ``hrefs`` of each selector's links, and the ``nodes`` for :func:`node_records`.
+    """
+
+    def parse(html: str) -> tuple:
+        root, hrefs = html_tree(html), []
+        for selector in selectors:
+            links = (link.get("href") for link in select(root, selector))
+            hrefs.append([href for href in links if href is not None])
+        return hrefs, _report_nodes(root)
+
+    pages = fetches.withColumn("html", F.expr("if(status = 200, html, NULL)"))
+    page_type = f"struct<hrefs:array<array<string>>, nodes:{_NODES_TYPE}>"
+    return parse_column(pages, "html", parse, "page", page_type)
+
+
 def _field_value(paragraphs: Column) -> Column:
     """The paragraphs' own text; if there is none, that of their first link."""
     texts = F.flatten(paragraphs["texts"])
@@ -83,7 +107,7 @@ def _field_value(paragraphs: Column) -> Column:
 
 
 def _with_fields(pages: DataFrame) -> DataFrame:
-    """Add the page's ``nodes`` and ``fields``, a map from normalised label to value."""
+    """Add ``fields``, a map from normalised label to value, given the page's ``nodes``."""
 
     def normalized(paragraph: Column) -> Column:
         return paragraph.withField("labels", F.transform(paragraph["labels"], normalize_label))
@@ -93,8 +117,7 @@ def _with_fields(pages: DataFrame) -> DataFrame:
 
     values = F.transform(F.transform("labels", labelled), _field_value)
     return (
-        parse_column(pages, "html", _report_nodes, "nodes", _NODES_TYPE)
-        .withColumn("paragraphs", F.transform("nodes.paragraphs", normalized))
+        pages.withColumn("paragraphs", F.transform("nodes.paragraphs", normalized))
         .withColumn("labels", F.array_remove(F.array_distinct(F.flatten("paragraphs.labels")), ""))
         .withColumn("fields", once(F.map_from_arrays("labels", values)))
     )
@@ -106,7 +129,8 @@ def labeled_fields(pages: DataFrame) -> DataFrame:
     Paragraphs that repeat a label are joined, and labels match whole.
     """
     kept = pages.drop("html").columns
-    return _with_fields(pages).select(*kept, F.explode("fields").alias("label", "value"))
+    fields = F.explode("fields").alias("label", "value")
+    return _with_fields(_with_nodes(pages)).select(*kept, fields)
 
 
 def page_records(pages: DataFrame) -> DataFrame:
@@ -114,10 +138,15 @@ def page_records(pages: DataFrame) -> DataFrame:
 
     ``fetched_at`` becomes the record's ``pulled_datetime``.
     """
+    return node_records(_with_nodes(pages))
+
+
+def node_records(pages: DataFrame) -> DataFrame:
+    """:func:`page_records` of pages that are already parsed into ``nodes``."""
     return (
         _with_fields(pages)
         .select(
-            *pages.drop("html").columns,
+            *pages.drop("nodes").columns,
             "fields",
             first_capture("nodes.numbers", _NUMBER_PATTERN).try_cast("long").alias("report_number"),
             first_capture("nodes.classes", _CLASS_PATTERN).alias("report_class"),

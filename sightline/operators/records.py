@@ -11,6 +11,7 @@ from sightline.functions.json_values import once, parse_object, whole_number
 from sightline.functions.times import parse_iso_time, parse_whole_seconds
 from sightline.operators.skew import spread
 from sightline.schemas import REPORT_CONTENT, REPORTS, external_name
+from sightline.sources.scratch import materialize
 
 LINE_KEYS = {name: external_name(name) for name in REPORTS.names}
 DUMP_KEYS = {name: name.upper() for name in REPORT_CONTENT} | {
@@ -64,25 +65,33 @@ def accepted_lines(lines: DataFrame) -> DataFrame:
     return accepted.selectExpr(*lines.drop("line").columns, *map(_value, LINE_KEYS))
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The unusable lines as they came, with their ``reject_reason``."""
-    return _judged(lines).where("reject_reason IS NOT NULL").select(*lines.columns, "reject_reason")
+def _sorted(judged: DataFrame, given: DataFrame, text: str) -> tuple[DataFrame, DataFrame]:
+    """Store the parsed rows once; only the rejected ones keep their ``text``."""
+    own = given.drop(text).columns
+    raw = f"nvl2(reject_reason, {text}, NULL) AS {text}"
+    stored = materialize(judged.selectExpr(*own, raw, "reject_reason", *map(_value, LINE_KEYS)))
+    return (
+        stored.where("reject_reason IS NULL").select(*own, *LINE_KEYS),
+        stored.where("reject_reason IS NOT NULL").select(*given.columns, "reject_reason"),
+    )
+
+
+def sort_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From one parse: :func:`accepted_lines`, and the others as they came with a reason."""
+    return _sorted(_judged(lines), lines, "line")
 
 
-def migrate_records(dump: DataFrame, run_time: datetime) -> DataFrame:
-    """The dump's records in the current report schema, stamped with ``run_time``.
+def migrate_records(dump: DataFrame, run_time: datetime) -> tuple[DataFrame, DataFrame]:
+    """The dump's records as reports stamped with ``run_time``, and its malformed rows.
 
     Records without any value are dropped; an empty string is a value. Nothing is deduplicated.
     """
-    return (
+    any_value = f"coalesce({', '.join(f'string(record.{name})' for name in DUMP_KEYS)})"
+    judged = (
         _with_record(dump, "payload", DUMP_KEYS)
-        .where(f"coalesce({', '.join(f'string(record.{name})' for name in DUMP_KEYS)}) IS NOT NULL")
+        .where(f"record IS NULL OR {any_value} IS NOT NULL")
         .withColumn("pulled_datetime", parse_iso_time(F.lit(run_time.isoformat())))
-        .selectExpr(*map(_value, REPORTS.names))
+        .withColumn("reject_reason", F.when(F.isnull("record"), "malformed"))
     )
-
-
-def malformed_records(dump: DataFrame) -> DataFrame:
-    """The dump's rows that are not one JSON object."""
-    malformed = _with_record(dump, "payload", DUMP_KEYS).where("record IS NULL")
-    return malformed.selectExpr(*dump.columns, "'malformed' AS reject_reason")
+    migrated, malformed = _sorted(judged, dump, "payload")
+    return migrated.select(*REPORTS.names), malformed

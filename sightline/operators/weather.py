@@ -70,9 +70,13 @@ def unpack_judged(cache: DataFrame) -> DataFrame:
     )
 
 
-def unpack(cache: DataFrame) -> DataFrame:
-    """One weather row per cache row with a payload. What cannot be read becomes null."""
-    return unpack_judged(cache).drop("reject_reason", "data")
+def unpack(cache: DataFrame, strict: bool = False) -> DataFrame:
+    """One weather row per cache row with a payload.
+
+    What cannot be read becomes null or, if ``strict``, an error.
+    """
+    judged = unpack_judged(cache)
+    return (strictly(judged) if strict else judged).drop("reject_reason", "data")
 
 
 def strictly(judged: DataFrame) -> DataFrame:

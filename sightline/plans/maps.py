@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sightline.operators import kml
+from sightline.operators.large_archives import validate_in_pieces
 from sightline.operators.merge import MAP_RULE
 from sightline.plans.parallel import together
 from sightline.schemas import MAP_ENTRIES
 from sightline.sources.csv_files import write_csv
 from sightline.sources.data_folder import DataFolder
+from sightline.sources.http import Transport, http_download, is_web_address
 from sightline.sources.map_files import read_archives, read_documents, read_placemark_documents
 from sightline.sources.scratch import materialize
 from sightline.sources.tables import read_table
@@ -33,10 +35,17 @@ def extract_entries(
     return entries
 
 
-def ingest_archives(warehouse: DataFolder, archives_path: str) -> DataFrame:
-    """Merge the entries of all usable archives into the map history; quarantine the others."""
+def ingest_archives(
+    warehouse: DataFolder, archives_path: str, transport: Transport = http_download
+) -> DataFrame:
+    """Merge the entries of all usable archives into the map history; quarantine the others.
+
+    A URL is downloaded, and must yield a usable archive: otherwise ``OSError`` is raised.
+    """
     spark = warehouse.spark
-    validated = materialize(kml.validate_archives(read_archives(spark, archives_path)))
+    validated = validate_in_pieces(read_archives(spark, archives_path, transport))
+    if is_web_address(archives_path) and (unusable := kml.rejected_documents(validated).first()):
+        raise OSError(f"the download of {archives_path} is unusable: {unusable.reject_reason}")
     merged = MAP_RULE.merge(warehouse.current("geocoded_history"), kml.map_entries(validated))
     published, _ = together(
         spark,

@@ -13,6 +13,7 @@ from sightline.plans.warehouse import Build, build_checked, last_build
 from sightline.plans.weather import CacheFiller
 from sightline.sources.data_folder import DataFolder
 from sightline.sources.folders import Folder
+from sightline.sources.http import Transport, http_download
 from sightline.sources.weather_service import WeatherService
 from sightline.sources.web import Web
 
@@ -32,6 +33,8 @@ def run_refresh(
     limit: int = DEFAULT_LIMIT,
     suite: CheckSuite | None = None,
     seed_folder: str | None = None,
+    strict: bool = False,
+    download: Transport = http_download,
 ) -> Build:
     """Ingest reports, ingest map archives, fill the weather cache, then check and build.
 
@@ -41,9 +44,9 @@ def run_refresh(
     warehouse = DataFolder(spark, data_folder, seed_folder)
     stages = {
         "reports": lambda: ingest_sites(warehouse, web, start_urls, test_mode),
-        "maps": lambda: ingest_archives(warehouse, archives_path),
+        "maps": lambda: ingest_archives(warehouse, archives_path, download),
         "weather": lambda: CacheFiller(warehouse, weather_service, limit).refresh(run_date),
-        "build": lambda: build_checked(spark, data_folder, suite, seed_folder),
+        "build": lambda: build_checked(spark, data_folder, suite, seed_folder, strict),
     }
     progress = Folder(spark, f"{warehouse.path}/runs/{run_date}{'-test' if test_mode else ''}")
     results = {}

@@ -33,7 +33,8 @@ def scrape_sites(
     into ``url`` and the declared report columns.
     """
     *_, report_pages = crawl(web, start_urls, TEST_CRAWL if test_mode else FULL_CRAWL)
-    scraped = pages.page_records(pages.readable(report_pages.fetches, "url", "fetched_at"))
+    nodes = report_pages.fetches.where("page IS NOT NULL").select("url", "fetched_at", "page.nodes")
+    scraped = pages.node_records(nodes)
     landed = write_json_lines(pages.as_json_objects(scraped), "record", output_folder)
     return read_json_lines(start_urls.sparkSession, landed, _LANDED)
 
@@ -56,12 +57,12 @@ def merge_report_lines(
     """
     warehouse = DataFolder(spark, output_folder)
     history = warehouse.current("report_history", history_path)
-    lines = read_lines(spark, batch_path)
-    merged = REPORT_RULE.merge(history, records.accepted_lines(lines), arrival="line_id")
+    accepted, rejected = records.sort_lines(read_lines(spark, batch_path))
+    merged = REPORT_RULE.merge(history, accepted, arrival="line_id")
     published, _ = together(
         spark,
         lambda: warehouse.publish("report_history", merged),
-        lambda: warehouse.quarantine("scraped_lines").publish(records.rejected_lines(lines)),
+        lambda: warehouse.quarantine("scraped_lines").publish(rejected),
     )
     return published
 
@@ -73,11 +74,11 @@ def migrate_dump(
 
     Malformed records are quarantined beside it, in ``<output_path>.quarantine``.
     """
-    dump = read_dump(spark, dump_path, arrays)
+    migrated, malformed = records.migrate_records(read_dump(spark, dump_path, arrays), run_time)
     quarantine = Versions(spark, f"{str(output_path).rstrip('/')}.quarantine")
     written, _ = together(
         spark,
-        lambda: write_csv(records.migrate_records(dump, run_time), output_path),
-        lambda: quarantine.publish(records.malformed_records(dump)),
+        lambda: write_csv(migrated, output_path),
+        lambda: quarantine.publish(malformed),
     )
     return read_csv(spark, written, REPORTS)

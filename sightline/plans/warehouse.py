@@ -62,16 +62,18 @@ def build_checked(
     data_folder: str,
     suite: CheckSuite | None = None,
     seed_folder: str | None = None,
+    strict: bool = False,
 ) -> Build:
     """Check the sources, build and check both derived tables, and publish the unblocked ones.
 
     A failed check blocks every table downstream of its own. A blocked table is still checked, on
-    the rows it would have, while its published version stays untouched.
+    the rows it would have, while its published version stays untouched. If ``strict``, a weather
+    payload that cannot be read fails the job before anything is stored.
     """
     warehouse, suite = DataFolder(spark, data_folder, seed_folder), suite or load_checks()
     sources = {name: warehouse.expose(name) for name in SOURCE_TABLES}
     reports, entries, cache = sources.values()
-    weather = materialize(unpack(cache))
+    weather = materialize(unpack(cache, strict))
     columns = checked_columns(suite.get("reports_enriched", ()))
     counted = enrich.counted_sightings(reports, entries, weather, columns)
     results, measured = materialize_measured(
@@ -118,25 +120,26 @@ def publish_screened(warehouse: DataFolder, suite: CheckSuite | None = None) ->
     warehouse.quarantine("rows").publish(reduce(DataFrame.union, set_aside))
     reports, entries, _, weather = map(screening.kept, screened.values())
     sightings = enrich.build_sightings(reports, entries, weather, unique_keys=True)
-    return warehouse.publish("reports_enriched", sightings)
+    return warehouse.publish("reports_enriched", sightings, keyed=True)
 
 
 def update_sightings(warehouse: DataFolder, lines: DataFrame, new_entries: DataFrame) -> DataFrame:
     """Upsert the wide rows that new lines and map entries change, and return those rows.
 
     Only the numbers in the new input are merged, joined and compared again, and no weather is
-    looked up. The wide table has one row per number and is built first if there is none yet. The
-    source tables are left to their merge jobs, which must have taken in all earlier batches.
+    looked up. The changes amend a wide table with one row per number, which is built first unless
+    the stored one is known to be such. The source tables are left to their merge jobs, which must
+    have taken in all earlier batches.
     """
     history, entries, cache = map(warehouse.current, SOURCE_TABLES)
 
     def stored_sightings() -> DataFrame:
-        if warehouse.versions("reports_enriched").numbers():
+        if warehouse.is_keyed("reports_enriched"):
             return warehouse.current("reports_enriched")
         reports = REPORT_RULE.reduce(history.where("report_number IS NOT NULL"))
         weather = unpack(standing_answers(cache))
         sightings = enrich.build_sightings(reports, entries, weather, unique_keys=True)
-        return warehouse.store("reports_enriched", sightings)
+        return warehouse.publish("reports_enriched", sightings, keyed=True)
 
     def fresh_sightings() -> DataFrame:
         new_reports = materialize(accepted_lines(lines).where("report_number IS NOT NULL"))
@@ -149,6 +152,7 @@ def update_sightings(warehouse: DataFolder, lines: DataFrame, new_entries: DataF
         return materialize(enrich.build_sightings(reports, located, weather, unique_keys=True))
 
     stored, fresh = together(warehouse.spark, stored_sightings, fresh_sightings)
-    changes = warehouse.store("sighting_changes", enrich.changed_rows(stored, fresh))
-    warehouse.publish("reports_enriched", enrich.apply_changes(stored, changes))
+    changes = warehouse.publish("sighting_changes", enrich.changed_rows(stored, fresh))
+    if not changes.isEmpty():
+        warehouse.amend("reports_enriched", changes.drop("change"))
     return changes

@@ -2,17 +2,18 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sightline.operators import lookups
-from sightline.operators.merge import WEATHER_RULE
+from sightline.operators.merge import WEATHER_RULE, first_per_key
 from sightline.schemas import WEATHER_CACHE, WEATHER_KEY
 from sightline.sources.data_folder import DataFolder
 from sightline.sources.folders import Folder
+from sightline.sources.scratch import materialize_counted
 from sightline.sources.versions import Versions
 from sightline.sources.weather_service import WeatherService
 
@@ -54,6 +55,7 @@ class CacheFiller:
         self._service = service
         self._limit = limit
         self._cache = warehouse.current("weather_cache", cache_path)
+        self._is_own_cache = not (cache_path and warehouse.has_table_at(cache_path))
         self._entries = warehouse.current("geocoded_history", entries_path)
         self._folder = Folder(warehouse.spark, f"{warehouse.path}/weather_calls")
         self.call_log = Versions(warehouse.spark, self._folder.path, _CALLS)
@@ -77,14 +79,24 @@ class CacheFiller:
 
     def collect_answers(self, run_date: date) -> None:
         """Spend the day's budget on the first missing keys. The cache does not change yet."""
+        if run_date > (self._service.today() or run_date):
+            raise ValueError(f"the quota of {run_date} cannot be spent yet")
         if _run_number(run_date) not in self.call_log.numbers():
             keys = lookups.next_calls(self._entries, self._known(), self._limit)
             self._call(keys.withColumn("date_pulled", F.lit(run_date)), run_date)
 
-    def _publish(self, run_date: date) -> DataFrame:
-        runs = {*self._unpublished_runs(), _run_number(run_date)}
-        merged = WEATHER_RULE.merge(self._cache, lookups.cacheable(self.call_log.read(runs)))
-        self._cache = self._warehouse.publish("weather_cache", merged)
+    def _publish(self, *runs: int) -> DataFrame:
+        """The cache is deduplicated once; after that, only the new answers are written."""
+        runs = {*runs, *self._unpublished_runs()}
+        answers = lookups.cacheable(self.call_log.read(runs)).drop("outcome")
+        if self._is_own_cache and self._warehouse.is_keyed("weather_cache"):
+            new, new_rows = materialize_counted(answers.join(self._cache, WEATHER_KEY, "anti"))
+            if new_rows:
+                self._cache = self._warehouse.amend("weather_cache", new)
+        else:
+            merged = WEATHER_RULE.merge(self._cache, answers)
+            self._cache = self._warehouse.publish("weather_cache", merged, keyed=True)
+            self._is_own_cache = True
         for run in runs:
             self._folder.mark(f"{run}.cached")
         return self._cache
@@ -95,19 +107,36 @@ class CacheFiller:
         calls = self.call_log.read([_run_number(run_date)]).count()
         budget_reached = calls >= lookups.call_budget(self._limit)
         _log.info("%d weather calls on %s; budget reached: %s", calls, run_date, budget_reached)
-        return Refresh(self._publish(run_date), calls, budget_reached)
+        return Refresh(self._publish(_run_number(run_date)), calls, budget_reached)
 
     def backfill(self, first_day: date) -> DataFrame:
         """Ask every missing key once, a budget a day from ``first_day`` on, and publish the cache.
 
-        Returns the calls with their ``run_no``.
+        The keys that have not been asked since that day are dealt over the days with an unspent
+        budget, and stored as ``weather_schedule``. A live service is asked for today's share only,
+        so run this daily; a recorded one for all. Returns each key's call with its ``run_no``, or
+        with the outcome ``scheduled`` if its day is still to come.
         """
-        if _run_number(first_day) not in self.call_log.numbers():
-            missing = lookups.missing_keys(self._entries, self._known())
-            self._call(lookups.stagger(missing, first_day, self._limit), first_day)
-        self._publish(first_day)
+
+        def asked() -> DataFrame:
+            return self.call_log.read().where(F.col("date_pulled") >= first_day)
+
+        today, [last_spent] = self._service.today(), asked().select(F.max("date_pulled")).first()
+        start = max(last_spent + timedelta(days=1) if last_spent else first_day, today or first_day)
+        while _run_number(start) in self.call_log.numbers():
+            start += timedelta(days=1)
+        missing = lookups.missing_keys(self._entries, self._known().union(asked().drop("outcome")))
+        schedule = self._warehouse.store(
+            "weather_schedule", lookups.stagger(missing, start, self._limit)
+        )
+        is_due = F.col("date_pulled") <= (today or date.max)
+        if not schedule.where(is_due).isEmpty():
+            self._call(schedule.where(is_due), start)
+        self._publish()
+        waiting = schedule.where(~is_due).withColumn("outcome", F.lit("scheduled"))
+        made = first_per_key(asked(), WEATHER_KEY, [F.desc("date_pulled")])
         run_no = F.date_diff("date_pulled", F.lit(first_day)).cast("bigint") + 1
-        return self.call_log.read([_run_number(first_day)]).withColumn("run_no", run_no)
+        return made.unionByName(waiting, allowMissingColumns=True).withColumn("run_no", run_no)
 
 
 def refresh_cache(

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 
 from sightline.functions.times import parse_iso_time
 from sightline.schemas import external_name
-from sightline.sources.folders import replace_folder
+from sightline.sources.folders import readable_path, replace_folder
 
 # A file with line breaks inside its fields is read by a single task, so files are kept small.
 _ROWS_PER_FILE = 250_000
@@ -17,8 +17,8 @@ _ROWS_PER_FILE = 250_000
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
-def write_csv(frame: DataFrame, path: str) -> str:
-    """Overwrite the folder ``path``. Null is written as nothing, the empty string as ``""``."""
+def write_csv(frame: DataFrame, path: str, append: bool = False) -> str:
+    """Overwrite or add to the folder ``path``. Null is written as nothing, empty text as ``""``."""
     writer = frame.toDF(*map(external_name, frame.columns)).write.options(
         **_DIALECT,
         lineSep="\n",
@@ -27,6 +27,9 @@ def write_csv(frame: DataFrame, path: str) -> str:
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
         maxRecordsPerFile=_ROWS_PER_FILE,
     )
+    if append:
+        writer.csv(str(path), mode="append")
+        return str(path)
     return replace_folder(frame.sparkSession, path, writer.csv)
 
 
@@ -40,7 +43,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     A header that differs from the schema, or a value of the wrong type, fails the read. Times
     with an offset are converted to UTC.
     """
-    return read_csv_with(spark.read, path, schema)
+    return read_csv_with(spark.read, readable_path(spark, path), schema)
 
 
 def read_csv_with(

@@ -2,31 +2,38 @@
 
 import threading
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sightline.schemas import SOURCE_TABLES, TABLES
 from sightline.sources.csv_files import write_csv
-from sightline.sources.folders import Folder
+from sightline.sources.folders import Folder, readable_path
 from sightline.sources.tables import empty_table, read_table, table_path
 from sightline.sources.versions import Versions
 
 # A session has one set of view names, which the jobs of several warehouses may use at once.
 _VIEW_NAMES = threading.Lock()
 
+# An amendment replaces the rows of its keys in these tables, and only brings new keys to others.
+_REPLACED_BY = {"reports_enriched": ["number"]}
+_FOLD_AFTER = 64
+
 
 class DataFolder:
     """A warehouse's folder.
 
     ==========================  ====================================================
     ``tables/<name>``           every published version of a table, in Parquet
+    ``amendments/<name>``       the small batches that a version has taken in since
     ``sources/<name>.csv``      the current version of a source table, for exchange
     ``published/<name>.csv``    the current version of a derived table, for exchange
     ``quarantine/<name>``       rejected input with its reasons, one batch per run
     ==========================  ====================================================
 
     A table that has no version yet is taken from its CSV form, then from ``seed_folder`` (as
-    ``<name>.parquet`` or ``<name>.csv``), and is otherwise empty.
+    ``<name>.parquet`` or ``<name>.csv``), and is otherwise empty. A source's CSV form that was
+    changed from outside since the latest version takes that version's place.
     """
 
     def __init__(self, spark: SparkSession, path: str, seed_folder: str | None = None):
@@ -43,31 +50,94 @@ class DataFolder:
     def csv_path(self, name: str) -> str:
         return f"{self.path}/{'sources' if name in SOURCE_TABLES else 'published'}/{name}.csv"
 
+    def _csv_marker(self, name: str) -> str | None:
+        """The file that says that the source's CSV form, as it is now, has nothing new."""
+        csv = Folder(self.spark, self.csv_path(name))
+        return f"tables/{name}/{csv.signature()}.csv-seen" if csv.exists() else None
+
+    def _note_csv(self, name: str) -> None:
+        if name in SOURCE_TABLES and (marker := self._csv_marker(name)):
+            Folder(self.spark, self.path).mark(marker)
+
+    def stored_version(self, name: str) -> int | None:
+        """The latest version's number, unless there is none or an edited CSV form overrides it."""
+        latest = max(self.versions(name).numbers(), default=None)
+        if latest is not None and name in SOURCE_TABLES and (marker := self._csv_marker(name)):
+            return latest if Folder(self.spark, self.path).has(marker) else None
+        return latest
+
+    def _amendments(self, name: str, version: int | None) -> Folder:
+        return Folder(self.spark, f"{self.path}/amendments/{name}/{version}")
+
+    def stored(self, name: str, version: int, schema: StructType | None = None) -> DataFrame:
+        """A version with its amendments applied."""
+        base = self.versions(name, schema).read([version])
+        numbered = StructType(list(base.schema)).add("batch", "integer")
+        log = Versions(self.spark, self._amendments(name, version).path, numbered)
+        if not log.numbers():
+            return base
+        changes = log.read()
+        if keys := _REPLACED_BY.get(name):
+            latest = F.max("batch").over(Window.partitionBy(*keys))
+            changes = changes.withColumn("latest", latest).where("batch = latest")
+            base = base.join(changes.select(*keys), keys, "anti").select(*base.columns)
+        return base.union(changes.select(*base.columns))
+
     def current(self, name: str, path: str | None = None) -> DataFrame:
         """The table's current content; a table that exists at ``path`` takes its place."""
-        if path and Folder(self.spark, path).exists():
+        if path and self.has_table_at(path):
             return read_table(self.spark, path, TABLES[name])
-        versions = self.versions(name)
-        if name not in TABLES or versions.numbers():
-            return versions.current()
+        if (version := self.stored_version(name)) is not None:
+            return self.stored(name, version)
+        if name not in TABLES:
+            raise FileNotFoundError(f"{self.path} has no table {name}")
         fallbacks = [self.csv_path(name)]
         if self._seed_folder:
             fallbacks += [table_path(self._seed_folder, name), f"{self._seed_folder}/{name}.csv"]
-        for fallback in fallbacks:
-            if Folder(self.spark, fallback).exists():
-                return read_table(self.spark, fallback, TABLES[name])
+        for fallback in filter(self.has_table_at, fallbacks):
+            return read_table(self.spark, fallback, TABLES[name])
         return empty_table(self.spark, TABLES[name])
 
+    def has_table_at(self, path: str) -> bool:
+        return Folder(self.spark, readable_path(self.spark, path)).exists()
+
     def store(self, name: str, frame: DataFrame) -> DataFrame:
         """Make ``frame`` the table's current version and return it as stored."""
-        return self.versions(name).publish(frame)
+        stored = self.versions(name).publish(frame)
+        self._note_csv(name)
+        return stored
+
+    def publish(self, name: str, frame: DataFrame, keyed: bool = False) -> DataFrame:
+        """:meth:`store` the table, then bring its CSV form up to date.
 
-    def publish(self, name: str, frame: DataFrame) -> DataFrame:
-        """:meth:`store` the table, then bring its CSV form up to date."""
+        ``keyed`` promises one row per key, which lets the version take amendments.
+        """
         stored = self.store(name, frame)
         write_csv(stored, self.csv_path(name))
+        self._note_csv(name)
+        if keyed:
+            self._amendments(name, self.stored_version(name)).mark("keyed")
         return stored
 
+    def is_keyed(self, name: str) -> bool:
+        return self._amendments(name, self.stored_version(name)).has("keyed")
+
+    def amend(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add a stored batch to a keyed table, at the cost of the batch, and return the table.
+
+        A source's CSV form grows first, so that a stop midway leaves it in charge. A derived
+        table's is renewed only when the table is published again, which every 64th batch does.
+        """
+        version = self.stored_version(name)
+        log = Versions(self.spark, self._amendments(name, version).path)
+        batch = len(log.numbers())
+        if name in SOURCE_TABLES:
+            write_csv(rows, self.csv_path(name), append=True)
+        log.publish(rows.withColumn("batch", F.lit(batch)))
+        self._note_csv(name)
+        amended = self.stored(name, version)
+        return amended if batch + 1 < _FOLD_AFTER else self.publish(name, amended, keyed=True)
+
     def expose(self, name: str) -> DataFrame:
         """Make the current table available to SQL under its name, and return that view."""
         table = self.current(name)

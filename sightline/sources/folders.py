@@ -1,5 +1,6 @@
 """Folder operations on any file system that Spark can reach."""
 
+import hashlib
 import uuid
 from collections.abc import Callable
 from functools import partial
@@ -38,6 +39,15 @@ class Folder:
         found = self._files.globStatus(self._to_path(self / pattern))
         return sorted(status.getPath().getName() for status in found or ())
 
+    def signature(self) -> str:
+        """A digest of the names, sizes and times of the visible files; the path may be one file."""
+        files = (
+            (status.getPath().getName(), status.getLen(), status.getModificationTime())
+            for status in self._files.listStatus(self._to_path(self.path))
+        )
+        visible = sorted(file for file in files if not file[0].startswith(("_", ".")))
+        return hashlib.sha256(repr(visible).encode()).hexdigest()[:24]
+
     def mark(self, name: str) -> None:
         """Create an empty file. Unlike a folder rename, this is atomic on object stores too."""
         self._files.create(self._to_path(self / name), True).close()
@@ -64,3 +74,14 @@ def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None])
     """:meth:`Folder.replace` for a full path."""
     parent, _, name = str(path).rstrip("/").rpartition("/")
     return Folder(spark, parent or ".").replace(name, write)
+
+
+def readable_path(spark: SparkSession, path: str) -> str:
+    """``path``, or its old content if a replacement stopped between its two renames."""
+    parent, _, name = str(path).rstrip("/").rpartition("/")
+    folder = Folder(spark, parent or ".")
+    if not folder.has(name):
+        for old in folder.names(f"_replaced-{name}-*"):
+            if folder.has(old.replace("_replaced-", "_writing-", 1)):
+                return folder / old
+    return str(path)

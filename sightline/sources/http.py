@@ -6,7 +6,7 @@ import urllib.request
 from collections import OrderedDict
 from collections.abc import Callable, Iterator
 from http.client import HTTPException
-from urllib.parse import quote, urlsplit
+from urllib.parse import quote, urljoin, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,14 +15,19 @@ from pyspark.sql.types import BinaryType, IntegerType, StringType, StructType, T
 from sightline.sources.scratch import materialize
 
 Transport = Callable[[str], tuple[int, str | bytes]]
-"""Requests one URL inside a task: status and body, or ``OSError`` if there is no answer."""
+"""Requests one URL inside a task: status and body, or ``OSError`` if there is no answer.
+
+The body of a redirect is its ``Location``.
+"""
+
+REDIRECTS, MAX_REDIRECTS = (301, 302, 303, 307, 308), 5
 
 _TIMEOUT_S = 30
 _ANSWERS_AT_A_TIME = 64
 
 
 class _NoRedirects(urllib.request.HTTPRedirectHandler):
-    """Following a redirect could request a forbidden URL, or pass a key on to another host."""
+    """Left to itself, a redirect could request a forbidden URL or pass a key to another host."""
 
     def redirect_request(self, *_):
         return None
@@ -38,6 +43,8 @@ def _request(url: str) -> tuple[int, bytes, str]:
     except urllib.error.HTTPError as error:
         answer = error
     with answer:
+        if answer.status in REDIRECTS:
+            return answer.status, answer.headers.get("Location", "").encode("latin-1"), "utf-8"
         return answer.status, answer.read(), answer.headers.get_content_charset("utf-8")
 
 
@@ -56,6 +63,22 @@ def http_download(url: str) -> tuple[int, bytes]:
     return _request(url)[:2]
 
 
+def following_redirects(transport: Transport, delay_s: float = 0) -> Transport:
+    """A transport that follows up to five redirects, for URLs that no robots rules govern."""
+
+    def follow(url: str) -> tuple[int, str | bytes]:
+        status, body = transport(url)
+        for _ in range(MAX_REDIRECTS):
+            if status not in REDIRECTS or not body:
+                break
+            time.sleep(delay_s)
+            url = urljoin(url, body.decode() if isinstance(body, bytes) else body)
+            status, body = transport(url)
+        return status, body
+
+    return follow
+
+
 def fetch_urls(
     requests: DataFrame, transport: Transport, delay_s: float = 0, binary: bool = False
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from sightline.functions.times import utc_clock
 from sightline.schemas import TABLES, external_name
-from sightline.sources.folders import replace_folder
+from sightline.sources.folders import readable_path, replace_folder
 from sightline.sources.tables import is_parquet, read_table
 
 
@@ -52,7 +52,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Unparsed ``(line_id, batch_date, line)`` from JSON-lines files or a Parquet table of them."""
     if is_parquet(path):
         return read_table(spark, path, TABLES["scraped_lines"])
-    return with_line_ids(describe_lines(spark.read.text(str(path))))
+    return with_line_ids(describe_lines(spark.read.text(readable_path(spark, path))))
 
 
 def read_dump(spark: SparkSession, path: str, arrays: bool = False) -> DataFrame:

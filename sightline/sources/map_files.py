@@ -3,15 +3,27 @@
 A file is identified by its path, and its modification time is the time of its download.
 """
 
+import codecs
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.functions.times import utc_clock
+from sightline.operators.parsing import parse_column
 from sightline.schemas import TABLES
-from sightline.sources.http import Transport, fetch_urls, http_download, is_web_address
+from sightline.sources.http import (
+    Transport,
+    fetch_urls,
+    following_redirects,
+    http_download,
+    is_web_address,
+)
 from sightline.sources.json_files import describe_lines, with_line_ids
 from sightline.sources.tables import is_parquet, read_table
 
+_DECLARED_ENCODING = re.compile(rb"""<\?xml[^>]*?\sencoding\s*=\s*["']([\w.-]+)""")
+
 
 def describe_archives(files: DataFrame) -> DataFrame:
     """Rows of the binary file source as ``(archive_id, downloaded_at, content)``."""
@@ -20,32 +32,48 @@ def describe_archives(files: DataFrame) -> DataFrame:
 
 
 def download_archives(urls: DataFrame, transport: Transport = http_download) -> DataFrame:
-    """Download each ``url``. A failed download has no content, and is quarantined as unreadable."""
-    return fetch_urls(urls, transport, binary=True).selectExpr(
+    """Download each ``url``, through redirects. A failed download has no content."""
+    return fetch_urls(urls, following_redirects(transport), binary=True).selectExpr(
         "url AS archive_id",
         "fetched_at AS downloaded_at",
         "if(status = 200, body, NULL) AS content",
     )
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, transport: Transport = http_download
+) -> DataFrame:
     """``(archive_id, downloaded_at, content)``, one row per archive. A URL is downloaded."""
     if is_web_address(path):
-        return download_archives(spark.createDataFrame([(path,)], "url string"))
+        return download_archives(spark.createDataFrame([(path,)], "url string"), transport)
     if is_parquet(path):
         return read_table(spark, path, TABLES["map_archives"])
     return describe_archives(spark.read.format("binaryFile").load(str(path)))
 
 
+def _decode_xml(content: bytes) -> str | None:
+    declared = _DECLARED_ENCODING.match(content)
+    encoding = declared[1].decode().lower() if declared else "utf-8"
+    if content.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
+        encoding = "utf-16"
+    elif encoding.startswith("utf"):
+        # A declaration that could be read byte by byte is in no wider form of Unicode.
+        encoding = "utf-8"
+    try:
+        return content.decode(encoding)
+    except (LookupError, UnicodeDecodeError):
+        return None
+
+
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """``(document_id, downloaded_at, kml)``; ``kml`` is null for a file that is not UTF-8."""
+    """``(document_id, downloaded_at, kml)``.
+
+    A file is read in the encoding that it declares, by default UTF-8; ``kml`` is null if it is not.
+    """
     if is_parquet(path):
         return read_table(spark, path, TABLES["map_documents"])
-    return read_archives(spark, path).selectExpr(
-        "archive_id AS document_id",
-        "downloaded_at",
-        "try_validate_utf8(CAST(content AS string)) AS kml",
-    )
+    files = read_archives(spark, path).withColumnRenamed("archive_id", "document_id")
+    return parse_column(files, "content", _decode_xml, "kml", "string")
 
 
 def read_placemark_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -54,11 +54,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system(spark, table).delete(hadoop_path(spark, table), True)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``frame`` now and return it as read back from a scratch table."""
     spark = frame.sparkSession
     path = scratch_folder(spark)
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=partition_by)
     if (written := _written_in_scope.get(None)) is not None:
         written.append(path)
     return spark.read.schema(frame.schema).parquet(path)

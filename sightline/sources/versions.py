@@ -57,7 +57,7 @@ class Versions:
 
     def publish_once(self, frame: DataFrame, number: int) -> None:
         """Publish ``frame`` as ``number`` unless that exists, so that a replay adds nothing."""
-        if number not in self._paths():
+        if not self._folder.names(f"{number:08d}-*{_MARKER}"):
             self.publish(frame, number)
 
     def current(self) -> DataFrame:

@@ -1,7 +1,7 @@
 """The weather service: live, or replayed from recorded calls."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from typing import Protocol
 from urllib.parse import urlencode
 
@@ -14,10 +14,13 @@ from sightline.sources.http import Transport, fetch_urls, http_get
 
 
 class WeatherService(Protocol):
+    def today(self) -> date | None:
+        """The day whose quota a call spends now; None if calls cost nothing."""
+
     def ask(self, calls: DataFrame, max_attempt: int) -> DataFrame:
         """Add ``status`` and ``body`` to calls, both null where the service was not reached.
 
-        A call has a key, the ``date_pulled`` on which it is due, and its ``attempt`` at that key,
+        A call has a key, the ``date_pulled`` on which it is made, and its ``attempt`` at that key,
         from 1 to ``max_attempt``.
         """
 
@@ -28,6 +31,9 @@ class RecordedWeather:
     def __init__(self, responses: DataFrame):
         self._responses = responses
 
+    def today(self) -> None:
+        return None
+
     def ask(self, calls: DataFrame, max_attempt: int) -> DataFrame:
         attempt = F.row_number().over(Window.partitionBy(*WEATHER_KEY).orderBy("response_id"))
         # Bounding the rank lets every task drop a much-called key's later answers unshuffled.
@@ -38,7 +44,7 @@ class RecordedWeather:
 
 
 class LiveWeather:
-    """Calls over the network. Calls that are due after today are not made, to protect the quota.
+    """Calls over the network.
 
     The key is added inside the task, so it appears in no column, plan or error message. Redirects
     and ``retry_statuses``, such as 401 or 429, count as no answer and are not cached as failures.
@@ -57,9 +63,11 @@ class LiveWeather:
         self._connections = connections
         self._retry_statuses = retry_statuses
 
+    def today(self) -> date:
+        return datetime.now(UTC).date()
+
     def ask(self, calls: DataFrame, max_attempt: int) -> DataFrame:
-        due = F.col("date_pulled") <= datetime.now(UTC).date()
-        requests = calls.withColumn("url", F.when(due, request_url(self._base_url)))
+        requests = calls.withColumn("url", request_url(self._base_url))
         answers = fetch_urls(requests.repartition(self._connections, *WEATHER_KEY), self._transport)
         status = F.col("status")
         is_final = ~status.between(300, 399) & ~status.isin(*self._retry_statuses)

@@ -1,29 +1,51 @@
 """The sites that are crawled: live, or replayed from recorded fetches."""
 
+from collections.abc import Callable
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.functions.urls import url_origin
+from sightline.functions.urls import resolve_url, url_host, url_origin
 from sightline.operators.merge import first_per_key
+from sightline.operators.robots import with_permission
 from sightline.operators.skew import lookup
-from sightline.sources.http import Transport, fetch_urls, http_get
+from sightline.sources.http import (
+    MAX_REDIRECTS,
+    REDIRECTS,
+    Transport,
+    fetch_urls,
+    following_redirects,
+    http_get,
+)
+from sightline.sources.scratch import materialize, materialize_counted
 
 CRAWL_DELAY_MS = 250
 INDEX_PAGE = "/index.html"
 
+# Up to this many URLs are pushed into the scan of the recorded fetches.
+_LISTED_URLS = 1000
+
+Step = Callable[[DataFrame], DataFrame]
+
 
 class Web(Protocol):
+    is_live: bool
+
     def robots(self, urls: DataFrame) -> DataFrame:
         """``(host, body)`` of the robots files that govern rows of ``url`` and ``host``."""
 
     def fetch(self, urls: DataFrame) -> DataFrame:
         """Add ``fetch_id``, ``fetched_at``, ``status`` and ``html`` to distinct URLs.
 
-        A URL about which nothing is known is left out.
+        ``location`` is the URL that answered in the end. A URL about which nothing is known is
+        left out.
         """
 
+    def reader(self, parse: Step) -> Step:
+        """:meth:`fetch` followed by ``parse``, for a crawl that will ask for most of the pages."""
+
 
 def latest_fetches(fetches: DataFrame) -> DataFrame:
     """Each URL's most recent fetch."""
@@ -33,6 +55,8 @@ def latest_fetches(fetches: DataFrame) -> DataFrame:
 class RecordedWeb:
     """Recorded fetches in place of the network: a URL answers with its latest fetch."""
 
+    is_live = False
+
     def __init__(self, fetches: DataFrame, robots_files: DataFrame):
         self._fetches = fetches
         self._robots_files = robots_files
@@ -46,8 +70,19 @@ class RecordedWeb:
     def robots(self, urls: DataFrame) -> DataFrame:
         return self._robots_files
 
+    def _answers(self) -> DataFrame:
+        return self._fetches.drop("host").withColumn("location", F.col("url"))
+
     def fetch(self, urls: DataFrame) -> DataFrame:
-        return latest_fetches(lookup(self._fetches.drop("host"), urls, ["url"], "inner"))
+        answers, listed = self._answers(), urls.select("url").take(_LISTED_URLS + 1)
+        if len(listed) <= _LISTED_URLS:
+            answers = answers.where(F.col("url").isin([row.url for row in listed]))
+        return latest_fetches(lookup(answers, urls, ["url"], "inner"))
+
+    def reader(self, parse: Step) -> Step:
+        """The bodies are read once and parsed where they lie; each level joins the stored result."""
+        parsed = materialize(latest_fetches(parse(self._answers())))
+        return lambda urls: lookup(parsed, urls, ["url"], "inner")
 
 
 class LiveWeb:
@@ -57,16 +92,18 @@ class LiveWeb:
     of hosts. Speculative execution would double requests and must be off.
     """
 
+    is_live = True
+
     def __init__(self, transport: Transport = http_get, delay_ms: int = CRAWL_DELAY_MS):
         self._transport = transport
         self._delay_s = delay_ms / 1000
         self._robots_files: DataFrame | None = None
 
-    def _request(self, urls: DataFrame) -> DataFrame:
+    def _request(self, urls: DataFrame, transport: Transport) -> DataFrame:
         tasks = urls.sparkSession.sparkContext.defaultParallelism
         # Hash order mixes a task's hosts, so that one's delay is spent on the others.
         queues = urls.repartition(tasks, F.lower("host")).sortWithinPartitions(F.xxhash64("url"))
-        return fetch_urls(queues, self._transport, self._delay_s)
+        return fetch_urls(queues, transport, self._delay_s)
 
     def robots(self, urls: DataFrame) -> DataFrame:
         """Each host's file is requested once. An absent one allows all, an unreachable one none."""
@@ -74,16 +111,37 @@ class LiveWeb:
         hosts = urls.groupBy("host").agg(
             F.concat(F.max(url_origin("url")), F.lit("/robots.txt")).alias("url")
         )
-        files = self._request(hosts if known is None else hosts.join(known, "host", "anti")).select(
+        unknown = hosts if known is None else hosts.join(known, "host", "anti")
+        files = self._request(unknown, following_redirects(self._transport, self._delay_s)).select(
             "host",
             F.when(F.col("status") < 300, F.col("body"))
-            .when(F.col("status").between(400, 499), None)
+            .when(F.col("status").between(300, 499), None)
             .otherwise("User-agent: *\nDisallow: /")
             .alias("body"),
         )
         self._robots_files = files if known is None else known.union(files)
         return self._robots_files
 
+    def reader(self, parse: Step) -> Step:
+        return lambda urls: materialize(parse(self.fetch(urls)))
+
     def fetch(self, urls: DataFrame) -> DataFrame:
-        answers = self._request(urls).withColumnRenamed("body", "html")
+        """Up to five redirects are followed, each only if its target's robots rules allow it."""
+        answers = self._request(urls, self._transport).withColumn("location", F.col("url"))
+        answer_columns, settled = ["fetched_at", "status", "body", "location"], []
+        redirected = F.col("status").isin(*REDIRECTS) & (F.col("body") != "")
+        for _ in range(MAX_REDIRECTS):
+            targets = answers.where(redirected).select(resolve_url("location", "body").alias("url"))
+            hosted = targets.distinct().withColumn("host", url_host("url"))
+            targets, count = materialize_counted(hosted)
+            if not count:
+                break
+            allowed = with_permission(targets, self.robots(targets)).where("allowed")
+            onward = self._request(allowed, self._transport).withColumn("location", F.col("url"))
+            onward = onward.select(F.col("url").alias("target"), *answer_columns)
+            sent = answers.withColumn("target", F.when(redirected, resolve_url("location", "body")))
+            settled.append(lookup(sent, onward, ["target"], "anti").drop("target"))
+            followed = lookup(sent.drop(*answer_columns), onward, ["target"], "inner")
+            answers = materialize(followed.drop("target"))
+        answers = reduce(DataFrame.unionByName, settled, answers).withColumnRenamed("body", "html")
         return answers.withColumn("fetch_id", F.xxhash64("url", "fetched_at"))

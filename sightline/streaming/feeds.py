@@ -8,9 +8,14 @@ from pyspark.sql import DataFrame
 from sightline.functions.text import fingerprint
 from sightline.operators import pages
 from sightline.operators.enrich import enrich_entries
+from sightline.operators.key_index import KeyIndex
 from sightline.operators.lookups import cached_keys
+from sightline.operators.merge import REPORT_RULE
+from sightline.operators.weather import standing_answers, unpack
+from sightline.plans.parallel import together
 from sightline.schemas import REPORT_CONTENT, SIGHTINGS, WEATHER_KEY, external_name
 from sightline.sources.json_files import read_json_lines
+from sightline.sources.scratch import materialize, scratch_scope
 from sightline.sources.tables import read_table
 from sightline.sources.versions import Versions
 from sightline.streaming.runner import Streams
@@ -63,13 +68,27 @@ def feed_weather_requests(streams: Streams, entries_path: str) -> DataFrame:
 
 
 def feed_sightings(streams: Streams, entries_path: str) -> DataFrame:
-    """Append a wide row, with the stored report and weather, for every arriving map entry."""
+    """Append a wide row, with the stored report and weather, for every arriving map entry.
+
+    Both tables are reduced and indexed as they are when the run starts.
+    """
     warehouse = streams.warehouse
     feed = Versions(warehouse.spark, streams.folder("sightings", "feed"), SIGHTINGS)
-
-    def handle(entries: DataFrame, number: int) -> None:
-        history, cache = warehouse.current("report_history"), warehouse.current("weather_cache")
-        feed.publish_once(enrich_entries(entries, history, cache), number)
-
-    streams.each_batch("sightings", streams.table(entries_path, "geocoded_batches"), handle)
+    history, cache = warehouse.current("report_history"), warehouse.current("weather_cache")
+    shown = [name for name in history.columns if name in (*SIGHTINGS.names, "report_class")]
+    winners = REPORT_RULE.reduce(history).selectExpr("report_number AS number", *shown)
+
+    with scratch_scope(warehouse.spark):
+        indexes = together(
+            warehouse.spark,
+            lambda: KeyIndex(winners, ["number"]),
+            lambda: KeyIndex(unpack(standing_answers(cache)), WEATHER_KEY),
+        )
+
+        def handle(batch: DataFrame, number: int) -> None:
+            entries = materialize(batch)
+            reports, weather = (index.rows_for(entries) for index in indexes)
+            feed.publish_once(enrich_entries(entries, reports, weather), number)
+
+        streams.each_batch("sightings", streams.table(entries_path, "geocoded_batches"), handle)
     return feed.read()

@@ -1,6 +1,6 @@
 """Pair scraped reports with map entries while both arrive as streams."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightline.operators.records import accepted_lines
@@ -11,6 +11,7 @@ from sightline.sources.json_files import with_line_ids
 from sightline.sources.scratch import materialize_measured
 from sightline.sources.tables import empty_table
 from sightline.sources.versions import Versions
+from sightline.sources.weekly_log import WeeklyLog, week_of
 from sightline.streaming.runner import Streams
 
 _JOB = "report_matches"
@@ -18,9 +19,15 @@ _LINE = ["line_id", "number", "batch_date", "state", "county"]
 _ENTRY = ["number", "extraction_date", "hexid"]
 
 
+def _weeks_near(day: Column | str, within_days: int) -> Column:
+    return F.sequence(week_of(F.date_sub(day, within_days)), week_of(F.date_add(day, within_days)))
+
+
 def _pairs(lines: DataFrame, entries: DataFrame, within_days: int) -> DataFrame:
+    by_week = lines.withColumn("week", week_of(F.col("batch_date")))
+    reaching = entries.withColumn("week", F.explode(_weeks_near("extraction_date", within_days)))
     return (
-        join_evenly(lines, entries, ["number"])
+        join_evenly(by_week, reaching, ["number", "week"])
         .where(F.abs(F.date_diff("batch_date", "extraction_date")) <= within_days)
         .select("line_id", "number", "batch_date", "extraction_date", "hexid", "state", "county")
     )
@@ -32,7 +39,7 @@ def feed_matches(
     """Append a row per line and distinct entry of one number that are dated ``within_days`` apart.
 
     Either may be late without limit, so a join in the state store could never let go of a row.
-    Both sides are logged as Parquet instead, and a batch reads back only the days around its own.
+    Both sides are logged as Parquet instead, and a batch opens only the weeks around its own.
     """
     spark = streams.warehouse.spark
     lines = accepted_lines(streams.lines(lines_path)).withColumnRenamed("report_number", "number")
@@ -43,24 +50,17 @@ def feed_matches(
     # The type of a line's id depends on its source, so the logs take their schemas from no rows.
     nothing = with_line_ids(empty_table(spark, arrivals.schema))
     no_lines, no_entries = nothing.select(*_LINE), nothing.select(*_ENTRY)
-    line_log = Versions(spark, streams.folder(_JOB, "lines"), no_lines.schema)
-    entry_log = Versions(spark, streams.folder(_JOB, "entries"), no_entries.schema)
+    line_log = WeeklyLog(spark, streams.folder(_JOB, "lines"), no_lines.schema)
+    entry_log = WeeklyLog(spark, streams.folder(_JOB, "entries"), no_entries.schema)
     pairs = Versions(spark, streams.folder(_JOB, "pairs"), _pairs(no_lines, no_entries, 0).schema)
 
     def handle(batch: DataFrame, number: int) -> None:
-        day = F.coalesce("batch_date", "extraction_date")
-        batch, near = materialize_measured(
-            with_line_ids(batch),
-            first=F.date_sub(F.min(day), within_days).cast("string"),
-            last=F.date_add(F.max(day), within_days).cast("string"),
+        near = _weeks_near(F.coalesce("batch_date", "extraction_date"), within_days)
+        batch, measured = materialize_measured(
+            with_line_ids(batch), weeks=F.array_distinct(F.flatten(F.collect_set(near)))
         )
-
-        def earlier(log: Versions, column: str) -> DataFrame:
-            logged = log.read(n for n in log.numbers() if n < number)
-            return logged.where(F.col(column).between(near["first"], near["last"]))
-
-        old_lines = earlier(line_log, "batch_date")
-        old_entries = earlier(entry_log, "extraction_date")
+        old_lines = line_log.read(measured["weeks"], before=number)
+        old_entries = entry_log.read(measured["weeks"], before=number)
         new_lines = batch.where("batch_date IS NOT NULL").select(*_LINE)
         new_entries = batch.select(*_ENTRY).dropna().distinct().join(old_entries, _ENTRY, "anti")
         matched = _pairs(new_lines, new_entries.union(old_entries), within_days).union(
@@ -68,8 +68,8 @@ def feed_matches(
         )
         together(
             spark,
-            lambda: line_log.publish_once(new_lines, number),
-            lambda: entry_log.publish_once(new_entries, number),
+            lambda: line_log.publish_once(new_lines, number, "batch_date"),
+            lambda: entry_log.publish_once(new_entries, number, "extraction_date"),
             lambda: pairs.publish_once(matched, number),
         )
 

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructType
 
 from sightline.operators import kml, records
+from sightline.operators.large_archives import validate_in_pieces
 from sightline.operators.lookups import logged_answers
 from sightline.operators.merge import MAP_RULE, REPORT_RULE, WEATHER_RULE, MergeRule
 from sightline.plans.parallel import together
 from sightline.schemas import TABLES
 from sightline.sources.folders import Folder
 from sightline.sources.json_files import with_line_ids
-from sightline.sources.scratch import materialize
 from sightline.sources.versions import Versions
 from sightline.streaming.runner import Streams
 
@@ -38,9 +38,10 @@ class UpsertTable:
         return [batch for batch in self._changes.numbers() if batch > max(marks, default=-1)]
 
     def _settled(self, batches: list[int]) -> DataFrame:
-        versions = self._warehouse.versions(self._name, self._marked)
-        if versions.numbers():
-            stored = versions.current().fillna({"is_new": False})
+        version = self._warehouse.stored_version(self._name)
+        if version is not None:
+            marked = self._warehouse.stored(self._name, version, self._marked)
+            stored = marked.fillna({"is_new": False})
         else:
             stored = self._rule.as_stored(self._warehouse.current(self._name))
         return self._rule.settle(stored.unionByName(self._changes.read(batches)))
@@ -63,7 +64,7 @@ class UpsertTable:
     def fold(self) -> DataFrame:
         """Make :meth:`read` the table's current version, and return it."""
         batches = self._unfolded()
-        if batches or not self._warehouse.versions(self._name).numbers():
+        if batches or self._warehouse.stored_version(self._name) is None:
             self._warehouse.store(self._name, self._settled(batches))
         if batches:
             self._folder.mark(f"{batches[-1]}.folded")
@@ -76,11 +77,11 @@ def follow_report_lines(streams: Streams, lines_path: str) -> DataFrame:
     quarantine = streams.warehouse.quarantine("streamed_lines")
 
     def handle(batch: DataFrame, number: int) -> None:
-        lines = with_line_ids(batch)
+        accepted, rejected = records.sort_lines(with_line_ids(batch))
         together(
             batch.sparkSession,
-            lambda: quarantine.publish_once(records.rejected_lines(lines), number),
-            lambda: table.upsert(records.accepted_lines(lines), number, arrival="line_id"),
+            lambda: quarantine.publish_once(rejected, number),
+            lambda: table.upsert(accepted, number, arrival="line_id"),
         )
 
     streams.each_batch("report_history", streams.lines(lines_path), handle)
@@ -93,7 +94,7 @@ def follow_archives(streams: Streams, archives_path: str) -> DataFrame:
     quarantine = streams.warehouse.quarantine("streamed_archives")
 
     def handle(batch: DataFrame, number: int) -> None:
-        validated = materialize(kml.validate_archives(batch))
+        validated = validate_in_pieces(batch)
         together(
             batch.sparkSession,
             lambda: quarantine.publish_once(kml.rejected_documents(validated), number),

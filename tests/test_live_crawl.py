@@ -9,11 +9,12 @@ from unittest.mock import Mock
 import pytest
 
 from sightline.operators.crawl import crawl, fetch_politely, visit_log
+from sightline.plans.refresh import run_refresh
 from sightline.plans.reports import scrape_sites
 from sightline.sources.http import http_get
 from sightline.sources.web import LiveWeb
 from tests.fake_network import FakeNetwork
-from tests.support import assert_same_rows, rows_of
+from tests.support import DAY, assert_same_rows, rows_of
 
 
 def listing(*hrefs):
@@ -80,6 +81,39 @@ def test_test_mode_overwrites_the_output_and_keeps_unknown_labels(network, start
     assert found == {("full", "none")}
 
 
+def test_a_redirected_site_is_crawled_within_its_rules(spark, tmp_path):
+    moved = {
+        "old.example/robots.txt": (301, "http://a.example/robots.txt"),
+        "old.example/start": (301, "/hop"),
+        "old.example/hop": (308, "http://a.example/index.html"),
+        "a.example/r3": (302, "private/r3"),
+        "a.example/down": (302, "down"),
+    }
+    network = FakeNetwork(tmp_path, SITE | moved)
+    starts = [("http://old.example/start",), ("http://old.example/private",)]
+    web = LiveWeb(network.transport, delay_ms=0)
+    scraped = scrape_sites(web, spark.createDataFrame(starts, "url string"), tmp_path / "landed")
+    assert sorted(rows_of(scraped, "report_number")) == [(1,), (2,)]
+    assert not any("private" in url for url in network.urls)
+    assert network.urls.count("http://a.example/down") == 6
+
+
+@pytest.mark.parametrize("site, finished", [({}, []), (SITE, ["reports.done"])])
+def test_an_unreadable_live_source_stops_the_refresh(spark, start, tmp_path, site, finished):
+    with pytest.raises(OSError, match="download" if site else "start pages"):
+        run_refresh(
+            spark,
+            tmp_path / "data",
+            DAY,
+            web=LiveWeb(FakeNetwork(tmp_path, site).transport, delay_ms=0),
+            start_urls=start,
+            archives_path="http://a.example/map.kmz",
+            download=FakeNetwork(tmp_path, {}, default=(200, b"busy")).transport,
+            weather_service=None,
+        )
+    assert [marker.name for marker in tmp_path.glob("data/runs/*/*.done")] == finished
+
+
 def test_requests_to_one_host_keep_their_distance(spark, network):
     rows = [(f"http://{h}.example/r{n}", f"{h}.example") for h in "ab" for n in (1, 2, 3)]
     urls = spark.createDataFrame(rows, "url string, host string")
@@ -97,7 +131,7 @@ def test_requests_to_one_host_keep_their_distance(spark, network):
     [
         (b"200 OK\r\nContent-Type: text/html; charset=latin-1\r\n\r\ncaf\xe9", (200, "café")),
         (b"404 Not Found\r\n\r\ngone", (404, "gone")),
-        (b"302 Found\r\nLocation: /private\r\n\r\n", (302, "")),
+        (b"302 Found\r\nLocation: /private\r\n\r\n", (302, "/private")),
     ],
 )
 def test_the_default_transport_makes_one_request_and_returns_any_status(monkeypatch, reply, answer):

@@ -2,6 +2,7 @@
 
 import io
 import os
+import re
 import zipfile
 from datetime import UTC, date, datetime
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions.times import parse_iso_time
 from sightline.operators import archives, kml
+from sightline.operators.large_archives import PIECE_BYTES_SETTING, cut_document, validate_in_pieces
 from sightline.plans.maps import extract_entries, ingest_archives
 from sightline.sources.data_folder import DataFolder
 from sightline.sources.map_files import download_archives, read_placemark_documents
@@ -165,8 +167,42 @@ def test_a_large_file_is_split_between_tasks_by_placemark(spark, tmp_path, confi
     assert sorted(rows_of(entries, "number", "hexid")) == [(number, CELL) for number in range(100)]
 
 
+def test_large_archives_are_parsed_in_pieces_with_unchanged_rows(spark, configure):
+    marks = [placemark(f"Report {n}: é <!-- <Placemark> -->", latitude=f"{n}.5") for n in range(30)]
+    whole = document(*marks)
+    prefixed = re.sub(r"<(/?)(?=\w)", r"<\1k:", whole).replace("<k:kml", '<k:kml xmlns:k="urn:k"')
+    texts = [
+        *[whole, prefixed, document(placemark()), whole[:-3], whole + "<more/>"],
+        '<?xml version="1.0"?><!DOCTYPE kml [<!ENTITY x "é">]>' + whole.replace("é", "&x;"),
+        document(placemark(when=""), *marks, "<Placemark><TimeStamp><when>1</when></TimeStamp></Placemark>"),
+        document("".join(marks)),
+        document(*marks, placemark("untitled"), placemark(latitude="91")),
+        document(placemark(latitude="91"), *marks),
+    ]
+    rows = (
+        {"archive_id": n, "downloaded_at": NOON, "content": zipped(("doc.kml", text))}
+        for n, text in enumerate(texts)
+    )
+    packed = table(spark, "map_archives", rows)
+    configure({PIECE_BYTES_SETTING: "500"})
+    assert len(list(cut_document(io.BytesIO(whole.encode()), 500))) == 15
+    in_pieces, at_once = validate_in_pieces(packed), kml.validate_archives(packed)
+    assert_same_rows(kml.map_entries(in_pieces), rows_of(kml.map_entries(at_once)))
+    verdicts = [set(rows_of(way, "document_id", "verdict")) for way in (in_pieces, at_once)]
+    assert verdicts[0] == verdicts[1] and {verdict for _, verdict in verdicts[0]} == set(kml.VERDICTS)
+
+
+def test_documents_are_read_in_the_encoding_that_they_declare(spark, tmp_path):
+    text = '<?xml version="1.0" encoding="{}"?>' + document(placemark("Report 7: café"))
+    names = ("ISO-8859-1", "windows-1252", "UTF-16")
+    folder = land(tmp_path / "in", {name: text.format(name).encode(name) for name in names})
+    titles = rows_of(extract_entries(spark, folder, tmp_path / "out"), "title")
+    assert titles == [("Report 7: café",)] * 3
+
+
 def test_archives_are_downloaded(spark, tmp_path):
-    network = FakeNetwork(tmp_path, {"/map": (200, zipped(("doc.kml", document())))}, default=None)
+    answers = {"/map": (301, b"/moved"), "/moved": (200, zipped(("doc.kml", document())))}
+    network = FakeNetwork(tmp_path, answers, default=None)
     urls = spark.createDataFrame([("http://a.example/map",), ("http://a.example/x",)], "url string")
     validated = kml.validate_archives(download_archives(urls, network.transport))
     assert sorted(rows_of(validated, "verdict")) == [("ok",), ("unreadable_archive",)]

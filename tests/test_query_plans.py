@@ -4,10 +4,14 @@ import re
 
 import pytest
 
+from sightline.operators.key_index import KeyIndex
 from sightline.operators.merge import MAP_RULE
-from sightline.operators.records import accepted_lines
+from sightline.operators.records import accepted_lines, sort_lines
+from sightline.plans.reports import scrape_sites
 from sightline.queries import insights, pages, quality, weather
+from sightline.queries.inputs import recorded_web
 from sightline.sources.tables import load
+from sightline.sources.web import RecordedWeb
 
 
 @pytest.fixture
@@ -49,3 +53,35 @@ def test_long_texts_are_not_read_where_they_play_no_role(spark, given_tables, pl
 def test_the_call_budget_is_a_top_k_and_no_full_sort(spark, given_tables, plan_of):
     plan = plan_of(weather.weather_request_plan(spark, given_tables))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
+def counting(spark, frame):
+    """The same rows, and a counter of how many of them have been read."""
+    counter = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(batch.num_rows)
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema), counter
+
+
+def test_a_crawl_reads_each_recorded_page_once(spark, given_tables, tmp_path):
+    fetches = load(spark, given_tables, "site_pages")
+    counted, reads = counting(spark, fetches)
+    web = RecordedWeb(counted, load(spark, given_tables, "robots_files"))
+    assert scrape_sites(web, recorded_web(spark, given_tables).index_urls(), tmp_path / "out").count()
+    assert reads.value == fetches.count()
+
+
+def test_accepted_and_rejected_lines_come_from_one_pass(spark, given_tables):
+    counted, reads = counting(spark, load(spark, given_tables, "scraped_lines"))
+    assert sum(part.count() for part in sort_lines(counted)) == reads.value > 0
+
+
+def test_a_batch_of_one_key_reads_one_folder_of_an_index(spark, plan_of):
+    index = KeyIndex(spark.range(1000).selectExpr("id", "-id AS value"), ["id"])
+    found = index.rows_for(spark.range(7, 8))
+    assert re.search(r"PartitionFilters: \[.*bucket#\w+ = \d+", plan_of(found))
+    assert found.collect() == [(7, -7)]

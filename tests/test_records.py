@@ -34,6 +34,7 @@ def cache_of(spark, payloads):
         ("malformed", ["", " ", "null", "7", '"x"', "[]", "[{}]", '{"year": "19', "{'year': 1}"]),
         ("malformed", ["{} x", "{}{}", "{},{}", "{}}", "{}]}", '{"a": 1,}', '{"year": NaN}']),
         ("malformed", ['{"year": "a\tb"}', '{"other": "a\tb"}', '{"year": "\\x"}', '{"a": 01}']),
+        ("malformed", ['{"year":"a"}],"x":[1', '{},"x":{}', '{}},"sealed":{"x":{}', '{}}} {"a":1']),
         (
             "bad_number",
             [
@@ -80,14 +81,16 @@ def test_accepted_lines_keep_their_values(spark):
 def test_migration_drops_only_hollow_and_malformed_records(spark):
     kept = ['{"YEAR": ""}', '{"YEAR": ""}', '{"REPORT_NUMBER": "x"}', '{"A_&_G_References": 5}']
     dump = dump_of(spark, [*kept, "{}", '{"REPORT_NUMBER": null}', '{"year": "1"}', '{"YEAR": "1'])
-    migrated = records.migrate_records(dump, NOON)
-    assert rows_of(migrated, "year", "report_number", "a_and_g_references", "pulled_datetime") == [
+    migrated, malformed = records.migrate_records(dump, NOON)
+    expected = [
         ("", None, None, NOON),
         ("", None, None, NOON),
         (None, None, None, NOON),
         (None, None, "5", NOON),
     ]
-    assert rows_of(records.malformed_records(dump), "record_id") == [(7,)]
+    columns = "year", "report_number", "a_and_g_references", "pulled_datetime"
+    assert_same_rows(migrated.select(*columns), expected)
+    assert rows_of(malformed, "record_id") == [(7,)]
 
 
 def test_field_types_are_inferred_from_all_values(spark):

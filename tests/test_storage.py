@@ -16,6 +16,7 @@ from sightline.sources.folders import Folder
 from sightline.sources.json_files import read_dump, read_lines
 from sightline.sources.scratch import materialize, scratch_scope
 from sightline.sources.versions import Versions
+from sightline.sources.weekly_log import WeeklyLog
 from tests.support import FAILED_JOB, NOON, assert_same_rows, entry, report, rows_of, table
 
 PIECES = [*' ",\n\r\t\\#\0\ufeff\u2028é😀a', "\r\n", "null", "\\N", '""']
@@ -91,6 +92,32 @@ def test_a_failed_write_leaves_the_old_table_readable(spark, tmp_path):
     assert found == rows_of(old)
 
 
+def test_a_stop_between_the_renames_leaves_the_old_folder_readable(spark, tmp_path, monkeypatch):
+    path = write_csv(table(spark, "geocoded_history", [entry(1)]), tmp_path / "e.csv")
+    rename = Folder._rename
+
+    def stop_before_the_second(folder, source, target):
+        if source.startswith("_writing"):
+            raise InterruptedError
+        rename(folder, source, target)
+
+    monkeypatch.setattr(Folder, "_rename", stop_before_the_second)
+    with pytest.raises(InterruptedError):
+        write_csv(table(spark, "geocoded_history", [entry(2)]), path)
+    assert rows_of(read_csv(spark, path, MAP_ENTRIES), "number") == [(1,)]
+
+
+def test_a_weekly_log_opens_only_earlier_batches_of_the_asked_weeks(spark, tmp_path):
+    def batch(number):
+        return spark.sql(f"SELECT {number} AS batch, date_from_unix_date({number // 2 * 7}) AS day")
+
+    log = WeeklyLog(spark, tmp_path, batch(0).schema)
+    for number in (0, 1, 2, 2, 3):
+        log.publish_once(batch(number), number, "day")
+    read = log.read([1, 5], before=3)
+    assert rows_of(read, "batch") == [(2,)] and len(read.inputFiles()) == 1
+
+
 def test_drafts_stay_invisible_and_old_versions_readable(spark, tmp_path):
     versions = Versions(spark, tmp_path)
     versions.publish(spark.range(1))

@@ -5,11 +5,17 @@ from datetime import date
 
 import pytest
 
+from sightline.cli import main
 from sightline.operators.checks import load_checks
 from sightline.operators.quality import run_checks
 from sightline.operators.weather import DAY_KEYS
 from sightline.plans.refresh import run_refresh
-from sightline.plans.warehouse import build_checked, publish_screened, update_sightings
+from sightline.plans.warehouse import (
+    build_checked,
+    publish_screened,
+    publish_sightings,
+    update_sightings,
+)
 from sightline.queries.inputs import RUN_DATE, recorded_weather, recorded_web
 from sightline.queries.warehouse import full_run
 from sightline.schemas import SIGHTINGS
@@ -19,6 +25,7 @@ from sightline.sources.tables import load, table_path
 from tests.support import (
     CELL,
     DAY,
+    FAILED_JOB,
     NOON,
     assert_same_rows,
     entry,
@@ -74,6 +81,24 @@ def test_a_failed_check_blocks_only_what_is_downstream(spark, warehouse):
     assert published(warehouse) == clean
 
 
+def test_a_repaired_csv_source_counts_and_a_stale_one_does_not(spark, warehouse):
+    warehouse.publish("report_history", table(spark, "report_history", [report(1, season="?")]))
+    assert not build_checked(spark, warehouse.path).passed
+    put_sources(warehouse, report_history=[report(1), report(2)])
+    assert build_checked(spark, warehouse.path).passed
+    assert len(published(warehouse)) == 2
+
+    warehouse.store("report_history", table(spark, "report_history", [report(3)]))
+    assert rows_of(warehouse.current("report_history"), "report_number") == [(3,)]
+
+
+def test_a_strict_build_fails_on_a_measure_that_is_no_number(spark, warehouse):
+    put_sources(warehouse, weather_cache=[answer(uvindex="high")])
+    with pytest.raises(FAILED_JOB, match="non_numeric_measure"):
+        main(["build", warehouse.path, "--strict"])
+    assert warehouse.versions("weather").numbers() == []
+
+
 def test_checking_does_not_multiply_out_a_key_that_repeats_on_both_sides(spark, tmp_path):
     write_table(tmp_path, "geocoded_history", map(entry, range(100_000)))
     write_table(tmp_path, "weather_cache", [answer() | {"data": "{}"}] * 100_000)
@@ -161,6 +186,17 @@ def test_the_same_update_twice_changes_nothing_more(spark, rough_tables, tmp_pat
     assert_same_rows(warehouse.current("reports_enriched"), updated)
 
 
+def test_updates_keep_one_row_per_number_and_do_not_rewrite_the_table(spark, warehouse):
+    put_sources(warehouse, report_history=[report(1), report(1, observed="again"), report(2)])
+    assert publish_sightings(warehouse).count() == 3
+    for latitude in (10.0, 20.0):
+        news = table(spark, "scraped_lines", []), table(spark, "geocoded_batches", [entry(1, latitude)])
+        assert rows_of(update_sightings(warehouse, *news), "change", "number") == [("update", 1)]
+        wide = warehouse.current("reports_enriched").select("number", "observed", "latitude")
+        assert_same_rows(wide, [(1, "again", latitude), (2, None, None)])
+        assert warehouse.versions("reports_enriched").numbers() == [0, 1]
+
+
 class Unusable:
     """Stands in for a web or a weather service that fails whenever it is used."""
 

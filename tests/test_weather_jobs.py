@@ -6,6 +6,8 @@ import pytest
 
 from sightline.operators.lookups import request_plan
 from sightline.plans.weather import CacheFiller, heal_cache
+from sightline.schemas import WEATHER_CACHE
+from sightline.sources.csv_files import read_csv
 from sightline.sources.data_folder import DataFolder
 from sightline.sources.weather_service import LiveWeather
 from tests.fake_network import FakeNetwork
@@ -88,6 +90,40 @@ def test_a_live_backfill_does_not_spend_the_quota_of_days_to_come(start_filler,
     assert network.urls == []
 
 
+@pytest.mark.parametrize("days_ago, refreshed", [(30, False), (0, False), (0, True)])
+def test_a_live_backfill_spends_one_budget_a_day_and_skips_no_key(
+    start_filler, network, monkeypatch, days_ago, refreshed
+):
+    first_day = MONDAY - timedelta(days_ago)
+    monkeypatch.setattr(LiveWeather, "today", lambda _: MONDAY)
+    if refreshed:
+        start_filler().refresh(MONDAY)
+    for _ in range(2):
+        calls = start_filler().backfill(first_day).orderBy("timestamp")
+        assert days_asked(network) == [1, 2, 3]
+        assert start_filler().call_log.read().count() == 3
+        assert rows_of(calls, "date_pulled", "outcome") == [
+            *[(MONDAY, "failed"), (MONDAY, "unreachable"), (MONDAY, "stored")],
+            *[(TUESDAY, "scheduled")] * 2,
+        ]
+    monkeypatch.setattr(LiveWeather, "today", lambda _: WEDNESDAY)
+    assert start_filler().backfill(first_day).where("outcome = 'stored'").count() == 3
+    assert days_asked(network) == [1, 2, 3, 4, 5]
+
+
+def test_later_refreshes_write_only_their_new_answers(spark, start_filler, warehouse, tmp_path):
+    def files():
+        return {file for file in tmp_path.rglob("part-*") if "weather_calls" not in str(file)}
+
+    start_filler().refresh(MONDAY)
+    cache = rows_of(start_filler().refresh(TUESDAY).cache)
+    assert warehouse.versions("weather_cache").numbers() == [0] and len(cache) == 4
+    assert_same_rows(read_csv(spark, warehouse.csv_path("weather_cache"), WEATHER_CACHE), cache)
+    before = files()
+    assert_same_rows(start_filler().refresh(WEDNESDAY).cache, cache)
+    assert files() == before
+
+
 def test_request_urls_use_plain_decimals_and_skip_invalid_cells(spark):
     entries = table(
         spark, "geocoded_history", [entry(1, hexid="8f754e64992d6d8"), entry(2, hexid="x")]
