@@ -11,6 +11,7 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -102,7 +103,7 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 yield pa.record_batch({"lang": langs, "trigram": trigrams, "count": counts})
 
 
-def _bundle_counts(batches: Iterator[pa.RecordBatch], dimensions: int) -> Iterator[pa.RecordBatch]:
+def _bundle_counts(dimensions: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     bundles = defaultdict(lambda: np.zeros(dimensions))
     for batch in batches:
         for first in range(0, batch.num_rows, _TRIGRAMS_AT_A_TIME):
@@ -127,7 +128,7 @@ def fit_languages(examples: DataFrame, dimensions: int = 2048) -> LanguageModel:
         labelled.mapInArrow(_count_trigrams, "lang string, trigram long, count long")
         .groupBy("lang", "trigram")
         .agg(F.sum("count").alias("count"))
-        .mapInArrow(lambda rows: _bundle_counts(rows, dimensions), "lang string, bundle array<double>")
+        .mapInArrow(partial(_bundle_counts, dimensions), "lang string, bundle array<double>")
         .select("lang", F.posexplode("bundle"))
         .groupBy("lang", "pos")
         .agg(F.sum("col").alias("sum"))

@@ -104,8 +104,9 @@ def _band_derivatives(rated: DataFrame, cap: int) -> tuple[np.ndarray, np.ndarra
     free = F.zip_with(taken, "rates", lambda tokens, rate: tokens * (rate < cap).cast("int"))
 
     def schur_complement(own: Column, whole: Column) -> Column:
-        def row(a: Column, i: Column) -> Column:
-            return F.transform(own, lambda b, j: a * ((i == j).cast("int") - F.try_divide(b, whole)))
+        def row(tokens: Column, i: Column) -> Column:
+            shares = F.transform(own, lambda other: F.try_divide(other, whole))
+            return F.transform(shares, lambda share, j: tokens * ((i == j).cast("int") - share))
 
         return F.flatten(F.transform(own, row))
 
@@ -222,7 +223,9 @@ def mix_sources(
     time and get equal copies. Input columns with the names of the results are replaced.
     """
     size = F.zeroifnull(word_count() if size is None else size).cast("long")
-    sized, key = annotate(docs, F.struct(size.alias("size"))), F.array(F.col("source").cast("string"))
+    sized = annotate(docs, F.struct(size.alias("size")))
+    # Inside an array, null joins like any other value.
+    key = F.array(F.col("source").cast("string"))
     narrow = sized.select(key.alias("key"), F.col("doc_id").cast("long"), "size")
     plan = materialize_outcome(
         docs.sparkSession, lambda: _plan(narrow, weights, share, max_copies, seed)

@@ -68,7 +68,7 @@ class Similarity:
         return (size + other_size) * (whole - shared) // (whole + shared)
 
     def blocks(self, band: int) -> int:
-        """Clearly more than the blocks in which two linked sets of up to ``band`` shingles differ."""
+        """Clearly more than linked sets of up to ``band`` shingles can differ in."""
         shared, whole = self.threshold.as_integer_ratio()
         return self.max_difference(band, band) * whole // shared + _SPARE_BLOCKS
 

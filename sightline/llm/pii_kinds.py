@@ -67,6 +67,7 @@ def _matching(pattern: str) -> Callable[[Column], Column]:
 _DIGITS = "0123456789"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _MAILBOX = "[A-Za-z0-9._%+-]"
+_AREA_CODE = r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])"
 _CALL_CUES = "call cell dial fax mobile phone tel telephone whatsapp"
 
 # Common given names in English, German, French and Spanish.
@@ -128,7 +129,7 @@ KINDS = (
     ),
     Kind(
         "tel",
-        finder=r"(?=[(0-9])(?<![\w+.(-]|[0-9] )(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b",
+        finder=rf"(?=[(0-9])(?<![\w+.(-]|[0-9] ){_AREA_CODE}[0-9]{{3}}[ .-][0-9]{{4}}\b",
         needs=_DIGITS,
         cues=_CALL_CUES,
         valid=_matching(r"^(?:\([2-9]..\) ?|[2-9]..[.-])[2-9]..[.-]"),

@@ -149,7 +149,7 @@ def judge_quality(
     failed = (words < min_words) | (100 * repeats > max_repeat_percent * words)
 
     def verdict(log_ratio: Column) -> Column:
-        kept = ~failed & (log_ratio >= math.log(min_ratio))
-        return F.struct(failed.alias("base_failed"), kept.alias("kept"), log_ratio.alias("log_ratio"))
+        kept = (~failed & (log_ratio >= math.log(min_ratio))).alias("kept")
+        return F.struct(failed.alias("base_failed"), kept, log_ratio.alias("log_ratio"))
 
     return annotate(measured, let(log_likelihood_ratio(whole_text(), model), verdict))

@@ -69,7 +69,7 @@ class MultiIndex:
         variants = (f"({mask}L, {flip}L)" for mask, flips in self._flips.items() for flip in flips)
         return (
             windows.selectExpr("*", f"inline(array({', '.join(variants)})) AS (mask, flip)")
-            .withColumn("indexed_block", F.expr("xxhash64(size, mask, (fingerprint ^ flip) & mask)"))
+            .selectExpr("*", "xxhash64(size, mask, (fingerprint ^ flip) & mask) AS indexed_block")
             .withColumnRenamed("fingerprint", "indexed")
             .drop("size", "mask", "flip")
         )

@@ -17,7 +17,8 @@ SYLLABLES = {
 
 def prose(seed, words: int, lang: str = "en") -> str:
     chance, syllables = random.Random(seed), SYLLABLES[lang].split()
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    drawn = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def words_of(text: str | None) -> list[str]:
@@ -27,7 +28,8 @@ def words_of(text: str | None) -> list[str]:
 def documents(spark: SparkSession, rows) -> DataFrame:
     """Rows may be texts, which are numbered, or the leading values of a document."""
     tuples = [row if isinstance(row, tuple) else (n, row) for n, row in enumerate(rows)]
-    return spark.createDataFrame([row + (None,) * (5 - len(row)) for row in tuples], SCHEMA).coalesce(3)
+    filled = [row + (None,) * (5 - len(row)) for row in tuples]
+    return spark.createDataFrame(filled, SCHEMA).coalesce(3)
 
 
 def with_clashes(docs: DataFrame, *results: str) -> DataFrame:

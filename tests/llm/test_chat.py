@@ -21,6 +21,7 @@ from tests.llm.corpus import prose, with_clashes
 from tests.support import assert_same_rows, dicts_of, read_rows
 
 CONTROLS = [*TURN_MARKERS, *FOREIGN_MARKERS, "<|endoftext|>"]
+FRAGMENTS = ["<", "[", "\\", "/s>", "|end|>", "INST]"]
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +47,7 @@ def plain_digests(rows):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([*CONTROLS, "<", "[", "\\", "/s>", "|end|>", "INST]"])).map("".join))
+@given(st.lists(st.sampled_from(CONTROLS + FRAGMENTS)).map("".join))
 def test_escaping_hides_control_strings_and_can_be_undone(template, text):
     escaped = template.escape(text)
     assert template.unescape(escaped) == text
@@ -66,20 +67,21 @@ def test_the_mask_holds_the_tokens_that_overlap_a_span():
 def test_given_and_odd_conversations_are_read_back_exactly(spark, given_tables):
     rows = [tuple(row.values()) for row in read_rows(given_tables, "conversations")]
     rows += [(-1, n, role, "".join(CONTROLS)) for n, role in enumerate(["user", "assistant"])]
-    rows += [(-2, n, "assistant", text) for n, text in enumerate(["<", "\\/s>", " 😀é \n", None, ""])]
+    awkward = ["<", "\\/s>", " 😀é \n", None, ""]
+    rows += [(-2, n, "assistant", text) for n, text in enumerate(awkward)]
     rows += [(-3, 1, "user", "b"), (-3, 1, "assistant", "a"), (-3, 1, "assistant", "a")]
-    rows += [(-3, None, None, None), (None, 0, "<|text|>assistant", "x"), (None, None, "assistant", "y")]
+    rows += [(-3, None, None, None)]
+    rows += [(None, 0, "<|text|>assistant", "x"), (None, None, "assistant", "y")]
     rows += [(-4, 0, "assistant", prose(0, 60_000)), (-4, 1, "assistant", "end")]
     digests = conversation_digests(with_clashes(turns(spark, rows), "part", "end", "turns"))
     assert_same_rows(digests.drop("formatted_chars", "n_tokens"), plain_digests(rows))
 
 
-def test_the_parts_of_a_hot_conversation_join_up_to_its_whole_encoding(spark, template, as_if_large):
+def test_the_parts_of_a_hot_conversation_join_up_to_its_encoding(spark, template, as_if_large):
     rows = [(1, n, ("user", "assistant")[n % 2], prose(n, 12)) for n in range(300)]
-    (whole,), parts = (
-        dicts_of(format_conversations(turns(spark, rows), template, max_part_chars=n).orderBy("part"))
-        for n in (10**6, 2000)
-    )
+    (whole,) = dicts_of(format_conversations(turns(spark, rows), template))
+    cut = format_conversations(turns(spark, rows), template, max_part_chars=2000)
+    parts = dicts_of(cut.orderBy("part"))
     assert len(parts) > 10 and "".join(part["formatted"] for part in parts) == whole["formatted"]
     for column in ("token_ids", "loss_mask"):
         assert [value for part in parts for value in part[column]] == whole[column]

@@ -11,7 +11,8 @@ from tests.support import rows_of
 def test_running_folds_equal_accumulate(spark):
     arrays = [[(n * 7) % 11 for n in range(size)] for size in (0, 1, 2, 3, 4, 9, 10, 1000)]
     frame = spark.createDataFrame([(values,) for values in arrays], "values array<long>")
-    folds = (running(F.col("values"), f) for f in (lambda a, b: a + b, lambda a, b: F.greatest(a, b)))
+    steps = (lambda a, b: a + b, lambda a, b: F.greatest(a, b))
+    folds = (running(F.col("values"), step) for step in steps)
     expected = [(list(accumulate(values)), list(accumulate(values, max))) for values in arrays]
     assert rows_of(frame.select(*folds)) == expected
 

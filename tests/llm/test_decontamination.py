@@ -59,7 +59,8 @@ def test_items_of_every_length_are_found_at_every_offset(spark):
         for n, text in items.items()
         for offset in range(16)
     ]
-    leaks = find_leaks(documents(spark, rows), benchmark(spark, items.items()), max_index_rows=70_000)
+    tables = documents(spark, rows), benchmark(spark, items.items())
+    leaks = find_leaks(*tables, max_index_rows=70_000)
     expected = [(doc_id, doc_id // 100, 1.0) for doc_id, _ in rows]
     assert_same_rows(leaks.select("doc_id", "item_id", "similarity"), expected)
 
@@ -90,7 +91,8 @@ def test_edited_copies_are_found_and_shared_templates_are_not(spark):
 
 def test_odd_documents_and_items(spark, any_size):
     item = prose("item", 20)
-    rows = odd_rows() + [(None, item), (9001, item), (9001, item), (7, f"{prose(1, 60_000)} {item}")]
+    rows = odd_rows() + [(None, item), (9001, item), (9001, item)]
+    rows.append((7, f"{prose(1, 60_000)} {item}"))
     docs = with_clashes(documents(spark, rows), "contaminated", "shingles", "size")
     items = benchmark(spark, [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "th")])
     flagged = flag_contaminated(docs, find_leaks(docs, items.withColumn("size", F.lit(0))))

@@ -75,7 +75,8 @@ def test_linked_sets_always_share_the_needed_keys(threshold):
 def test_classes_equal_brute_force_when_groups_span_many_tiles(spark, rule):
     texts = drifting_texts()
     classes = similarity_classes(documents(spark, texts), rule, tile_load=40_000)
-    assert_same_rows(classes.select("doc_id", "n_shingles", "component_id"), plain_classes(texts, rule))
+    found = classes.select("doc_id", "n_shingles", "component_id")
+    assert_same_rows(found, plain_classes(texts, rule))
 
 
 def test_pairs_equal_brute_force(spark):
@@ -87,7 +88,8 @@ def test_pairs_equal_brute_force(spark):
 
 def test_odd_rows_keep_their_own_classes(spark, as_if_large):
     long_copy = prose("long", 60_000).upper() + " more"
-    rows = [*odd_rows(), (5, prose("no id", 60)), (6, long_copy), (7, "É a"), (8, "é A"), (9, "É  A")]
+    rows = [*odd_rows(), (5, prose("no id", 60)), (6, long_copy)]
+    rows += [(7, "É a"), (8, "é A"), (9, "É  A")]
     classes = similarity_classes(with_clashes(documents(spark, rows), "component_id", "digest"))
     linked = [(None, 5), (5, 5), (9001, 9001), (9001, 9001), (9004, 6), (6, 6), (7, 7), (9, 7)]
     alone = [None, 9000, 9001, 9002, 9003, 9005, 9006, 8]

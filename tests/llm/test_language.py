@@ -19,7 +19,8 @@ def test_a_profile_is_the_weighted_sum_of_its_trigrams():
     for text, profile in zip(texts, profiles(texts, 2048)):
         words = [f" {word} " for word in text.lower().replace(",", "").split() if word.isalpha()]
         counts = Counter(word[n : n + 3] for word in words for n in range(len(word) - 2))
-        assert (profile == sum(round(4 * n**0.5) * vector(gram) for gram, n in counts.items())).all()
+        bundle = sum(round(4 * count**0.5) * vector(gram) for gram, count in counts.items())
+        assert (profile == bundle).all()
 
 
 def test_binding_tells_the_order_of_letters():
@@ -32,7 +33,8 @@ def test_odd_rows_foreign_scripts_and_ties(spark):
     model = fit_languages(documents(spark, examples + twins + odd_rows()))
     assert model.languages == ["de", "en", "ru", "zz"]
 
-    rows = [*odd_rows(), (1, prose(9, 9, "ru")), (2, "12 + 3"), (3, "καλημέρα σε όλους τους φίλους")]
+    rows = [*odd_rows(), (1, prose(9, 9, "ru")), (2, "12 + 3")]
+    rows.append((3, "καλημέρα σε όλους τους φίλους"))
     judged = identify_languages(with_clashes(documents(spark, rows), "score"), model)
     result = rows_of(judged, "doc_id", "lang_pred", "score", "rejected")
     assert len(result) == len(rows) and all(0 <= score <= 1 for _, _, score, _ in result)

@@ -47,7 +47,8 @@ def test_the_score_is_the_mean_log_ratio_of_smoothed_counts(spark):
     junk = [prose(-n, 200).replace(" ", " | ") for n in range(1, 6)]
     docs = documents(spark, good + junk)
     buckets = dict(rows_of(docs.select("text", ngram_buckets(F.col("text"), 512))))
-    raw, trusted = (Counter(n for text in own for n in buckets[text]) for own in (good + junk, good))
+    trusted = Counter(n for text in good for n in buckets[text])
+    raw = Counter(n for text in good + junk for n in buckets[text])
     scale = trusted.total() / raw.total()
 
     model = fit_quality(docs, documents(spark, good), buckets=512)

@@ -42,7 +42,8 @@ def test_clauses_are_scored_and_not_words(spark):
     scored = score_toxicity(documents(spark, cases), ToxicityModel())
     result = {text: rest for text, *rest in rows_of(scored, "text", "score", "clauses")}
     assert {text: score >= 0.7 for text, (score, _) in result.items()} == cases
-    assert result["They said hello. You are an idiot."][1] == [{"start": 16, "end": 33, "weight": 5.5}]
+    _, clauses = result["They said hello. You are an idiot."]
+    assert clauses == [{"start": 16, "end": 33, "weight": 5.5}]
 
 
 def test_insults_are_learned_but_not_the_words_of_a_much_copied_text(spark):
