@@ -131,7 +131,8 @@ def shared_lookups(entries: DataFrame, cache: DataFrame, within_m: float = 10_00
             arc_m(F.min_by(cubes.chord(), "seeker.number")).alias("distance_m"),
         )
     )
-    return lookup(rows, served, list(place), "inner").select("number", "leader_number", "distance_m")
+    sharing = lookup(rows, served, list(place), "inner")
+    return sharing.select("number", "leader_number", "distance_m")
 
 
 def neighbour_density(entries: DataFrame, within_m: float = 10_000) -> DataFrame:

@@ -11,6 +11,7 @@ from xml.sax.saxutils import quoteattr
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sightline.operators import kml
 from sightline.operators.archives import MAIN_DOCUMENT
@@ -75,12 +76,13 @@ def _pieces(archives: DataFrame, piece_bytes: int) -> DataFrame:
             archive = zipfile.ZipFile(io.BytesIO(row["content"][0].as_py()))
             with archive, archive.open(MAIN_DOCUMENT) as stream:
                 for number, piece in enumerate(cut_document(stream, piece_bytes)):
-                    numbered = row.drop_columns("content").append_column("piece", pa.array([number]))
-                    yield numbered.append_column("kml", pa.array([piece], pa.binary()))
+                    more = [pa.array([number]), pa.array([piece], pa.binary())]
+                    yield pa.record_batch([*row.drop_columns("content").columns, *more], names)
 
     packed = archives.selectExpr("archive_id AS document_id", "downloaded_at", "content")
-    schema = packed.selectExpr("document_id", "downloaded_at", "0L AS piece", "content AS kml").schema
-    pieces = packed.mapInArrow(cut, schema.toNullable())
+    schema = StructType(packed.schema.fields[:-1]).add("piece", "long").add("kml", "binary")
+    names = schema.names
+    pieces = packed.mapInArrow(cut, schema)
     return pieces.withColumn("kml", F.expr("try_validate_utf8(string(kml))"))
 
 
@@ -90,10 +92,8 @@ def _realigned(pieces: DataFrame) -> DataFrame:
     before = before.rowsBetween(Window.unboundedPreceding, -1)
     starts = F.struct(*(F.zeroifnull(F.sum(F.size(n)).over(before)).alias(n) for n in kml.LISTS))
     offsets = pieces.select("document_id", "piece", starts.alias("starts"))
-    placed = (
-        f"transform({name}, (value, n) -> ('{name}' AS list, starts.{name} + n AS pos, value AS value))"
-        for name in kml.LISTS
-    )
+    place = "transform({0}, (value, n) -> ('{0}' AS list, starts.{0} + n AS pos, value AS value))"
+    placed = map(place.format, kml.LISTS)
     return (
         pieces.join(offsets, ["document_id", "piece"])
         .selectExpr("document_id", "downloaded_at", f"inline(concat({', '.join(placed)}))")

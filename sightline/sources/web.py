@@ -80,7 +80,7 @@ class RecordedWeb:
         return latest_fetches(lookup(answers, urls, ["url"], "inner"))
 
     def reader(self, parse: Step) -> Step:
-        """The bodies are read once and parsed where they lie; each level joins the stored result."""
+        """The bodies are read once and parsed where they lie; each level joins the result."""
         parsed = materialize(latest_fetches(parse(self._answers())))
         return lambda urls: lookup(parsed, urls, ["url"], "inner")
 

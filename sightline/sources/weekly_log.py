@@ -40,7 +40,8 @@ class WeeklyLog:
         """The rows of the given weeks in the batches with a smaller number."""
         paths = []
         for week in weeks:
-            for number, attempt in (name.split("-") for name in self._folder.names(f"week={week}/*")):
+            for listed in self._folder.names(f"week={week}/*"):
+                number, attempt = listed.split("-")
                 written = f"batches/{number}/{attempt}"
                 if int(number) < before and self._folder.has(f"{written}.published"):
                     paths.append(self._folder / f"{written}/week={week}")

@@ -61,15 +61,20 @@ def test_change_feed(history, scraped):
 
 
 def test_version_timeline(history, scraped):
-    scrapes = [report(1, observed=text, pulled_datetime=june(n)) for n, text in enumerate("aaba", 1)]
+    texts = enumerate("aaba", start=1)
+    scrapes = [report(1, observed=text, pulled_datetime=june(day)) for day, text in texts]
     assert_same_rows(
         revisions.version_timeline(history(scrapes[:2]), scraped(scrapes[1:])).drop("report_class"),
-        [(1, 1, june(1), june(3), 2, "a"), (1, 2, june(3), june(4), 1, "b"), (1, 3, june(4), None, 1, "a")],
+        [
+            (1, 1, june(1), june(3), 2, "a"),
+            (1, 2, june(3), june(4), 1, "b"),
+            (1, 3, june(4), None, 1, "a"),
+        ],
     )
 
 
 def test_page_events(spark):
-    answers = [(404, ""), (200, "a"), (500, ""), (200, "a"), (200, "b"), (410, ""), (404, ""), (200, "b")]
+    answers = zip([404, 200, 500, 200, 200, 410, 404, 200], "-a-ab--b")
     fetches = (
         {"fetch_id": n, "url": "u", "fetched_at": june(n + 1), "status": status, "html": html}
         for n, (status, html) in enumerate(answers)
@@ -89,7 +94,8 @@ def test_moved_entries(entries, cache):
         entry(5),
     ]
     stored = entries(map(entry, range(1, 5)))
-    assert sorted(rows_of(revisions.moved_entries(stored, entries(new), cache([answer("north")])))) == [
+    moved = revisions.moved_entries(stored, entries(new), cache([answer("north")]))
+    assert sorted(rows_of(moved)) == [
         (1, pytest.approx(DEGREE_KM * 1000, abs=1), True, 0, False),
         (2, 0, False, -3, True),
     ]
@@ -146,7 +152,8 @@ def test_counts_by_place(history):
 
 
 def test_yearly_trend(history, entries):
-    dated = [entry(n, timestamp=NOON.replace(year)) for n, year in enumerate([2000, 2000, 2002, 2005])]
+    years = [2000, 2000, 2002, 2005]
+    dated = [entry(n, timestamp=NOON.replace(year)) for n, year in enumerate(years)]
     assert_same_rows(
         places.yearly_trend(history(map(report, range(4))), entries(dated)).drop("state"),
         [
@@ -171,7 +178,8 @@ def test_outliers_and_their_repair(history, entries):
 
 def test_imputed_positions(history, entries):
     towns = ["Elm", " ELM", "Ash", "elm", "Fir"]
-    reports = [report(n, nearest_town=town) for n, town in enumerate(towns)] + [report(5, county="Oak")]
+    reports = [report(n, nearest_town=town) for n, town in enumerate(towns)]
+    reports.append(report(5, county="Oak"))
     donors = [entry(0, 10.0, 1.0), entry(1, 12.0, 2.0), entry(2, 50.0, 9.0)]
     assert_same_rows(
         places.impute_positions(history(reports), entries(donors)),
@@ -180,7 +188,8 @@ def test_imputed_positions(history, entries):
 
 
 def test_weather_coverage(entries, cache):
-    sightings = [entry(n, hexid=cell) for n, cell in enumerate("aabcc")] + [entry(9, timestamp=None)]
+    sightings = [entry(n, hexid=cell) for n, cell in enumerate("aabcc")]
+    sightings.append(entry(9, timestamp=None))
     assert_same_rows(
         conditions.coverage_by_year(entries(sightings), cache([answer("a", temp=1), answer("b")])),
         [(2001, 5, 2, 1, 2, 1, 0.4), (None, 1, 0, 0, 1, 0, 0.0)],
@@ -190,7 +199,8 @@ def test_weather_coverage(entries, cache):
 def test_moon_phases(entries, cache):
     phases = {"a": 0.03, "b": 0.97, "c": 0.5, "d": 0.0625, "e": 1.5}
     sightings = entries(entry(n, hexid=cell) for n, cell in enumerate(phases))
-    result = conditions.moon_phases(sightings, cache(answer(c, moonphase=p) for c, p in phases.items()))
+    answers = cache(answer(cell, moonphase=phase) for cell, phase in phases.items())
+    result = conditions.moon_phases(sightings, answers)
     counts = [2, 1, 0, 0, 1, 0, 0, 0]
     assert_same_rows(result, [("Class A", n, count, count / 4) for n, count in enumerate(counts)])
 

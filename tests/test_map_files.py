@@ -170,11 +170,12 @@ def test_a_large_file_is_split_between_tasks_by_placemark(spark, tmp_path, confi
 def test_large_archives_are_parsed_in_pieces_with_unchanged_rows(spark, configure):
     marks = [placemark(f"Report {n}: é <!-- <Placemark> -->", latitude=f"{n}.5") for n in range(30)]
     whole = document(*marks)
+    only_time = "<Placemark><TimeStamp><when>1</when></TimeStamp></Placemark>"
     prefixed = re.sub(r"<(/?)(?=\w)", r"<\1k:", whole).replace("<k:kml", '<k:kml xmlns:k="urn:k"')
     texts = [
         *[whole, prefixed, document(placemark()), whole[:-3], whole + "<more/>"],
         '<?xml version="1.0"?><!DOCTYPE kml [<!ENTITY x "é">]>' + whole.replace("é", "&x;"),
-        document(placemark(when=""), *marks, "<Placemark><TimeStamp><when>1</when></TimeStamp></Placemark>"),
+        document(placemark(when=""), *marks, only_time),
         document("".join(marks)),
         document(*marks, placemark("untitled"), placemark(latitude="91")),
         document(placemark(latitude="91"), *marks),
@@ -189,7 +190,8 @@ def test_large_archives_are_parsed_in_pieces_with_unchanged_rows(spark, configur
     in_pieces, at_once = validate_in_pieces(packed), kml.validate_archives(packed)
     assert_same_rows(kml.map_entries(in_pieces), rows_of(kml.map_entries(at_once)))
     verdicts = [set(rows_of(way, "document_id", "verdict")) for way in (in_pieces, at_once)]
-    assert verdicts[0] == verdicts[1] and {verdict for _, verdict in verdicts[0]} == set(kml.VERDICTS)
+    assert verdicts[0] == verdicts[1]
+    assert {verdict for _, verdict in verdicts[0]} == set(kml.VERDICTS)
 
 
 def test_documents_are_read_in_the_encoding_that_they_declare(spark, tmp_path):

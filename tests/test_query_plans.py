@@ -71,7 +71,8 @@ def test_a_crawl_reads_each_recorded_page_once(spark, given_tables, tmp_path):
     fetches = load(spark, given_tables, "site_pages")
     counted, reads = counting(spark, fetches)
     web = RecordedWeb(counted, load(spark, given_tables, "robots_files"))
-    assert scrape_sites(web, recorded_web(spark, given_tables).index_urls(), tmp_path / "out").count()
+    starts = recorded_web(spark, given_tables).index_urls()
+    assert scrape_sites(web, starts, tmp_path / "out").count()
     assert reads.value == fetches.count()
 
 

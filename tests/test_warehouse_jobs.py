@@ -190,8 +190,9 @@ def test_updates_keep_one_row_per_number_and_do_not_rewrite_the_table(spark, war
     put_sources(warehouse, report_history=[report(1), report(1, observed="again"), report(2)])
     assert publish_sightings(warehouse).count() == 3
     for latitude in (10.0, 20.0):
-        news = table(spark, "scraped_lines", []), table(spark, "geocoded_batches", [entry(1, latitude)])
-        assert rows_of(update_sightings(warehouse, *news), "change", "number") == [("update", 1)]
+        moved = table(spark, "geocoded_batches", [entry(1, latitude)])
+        changes = update_sightings(warehouse, table(spark, "scraped_lines", []), moved)
+        assert rows_of(changes, "change", "number") == [("update", 1)]
         wide = warehouse.current("reports_enriched").select("number", "observed", "latitude")
         assert_same_rows(wide, [(1, "again", latitude), (2, None, None)])
         assert warehouse.versions("reports_enriched").numbers() == [0, 1]
