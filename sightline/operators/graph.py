@@ -17,6 +17,7 @@ from sightline.sources.scratch import materialize, materialize_counted, material
 
 # About a million edges, at Spark's default batch size.
 _BATCHES_AT_A_TIME = 100
+_LEAST_EDGES_PER_TASK = 1000
 _LEVELS_BETWEEN_PRUNING = 4
 
 
@@ -51,28 +52,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after its smallest node. In each step, every task contracts its share of
     the edges into roots, and the roots that claim the same node are the ends of the next step's
-    edges, until no edge is left. Roots are chosen by a fresh hash, which shrinks even a long,
-    scattered chain by a constant factor.
+    edges, until no edge is left. Roots are chosen by their hash, which shrinks even a long,
+    scattered chain by a constant factor. Shares are ranges of the edges' leading ends, so a star
+    meets in one task unless it is large enough to be split.
     """
     node_type = edges.schema["a"].dataType.simpleString()
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranked = ", ".join(f"(xxhash64({end}) AS rank, {end} AS node)" for end in "ab")
+    first_root = F.expr("min((xxhash64(root), root))").over(Window.partitionBy("node"))["root"]
+    edges, remaining = materialize_counted(edges.where("a != b").distinct())
     merges: list[DataFrame] = []
-    for step in count():
-        rank = f"xxhash64({step}, {{}})".format
-        first_root = F.expr(f"min_by(root, {rank('root')})").over(Window.partitionBy("node"))
+    while remaining or not merges:
+        tasks = min(remaining // _LEAST_EDGES_PER_TASK + 1, partitions)
         claims, measured = materialize_measured(
-            edges.where("a != b")
-            .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-            .distinct()
-            .selectExpr("a", "b", f"{rank('a')} AS rank_a", f"{rank('b')} AS rank_b")
+            edges.selectExpr(f"least({ranked}) AS a", f"greatest({ranked}) AS b")
+            .selectExpr("a.node AS a", "b.node AS b", "a.rank AS rank_a", "b.rank AS rank_b")
+            .repartitionByRange(tasks, "rank_a", "rank_b")
             .mapInArrow(_combine, f"node {node_type}, root {node_type}")
             .withColumn("component", first_root)
-            .distinct(),
+            .distinct()
+            .coalesce(tasks),
             edges=F.expr("count_if(root != component)"),
         )
         merges.append(claims.where("root = component").drop("root"))
-        edges = claims.selectExpr("root AS a", "component AS b")
-        if not measured["edges"]:
-            break
+        edges = claims.where("root != component").selectExpr("root AS a", "component AS b")
+        remaining = measured["edges"]
     labels = merges.pop()
     for merged in reversed(merges):
         labels = materialize(_relabel(merged, labels))
