@@ -94,24 +94,17 @@ def _groups(keys: DataFrame, profiles: DataFrame) -> DataFrame:
         lookup(keys, keys.groupBy("key").count(), ["key"], "inner")
         .withColumn("rank", F.row_number().over(own.orderBy(F.desc("count"), "key")))
         .withColumn("typicality", F.sum("count").over(own))
-        .join(profiles.select("sketch", "needed"), "sketch")
+        .join(profiles, "sketch")
         .where("rank >= needed")
-        .select("key", "sketch", "typicality")
+        .select("key", "digest", "size", "typicality")
     )
     hubs = (
         rarest.groupBy("key")
-        .agg(F.expr("max((typicality, sketch)).sketch AS centre"), F.count("*").alias("sharers"))
+        .agg(F.expr("max((typicality, digest)).digest AS hub"), F.count("*").alias("sharers"))
         .where("sharers > 1")
     )
-    return materialize(
-        lookup(rarest, hubs, ["key"], "inner")
-        .select("centre", "sketch")
-        .distinct()
-        .join(profiles.selectExpr("sketch AS centre", "digest AS hub"), "centre")
-        .join(profiles, "sketch")
-        .select("hub", "digest", "size")
-        .distinct()
-    )
+    members = lookup(rarest, hubs, ["key"], "inner")
+    return materialize(members.select("hub", "digest", "size").distinct())
 
 
 def _dealt(members: DataFrame, side: str, tile_load: int) -> tuple[DataFrame, DataFrame]:
