@@ -9,12 +9,13 @@
    and the near pairs are verified on their shingles. No candidate pair ever becomes a row.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
 from sightline.llm.columns import annotate_from
@@ -29,7 +30,11 @@ TILE_LOAD = 2_000_000
 _LOAD_PER_TEXT = 4_000
 
 _PROFILE = pa.struct({"digest": pa.binary(), "size": pa.int64(), "needed": pa.int64()})
-_KEY_ROWS = "key long, sketch long, salt int, profile struct<digest: binary, size: long, needed: long>"
+_KEY_ROWS = pa.schema(
+    {"key": pa.int64(), "sketch": pa.int64(), "salt": pa.int32(), "profile": _PROFILE}
+)
+_LINKS = "a binary, b binary, similarity double"
+_SPANNED = "hub binary, digest binary, size long, leader binary, first_size long, added array<long>"
 
 
 def _digest() -> Column:
@@ -56,14 +61,13 @@ def _key_rows(texts: dict[bytes, bytes], rule: Similarity) -> Iterator[pa.Record
     surplus = order[2:][keys[order[2:]] == keys[order[:-2]]]
     salts = np.zeros(len(keys), np.int32)
     salts[surplus] = sketches[surplus] % 4096 + 1
-    columns = ["key", "sketch", "salt", "profile"]
-    yield pa.record_batch([keys, sketches, salts, pa.nulls(len(keys), _PROFILE)], columns)
+    yield pa.record_batch([keys, sketches, salts, pa.nulls(len(keys), _PROFILE)], schema=_KEY_ROWS)
     aside = np.ones(len(names), np.int32)
-    yield pa.record_batch([names, names, aside, pa.array(profiles, _PROFILE)], columns)
+    yield pa.record_batch([names, names, aside, pa.array(profiles, _PROFILE)], schema=_KEY_ROWS)
 
 
 def _shared_keys(texts: DataFrame, rule: Similarity) -> tuple[DataFrame, DataFrame]:
-    """The ``(key, sketch)`` rows of the keys that several texts have, and every sketch's profile."""
+    """The ``(key, sketch)`` rows of the keys that several texts have, and all profiles."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,7 +77,7 @@ def _shared_keys(texts: DataFrame, rule: Similarity) -> tuple[DataFrame, DataFra
 
     equal = Window.partitionBy("key", "salt")
     rows = materialize(
-        texts.mapInArrow(sketch, _KEY_ROWS)
+        texts.mapInArrow(sketch, from_arrow_schema(_KEY_ROWS))
         .withColumn("shared", F.min("sketch").over(equal) != F.max("sketch").over(equal))
         .where("shared OR salt != 0")
         .select("key", "sketch", "profile.*")
@@ -107,12 +111,68 @@ def _groups(keys: DataFrame, profiles: DataFrame) -> DataFrame:
     return materialize(members.select("hub", "digest", "size").distinct())
 
 
-def _dealt(members: DataFrame, side: str, tile_load: int) -> tuple[DataFrame, DataFrame]:
-    """Each member with its ``row`` or ``column`` of tiles, and per hub how many there are."""
-    load = F.sum(F.col("size") + _LOAD_PER_TEXT)
-    counts = members.groupBy("hub").agg(F.ceil(load / tile_load).alias(f"{side}s"))
-    place = F.pmod(F.xxhash64("digest"), F.col(f"{side}s"))
-    return lookup(members, counts, ["hub"]).withColumn(side, place), counts
+def _span_tile(rule: Similarity, tile: pa.Table) -> pa.Table:
+    """Each text with the ``leader`` of its class in the tile, in which settled texts come first.
+
+    Where a group fills several tiles, each text also gets its difference from the first one.
+    """
+    tile = tile.sort_by([("settled", "descending"), ("digest", "ascending")])
+    sets = [rule.shingles(text) for text in tile["text"].to_pylist()]
+    classes = np.where(tile["settled"].to_numpy(), 0, np.arange(len(sets)))
+    for one, other, _ in rule.links(sets, classes):
+        kept, merged = sorted(classes[[one, other]])
+        classes[classes == merged] = kept
+    added = [None] * len(sets)
+    if tile["columns"][0].as_py() > 1 and tile["digest"][0] == tile["hub"][0]:
+        added[1:] = (np.setdiff1d(own, sets[0], True).view(np.int64) for own in sets[1:])
+    return (
+        tile.select(["hub", "digest", "size"])
+        .append_column("leader", tile["digest"].take(classes))
+        .append_column("first_size", pa.repeat(len(sets[0]), len(sets)))
+        .append_column("added", pa.array(added, pa.list_(pa.int64())))
+    )
+
+
+def _link_tile(rule: Similarity, tile: pa.Table) -> pa.Table:
+    tile = tile.sort_by("digest")
+    sets = [rule.shingles(text) for text in tile["text"].to_pylist()]
+    a, b, similarity = np.array(list(rule.links(sets, np.arange(len(sets))))).reshape(-1, 3).T
+    ends = (tile["digest"].take(end.astype(int)) for end in (a, b))
+    return pa.table([*ends, similarity], ["a", "b", "similarity"])
+
+
+def _still_hopeful(spanned: DataFrame, rule: Similarity) -> DataFrame:
+    """The unsettled members that may yet link (``seeks``), and their possible partners.
+
+    A member differs from the hub in ``own`` shingles, which no other member has, and in ``rest``
+    more. Two members therefore differ in at least both their own shingles plus the gap between
+    their rests. This rules out a whole flood of filled-in templates without comparing any two.
+    """
+    owned = (
+        spanned.select("hub", "digest", F.explode("added").alias("shingle"))
+        .groupBy("hub", "shingle")
+        .agg(F.count("*").alias("holders"), F.min("digest").alias("digest"))
+        .where("holders = 1")
+        .groupBy("hub", "digest")
+        .agg(F.count("*").alias("own"))
+    )
+    shared, whole = rule.threshold.as_integer_ratio()
+    slack = F.col("size") * (whole - shared) - F.col("own") * (whole + shared)
+    rest = F.expr("first_size - size + 2 * size(added) - own") * (whole + shared)
+    bounded = materialize(
+        spanned.join(owned, ["hub", "digest"], "left")
+        .fillna({"own": 0})
+        .withColumns({"settled": F.expr("leader = hub"), "low": slack - rest, "high": slack + rest})
+        .select("hub", "digest", "size", "settled", "low", "high")
+    )
+    best = "(max(low) FILTER (WHERE {0}) AS low, max(high) FILTER (WHERE {0}) AS high) AS {1}"
+    extremes = bounded.groupBy("hub").agg(
+        F.expr(best.format("true", "anyone")), F.expr(best.format("NOT settled", "unsettled"))
+    )
+    may_reach = "low + {0}.high >= 0 AND high + {0}.low >= 0".format
+    roles = f"NOT settled AND {may_reach('anyone')} AS seeks", f"{may_reach('unsettled')} AS offers"
+    hopeful = lookup(bounded, extremes, ["hub"]).selectExpr(*bounded.columns, *roles)
+    return hopeful.where("seeks OR offers")
 
 
 class _Join:
@@ -121,74 +181,59 @@ class _Join:
     def __init__(self, docs: DataFrame, rule: Similarity, tile_load: int):
         texts = docs.select(_digest().alias("digest"), text_bytes().alias("text"))
         keys, self.profiles = _shared_keys(texts, rule)
-        dealt, _ = _dealt(_groups(keys, self.profiles), "column", tile_load)
-        self._members, measured = materialize_measured(dealt, columns=F.max("columns"))
-        self._has_large_groups = (measured["columns"] or 0) > 1
+        self._members = _groups(keys, self.profiles)
         wanted = lookup(texts, self._members.select("digest").distinct(), ["digest"], "semi")
         self._texts = materialize(wanted.dropDuplicates(["digest"]))
         self._rule, self._tile_load = rule, tile_load
 
-    def _tiles(self, members: DataFrame, unsettled: DataFrame) -> DataFrame:
-        """Tiles in which each of the ``unsettled`` members meets all members of its group."""
-        in_rows, counts = _dealt(unsettled, "row", self._tile_load)
-        across = in_rows.withColumn("column", F.expr("explode(sequence(0, columns - 1))"))
-        down = lookup(members, counts, ["hub"], "inner")
-        return across.unionByName(down.withColumn("row", F.expr("explode(sequence(0, rows - 1))")))
-
-    def _with_texts(self, tiles: DataFrame):
-        placed = tiles.select("hub", "row", "column", "digest", "settled").distinct()
-        return placed.join(self._texts, "digest").groupBy("hub", "row", "column")
-
-    def _span(self, tiles: DataFrame) -> DataFrame:
-        """Edges ``(a, b)`` from each text to the first of its class in a tile, settled ones first."""
+    def _per_tile(self, members: DataFrame, verify: Callable, result: str) -> DataFrame:
+        """``verify`` tiles of texts, in which each member that ``seeks`` meets all that offer."""
         rule = self._rule
 
-        def span(tile: pa.Table) -> pa.Table:
-            tile = tile.sort_by([("settled", "descending"), ("digest", "ascending")])
-            own = np.arange(tile.num_rows)
-            classes = np.where(tile["settled"].to_numpy(), 0, own)
-            for one, other, _ in rule.links(tile["text"].to_pylist(), classes):
-                kept, merged = sorted(classes[[one, other]])
-                classes[classes == merged] = kept
-            edges = pa.table({"a": tile["digest"], "b": tile["digest"].take(classes)})
-            return edges.filter(classes != own)
+        def verify_tile(tile: pa.Table) -> pa.Table:
+            return verify(rule, tile)
+
+        def parts(role: str) -> Column:
+            load = F.sum(F.when(F.col(role), F.col("size") + _LOAD_PER_TEXT))
+            return F.ceil(load / self._tile_load)
 
-        return materialize(self._with_texts(tiles).applyInArrow(span, "a binary, b binary"))
+        grids = (
+            members.groupBy("hub")
+            .agg(parts("seeks").alias("rows"), parts("offers").alias("columns"))
+            .dropna()
+        )
+        across = "transform(sequence(0, columns - 1), n -> array(pmod(xxhash64(digest), rows), n))"
+        down = "transform(sequence(0, rows - 1), n -> array(n, pmod(xxhash64(digest), columns)))"
+        tiles = f"explode(array_union(if(seeks, {across}, array()), if(offers, {down}, array())))"
+        return (
+            lookup(members, grids, ["hub"], "inner")
+            .selectExpr("hub", "digest", "size", "settled", "columns", f"{tiles} AS tile")
+            .join(self._texts, "digest")
+            .groupBy("hub", "tile")
+            .applyInArrow(verify_tile, result)
+        )
 
     def spanning_edges(self) -> DataFrame:
-        """Edges that connect exactly the texts which chains of links connect.
+        """Edges ``(a, b)`` that connect exactly the texts which chains of links connect.
 
-        Each column of a group is first verified alone, with the hub. The texts that this connects
+        Each part of a group is first verified alone, with the hub. The texts that this connects
         to the hub are settled and need not meet each other, so a flood of near copies costs
-        linear time.
+        linear time. The others then meet those of the remaining parts that they might link to.
         """
-        members = self._members.withColumns({"row": F.lit(0), "settled": F.expr("digest = hub")})
-        columns = "explode(if(settled, sequence(0, columns - 1), array(column)))"
-        edges = self._span(members.withColumn("column", F.expr(columns)))
-        if not self._has_large_groups:
-            return edges
-        at_hub = edges.selectExpr("b AS hub", "a AS digest", "true AS settled").distinct()
-        large = materialize(
-            self._members.where("columns > 1")
-            .join(at_hub, ["hub", "digest"], "left")
-            .withColumn("settled", F.expr("settled IS TRUE OR digest = hub"))
+        around_hub = ("digest = hub AS settled", "digest = hub AS seeks", "true AS offers")
+        spanned, measured = materialize_measured(
+            self._per_tile(self._members.selectExpr("*", *around_hub), _span_tile, _SPANNED),
+            unsettled=F.expr("count_if(added IS NOT NULL AND leader != hub)"),
         )
-        return edges.union(self._span(self._tiles(large, large.where("NOT settled"))))
+        if measured["unsettled"]:
+            hopeful = _still_hopeful(spanned.where("added IS NOT NULL"), self._rule)
+            spanned = spanned.union(self._per_tile(materialize(hopeful), _span_tile, _SPANNED))
+        return spanned.selectExpr("digest AS a", "leader AS b")
 
     def every_link(self) -> DataFrame:
         """``(a, b, similarity)`` of all linked texts."""
-        rule = self._rule
-
-        def link(tile: pa.Table) -> pa.Table:
-            tile = tile.sort_by("digest")
-            found = list(rule.links(tile["text"].to_pylist(), np.arange(tile.num_rows)))
-            a, b, similarity = np.array(found).reshape(-1, 3).T
-            ends = (tile["digest"].take(end.astype(int)) for end in (a, b))
-            return pa.table([*ends, similarity], ["a", "b", "similarity"])
-
-        members = self._members.withColumn("settled", F.lit(False))
-        tiles = self._with_texts(self._tiles(members, members))
-        return tiles.applyInArrow(link, "a binary, b binary, similarity double").distinct()
+        roles = ("false AS settled", "true AS seeks", "true AS offers")
+        return self._per_tile(self._members.selectExpr("*", *roles), _link_tile, _LINKS).distinct()
 
 
 def _copies(docs: DataFrame) -> DataFrame:

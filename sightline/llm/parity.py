@@ -92,13 +92,14 @@ class Similarity:
                 yield band, keys ^ np.uint64(band * _ODD_MULTIPLIER % 2**64), max(needed, 1)
             below, band = band, math.ceil(band * growth)
 
-    def links(self, texts: list[bytes], classes: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """The indexes and the exact similarity of the linked texts in different ``classes``.
+    def links(
+        self, sets: list[np.ndarray], classes: np.ndarray
+    ) -> Iterator[tuple[int, int, float]]:
+        """The indexes and the exact similarity of the linked sets in different ``classes``.
 
         Only pairs whose sketches are near enough are intersected. The caller may merge classes
         while it iterates, which spares their remaining pairs.
         """
-        sets = [self.shingles(text) for text in texts]
         sizes = np.array([len(shingles) for shingles in sets])
         words = self.blocks(int(sizes.max()))
         sketches = np.array([folded_sketch(shingles, words) for shingles in sets])

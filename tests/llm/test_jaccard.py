@@ -79,6 +79,22 @@ def test_classes_equal_brute_force_when_groups_span_many_tiles(spark, rule):
     assert_same_rows(found, plain_classes(texts, rule))
 
 
+def test_a_flood_of_filled_in_templates_is_not_compared_with_itself(spark, monkeypatch):
+    texts = [f"{prose(1, 40)} a{n} {prose(2, 30)} b{n} {prose(3, 30)}" for n in range(3000)]
+    texts += [f"{text} more" for text in texts[:10]]
+    rule, verified, links = Similarity(3, 0.9), spark.sparkContext.accumulator(0), Similarity.links
+
+    def counting(self, sets, classes):
+        verified.add(len(sets))
+        return links(self, sets, classes)
+
+    monkeypatch.setattr(Similarity, "links", counting)
+    classes = similarity_classes(documents(spark, texts), rule, tile_load=200_000)
+    linked = classes.where("doc_id != component_id").select("doc_id", "component_id")
+    assert_same_rows(linked, [(3000 + n, n) for n in range(10)])
+    assert len(texts) < verified.value < 3 * len(texts)
+
+
 def test_pairs_equal_brute_force(spark):
     texts, rule = sorted(set(drifting_texts())), Similarity(3, 0.8)
     expected = [(*pair, float(jaccard)) for pair, jaccard in plain_links(texts, rule).items()]
