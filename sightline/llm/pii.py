@@ -155,6 +155,12 @@ def fit_span_model(docs: DataFrame) -> SpanModel:
     return SpanModel(by_labeler, fitted[: len(KINDS)], fitted[len(KINDS) :])
 
 
+def _reached(spans: Column) -> Column:
+    """The furthest end, in bytes, of the first 0, 1, 2 and so on of the spans."""
+    ends = F.transform(spans, lambda span: _in_bytes(span["end"]))
+    return F.array_prepend(running(ends, lambda a, b: F.greatest(a, b)).cast("array<int>"), 0)
+
+
 def _accepted(text: Column, model: SpanModel) -> Column:
     """``(start, kind, end, certain, probability)`` of the spans to report, in that order."""
 
@@ -171,7 +177,13 @@ def _accepted(text: Column, model: SpanModel) -> Column:
             F.struct(*place, certain.alias("certain"), probability),
         )
 
-    return F.sort_array(F.array_compact(F.transform(_candidates(text), judged)))
+    def adding_text(spans: Column, reached: Column) -> Column:
+        return F.filter(spans, lambda one, n: one["certain"] | (_in_bytes(one["end"]) > reached[n]))
+
+    return let(
+        F.sort_array(F.array_compact(F.transform(_candidates(text), judged))),
+        lambda spans: let(_reached(spans), lambda reached: adding_text(spans, reached)),
+    )
 
 
 def _redacted(text: Column, spans: Column, name_of: Column) -> Column:
@@ -189,9 +201,7 @@ def _redacted(text: Column, spans: Column, name_of: Column) -> Column:
         rest = kept(reached[F.size(spans)], F.octet_length(raw))
         return F.concat_ws("", F.transform(spans, piece), rest)
 
-    ends = F.transform(spans, lambda span: _in_bytes(span["end"]))
-    reached = F.array_prepend(running(ends, lambda a, b: F.greatest(a, b)).cast("array<int>"), 0)
-    replaced = let(text.cast("binary"), lambda raw: let(reached, lambda own: cut(raw, own)))
+    replaced = let(text.cast("binary"), lambda raw: let(_reached(spans), lambda r: cut(raw, r)))
     return F.when(F.size(spans) > 0, replaced).otherwise(text)
 
 
@@ -201,11 +211,12 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     Spans are ``(kind, start, end, certain, probability)`` in code points, without the end, ordered
     by start and then by kind. A well-formed email, IP address, card or international phone number
     is ``certain`` and always reported. Any other candidate needs a vote in its favour and a
-    probability above one half. Redaction puts ``[KIND]`` for each span, and the first one's tag for
-    spans that overlap.
+    probability above one half, and must not lie inside an earlier span. Redaction puts ``[KIND]``
+    for each span, and the first one's tag for spans that overlap.
 
-    Every row is read alone and in full, repeats too. Null and empty texts have no spans and stay
-    as they are. Input columns with the names of the results are replaced.
+    Every row is read alone and in full, repeats too. Null and empty texts have no spans and stay as
+    they are. An empty table gives no rows. Input columns with the names of the results are
+    replaced.
     """
     name_of = F.lit([kind.name for kind in KINDS])
 

@@ -67,6 +67,9 @@ def _matching(pattern: str) -> Callable[[Column], Column]:
 _DIGITS = "0123456789"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _MAILBOX = "[A-Za-z0-9._%+-]"
+_CARD_CUES = "amex card credit debit mastercard visa"
+_CARD_ISSUERS = "^(?=4|5[1-5]|3[47]|6011)[0-9](?:[ -]?[0-9]){12,15}$"
+_COUNTRY_CODE = r"(?:\+[0-9]{1,3}[ .-]?)"
 _AREA_CODE = r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])"
 _CALL_CUES = "call cell dial fax mobile phone tel telephone whatsapp"
 
@@ -113,9 +116,9 @@ KINDS = (
         "card",
         finder="[0-9](?:[ -]?[0-9]){12,}+",
         needs=_DIGITS,
-        cues="amex card credit debit mastercard visa",
+        cues=_CARD_CUES,
         valid=_is_card,
-        listed=r"^(?=4|5[1-5]|3[47]|6011)[0-9](?:[ -]?[0-9]){12,15}$",
+        listed=_CARD_ISSUERS,
         certain=True,
     ),
     Kind(
@@ -127,12 +130,21 @@ KINDS = (
         listed=rf"^\+{any_of('1 33 34 39 44 49 52 55 61 81 86 91')}",
         certain=True,
     ),
+    # These two keep to fixed groupings, and so also find a number that runs into the next one.
+    Kind(
+        "pan",
+        finder=r"[0-9](?<![0-9].)(?:[0-9]{13,18}+|[0-9]{3}(?:[ -][0-9]{4}){3})(?![0-9])",
+        needs=_DIGITS,
+        cues=_CARD_CUES,
+        valid=_is_card,
+        listed=_CARD_ISSUERS,
+    ),
     Kind(
         "tel",
-        finder=rf"(?=[(0-9])(?<![\w+.(-]|[0-9] ){_AREA_CODE}[0-9]{{3}}[ .-][0-9]{{4}}\b",
+        finder=rf"(?=[+(0-9])(?<![\w+.(-]){_COUNTRY_CODE}?{_AREA_CODE}[0-9]{{3}}[ .-][0-9]{{4}}\b",
         needs=_DIGITS,
         cues=_CALL_CUES,
-        valid=_matching(r"^(?:\([2-9]..\) ?|[2-9]..[.-])[2-9]..[.-]"),
+        valid=_matching(rf"^{_COUNTRY_CODE}|^(?:\([2-9]..\) ?|[2-9]..[.-])[2-9]..[.-]"),
         excluded=r"^\(?8(?:00|66|77|88)",
     ),
     Kind(
