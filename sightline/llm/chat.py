@@ -121,8 +121,8 @@ def format_conversations(
     further rows, cut between turns; by ``part``, they join up to exactly its whole encoding.
 
     Turns go by ``turn`` with nulls last, then by role and text, and repeated rows are all turns.
-    Null roles and texts are empty, and rows without ``conv_id`` are one conversation. Other columns
-    are ignored.
+    Null roles and texts are empty, and rows without ``conv_id`` are one conversation. An empty
+    table gives no rows. Other columns are ignored.
     """
     overhang = np.array([0, len(template.markers[-1]) if loss_on_end else 0])
 

@@ -127,8 +127,8 @@ def find_leaks(
     one pass over the documents each.
 
     Texts and items of fewer than two words, null ones too, match nothing. Rows with equal
-    ``doc_id`` and text have one ``key`` and are reported once; ids may be null. Other columns are
-    ignored.
+    ``doc_id`` and text have one ``key`` and are reported once; ids may be null. An empty table
+    gives no rows. Other columns are ignored.
     """
     return materialize_outcome(
         docs.sparkSession, lambda: _leaks(docs, benchmark, min_similarity, radius, max_index_rows)
@@ -138,7 +138,8 @@ def find_leaks(
 def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """Add ``contaminated``, ``n_items`` and the best ``similarity`` (or 0) of :func:`find_leaks`.
 
-    Every row stays, repeats too. Input columns with the names of the results are replaced.
+    Every row stays, repeats too. An empty table gives no rows. Input columns with the names of the
+    results are replaced.
     """
     found = leaks.groupBy("key").agg(F.count("*").alias("items"), F.max("similarity").alias("best"))
     result = F.expr(

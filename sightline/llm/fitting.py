@@ -4,6 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sightline.llm.columns import whole_text
+
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
     """``(text, label)`` of at most ``max_examples`` labelled ids, chosen by their hash.
@@ -18,7 +20,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    return texts.join(F.broadcast(chosen), "doc_id").drop("doc_id")
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -272,8 +272,8 @@ def similarity_classes(
     64-bit hashes. A pair exactly on the threshold links.
 
     Texts without words, null ones too, link with nothing. Every row stays and is judged by its own
-    text, whether its id is repeated or null; a class without any id has a null ``component_id``.
-    Input columns with the names of the results are replaced.
+    text, whether its id is repeated or null; a class without any id has a null ``component_id``. An
+    empty table gives no rows. Input columns with the names of the results are replaced.
     """
     classes = materialize_outcome(docs.sparkSession, lambda: _classes(docs, rule, tile_load))
     result = F.expr(
@@ -289,7 +289,7 @@ def drop_near_duplicates(
     """Keep one row of each of the :func:`similarity_classes`, that with the smallest ``doc_id``.
 
     Null ids come last, and the other columns break ties, so one of fully repeated rows stays too.
-    Rows without words all stay. The columns are those of the input.
+    Rows without words all stay. An empty table gives no rows. The columns are those of the input.
     """
     crowded = materialize_outcome(
         docs.sparkSession,

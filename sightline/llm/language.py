@@ -151,8 +151,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
     script. Ties go to the first language. A model without languages calls every text ``und`` and
     rejects only those without letters.
 
-    Every row is read alone and in full, repeats too. Input columns with the names of the results
-    are replaced.
+    Every row is read alone and in full, repeats too. An empty table gives no rows. Input columns
+    with the names of the results are replaced.
     """
     languages, prototypes = model.languages, model.prototypes
 

@@ -55,8 +55,8 @@ def scan_licenses(
     listed, and every licence match that lies inside no other. The score rises from 0 towards 1
     with the mandatory words of the best match.
 
-    Every row is scanned alone and in full, repeats too; null and empty texts match nothing.
-    Input columns with the names of the results are replaced.
+    Every row is scanned alone and in full, repeats too; null and empty texts match nothing. An
+    empty table gives no rows. Input columns with the names of the results are replaced.
     """
     templates = standard_templates() if templates is None else templates
     licenses = [(label, Template(text)) for label, texts in templates.items() for text in texts]

@@ -220,7 +220,8 @@ def mix_sources(
     on ``seed``, ``doc_id`` and size, so reruns agree.
 
     Null is a source of its own. Documents without tokens get no copies. Repeated rows count each
-    time and get equal copies. Input columns with the names of the results are replaced.
+    time and get equal copies. An empty table gives no rows. Input columns with the names of the
+    results are replaced.
     """
     size = F.zeroifnull(word_count() if size is None else size).cast("long")
     sized = annotate(docs, F.struct(size.alias("size")))

@@ -141,8 +141,8 @@ def judge_quality(
     n-grams are, in the geometric mean, at least ``min_ratio`` times as likely in trusted text as
     in the corpus. A text exactly on a limit passes.
 
-    Every row is judged alone and in full, repeats too; null and empty texts count 0 throughout.
-    Input columns with the names of the results are replaced.
+    Every row is judged alone and in full, repeats too; null and empty texts count 0 throughout. An
+    empty table gives no rows. Input columns with the names of the results are replaced.
     """
     measured = annotate(docs, text_statistics(whole_text()))
     words, repeats = F.col("n_words"), F.col("n_repeat_words")

@@ -76,8 +76,8 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cached_words: int = 1 <<
     The count is that of ``tokenizer.encode(text, add_special_tokens=False)``, so a special string
     inside a text is one token. A task remembers the counts of its last ``cached_words`` merges.
 
-    Every row is counted alone and in full, repeats too; null and empty texts have no tokens.
-    Input columns with the names of the results are replaced.
+    Every row is counted alone and in full, repeats too; null and empty texts have no tokens. An
+    empty table gives no rows. Input columns with the names of the results are replaced.
     """
     spec, whole, pattern = tokenizer.to_str(), whole_tokens(tokenizer), pre_token_pattern(tokenizer)
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]

@@ -49,8 +49,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A clause ends at ``.!?;`` or a line break, and is listed as ``(start, end, weight)`` in code
     points. The score, from 0 to 1, grows with the amount and the density of the abuse.
 
-    Every row is read alone and in full, repeats too. Null and empty texts get the score of a
-    text without abuse. Input columns with the names of the results are replaced.
+    Every row is read alone and in full, repeats too. Null and empty texts get the score of a text
+    without abuse. An empty table gives no rows. Input columns with the names of the results are
+    replaced.
     """
     grammar, coefficients = clause_grammar(), np.array(model.coefficients)
     words, stems = model.words, model.stems
