@@ -5,20 +5,21 @@ Every step is stored before the next, so lineage stays short and a lost executor
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import batched, count
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sightline.operators.skew import lookup
+from sightline.operators.skew import join_evenly, lookup
 from sightline.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # About a million edges, at Spark's default batch size.
 _BATCHES_AT_A_TIME = 100
 _LEAST_EDGES_PER_TASK = 1000
-_LEVELS_BETWEEN_PRUNING = 4
+_STEPS_BETWEEN_PRUNING = 4
+_AFFORDABLE_PATHS = 1_000_000
 
 
 def _local_roots(edges: pa.Table) -> pa.Table:
@@ -83,29 +84,48 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return _relabel(labels, labels.groupBy("component").agg(F.min("node")))
 
 
+def _shortest(paths: DataFrame, *ends: str) -> DataFrame:
+    best = paths.groupBy(*ends).agg(F.expr("min((length, parent)) AS way"))
+    return best.select(*ends, "way.*")
+
+
+def _doubled(paths: DataFrame) -> DataFrame | None:
+    """The shortest paths of up to twice the length, unless hubs would multiply them."""
+    uses = paths.selectExpr("stack(2, source, 1, target, 0) AS (node, leaves)")
+    degrees = uses.groupBy("node").agg(F.expr("sum(leaves) AS exits"), F.expr("count(*) AS uses"))
+    joined, present = degrees.selectExpr("sum(1d * exits * (uses - exits))", "sum(exits)").first()
+    if not joined or joined > max(present, _AFFORDABLE_PATHS):
+        return None
+    first = paths.selectExpr("source", "target AS via", "length AS so_far")
+    longer = join_evenly(first, paths.withColumnRenamed("source", "via"), ["via"])
+    longer = longer.selectExpr("source", "target", "so_far + length", "parent")
+    return materialize(_shortest(paths.union(longer), "source", "target"))
+
+
 def breadth_first(roots: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, depth, parent)`` of all that edges ``(source, target)`` reach from distinct roots.
 
-    Nodes are strings, and the parent is the smallest one a step nearer to a root. Each level joins
-    only its frontier to the edges. Every few levels the edges into reached nodes are dropped, so a
-    long, thin tail does not read the bulk of the graph again.
+    Nodes are strings, and the parent is the smallest one a step nearer to a root. Each step joins
+    only its frontier to the edges. Every few steps the edges into reached nodes are dropped and the
+    rest are joined into longer paths, so a thin, deep tail takes few steps over a small table.
     """
-    frontier = roots.toDF("node").selectExpr("node", "0 AS depth", "string(NULL) AS parent")
-    recent, earlier = [], []
-    for depth in count(1):
-        frontier, width = materialize_counted(frontier)
-        if not width:
-            return reduce(DataFrame.union, earlier + recent, frontier)
-        recent.append(frontier)
+    paths = edges.selectExpr("source", "target", "1 AS length", "source AS parent")
+    found = roots.toDF("target").selectExpr("target", "0 AS length", "string(NULL) AS parent")
+    depth, stride, recent, earlier = 0, 1, [], []
+    while True:
+        is_furthest = F.col("length") == depth
+        found, measured = materialize_measured(found, frontier=F.count_if(is_furthest))
+        recent.append(found)
         reached = reduce(DataFrame.union, recent)
-        reached_targets = reached.selectExpr("node AS target")
-        if len(recent) == _LEVELS_BETWEEN_PRUNING:
-            edges = materialize(lookup(edges, reached_targets, ["target"], "anti"))
-            recent, earlier = [], [*earlier, materialize(reached)]
-        frontier = (
-            lookup(edges, frontier.selectExpr("node AS source"), ["source"], "semi")
-            .groupBy("target")
-            .agg(F.lit(depth).alias("depth"), F.min("source").alias("parent"))
-            .join(reached_targets, "target", "anti")
-            .withColumnRenamed("target", "node")
-        )
+        if not measured["frontier"]:
+            return reduce(DataFrame.union, earlier, reached).toDF("node", "depth", "parent")
+        if len(recent) == _STEPS_BETWEEN_PRUNING:
+            recent, earlier = [], [*earlier, reached]
+            pruned = lookup(paths, reached.select("target"), ["target"], "anti")
+            paths = materialize(pruned.select(*paths.columns))
+            if (doubled := _doubled(paths)) is not None:
+                paths, stride = doubled, 2 * stride
+        frontier = found.where(is_furthest).selectExpr("target AS source")
+        onward = lookup(paths, frontier, ["source"], "semi")
+        found = _shortest(onward.withColumn("length", F.col("length") + depth), "target")
+        found, depth = found.join(reached.select("target"), "target", "anti"), depth + stride
