@@ -27,7 +27,7 @@ class Hop:
 
     def follow(self, fetches: DataFrame, selectors: Sequence[str]) -> DataFrame:
         """The target ``url`` of each such link in fetches that were parsed for the selectors."""
-        hrefs = F.col("page.hrefs")[selectors.index(self.selector)]
+        hrefs = F.col("hrefs")[selectors.index(self.selector)]
         taken = F.slice(hrefs, self.skip + 1, F.size(hrefs) if self.take is None else self.take)
         links = fetches.select("location", F.explode(taken).alias("href"))
         trimmed = links.withColumn("href", strip("href"))

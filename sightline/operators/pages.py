@@ -28,6 +28,10 @@ _LABEL_CLASS = "field"
 LINK_KINDS = {"listing": LISTING_LINKS, "report": REPORT_LINKS, "other": "a"}
 
 _HEADER_COLUMNS = ("report_number", "report_class", "pulled_datetime")
+_SAYS_ANYTHING = (
+    "exists(map_values(fields), value -> value != '')"
+    " OR report_number IS NOT NULL OR report_class != ''"
+)
 
 
 def readable(fetches: DataFrame, *columns: str) -> DataFrame:
@@ -79,24 +83,6 @@ def _with_nodes(pages: DataFrame) -> DataFrame:
     )
 
 
-def parse_fetches(fetches: DataFrame, selectors: Sequence[str]) -> DataFrame:
-    """Replace ``html`` by all that a crawl needs of the ``page``, or null if there is none.
-
-    That is the ``hrefs`` of each selector's links, and the ``nodes`` for :func:`node_records`.
-    """
-
-    def parse(html: str) -> tuple:
-        root, hrefs = html_tree(html), []
-        for selector in selectors:
-            links = (link.get("href") for link in select(root, selector))
-            hrefs.append([href for href in links if href is not None])
-        return hrefs, _report_nodes(root)
-
-    pages = fetches.withColumn("html", F.expr("if(status = 200, html, NULL)"))
-    page_type = f"struct<hrefs:array<array<string>>, nodes:{_NODES_TYPE}>"
-    return parse_column(pages, "html", parse, "page", page_type)
-
-
 def _field_value(paragraphs: Column) -> Column:
     """The paragraphs' own text; if there is none, that of their first link."""
     texts = F.flatten(paragraphs["texts"])
@@ -133,28 +119,21 @@ def labeled_fields(pages: DataFrame) -> DataFrame:
     return _with_fields(_with_nodes(pages)).select(*kept, fields)
 
 
+def _with_header(pages: DataFrame) -> DataFrame:
+    number = first_capture("nodes.numbers", _NUMBER_PATTERN).try_cast("long")
+    report_class = first_capture("nodes.classes", _CLASS_PATTERN)
+    return pages.withColumns({"report_number": number, "report_class": report_class})
+
+
 def page_records(pages: DataFrame) -> DataFrame:
     """``fields``, ``report_number`` and ``report_class`` of each page that says anything.
 
     ``fetched_at`` becomes the record's ``pulled_datetime``.
     """
-    return node_records(_with_nodes(pages))
-
-
-def node_records(pages: DataFrame) -> DataFrame:
-    """:func:`page_records` of pages that are already parsed into ``nodes``."""
     return (
-        _with_fields(pages)
-        .select(
-            *pages.drop("nodes").columns,
-            "fields",
-            first_capture("nodes.numbers", _NUMBER_PATTERN).try_cast("long").alias("report_number"),
-            first_capture("nodes.classes", _CLASS_PATTERN).alias("report_class"),
-        )
-        .where(
-            "exists(map_values(fields), value -> value != '')"
-            " OR report_number IS NOT NULL OR report_class != ''"
-        )
+        _with_header(_with_fields(_with_nodes(pages)))
+        .select(*pages.drop("html").columns, "fields", "report_number", "report_class")
+        .where(_SAYS_ANYTHING)
         .withColumnRenamed("fetched_at", "pulled_datetime")
     )
 
@@ -168,8 +147,8 @@ def as_report_columns(records: DataFrame) -> DataFrame:
     return records.selectExpr(*records.drop("fields", *_HEADER_COLUMNS).columns, *declared)
 
 
-def as_json_objects(records: DataFrame) -> DataFrame:
-    """:func:`page_records` with a ``url`` as one map column ``record``, unknown labels included.
+def _json_record() -> Column:
+    """A page's record with its ``url`` as one JSON object, unknown labels included.
 
     A label that collides with one of the scraper's own keys is kept as ``label:<name>``.
     """
@@ -177,11 +156,32 @@ def as_json_objects(records: DataFrame) -> DataFrame:
         "url": F.col("url"),
         "report_number": F.col("report_number").cast("string"),
         "report_class": F.col("report_class"),
-        "pulled_datetime": iso_text(F.col("pulled_datetime")),
+        "pulled_datetime": iso_text(F.col("fetched_at")),
     }
     labelled = F.transform_keys(
         "fields",
         lambda key, _: F.when(key.isin(*own), F.concat(F.lit("label:"), key)).otherwise(key),
     )
     stamped = F.map_from_arrays(F.lit(list(own)), F.array(*own.values()))
-    return records.select(F.map_concat(labelled, stamped).alias("record"))
+    return F.to_json(F.map_concat(labelled, stamped))
+
+
+def parse_fetches(fetches: DataFrame, selectors: Sequence[str]) -> DataFrame:
+    """Replace ``html`` by all that a crawl needs of it, from one parse.
+
+    ``hrefs`` lists each selector's links, and ``record`` is the page's report as JSON. Both are
+    null without a page, and the latter also if the page says nothing.
+    """
+
+    def parse(html: str) -> tuple:
+        root, hrefs = html_tree(html), []
+        for selector in selectors:
+            links = (link.get("href") for link in select(root, selector))
+            hrefs.append([href for href in links if href is not None])
+        return hrefs, _report_nodes(root)
+
+    pages = fetches.withColumn("html", F.expr("if(status = 200, html, NULL)"))
+    page_type = f"struct<hrefs:array<array<string>>, nodes:{_NODES_TYPE}>"
+    parsed = parse_column(pages, "html", parse, "page", page_type).select("*", "page.*")
+    record = F.when(F.expr(_SAYS_ANYTHING), _json_record()).alias("record")
+    return _with_header(_with_fields(parsed)).select(*pages.drop("html").columns, "hrefs", record)

@@ -5,14 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from sightline.operators import pages, records
+from sightline.operators import records
 from sightline.operators.crawl import FULL_CRAWL, TEST_CRAWL, crawl, fetch_politely
 from sightline.operators.merge import REPORT_RULE
 from sightline.plans.parallel import together
 from sightline.schemas import REPORTS
 from sightline.sources.csv_files import read_csv, write_csv
 from sightline.sources.data_folder import DataFolder
-from sightline.sources.json_files import read_dump, read_json_lines, read_lines, write_json_lines
+from sightline.sources.json_files import read_dump, read_json_lines, read_lines, write_lines
 from sightline.sources.versions import Versions
 from sightline.sources.web import Web
 
@@ -33,9 +33,7 @@ def scrape_sites(
     into ``url`` and the declared report columns.
     """
     *_, report_pages = crawl(web, start_urls, TEST_CRAWL if test_mode else FULL_CRAWL)
-    nodes = report_pages.fetches.where("page IS NOT NULL").select("url", "fetched_at", "page.nodes")
-    scraped = pages.node_records(nodes)
-    landed = write_json_lines(pages.as_json_objects(scraped), "record", output_folder)
+    landed = write_lines(report_pages.fetches.select("record").dropna(), output_folder)
     return read_json_lines(start_urls.sparkSession, landed, _LANDED)
 
 

@@ -10,10 +10,9 @@ from sightline.sources.folders import readable_path, replace_folder
 from sightline.sources.tables import is_parquet, read_table
 
 
-def write_json_lines(frame: DataFrame, column: str, path: str) -> str:
-    """Overwrite the folder ``path`` with one JSON object per value of a map or struct column."""
-    lines = frame.select(F.to_json(column, {"ignoreNullFields": "false"}))
-    return replace_folder(frame.sparkSession, path, lines.write.text)
+def write_lines(lines: DataFrame, path: str) -> str:
+    """Overwrite the folder ``path`` with one line per row of a single column of JSON texts."""
+    return replace_folder(lines.sparkSession, path, lines.write.text)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
