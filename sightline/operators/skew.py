@@ -30,9 +30,9 @@ def hot_key_rows(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, "100000"))
 
 
-def _is_small(frame: DataFrame) -> bool:
-    """Whether all of the input fits one scan task and has fewer rows than a single hot key."""
-    return input_bytes(frame) < _SCAN_SPLIT_BYTES and input_rows(frame) < hot_key_rows(frame)
+def _has_few_rows(frame: DataFrame) -> bool:
+    """Whether all of the input has fewer rows than a single hot key."""
+    return input_rows(frame) < hot_key_rows(frame)
 
 
 def spread(frame: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def has_hot_keys(frame: DataFrame, keys: Sequence[str]) -> bool:
-    return not _is_small(frame) and not hot_keys(frame, keys).isEmpty()
+    return not _has_few_rows(frame) and not hot_keys(frame, keys).isEmpty()
 
 
 def _salting_plan(sides: dict[str, DataFrame], keys: Sequence[str]) -> DataFrame | None:
@@ -62,7 +62,7 @@ def _salting_plan(sides: dict[str, DataFrame], keys: Sequence[str]) -> DataFrame
     hot = [
         hot_keys(side, keys).withColumn("side", F.lit(name))
         for name, side in sides.items()
-        if not _is_small(side)
+        if not _has_few_rows(side)
     ]
     if not hot:
         return None
@@ -137,6 +137,6 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     The table is broadcast if that input has few rows and bytes; otherwise hot keys are split.
     """
-    if _is_small(table):
+    if input_bytes(table) < _SCAN_SPLIT_BYTES and _has_few_rows(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return join_evenly(rows, table, keys, how, right_repeats=False)

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sightline.sources.folders import hadoop_path
 
+_COUNTED_BYTES = 32 << 20
+
 
 def _inputs(frame: DataFrame) -> list[JavaObject]:
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
@@ -31,15 +33,15 @@ def _parquet_rows(spark: SparkSession, files: tuple[str, ...], stored_bytes: int
 
 
 def input_rows(frame: DataFrame) -> float:
-    """The rows of all that ``frame`` reads, or infinity if only reading the data would tell.
-
-    Every Parquet footer is opened, so check :func:`input_bytes` first.
-    """
+    """The rows of all that ``frame`` reads, or infinity unless a few footers or the plan tell."""
 
     def rows(leaf: JavaObject) -> float:
-        if leaf.nodeName() == "LogicalRelation" and leaf.relation().toString() == "parquet":
-            files = tuple(unquote(file) for file in leaf.relation().inputFiles())
-            return _parquet_rows(frame.sparkSession, files, leaf.relation().sizeInBytes())
-        return leaf.maxRows().get() if leaf.maxRows().isDefined() else math.inf
+        if leaf.nodeName() != "LogicalRelation":
+            return leaf.maxRows().get() if leaf.maxRows().isDefined() else math.inf
+        source = leaf.relation()
+        if source.toString() != "parquet" or source.sizeInBytes() > _COUNTED_BYTES:
+            return math.inf
+        files = tuple(unquote(file) for file in source.inputFiles())
+        return _parquet_rows(frame.sparkSession, files, source.sizeInBytes())
 
     return sum(map(rows, _inputs(frame)))
