@@ -25,9 +25,8 @@ from sightline.operators.graph import connected_components
 from sightline.operators.skew import lookup
 from sightline.sources.scratch import materialize, materialize_measured, materialize_outcome
 
-# One side of a tile holds about two million shingles or 500 texts.
-TILE_LOAD = 2_000_000
-_LOAD_PER_TEXT = 4_000
+# What one side of a tile holds at most.
+TILE_SHINGLES = 2_000_000
 
 _PROFILE = pa.struct({"digest": pa.binary(), "size": pa.int64(), "needed": pa.int64()})
 _KEY_ROWS = pa.schema(
@@ -178,29 +177,31 @@ def _still_hopeful(spanned: DataFrame, rule: Similarity) -> DataFrame:
 class _Join:
     """The stored groups of one join, and the verification of their tiles."""
 
-    def __init__(self, docs: DataFrame, rule: Similarity, tile_load: int):
+    def __init__(self, docs: DataFrame, rule: Similarity, tile_shingles: int):
         texts = docs.select(_digest().alias("digest"), text_bytes().alias("text"))
         keys, self.profiles = _shared_keys(texts, rule)
         self._members = _groups(keys, self.profiles)
         wanted = lookup(texts, self._members.select("digest").distinct(), ["digest"], "semi")
         self._texts = materialize(wanted.dropDuplicates(["digest"]))
-        self._rule, self._tile_load = rule, tile_load
+        self._rule, self._tile_shingles = rule, tile_shingles
 
     def _per_tile(self, members: DataFrame, verify: Callable, result: str) -> DataFrame:
         """``verify`` tiles of texts, in which each member that ``seeks`` meets all that offer."""
-        rule = self._rule
+        rule, tile_shingles = self._rule, self._tile_shingles
 
         def verify_tile(tile: pa.Table) -> pa.Table:
             return verify(rule, tile)
 
         def parts(role: str) -> Column:
-            load = F.sum(F.when(F.col(role), F.col("size") + _LOAD_PER_TEXT))
-            return F.ceil(load / self._tile_load)
+            # Small tiles even out the tasks, and large ones copy a large group's texts less often.
+            size = F.when(F.col(role), F.col("size"))
+            texts_per_side = F.greatest(F.lit(48), F.sqrt(F.count(size)))
+            return F.ceil(F.greatest(F.count(size) / texts_per_side, F.sum(size) / tile_shingles))
 
         grids = (
             members.groupBy("hub")
             .agg(parts("seeks").alias("rows"), parts("offers").alias("columns"))
-            .dropna()
+            .where("rows > 0 AND columns > 0")
         )
         across = "transform(sequence(0, columns - 1), n -> array(pmod(xxhash64(digest), rows), n))"
         down = "transform(sequence(0, rows - 1), n -> array(n, pmod(xxhash64(digest), columns)))"
@@ -242,9 +243,9 @@ def _copies(docs: DataFrame) -> DataFrame:
     return docs.groupBy(_digest().alias("digest")).agg(first, F.count("*").alias("rows"))
 
 
-def _classes(docs: DataFrame, rule: Similarity, tile_load: int) -> DataFrame:
+def _classes(docs: DataFrame, rule: Similarity, tile_shingles: int) -> DataFrame:
     """Per distinct text with words: its class's smallest id and rows, and if it has that id."""
-    join = _Join(docs, rule, tile_load)
+    join = _Join(docs, rule, tile_shingles)
     components = connected_components(join.spanning_edges()).toDF("digest", "component")
     texts = materialize(
         join.profiles.groupBy("digest")
@@ -263,7 +264,7 @@ def _classes(docs: DataFrame, rule: Similarity, tile_load: int) -> DataFrame:
 
 
 def similarity_classes(
-    docs: DataFrame, rule: Similarity = Similarity(), tile_load: int = TILE_LOAD
+    docs: DataFrame, rule: Similarity = Similarity(), tile_shingles: int = TILE_SHINGLES
 ) -> DataFrame:
     """Add ``n_shingles``, ``component_id`` and ``component_size``, the class's number of rows.
 
@@ -275,7 +276,7 @@ def similarity_classes(
     text, whether its id is repeated or null; a class without any id has a null ``component_id``. An
     empty table gives no rows. Input columns with the names of the results are replaced.
     """
-    classes = materialize_outcome(docs.sparkSession, lambda: _classes(docs, rule, tile_load))
+    classes = materialize_outcome(docs.sparkSession, lambda: _classes(docs, rule, tile_shingles))
     result = F.expr(
         "(nvl(size, 0) AS n_shingles, nvl(first_id, bigint(row.doc_id)) AS component_id,"
         " nvl(class_rows, 1) AS component_size)"
@@ -284,7 +285,7 @@ def similarity_classes(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, rule: Similarity = Similarity(), tile_load: int = TILE_LOAD
+    docs: DataFrame, rule: Similarity = Similarity(), tile_shingles: int = TILE_SHINGLES
 ) -> DataFrame:
     """Keep one row of each of the :func:`similarity_classes`, that with the smallest ``doc_id``.
 
@@ -292,8 +293,7 @@ def drop_near_duplicates(
     Rows without words all stay. An empty table gives no rows. The columns are those of the input.
     """
     crowded = materialize_outcome(
-        docs.sparkSession,
-        lambda: _classes(docs, rule, tile_load).where("class_rows > 1").select("key", "is_first"),
+        docs.sparkSession, lambda: _classes(docs, rule, tile_shingles).where("class_rows > 1")
     )
     rows = docs.select(_digest().alias("key"), F.struct("*").alias("row"))
     order = (F.asc_nulls_last("row.doc_id"), F.xxhash64(F.col("row").cast("string")))
@@ -306,7 +306,7 @@ def drop_near_duplicates(
 
 
 def similar_pairs(
-    docs: DataFrame, rule: Similarity = Similarity(), tile_load: int = TILE_LOAD
+    docs: DataFrame, rule: Similarity = Similarity(), tile_shingles: int = TILE_SHINGLES
 ) -> DataFrame:
     """``(doc_id, other_id, similarity)``, once for every two different texts that link.
 
@@ -315,7 +315,7 @@ def similar_pairs(
     """
 
     def pairs() -> DataFrame:
-        links = materialize(_Join(docs, rule, tile_load).every_link())
+        links = materialize(_Join(docs, rule, tile_shingles).every_link())
         names = materialize(_copies(docs).select("digest", "first_id").dropna())
         for end in "ab":
             links = lookup(links, names.toDF(end, f"{end}_id"), [end], "inner")

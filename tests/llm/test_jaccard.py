@@ -74,7 +74,7 @@ def test_linked_sets_always_share_the_needed_keys(threshold):
 @pytest.mark.parametrize("rule", [Similarity(3, 0.9), Similarity(5, 0.8)], ids=str)
 def test_classes_equal_brute_force_when_groups_span_many_tiles(spark, rule):
     texts = drifting_texts()
-    classes = similarity_classes(documents(spark, texts), rule, tile_load=40_000)
+    classes = similarity_classes(documents(spark, texts), rule, tile_shingles=600)
     found = classes.select("doc_id", "n_shingles", "component_id")
     assert_same_rows(found, plain_classes(texts, rule))
 
@@ -89,7 +89,7 @@ def test_a_flood_of_filled_in_templates_is_not_compared_with_itself(spark, monke
         return links(self, sets, classes)
 
     monkeypatch.setattr(Similarity, "links", counting)
-    classes = similarity_classes(documents(spark, texts), rule, tile_load=200_000)
+    classes = similarity_classes(documents(spark, texts), rule)
     linked = classes.where("doc_id != component_id").select("doc_id", "component_id")
     assert_same_rows(linked, [(3000 + n, n) for n in range(10)])
     assert len(texts) < verified.value < 3 * len(texts)
@@ -99,7 +99,7 @@ def test_pairs_equal_brute_force(spark):
     texts, rule = sorted(set(drifting_texts())), Similarity(3, 0.8)
     expected = [(*pair, float(jaccard)) for pair, jaccard in plain_links(texts, rule).items()]
     assert any(jaccard == 0.8 for *_, jaccard in expected)
-    assert_same_rows(similar_pairs(documents(spark, texts), rule, tile_load=100_000), expected)
+    assert_same_rows(similar_pairs(documents(spark, texts), rule, tile_shingles=1500), expected)
 
 
 def test_odd_rows_keep_their_own_classes(spark, as_if_large):
