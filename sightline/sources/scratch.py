@@ -13,10 +13,13 @@ from contextvars import ContextVar, copy_context
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from sightline.session import session_settings
 from sightline.sources.folders import file_system, hadoop_path
 
 LOCAL_SCRATCH_VARIABLE = "SIGHTLINE_SCRATCH_DIR"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
 
 
@@ -78,7 +81,10 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
 
 
 def materialize_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
-    """:func:`materialize` what ``build`` returns, and remove the tables it wrote on the way."""
+    """:func:`materialize` what ``build`` returns, and remove the tables it wrote on the way.
+
+    Each step's shuffle files go when the step is stored, and not at some later garbage collection.
+    """
     callers = copy_context()
-    with scratch_scope(spark):
+    with scratch_scope(spark), session_settings(spark, {_SHUFFLE_CLEANUP: "true"}):
         return callers.run(materialize, build())

@@ -3,14 +3,14 @@
 No job here sets a watermark: input may be months late, and none of it may be dropped.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from sightline.schemas import TABLES
+from sightline.session import session_settings
 from sightline.sources.csv_files import read_csv_with
 from sightline.sources.data_folder import DataFolder
 from sightline.sources.json_files import describe_lines
@@ -22,21 +22,6 @@ _BINARY_FILES = "path string, modificationTime timestamp, length long, content b
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def _state_partitions(spark: SparkSession) -> str:
     """Every batch commits every partition of state, so their default follows the cores."""
     return spark.conf.get(_PARTITIONS, None) or str(max(spark.sparkContext.defaultParallelism, 8))
@@ -89,7 +74,7 @@ class Streams:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         checkpoint = self.folder(job, "checkpoint")
         spark = self.warehouse.spark
-        with _settings(spark, {_PARTITIONS: _state_partitions(spark), **(settings or {})}):
+        with session_settings(spark, {_PARTITIONS: _state_partitions(spark), **(settings or {})}):
             query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
         query.awaitTermination()
 
