@@ -27,13 +27,26 @@ TOXIC_FROM = 0.7
 TRUSTED_EXAMPLES = 50_000
 MIX = {"weights": cyclic_weights(3, 1, 2), "share": 1.5, "max_copies": 2}
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_input(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(sf_dir, name))
 
 
+def prepared(docs: DataFrame) -> DataFrame:
+    """The documents on all cores, in a session that sends them to Python in small batches.
+
+    Spark's default of 64 MB is held several times over outside the heap. A size that the caller
+    has set is left alone.
+    """
+    settings = docs.sparkSession.conf
+    settings.set(_ARROW_BATCH_BYTES, settings.get(_ARROW_BATCH_BYTES, "4m"))
+    return spread(docs)
+
+
 def _documents(spark: SparkSession, sf_dir: str, *more: str) -> DataFrame:
-    return spread(read_input(spark, sf_dir, "documents").select("doc_id", "text", *more))
+    return prepared(read_input(spark, sf_dir, "documents").select("doc_id", "text", *more))
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
