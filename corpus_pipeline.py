@@ -13,15 +13,14 @@ from sightline.llm.language import fit_languages, identify_languages
 from sightline.llm.mixing import expand_copies, mix_sources
 from sightline.llm.parity import Similarity
 from sightline.llm.pii import find_personal_data, fit_span_model
-from sightline.llm.queries import MIX, read_input
-from sightline.operators.skew import spread
+from sightline.llm.queries import MIX, prepared, read_input
 from sightline.sources.scratch import materialize, materialize_outcome
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def _documents(docs: DataFrame) -> DataFrame:
-    return spread(docs.select(*DOCUMENT_COLUMNS))
+    return prepared(docs.select(*DOCUMENT_COLUMNS))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
