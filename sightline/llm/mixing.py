@@ -6,7 +6,7 @@ keeps the share of each length band, so that boosting a source of short texts do
 long ones. The solution is an exponential tilt, ``rate = min(cap, exp(source's multiplier + band's
 multiplier))``, and Newton's method finds the multipliers on the convex dual.
 
-Sources are rows of a table throughout; the driver sees only a dozen band multipliers.
+Sources are rows of a table throughout; only sums by length band are collected.
 """
 
 from collections.abc import Callable, Mapping

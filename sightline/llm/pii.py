@@ -138,7 +138,7 @@ def estimate_reliability(
 def fit_span_model(docs: DataFrame) -> SpanModel:
     """Fit on the candidates of every ``text``; without any, all votes weigh the same.
 
-    Only the count of each pattern reaches the driver: at most 3 ** 4 * 2 ** 4 per kind.
+    Only the count of each pattern is collected: at most 3 ** 4 * 2 ** 4 per kind.
     """
     spans = docs.select(F.inline(_candidates(whole_text())))
     counted = spans.groupBy("kind", "evidence").count().collect()
