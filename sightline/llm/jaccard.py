@@ -27,6 +27,8 @@ from sightline.sources.scratch import materialize, materialize_measured, materia
 
 # What one side of a tile holds at most.
 TILE_SHINGLES = 2_000_000
+# One task verifies so many texts in a moment, which is cheaper than splitting their group.
+_LEAST_TEXTS_PER_SIDE = 500
 
 _PROFILE = pa.struct({"digest": pa.binary(), "size": pa.int64(), "needed": pa.int64()})
 _KEY_ROWS = pa.schema(
@@ -193,9 +195,9 @@ class _Join:
             return verify(rule, tile)
 
         def parts(role: str) -> Column:
-            # Small tiles even out the tasks, and large ones copy a large group's texts less often.
+            # Tiles grow with a huge group, so that its texts are copied less often.
             size = F.when(F.col(role), F.col("size"))
-            texts_per_side = F.greatest(F.lit(48), F.sqrt(F.count(size)))
+            texts_per_side = F.greatest(F.lit(_LEAST_TEXTS_PER_SIDE), F.sqrt(F.count(size)))
             return F.ceil(F.greatest(F.count(size) / texts_per_side, F.sum(size) / tile_shingles))
 
         grids = (
