@@ -326,3 +326,27 @@ def similar_pairs(
         )
 
     return materialize_outcome(docs.sparkSession, pairs)
+
+
+def count_links(
+    docs: DataFrame, rule: Similarity = Similarity(), tile_shingles: int = TILE_SHINGLES
+) -> DataFrame:
+    """Add ``n_links``, the number of other rows that a row links to directly, exact copies too.
+
+    Copies are counted and never paired. As for :func:`similar_pairs`, every link between different
+    texts is verified, which is quadratic in a group of near copies.
+
+    Every row stays, whether its id is repeated or null, and texts without words have no links. An
+    empty table gives no rows. An input column with the name of the result is replaced.
+    """
+
+    def degrees() -> DataFrame:
+        join = _Join(docs, rule, tile_shingles)
+        copies = materialize(_copies(docs).join(join.profiles, "digest", "semi").drop("first_id"))
+        ends = materialize(join.every_link()).selectExpr("stack(2, a, b, b, a) AS (key, digest)")
+        partners = lookup(ends, copies, ["digest"], "inner").select("key", "rows")
+        linked = partners.union(copies.selectExpr("digest", "rows - 1"))
+        return linked.groupBy("key").agg(F.sum("rows").alias("links"))
+
+    counted = materialize_outcome(docs.sparkSession, degrees)
+    return annotate_from(docs, _digest(), counted, F.expr("struct(nvl(links, 0) AS n_links)"))

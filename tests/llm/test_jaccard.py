@@ -7,7 +7,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from sightline.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_classes
+from sightline.llm.jaccard import (
+    count_links,
+    drop_near_duplicates,
+    similar_pairs,
+    similarity_classes,
+)
 from sightline.llm.parity import Similarity, folded_sketch
 from sightline.llm.queries import jaccard_classes
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes, words_of
@@ -102,6 +107,16 @@ def test_pairs_equal_brute_force(spark):
     assert_same_rows(similar_pairs(documents(spark, texts), rule, tile_shingles=1500), expected)
 
 
+def test_link_counts_equal_brute_force(spark):
+    texts, rule = drifting_texts(), Similarity(3, 0.8)
+    rows = [*enumerate(texts + texts[:30]), *odd_rows()]
+    links = Counter(end for pair in plain_links([row[1] for row in rows], rule) for end in pair)
+    counted = count_links(with_clashes(documents(spark, rows), "n_links", "links"), rule, 1500)
+    expected = [(row[0], links[n]) for n, row in enumerate(rows)]
+    assert_same_rows(counted.select("doc_id", "n_links"), expected)
+    assert count_links(documents(spark, [])).collect() == []
+
+
 def test_odd_rows_keep_their_own_classes(spark, as_if_large):
     long_copy = prose("long", 60_000).upper() + " more"
     rows = [*odd_rows(), (5, prose("no id", 60)), (6, long_copy)]
