@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import dataclass, field, replace
+from functools import lru_cache, reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,8 @@ from sightline.sources.scratch import materialize, materialize_measured, scratch
 
 _CLAUSE = re.compile(r"[^.!?;\n]+")
 _TOKEN = re.compile(r"\w+(?:'\w+)?|,")
-_STEM_LETTERS = 5
+_STEM_LENGTHS = (5, 4, 3)
+_CACHED_WORDS = 1 << 18
 # A G-statistic that chance gives about one word in 100,000.
 _SIGNIFICANT = 18.0
 
@@ -27,7 +29,7 @@ def _cue_classes() -> dict[str, str]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The class of each word, or else of its first five letters, and the calibration of scores.
+    """The class of each word, or else of its longest known stem, and the calibration of scores.
 
     The default knows English cue words only. ``coefficients`` belong to :func:`_features`.
     """
@@ -36,6 +38,15 @@ class ToxicityModel:
     stems: dict[str, str] = field(default_factory=dict)
     coefficients: tuple[float, ...] = (-4.0, 1.0, 1.5)
 
+    def symbol(self, token: str) -> str:
+        """The class under which the grammar reads a lower-case word."""
+        if token in self.words:
+            return self.words[token]
+        for length in _STEM_LENGTHS:
+            if token[:length] in self.stems:
+                return self.stems[token[:length]]
+        return "word"
+
 
 def _features(abuse: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     """A constant, the amount of abuse, and its density."""
@@ -54,30 +65,25 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     replaced.
     """
     grammar, coefficients = clause_grammar(), np.array(model.coefficients)
-    words, stems = model.words, model.stems
-    abusive = {word for word, symbol in words.items() if symbol in INSULTS or symbol == "harm"}
+    abusive = {*INSULTS, "harm"}
 
     def tokens_of(text: str) -> list[str]:
         return _TOKEN.findall(text.lower().replace("\N{RIGHT SINGLE QUOTATION MARK}", "'"))
 
-    def may_be_accepted(tokens: list[str]) -> bool:
-        beginnings = (token[:_STEM_LETTERS] for token in set(tokens))
-        return not (abusive.isdisjoint(tokens) and stems.keys().isdisjoint(beginnings))
+    def open_reader() -> SlabReader:
+        symbol = lru_cache(_CACHED_WORDS)(model.symbol)
 
-    def weigh(clause: str) -> float:
-        return grammar.weigh(
-            words.get(token) or stems.get(token[:_STEM_LETTERS], "word")
-            for token in tokens_of(clause)
-        )
+        def weigh(clause: str) -> float:
+            return grammar.weigh(map(symbol, tokens_of(clause)))
 
-    def judge(text: str) -> tuple:
-        tokens = tokens_of(text)
-        found = _CLAUSE.finditer(text) if may_be_accepted(tokens) else ()
-        clauses = [(*one.span(), weight) for one in found if (weight := weigh(one[0])) > 0]
-        abuse, n_words = sum((weight for *_, weight in clauses), 0.0), len(tokens) - text.count(",")
-        return clauses, abuse, n_words, float(sigmoid(_features(abuse, n_words) @ coefficients))
+        def judge(text: str) -> tuple:
+            tokens = tokens_of(text)
+            found = () if abusive.isdisjoint(map(symbol, set(tokens))) else _CLAUSE.finditer(text)
+            clauses = [(*one.span(), weight) for one in found if (weight := weigh(one[0])) > 0]
+            abuse = sum((weight for *_, weight in clauses), 0.0)
+            n_words = len(tokens) - text.count(",")
+            return clauses, abuse, n_words, float(sigmoid(_features(abuse, n_words) @ coefficients))
 
-    def open_reader() -> SlabReader:
         return lambda texts: [judge(decode(text)) for text in texts]
 
     result = (
@@ -106,7 +112,11 @@ def _word_uses(examples: DataFrame) -> DataFrame:
 
 
 def _learn_insults(examples: DataFrame, max_entries: int) -> tuple[dict, dict]:
-    """The grades of the words, and of the stems of all other words, that toxic texts favour."""
+    """The grades of the words and of the stems that toxic texts favour.
+
+    A stem pools the inflections that are too rare to prove anything alone. Only words that no
+    longer entry explains count for it, so an insult does not taint the words that begin like it.
+    """
     uses, totals = materialize_measured(
         _word_uses(examples), toxic=F.sum("toxic"), clean=F.sum("clean")
     )
@@ -121,11 +131,11 @@ def _learn_insults(examples: DataFrame, max_entries: int) -> tuple[dict, dict]:
     evidence = surprise(toxic, share) + surprise(clean, 1 - share)
     log_ratio = F.log((toxic / share + 1) / (clean / (1 - share) + 1))
     is_insult = (evidence >= _SIGNIFICANT) & (log_ratio >= min(INSULTS.values()))
-    by_stem = (
-        uses.where(~is_insult & (F.length("entry") >= _STEM_LETTERS))
-        .groupBy(F.substring("entry", 1, _STEM_LETTERS).alias("entry"))
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    )
+    levels = [uses]
+    for length in _STEM_LENGTHS:
+        stem = F.substring("entry", 1, length).alias("entry")
+        pooled = levels[-1].where(~is_insult).groupBy(stem)
+        levels.append(pooled.agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean")))
 
     def graded(entries: DataFrame) -> dict[str, str]:
         best = entries.where(is_insult).orderBy(evidence.desc(), "entry").limit(max_entries)
@@ -134,7 +144,7 @@ def _learn_insults(examples: DataFrame, max_entries: int) -> tuple[dict, dict]:
             for entry, weight in best.select("entry", log_ratio).collect()
         }
 
-    return graded(uses), graded(by_stem)
+    return graded(uses), graded(reduce(DataFrame.union, levels[1:]))
 
 
 def fit_toxicity(

@@ -62,6 +62,19 @@ def test_insults_are_learned_but_not_the_words_of_a_much_copied_text(spark):
     assert {doc_id for doc_id, score in result if score >= 0.7} == set(range(60))
 
 
+def test_a_short_stem_covers_unseen_inflections_but_not_an_insults_neighbours(spark):
+    def text(n, *planted):
+        return " ".join(f"{prose(f'{n} {word}', 20)} {word}" for word in planted)
+
+    rows = [(n, text(n, f"qux{n}a", f"qux{chr(97 + n)}", "zorblat")) for n in range(20)]
+    rows += [(n, text(n, "zorro", "zorbing", "and")) for n in range(20, 200)]
+    labels = spark.createDataFrame([(n, int(n < 20)) for n, _ in rows], "doc_id long, toxic int")
+    model = fit_toxicity(documents(spark, rows), labels)
+    unseen = [text(-1, "quxyz", "quxwv", "quxxy"), text(-2, "zorro", "zorbing", "zorbit")]
+    scores = dict(rows_of(score_toxicity(documents(spark, unseen), model), "doc_id", "score"))
+    assert scores[0] >= 0.7 > scores[1]
+
+
 def test_held_out_precision_and_recall(spark, data_root):
     folder = str(data_root / "sf0.1")
     toxic = {row["doc_id"]: row["toxic"] for row in read_rows(folder, "labels")}
