@@ -5,6 +5,8 @@ selection for language models via importance resampling", 2023). All of it runs
 """
 
 import math
+import re
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -13,8 +15,9 @@ from pyspark.sql import functions as F
 
 from sightline.llm.columns import WORD, annotate, find_all, let, neighbours, total, whole_text
 
-# Words and runs of punctuation. Case is kept, since shouting is a mark of low quality.
-_TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
+# Words and runs of punctuation. Case is kept, since shouting is a mark of low quality. Java tests
+# listed characters by one table lookup, which is about twice as fast as a union of named classes.
+_TOKEN = rf"[^{re.escape(string.whitespace + string.punctuation)}]++|\p{{Punct}}++"
 # Ratios are whole thousandths, so that their sums are exact.
 _SCALE = 1000
 

@@ -1,6 +1,7 @@
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -59,6 +60,14 @@ def test_the_score_is_the_mean_log_ratio_of_smoothed_counts(spark):
         assert kept == (text in good)
 
 
+def test_tokens_end_at_ascii_white_space_and_punctuation_only(spark):
+    between = [*map(chr, range(256)), "\N{EM DASH}", "😀"]
+    docs = documents(spark, [f"a{character}b" for character in between])
+    tokens = [1 + (c in string.whitespace) + 2 * (c in string.punctuation) for c in between]
+    counted = docs.select("doc_id", F.size(ngram_buckets(F.col("text"), 64)))
+    assert_same_rows(counted, [(n, 2 * count - 1) for n, count in enumerate(tokens)])
+
+
 def test_without_trusted_text_every_ratio_is_one(spark):
     model = fit_quality(documents(spark, odd_rows(100)), documents(spark, []), buckets=64)
     assert model.log_ratios == [0] * 64
