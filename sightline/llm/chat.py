@@ -2,8 +2,10 @@
 
 import hashlib
 import re
-from collections.abc import Collection, Iterable, Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,11 @@ TURN_MARKERS = ("<|turn|>", "<|text|>", "<|end|>")
 # Control strings of other common templates, which a text must not be able to smuggle in either.
 FOREIGN_MARKERS = ("<s>", "</s>", "[INST]", "[/INST]", "<|im_start|>", "<|im_end|>")
 
+_COUNTS = ("n_turns", "loss_chars", "formatted_chars", "n_tokens")
+_READ_PARTS = pa.schema(
+    dict.fromkeys(("conv_id", "part", *_COUNTS), pa.int64())
+    | dict.fromkeys(("turns", "loss"), pa.binary())
+)
 _DIGESTS = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -81,13 +88,13 @@ class ChatTemplate:
         return [tuple(map(self.unescape, turn)) for turn in self._turn.findall(formatted)]
 
 
-def span_mask(token_spans: np.ndarray, spans: np.ndarray) -> np.ndarray:
+def span_mask(token_spans: Sequence, spans: np.ndarray) -> np.ndarray:
     """Whether each token overlaps one of the spans. Both are sorted rows of start and end."""
-    firsts = np.searchsorted(token_spans[:, 1], spans[:, 0], side="right")
-    ends = np.searchsorted(token_spans[:, 0], spans[:, 1], side="left")
-    mask = np.zeros(len(token_spans), bool)
-    for first, end in zip(firsts, ends):
-        mask[first:end] = True
+    mask, last = np.zeros(len(token_spans), bool), 0
+    for start, end in spans.tolist():
+        first = bisect_right(token_spans, start, key=itemgetter(1))
+        last = bisect_left(token_spans, end, last, key=itemgetter(0))
+        mask[first:last] = True
     return mask
 
 
@@ -130,8 +137,7 @@ def format_conversations(
         formatted, spans = template.render((turn["role"], turn["text"]) for turn in own)
         tokens = template.tokenizer.encode(formatted, add_special_tokens=False)
         trained = spans[[turn["role"] in loss_roles for turn in own]] + overhang
-        mask = span_mask(np.array(tokens.offsets), trained)
-        return formatted, np.array(tokens.ids, np.int32), mask
+        return formatted, np.array(tokens.ids, np.int32), span_mask(tokens.offsets, trained)
 
     parts = _parts(turns, len("".join(template.markers)), max_part_chars)
     result = "formatted string, token_ids array<int>, loss_mask array<boolean>"
@@ -141,11 +147,11 @@ def format_conversations(
 def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def digest(conv_id: int | None, parts: Iterable[dict]) -> dict:
         hashes = {"turns": hashlib.sha256(), "loss": hashlib.sha256()}
-        counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_tokens"), 0)
+        counts = dict.fromkeys(_COUNTS, 0)
         for part in parts:
             counts = {name: count + part[name] for name, count in counts.items()}
             for name, running_hash in hashes.items():
-                running_hash.update(part[name].encode())
+                running_hash.update(part[name])
         spelled = {f"{name}_sha256": done.hexdigest() for name, done in hashes.items()}
         return {"conv_id": conv_id, **counts, **spelled}
 
@@ -163,22 +169,29 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate) -> DataFra
     through the hashes, so a conversation is never held whole.
     """
 
-    def read_back(part: dict) -> tuple:
-        turns, ids = template.parse(part["formatted"]), part["token_ids"]
-        runs = np.flatnonzero(np.diff([False, *part["loss_mask"], False])).reshape(-1, 2)
-        decoded = (template.tokenizer.decode(ids[a:b], skip_special_tokens=False) for a, b in runs)
-        loss = "".join(map(template.unescape, decoded))
-        transcript = "".join(f"{role}\n{text}\n" for role, text in turns)
-        return transcript, loss, len(turns), len(loss), len(part["formatted"]), len(ids)
-
-    result = (
-        "turns string, loss string,"
-        " n_turns long, loss_chars long, formatted_chars long, n_tokens long"
-    )
-    packed = formatted.selectExpr("conv_id", "part", "(formatted, token_ids, loss_mask) AS chat")
+    def read_back(part: pa.StructScalar) -> dict:
+        text, ids = part["formatted"].as_py(), part["token_ids"].values.to_numpy()
+        mask = part["loss_mask"].values.to_numpy(zero_copy_only=False)
+        runs = np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2)
+        trained = (ids[start:end].tolist() for start, end in runs.tolist())
+        decoded = (template.tokenizer.decode(run, skip_special_tokens=False) for run in trained)
+        turns, loss = template.parse(text), "".join(map(template.unescape, decoded))
+        return {
+            "conv_id": part["conv_id"].as_py(),
+            "part": part["part"].as_py(),
+            "turns": "".join(f"{role}\n{said}\n" for role, said in turns).encode(),
+            "loss": loss.encode(),
+            **dict(zip(_COUNTS, map(len, (turns, loss, text, ids)))),
+        }
+
+    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (read_back(part) for batch in batches for part in batch.to_struct_array())
+        for some in batched(parts, 128):
+            yield pa.RecordBatch.from_pylist(list(some), _READ_PARTS)
+
     return (
-        parse_column(packed, "chat", read_back, "read", result)
-        .select("conv_id", "part", "read.*")
+        formatted.select("conv_id", "part", "formatted", "token_ids", "loss_mask")
+        .mapInArrow(read_batches, from_arrow_schema(_READ_PARTS))
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "part")
         .mapInArrow(_digest_conversations, from_arrow_schema(_DIGESTS))
