@@ -49,7 +49,8 @@ def _leading_terms(model: LDAModel, vocabulary: DataFrame) -> DataFrame:
 def find_topics(warehouse: DataFolder, topics: int = 8) -> DataFrame:
     """Per report and topic, the topic's leading words and its ``weight`` in the report.
 
-    All words are hashed into the features, and every pass of the fit reads all reports. A report's
+    All words are hashed into the features. Each pass of the fit draws, with replacement, about as
+    many reports as there are, so at any size about one in nine million is never drawn. A report's
     weights add up to 1; without a telling word they are equal, and no topic ``is_main``. The
     topics' words and their probabilities are stored as ``narrative_topics``.
     """
