@@ -1,25 +1,23 @@
 """Finding benchmark items inside documents, verbatim or lightly edited.
 
-Every item is indexed by the SimHash of windows of nearly its own size. Windows of the same sizes
-slide over each document, the multi-index proposes the items within a Hamming radius, and the exact
-weighted share of the item's shingles in the passage decides. Documents are never shuffled.
+Every item is indexed by its rarest shingles, so many that the others cannot reach the threshold
+alone (a weighted prefix filter). A passage that reaches it therefore holds one of these anchors,
+and the exact weighted share of the item's shingles in each passage around them decides. Documents
+are never shuffled.
 """
 
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.llm.columns import annotate_from, find_all, neighbours, whole_text
-from sightline.llm.simhash import MultiIndex, fingerprint, stride, window_size
 from sightline.operators.skew import lookup
-from sightline.sources.scratch import (
-    materialize,
-    materialize_counted,
-    materialize_measured,
-    materialize_outcome,
-)
+from sightline.sources.scratch import materialize, materialize_counted, materialize_outcome
+
+# Loosens the filters, so that rounding in their sums cannot lose a passage on the threshold.
+_ROUNDING = 1e-9
 
 
 def _shingles() -> Column:
@@ -34,51 +32,81 @@ def _row_key() -> Column:
     return F.struct(doc_id, F.xxhash64(whole_text()).alias("text"))
 
 
-def _item_windows(items: DataFrame) -> DataFrame:
-    """Windows at every offset, since a document's windows may fall anywhere in an item."""
-    return (
-        items.withColumns({"length": F.size("shingles"), "size": window_size(F.size("shingles"))})
-        .withColumn("start", F.expr("explode(sequence(0, length - size))"))
-        .withColumn("fingerprint", fingerprint())
-        .selectExpr("item", "length", "size", "start AS offset", "fingerprint")
+def _weighted_shingles(items: DataFrame, item_count: int) -> DataFrame:
+    """Each item's distinct shingles, weighted by inverse item frequency.
+
+    ``width`` is the length of the item's passages: its own, with a margin for inserted words.
+    """
+    uses = items.selectExpr(
+        "item",
+        "item_id",
+        "size(shingles) + 2 * (int(size(shingles) / 4) + 2) AS width",
+        "explode(array_distinct(shingles)) AS shingle",
     )
+    weights = uses.groupBy("shingle").agg(F.log1p(item_count / F.count("*")).alias("weight"))
+    return uses.join(weights, "shingle")
+
 
+def _with_bounds(weighted: DataFrame, min_similarity: float) -> DataFrame:
+    """Mark each item's anchors, and the ``fewest`` of its shingles that reach the threshold."""
+    own = Window.partitionBy("item")
+    heaviest_first = own.orderBy(F.desc("weight"), "shingle")
+    before = (F.sum("weight").over(heaviest_first) - F.col("weight")) / F.sum("weight").over(own)
+    least = min_similarity - _ROUNDING
+    return weighted.withColumns({"anchor": 1 - before >= least, "fewest": before < least})
 
-def _document_windows(docs: DataFrame, sizes: list[int]) -> DataFrame:
-    steps = ", ".join(f"({size}, {stride(size)})" for size in sorted(sizes))
+
+def _regions(docs: DataFrame, index: DataFrame) -> DataFrame:
+    """The stretches of text, from ``begin``, that hold every passage which may reach the threshold.
+
+    A region is the block of ``width`` shingles with an anchor and the blocks on either side. No
+    lambda follows the explosion, so it stays in generated code and copies no text per shingle.
+    """
+    anchors = index.where("anchor").select("shingle", "item")
+    items = index.groupBy("item", "width").agg(
+        F.collect_list("shingle").alias("own"), F.count_if("fewest").alias("needed")
+    )
     return (
         docs.select(_row_key().alias("key"), _shingles())
-        .selectExpr("*", f"inline(array({steps})) AS (size, stride)")
-        .where("size <= size(shingles)")
-        .withColumn("start", F.expr("explode(sequence(0, size(shingles) - size, stride))"))
-        .withColumn("fingerprint", fingerprint())
+        # An inner explosion would add a filter that splits each text a second time.
+        .selectExpr("*", "posexplode_outer(shingles) AS (place, shingle)")
+        .join(F.broadcast(anchors), "shingle")
+        .join(F.broadcast(items), "item")
+        .withColumn("begin", F.expr("greatest(place - place % width - width, 0)"))
+        .withColumn("region", F.expr("slice(shingles, begin + 1, 3 * width)"))
+        .where("size(array_intersect(region, own)) >= needed")
+        .select("key", "item", "begin", "region")
+        .distinct()
     )
 
 
-def _passages(hits: DataFrame) -> DataFrame:
-    """The shingles where a hit places its item, with a margin for inserted words."""
-    first, margin = F.col("start") - F.col("offset"), (F.col("length") / 4).cast("int") + 2
-    begin, end = F.greatest(first - margin, F.lit(0)), first + F.col("length") + margin
-    passage = F.slice("shingles", begin + 1, end - begin).alias("passage")
-    start = F.greatest(first, F.lit(0)).alias("start")
-    return hits.select("key", "item", start, passage).distinct()
-
-
-def _weighted_shingles(items: DataFrame, item_count: int) -> DataFrame:
-    """Per item, its distinct shingles in ``tiers`` of equal inverse item frequency."""
-    uses = items.selectExpr("item", "item_id", "explode(array_distinct(shingles)) AS shingle")
-    weights = uses.groupBy("shingle").agg(F.log1p(item_count / F.count("*")).alias("weight"))
+def _tiers(index: DataFrame) -> DataFrame:
+    """Per item, its distinct shingles in ``tiers`` of equal weight."""
     return (
-        uses.join(weights, "shingle")
-        .groupBy("item", "item_id", "weight")
+        index.groupBy("item", "item_id", "width", "weight")
         .agg(F.collect_list("shingle").alias("shingles"))
-        .groupBy("item", "item_id")
+        .groupBy("item", "item_id", "width")
         .agg(F.expr("sort_array(collect_list((weight, shingles))) AS tiers"))
     )
 
 
+def _best_passage() -> Column:
+    """The ``similarity`` and ``earliness`` of a region's best passage.
+
+    A passage loses nothing by moving on to its first shingle of the item, so all begin with one.
+    """
+
+    def weight_of(shingles: str) -> str:
+        return f"aggregate(tiers, 0d, (sum, tier) -> sum + tier.weight * size({shingles}))"
+
+    found = weight_of("array_intersect(tier.shingles, slice(region, n + 1, width))")
+    passage = f"({found} / {weight_of('tier.shingles')} AS similarity, -begin - n AS earliness)"
+    in_item = "exists(tiers, tier -> array_contains(tier.shingles, shingle))"
+    return F.expr(f"array_max(transform(region, (shingle, n) -> if({in_item}, {passage}, NULL)))")
+
+
 def _leaks(
-    docs: DataFrame, benchmark: DataFrame, min_similarity: float, radius: int, max_index_rows: int
+    docs: DataFrame, benchmark: DataFrame, min_similarity: float, max_index_rows: int
 ) -> DataFrame:
     items, item_count = materialize_counted(
         benchmark.select("item_id", _shingles())
@@ -86,26 +114,20 @@ def _leaks(
         .distinct()
         .withColumn("item", F.xxhash64("item_id", "shingles"))
     )
-    indexed, measured = materialize_measured(
-        _item_windows(items), windows=F.count("*"), sizes=F.collect_set("size")
+    index, index_rows = materialize_counted(
+        _with_bounds(_weighted_shingles(items, item_count), min_similarity)
     )
-    index = MultiIndex(radius)
-    windows = _document_windows(docs if item_count else docs.limit(0), measured["sizes"] or [1])
-    parts = max(1, math.ceil(measured["windows"] * index.rows_per_window / max_index_rows))
+    searched = docs if item_count else docs.limit(0)
+    parts = max(1, math.ceil(index_rows / max_index_rows))
 
     def search(part: int) -> DataFrame:
-        entries = index.entries(indexed.where(F.pmod(F.hash("item", "offset"), parts) == part))
-        return materialize(_passages(index.search(windows, F.broadcast(entries))))
-
-    def weight_of(shingles: str) -> str:
-        return f"aggregate(tiers, 0d, (sum, tier) -> sum + tier.weight * size({shingles}))"
+        return materialize(_regions(searched, index.where(F.pmod("item", parts) == part)))
 
-    found, whole = weight_of("array_intersect(tier.shingles, passage)"), weight_of("tier.shingles")
     candidates = reduce(DataFrame.union, map(search, range(parts)))
     return (
-        lookup(candidates, _weighted_shingles(items, item_count), ["item"], "inner")
+        lookup(candidates, _tiers(index), ["item"], "inner")
         .groupBy("key", "item_id")
-        .agg(F.expr(f"max(({found} / {whole} AS similarity, -start AS earliness)) AS best"))
+        .agg(F.max(_best_passage()).alias("best"))
         .where(F.col("best.similarity") >= min_similarity)
         .selectExpr("key", "key.doc_id", "item_id", "-best.earliness AS start", "best.similarity")
     )
@@ -115,23 +137,23 @@ def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     min_similarity: float = 0.7,
-    radius: int = 9,
+    *,
     max_index_rows: int = 2_000_000,
 ) -> DataFrame:
     """``(key, doc_id, item_id, start, similarity)`` of the items that stand in a document's text.
 
-    ``similarity`` is the share of the item's two-word shingles in its best passage, which begins
-    near the word ``start``; shingles weigh less the more items share them. An item's words in their
-    order are always found, edited copies if a window stays within ``radius`` of 60 bits. A smaller
-    radius suits very large benchmarks. The index is broadcast in parts of ``max_index_rows``, at
-    one pass over the documents each.
+    ``similarity`` is the share of the item's two-word shingles in its best passage, the first of
+    which begins at the word ``start``; shingles weigh less the more items share them. A passage is
+    about one and a half times as long as its item. None that reaches ``min_similarity`` is missed,
+    and shingles are compared by 64-bit hashes. The items' shingles are broadcast in parts of about
+    ``max_index_rows``, at one pass over the documents each.
 
     Texts and items of fewer than two words, null ones too, match nothing. Rows with equal
     ``doc_id`` and text have one ``key`` and are reported once; ids may be null. An empty table
     gives no rows. Other columns are ignored.
     """
     return materialize_outcome(
-        docs.sparkSession, lambda: _leaks(docs, benchmark, min_similarity, radius, max_index_rows)
+        docs.sparkSession, lambda: _leaks(docs, benchmark, min_similarity, max_index_rows)
     )
 
 

@@ -15,16 +15,6 @@ _EACH_NIBBLE, _EACH_BYTE = int("1" * (BITS // 4), 16), int("01" * 8, 16)
 _NIBBLE_CAPACITY = 15
 
 
-def stride(size: int) -> int:
-    """The step between a text's windows of one size."""
-    return max(1, (size + 1) // 4)
-
-
-def window_size(length: Column) -> Column:
-    """The largest size of which any ``length`` consecutive shingles of a text hold a window."""
-    return F.greatest(*(F.when(length >= size + stride(size) - 1, size) for size in WINDOW_SIZES))
-
-
 def fingerprint() -> Column:
     """The bitwise majority of the ``size`` hashes from ``start`` in the array ``shingles``.
 

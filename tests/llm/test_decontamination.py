@@ -18,6 +18,26 @@ def benchmark(spark, items):
     return spark.createDataFrame(list(items), "item_id long, text string").coalesce(1)
 
 
+def plain_leaks(rows, items, min_similarity):
+    """The start and similarity of each document and item, from a scan of every passage."""
+    shingles = {n: list(pairwise(text.split())) for n, text in items}
+    holders = Counter(shingle for own in shingles.values() for shingle in set(own))
+
+    def weight(own):
+        return math.fsum(math.log1p(len(items) / holders[shingle]) for shingle in own)
+
+    leaks = {}
+    for doc_id, text in rows:
+        pairs = list(pairwise(text.split()))
+        for item_id, listed in shingles.items():
+            own, width = set(listed), len(listed) + 2 * (len(listed) // 4 + 2)
+            found = [weight(own.intersection(pairs[n : n + width])) for n in range(len(pairs))]
+            if (best := max(found, default=0)) / weight(own) >= min_similarity:
+                start = next(n for n, pair in enumerate(pairs) if pair in own and found[n] == best)
+                leaks[doc_id, item_id] = start, pytest.approx(best / weight(own))
+    return leaks
+
+
 def test_a_fingerprint_is_the_bitwise_majority_in_compilable_code(spark, capsys):
     chance = random.Random(0)
     hashes = [chance.getrandbits(64) - 2**63 for _ in range(70)] + [-1] * 60
@@ -89,6 +109,38 @@ def test_edited_copies_are_found_and_shared_templates_are_not(spark):
         assert similarity == pytest.approx(weight(present) / weight(shingles[n]))
 
 
+@pytest.mark.parametrize("min_similarity, max_index_rows", [(0.45, 5000), (0.7, 5000), (0.9, 500)])
+def test_edited_copies_equal_brute_force(spark, min_similarity, max_index_rows):
+    # The items and their corrupted copies are made up for the test.
+    chance, rows = random.Random(0), []
+    items = [(n, f"{prose('opening', n % 7)} {prose(f'item {n}', 3 + 3 * n)}") for n in range(25)]
+    for n in range(400):
+        words = items[n % 25][1].split()
+        for _ in range(1 + n // 25 % 8):
+            place = chance.randint(0, len(words))
+            dropped, added = chance.choice([(1, 1), (1, 0), (0, 1), (0, 6)])
+            words[place : place + dropped] = ["changed"] * added
+        before, after = (prose(f"{side} {n}", chance.choice([0, n % 130])) for side in "ab")
+        rows.append((n, f"{before} {' '.join(words)} {after}"))
+    tables = documents(spark, rows), benchmark(spark, items)
+    leaks = find_leaks(*tables, min_similarity, max_index_rows=max_index_rows)
+    found = rows_of(leaks, "doc_id", "item_id", "start", "similarity")
+    expected = plain_leaks(rows, items, min_similarity)
+    assert len(found) == len(expected) > 0
+    assert {row[:2]: row[2:] for row in found} == expected
+
+
+def test_any_shingles_on_the_threshold_count_if_one_passage_holds_them(spark):
+    # Made up for the test: seven of an item's ten shingles, which fit a passage of 18 or do not.
+    words = [f"w{n}" for n in range(11)]
+    near = [words[n : n + 8] for n in range(4)] + [words[:4] + ["gap"] * 10 + words[6:]]
+    far = [words[:7], words[:4] + ["gap"] * 11 + words[6:]]
+    texts = [" ".join(["lead"] * offset + copy) for copy in near + far for offset in range(40)]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, [(1, " ".join(words))]))
+    expected = [(n, n % 40) for n in range(40 * len(near))]
+    assert_same_rows(leaks.select("doc_id", "start"), expected)
+
+
 def test_odd_documents_and_items(spark, any_size):
     item = prose("item", 20)
     rows = odd_rows() + [(None, item), (9001, item), (9001, item)]
