@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
 from sightline.llm.columns import annotate_from
-from sightline.llm.parity import Similarity
+from sightline.llm.parity import Similarity, overlaps
 from sightline.llm.tasks import slabs, text_bytes
 from sightline.operators.graph import connected_components
 from sightline.operators.skew import lookup
@@ -35,6 +35,7 @@ _KEY_ROWS = pa.schema(
     {"key": pa.int64(), "sketch": pa.int64(), "salt": pa.int32(), "profile": _PROFILE}
 )
 _LINKS = "a binary, b binary, similarity double"
+_COUNTED = "a binary, b binary, links long"
 _SPANNED = "hub binary, digest binary, size long, leader binary, first_size long, added array<long>"
 
 
@@ -142,6 +143,28 @@ def _link_tile(rule: Similarity, tile: pa.Table) -> pa.Table:
     return pa.table([*ends, similarity], ["a", "b", "similarity"])
 
 
+def _count_tile(rule: Similarity, tile: pa.Table) -> pa.Table:
+    """Each text ``a`` with the leader ``b`` of its class in the tile, and the rows it links to.
+
+    A tile of two parts compares only across them. A text's ``hubs`` end with the tile's, so a pair
+    with more than one of them in common is counted in an earlier group.
+    """
+    tile = tile.sort_by([("part", "ascending"), ("digest", "ascending")])
+    sets = [rule.shingles(text) for text in tile["text"].to_pylist()]
+    common_hubs = overlaps([np.array(hubs) for hubs in tile["hubs"].to_pylist()])
+    rows, (low, high) = tile["rows"].to_numpy(), tile["tile"][0].as_py()
+    split = None if low == high else np.count_nonzero(tile["part"].to_numpy() == low)
+    classes, links = np.arange(len(sets)), np.zeros(len(sets), np.int64)
+    for one, others in rule.partners(sets, split):
+        if (classes[others] != classes[one]).any():
+            merged = classes[np.append(others, one)]
+            classes[np.isin(classes, merged)] = merged.min()
+        counted = others[common_hubs(one, others) == 1]
+        links[one] += rows[counted].sum()
+        links[counted] += rows[one]
+    return pa.table([tile["digest"], tile["digest"].take(classes), links], ["a", "b", "links"])
+
+
 def _still_hopeful(spanned: DataFrame, rule: Similarity) -> DataFrame:
     """The unsettled members that may yet link (``seeks``), and their possible partners.
 
@@ -187,18 +210,27 @@ class _Join:
         self._texts = materialize(wanted.dropDuplicates(["digest"]))
         self._rule, self._tile_shingles = rule, tile_shingles
 
-    def _per_tile(self, members: DataFrame, verify: Callable, result: str) -> DataFrame:
-        """``verify`` tiles of texts, in which each member that ``seeks`` meets all that offer."""
-        rule, tile_shingles = self._rule, self._tile_shingles
+    def _parts(self, size: Column) -> Column:
+        """Into how many parts a group's members with a ``size`` are cut."""
+        # Tiles grow with a huge group, so that its texts are copied less often.
+        texts_per_side = F.greatest(F.lit(_LEAST_TEXTS_PER_SIDE), F.sqrt(F.count(size)))
+        return F.ceil(F.greatest(F.count(size) / texts_per_side, F.sum(size) / self._tile_shingles))
+
+    def _verified(self, placed: DataFrame, verify: Callable, result: str) -> DataFrame:
+        """``verify`` the texts of the members that are placed in each ``tile`` of a group."""
+        rule = self._rule
 
         def verify_tile(tile: pa.Table) -> pa.Table:
             return verify(rule, tile)
 
+        tiles = placed.join(self._texts, "digest").groupBy("hub", "tile")
+        return tiles.applyInArrow(verify_tile, result)
+
+    def _per_tile(self, members: DataFrame, verify: Callable, result: str) -> DataFrame:
+        """``verify`` tiles of texts, in which each member that ``seeks`` meets all that offer."""
+
         def parts(role: str) -> Column:
-            # Tiles grow with a huge group, so that its texts are copied less often.
-            size = F.when(F.col(role), F.col("size"))
-            texts_per_side = F.greatest(F.lit(_LEAST_TEXTS_PER_SIDE), F.sqrt(F.count(size)))
-            return F.ceil(F.greatest(F.count(size) / texts_per_side, F.sum(size) / tile_shingles))
+            return self._parts(F.when(F.col(role), F.col("size")))
 
         grids = (
             members.groupBy("hub")
@@ -208,13 +240,10 @@ class _Join:
         across = "transform(sequence(0, columns - 1), n -> array(pmod(xxhash64(digest), rows), n))"
         down = "transform(sequence(0, rows - 1), n -> array(n, pmod(xxhash64(digest), columns)))"
         tiles = f"explode(array_union(if(seeks, {across}, array()), if(offers, {down}, array())))"
-        return (
-            lookup(members, grids, ["hub"], "inner")
-            .selectExpr("hub", "digest", "size", "settled", "columns", f"{tiles} AS tile")
-            .join(self._texts, "digest")
-            .groupBy("hub", "tile")
-            .applyInArrow(verify_tile, result)
+        placed = lookup(members, grids, ["hub"], "inner").selectExpr(
+            "hub", "digest", "size", "settled", "columns", f"{tiles} AS tile"
         )
+        return self._verified(placed, verify, result)
 
     def spanning_edges(self) -> DataFrame:
         """Edges ``(a, b)`` that connect exactly the texts which chains of links connect.
@@ -233,6 +262,24 @@ class _Join:
             spanned = spanned.union(self._per_tile(materialize(hopeful), _span_tile, _SPANNED))
         return spanned.selectExpr("digest AS a", "leader AS b")
 
+    def counted_edges(self, copies: DataFrame) -> DataFrame:
+        """Spanning edges ``(a, b)``, whose ``links`` sum to the rows of the texts linked to ``a``.
+
+        Any two members of a group meet in exactly one tile. Every link is verified and counted
+        there, and none becomes a row.
+        """
+        grids = self._members.groupBy("hub").agg(self._parts(F.col("size")).alias("parts"))
+        up_to_hub = Window.partitionBy("digest").orderBy("hub")
+        tiles = "explode(transform(sequence(0, parts - 1), n -> sort_array(array(part, n))))"
+        placed = (
+            lookup(self._members, grids, ["hub"], "inner")
+            .withColumn("hubs", F.collect_list("hub").over(up_to_hub))
+            .withColumn("part", F.pmod(F.xxhash64("digest"), "parts"))
+            .join(copies, "digest")
+            .selectExpr("hub", "digest", "hubs", "rows", "part", f"{tiles} AS tile")
+        )
+        return self._verified(placed, _count_tile, _COUNTED)
+
     def every_link(self) -> DataFrame:
         """``(a, b, similarity)`` of all linked texts."""
         roles = ("false AS settled", "true AS seeks", "true AS offers")
@@ -245,14 +292,29 @@ def _copies(docs: DataFrame) -> DataFrame:
     return docs.groupBy(_digest().alias("digest")).agg(first, F.count("*").alias("rows"))
 
 
-def _classes(docs: DataFrame, rule: Similarity, tile_shingles: int) -> DataFrame:
+def _with_links(copies: DataFrame, counted_edges: DataFrame) -> DataFrame:
+    """Add the ``links`` of one row of each text: to its other copies and to other texts' rows."""
+    partners = counted_edges.groupBy(F.col("a").alias("digest")).agg(F.sum("links").alias("links"))
+    links = F.expr("nvl(links, 0) + rows - 1")
+    return copies.join(partners, "digest", "left").withColumn("links", links)
+
+
+def _classes(
+    docs: DataFrame, rule: Similarity, tile_shingles: int, with_links: bool = False
+) -> DataFrame:
     """Per distinct text with words: its class's smallest id and rows, and if it has that id."""
-    join = _Join(docs, rule, tile_shingles)
-    components = connected_components(join.spanning_edges()).toDF("digest", "component")
+    join, copies = _Join(docs, rule, tile_shingles), _copies(docs)
+    if with_links:
+        copies = materialize(copies)
+        edges = materialize(join.counted_edges(copies))
+        copies = _with_links(copies, edges)
+    else:
+        edges = join.spanning_edges()
+    components = connected_components(edges.select("a", "b")).toDF("digest", "component")
     texts = materialize(
         join.profiles.groupBy("digest")
         .agg(F.max("size").alias("size"))
-        .join(_copies(docs), "digest")
+        .join(copies, "digest")
         .join(components, "digest", "left")
         .withColumn("component", F.coalesce("component", "digest"))
     )
@@ -261,27 +323,40 @@ def _classes(docs: DataFrame, rule: Similarity, tile_shingles: int) -> DataFrame
         F.expr("sum(rows) AS class_rows"),
     )
     return lookup(texts, classes, ["component"]).selectExpr(
-        "digest AS key", "size", "first.first_id", "class_rows", "digest = first.digest AS is_first"
+        "digest AS key",
+        "size",
+        "first.first_id",
+        "class_rows",
+        "digest = first.digest AS is_first",
+        *(["links"] if with_links else []),
     )
 
 
 def similarity_classes(
-    docs: DataFrame, rule: Similarity = Similarity(), tile_shingles: int = TILE_SHINGLES
+    docs: DataFrame,
+    rule: Similarity = Similarity(),
+    tile_shingles: int = TILE_SHINGLES,
+    *,
+    with_links: bool = False,
 ) -> DataFrame:
     """Add ``n_shingles``, ``component_id`` and ``component_size``, the class's number of rows.
 
     Words are the runs between ASCII white space, with A to Z in lower case. ``component_id`` is the
     smallest ``doc_id`` that chains of links reach. No link is missed, and shingles are compared by
-    64-bit hashes. A pair exactly on the threshold links.
+    64-bit hashes. A pair exactly on the threshold links. ``with_links`` also adds the ``n_links``
+    of :func:`count_links` from the same join, which then verifies every link.
 
     Texts without words, null ones too, link with nothing. Every row stays and is judged by its own
     text, whether its id is repeated or null; a class without any id has a null ``component_id``. An
     empty table gives no rows. Input columns with the names of the results are replaced.
     """
-    classes = materialize_outcome(docs.sparkSession, lambda: _classes(docs, rule, tile_shingles))
+    classes = materialize_outcome(
+        docs.sparkSession, lambda: _classes(docs, rule, tile_shingles, with_links)
+    )
+    links = ", nvl(links, 0) AS n_links" if with_links else ""
     result = F.expr(
         "(nvl(size, 0) AS n_shingles, nvl(first_id, bigint(row.doc_id)) AS component_id,"
-        " nvl(class_rows, 1) AS component_size)"
+        f" nvl(class_rows, 1) AS component_size{links})"
     )
     return annotate_from(docs, _digest(), classes, result)
 
@@ -334,7 +409,7 @@ def count_links(
     """Add ``n_links``, the number of other rows that a row links to directly, exact copies too.
 
     Copies are counted and never paired. As for :func:`similar_pairs`, every link between different
-    texts is verified, which is quadratic in a group of near copies.
+    texts is verified, which takes quadratic time in a group of near copies, but none is stored.
 
     Every row stays, whether its id is repeated or null, and texts without words have no links. An
     empty table gives no rows. An input column with the name of the result is replaced.
@@ -343,10 +418,7 @@ def count_links(
     def degrees() -> DataFrame:
         join = _Join(docs, rule, tile_shingles)
         copies = materialize(_copies(docs).join(join.profiles, "digest", "semi").drop("first_id"))
-        ends = materialize(join.every_link()).selectExpr("stack(2, a, b, b, a) AS (key, digest)")
-        partners = lookup(ends, copies, ["digest"], "inner").select("key", "rows")
-        linked = partners.union(copies.selectExpr("digest", "rows - 1"))
-        return linked.groupBy("key").agg(F.sum("rows").alias("links"))
+        return _with_links(copies, join.counted_edges(copies)).selectExpr("digest AS key", "links")
 
     counted = materialize_outcome(docs.sparkSession, degrees)
     return annotate_from(docs, _digest(), counted, F.expr("struct(nvl(links, 0) AS n_links)"))

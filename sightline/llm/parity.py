@@ -5,7 +5,7 @@ the Hamming distance of two sketches is at most the size of the sets' symmetric
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -37,6 +37,23 @@ def block_signatures(shingles: np.ndarray, blocks: int) -> np.ndarray:
     return _xor_into(blocks, shingles, shingles)
 
 
+def overlaps(sets: list[np.ndarray]) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Counts, by index, the elements that one of the non-empty ``sets`` shares with many others."""
+    sizes = np.array(list(map(len, sets)))
+    values, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    numbered, marked = np.split(numbers, sizes.cumsum()[:-1]), np.zeros(len(values), bool)
+
+    def count(one: int, others: np.ndarray) -> np.ndarray:
+        if not len(others):
+            return np.zeros(0, np.int64)
+        marked[numbered[one]] = True
+        hits = marked[np.concatenate([numbered[other] for other in others.tolist()])]
+        marked[numbered[one]] = False
+        return np.add.reduceat(hits, sizes[others].cumsum() - sizes[others], dtype=np.int64)
+
+    return count
+
+
 @dataclass(frozen=True)
 class Similarity:
     """Two texts link if their sets of ``width``-word shingles reach the Jaccard ``threshold``."""
@@ -112,3 +129,22 @@ class Similarity:
                     jaccard = Fraction(shared, len(sets[one]) + len(sets[other]) - shared)
                     if jaccard >= self.threshold:
                         yield one, int(other), float(jaccard)
+
+    def partners(
+        self, sets: list[np.ndarray], split: int | None = None
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """The index of each set that links to later ones, with the indexes of all those.
+
+        With a ``split``, only the sets before that index meet only those from it on.
+        """
+        sizes, shared = np.array([len(shingles) for shingles in sets]), overlaps(sets)
+        words = self.blocks(int(sizes.max()))
+        sketches = np.array([folded_sketch(shingles, words) for shingles in sets])
+        for one in range(len(sets) - 1 if split is None else split):
+            first = one + 1 if split is None else split
+            allowed = self.max_difference(sizes[one], sizes)
+            distances = np.bitwise_count(sketches[first:] ^ sketches[one]).sum(axis=1)
+            near = first + np.flatnonzero(distances <= allowed[first:])
+            linked = near[sizes[one] + sizes[near] - 2 * shared(one, near) <= allowed[near]]
+            if len(linked):
+                yield one, linked

@@ -87,9 +87,9 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def jaccard_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's class under links of at least 90 % equal three-word shingles."""
+    """Each document's class and number of links, at 90 % or more equal three-word shingles."""
     rule = Similarity(width=3, threshold=0.9)
-    return similarity_classes(_documents(spark, sf_dir), rule).drop("text")
+    return similarity_classes(_documents(spark, sf_dir), rule, with_links=True).drop("text")
 
 
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

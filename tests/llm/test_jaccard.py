@@ -117,6 +117,17 @@ def test_link_counts_equal_brute_force(spark):
     assert count_links(documents(spark, [])).collect() == []
 
 
+def test_classes_with_links_count_each_link_once_across_groups_and_tiles(spark):
+    # Made up for the test: a flood of near copies that fills many tiles, and some exact copies.
+    texts = drifting_texts() + [f"{prose('flood', 50)} tail{n}" for n in range(150)]
+    texts, rule = [*texts, *texts[::7], "", "", None], Similarity(3, 0.8)
+    links = Counter(end for pair in plain_links(texts, rule) for end in pair)
+    docs = with_clashes(documents(spark, texts), "n_links", "links")
+    classes = similarity_classes(docs, rule, tile_shingles=1500, with_links=True)
+    expected = [(*row, links[row[0]]) for row in plain_classes(texts, rule)]
+    assert_same_rows(classes.select("doc_id", "n_shingles", "component_id", "n_links"), expected)
+
+
 def test_odd_rows_keep_their_own_classes(spark, as_if_large):
     long_copy = prose("long", 60_000).upper() + " more"
     rows = [*odd_rows(), (5, prose("no id", 60)), (6, long_copy)]
@@ -140,6 +151,11 @@ def test_exactly_one_row_of_each_class_stays(spark):
 
 def test_query_equals_brute_force(spark, given_tables):
     docs = sorted(read_rows(given_tables, "documents"), key=lambda doc: doc["doc_id"])
-    classes = plain_classes([doc["text"] for doc in docs], Similarity(3, 0.9))
-    expected = [(docs[n]["doc_id"], size, docs[first]["doc_id"]) for n, size, first in classes]
+    texts, rule = [doc["text"] for doc in docs], Similarity(3, 0.9)
+    links = Counter(end for pair in plain_links(texts, rule) for end in pair)
+    expected = [
+        (docs[n]["doc_id"], size, docs[first]["doc_id"], links[n])
+        for n, size, first in plain_classes(texts, rule)
+    ]
+    assert links
     assert_same_rows(jaccard_classes(spark, given_tables).drop("component_size"), expected)
