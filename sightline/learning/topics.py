@@ -1,14 +1,15 @@
 """Recurring themes in the report narratives, by latent Dirichlet allocation."""
 
-from pyspark.ml.clustering import LDA, LDAModel
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import HashingTF, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sightline.functions.json_values import once
 from sightline.functions.text import words
+from sightline.learning.lda import TopicModel, fit_topics, topic_mixes
 from sightline.operators.merge import first_per_key, latest_reports
 from sightline.operators.skew import spread
 from sightline.sources.data_folder import DataFolder
@@ -31,10 +32,15 @@ def _stop_words(spreads: DataFrame, report_count: int) -> list[str]:
     return [*StopWordsRemover.loadDefaultStopWords("english"), *(row.word for row in everywhere)]
 
 
-def _leading_terms(model: LDAModel, vocabulary: DataFrame) -> DataFrame:
+def _leading_terms(model: TopicModel, vocabulary: DataFrame) -> DataFrame:
     """Per topic, its likeliest features, each named after the most widespread word hashed to it."""
-    leading = model.describeTopics(_LABEL_TERMS).selectExpr(
-        "topic", "inline(arrays_zip(termIndices, termWeights)) AS (feature, probability)"
+    likeliest = [
+        {"topic": topic, "feature": feature, "probability": shares[feature]}
+        for topic, shares in enumerate((model.topics / model.topics.sum(axis=0)).T)
+        for feature in np.argsort(-shares, kind="stable")[:_LABEL_TERMS]
+    ]
+    leading = vocabulary.sparkSession.createDataFrame(
+        pa.Table.from_pylist(likeliest), "topic int, feature int, probability double"
     )
     named = vocabulary.withColumn("feature", F.get(F.unwrap_udt("features")["indices"], 0))
     candidates = named.join(F.broadcast(leading), "feature")
@@ -72,16 +78,14 @@ def find_topics(warehouse: DataFolder, topics: int = 8) -> DataFrame:
         return hasher.transform(remover.transform(texts)).drop("words", "telling")
 
     counts = materialize(hashed(reports))
-    learner = LDA(k=topics, maxIter=_PASSES, subsamplingRate=1.0, learningOffset=1.0, seed=0)
-    model = learner.setTopicConcentration(0.01).fit(counts)
+    model = fit_topics(counts, _FEATURES, topics, _PASSES, word_prior=0.01, seed=0)
     vocabulary = hashed(spreads.withColumn("words", F.array("word")))
     described = warehouse.store("narrative_topics", _leading_terms(model, vocabulary))
     terms = dict(described.selectExpr("topic", "array_join(terms, ' ')").collect())
 
     labels = F.lit([terms.get(topic, "") for topic in range(topics)])
     return (
-        model.transform(counts)
-        .select("number", once(vector_to_array(F.col("topicDistribution"))).alias("mix"))
+        topic_mixes(counts, model)
         .select("*", F.posexplode("mix").alias("topic", "share"))
         .select(
             F.col("number").alias("report_number"),
