@@ -18,6 +18,7 @@ from sightline.llm.quality import fit_quality, judge_quality
 from sightline.llm.tokens import count_tokens, load_byte_level
 from sightline.llm.toxicity import fit_toxicity, score_toxicity
 from sightline.operators.skew import spread
+from sightline.session import limit_arrow_batches
 from sightline.sources.scratch import materialize
 from sightline.sources.tables import table_path
 
@@ -27,21 +28,14 @@ TOXIC_FROM = 0.7
 TRUSTED_EXAMPLES = 50_000
 MIX = {"weights": cyclic_weights(3, 1, 2), "share": 1.5, "max_copies": 2}
 
-_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def read_input(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(sf_dir, name))
 
 
 def prepared(docs: DataFrame) -> DataFrame:
-    """The documents on all cores, in a session that sends them to Python in small batches.
-
-    Spark's default of 64 MB is held several times over outside the heap. A size that the caller
-    has set is left alone.
-    """
-    settings = docs.sparkSession.conf
-    settings.set(_ARROW_BATCH_BYTES, settings.get(_ARROW_BATCH_BYTES, "4m"))
+    """The documents on all cores, in a session that sends them to Python in small batches."""
+    limit_arrow_batches(docs.sparkSession)
     return spread(docs)
 
 

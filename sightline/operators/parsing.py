@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from sightline.operators.skew import spread
+from sightline.session import limit_arrow_batches
 
 # Documents are large and grow when unpacked, so few are held as Python objects at a time.
 _ROWS_AT_A_TIME = 128
@@ -22,6 +23,7 @@ def parse_column(
     Unlike a UDF, this runs once per row however the result is filtered. It is also opaque to
     pruning and pushdown, so select and filter first.
     """
+    limit_arrow_batches(frame.sparkSession)
     result_type = DataType.fromDDL(target_type)
     arrow_type = to_arrow_type(result_type)
 

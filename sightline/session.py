@@ -18,6 +18,8 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -29,6 +31,15 @@ def build_session(
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """From now on, send rows to Python in small batches.
+
+    Spark's default of 64 MB is held several times over outside the heap. A size that the caller
+    has set is left alone.
+    """
+    spark.conf.set(_ARROW_BATCH_BYTES, spark.conf.get(_ARROW_BATCH_BYTES, "4m"))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings for the length of a block."""
