@@ -12,7 +12,17 @@ from sightline.operators.skew import spread
 from sightline.session import limit_arrow_batches
 
 # Documents are large and grow when unpacked, so few are held as Python objects at a time.
-_ROWS_AT_A_TIME = 128
+_ROWS_AT_A_TIME, _BYTES_AT_A_TIME = 128, 128 << 10
+
+
+def _runs(batch: pa.RecordBatch, source: str) -> Iterator[pa.RecordBatch]:
+    """Halve a batch until each run of rows is within both limits, or is a single document."""
+    rows = batch.num_rows
+    if rows > _ROWS_AT_A_TIME or (rows > 1 and batch[source].nbytes > _BYTES_AT_A_TIME):
+        yield from _runs(batch[: rows // 2], source)
+        yield from _runs(batch[rows // 2 :], source)
+    elif rows:
+        yield batch
 
 
 def parse_column(
@@ -29,8 +39,7 @@ def parse_column(
 
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, _ROWS_AT_A_TIME):
-                rows = batch.slice(start, _ROWS_AT_A_TIME)
+            for rows in _runs(batch, source):
                 parsed = [None if raw is None else parse(raw) for raw in rows[source].to_pylist()]
                 kept = rows.drop_columns(source)
                 yield pa.record_batch(

@@ -1,3 +1,5 @@
+import weakref
+
 import pyarrow as pa
 
 from sightline.operators.parsing import parse_column
@@ -27,3 +29,21 @@ def test_a_chosen_batch_size_is_kept(spark):
     session.conf.set(BATCH_BYTES, "16m")
     parse_column(documents(session, 1, 1), "body", len, "size", "int")
     assert session.conf.get(BATCH_BYTES) == "16m"
+
+
+def test_few_large_documents_are_held_at_a_time(spark):
+    class Parsed(list):
+        pass
+
+    results = []
+
+    def count_held(body):
+        result = Parsed([len(body), sum(earlier() is not None for earlier in results)])
+        results.append(weakref.ref(result))
+        return result
+
+    large = documents(spark, 40, 100_000).selectExpr("id", "if(id = 7, NULL, body) AS body")
+    parsed = dict(rows_of(parse_column(large, "body", count_held, "held", "array<int>")))
+    assert parsed.pop(7) is None
+    assert [size for size, _ in parsed.values()] == [100_000] * 39
+    assert max(held for _, held in parsed.values()) < 4
