@@ -24,14 +24,28 @@ def _wide_columns(joined: DataFrame) -> DataFrame:
     return joined.selectExpr(*(_PRECEDENCE.get(name, name) for name in SIGHTINGS.names))
 
 
+def _paired(
+    reports: DataFrame, located: DataFrame, reports_repeat: bool, located_repeat: bool
+) -> DataFrame:
+    """The full join by number. Hot numbers are looked for only if a side can have any."""
+    if reports_repeat or located_repeat:
+        return join_evenly(_by_number(reports), located, ["number"], "full", located_repeat)
+    return _by_number(reports).join(located, "number", "full")
+
+
 def build_sightings(
-    reports: DataFrame, entries: DataFrame, weather: DataFrame, unique_keys: bool = False
+    reports: DataFrame,
+    entries: DataFrame,
+    weather: DataFrame,
+    unique_keys: bool = False,
+    reports_repeat: bool = True,
 ) -> DataFrame:
     """Pair reports and map entries by number, keeping the unmatched of both, and add weather.
 
     Nothing is deduplicated. Pass ``unique_keys`` if each input has one row per key, which spares
-    the search for hot ones. Weather is joined first: the long texts are then shuffled only once,
-    and reports without a position never meet on a null weather key.
+    the search for hot ones, or clear ``reports_repeat`` to spare it for the reports alone. Weather
+    is joined first: the long texts are then shuffled only once, and reports without a position
+    never meet on a null weather key.
     """
     if unique_keys:
         located = lookup(entries, weather, WEATHER_KEY)
@@ -39,21 +53,31 @@ def build_sightings(
     # An entry's number is unique, and repeats only as often as its weather key does.
     multiplied = has_hot_keys(weather, WEATHER_KEY)
     located = join_evenly(entries, weather, WEATHER_KEY, "left", multiplied)
-    return _wide_columns(join_evenly(_by_number(reports), located, ["number"], "full", multiplied))
+    return _wide_columns(_paired(reports, located, reports_repeat, multiplied))
 
 
 def counted_sightings(
-    reports: DataFrame, entries: DataFrame, weather: DataFrame, columns: Collection[str]
+    reports: DataFrame,
+    entries: DataFrame,
+    weather: DataFrame,
+    columns: Collection[str],
+    reports_repeat: bool = True,
+    weather_repeats: bool = True,
 ) -> DataFrame:
     """Some columns of :func:`build_sightings`, each row standing for its number of ``copies``.
 
     Weather rows that agree in these columns are counted before the join, so that a key repeated
-    among both the entries and the weather does not produce every combination.
+    among both the entries and the weather does not produce every combination. Clear
+    ``reports_repeat`` or ``weather_repeats`` for an input with one row per key. Such weather
+    multiplies no row, so it is read only if one of its measures is asked for.
     """
     measures = [name for name in weather.columns if name in columns and name not in WEATHER_KEY]
-    counted = weather.groupBy(*WEATHER_KEY, *measures).count()
-    located = join_evenly(entries, counted, WEATHER_KEY, "left", right_repeats=bool(measures))
-    joined = join_evenly(_by_number(reports), located, ["number"], "full", right_repeats=False)
+    if measures or weather_repeats:
+        counted = weather.groupBy(*WEATHER_KEY, *measures).count()
+        located = join_evenly(entries, counted, WEATHER_KEY, "left", right_repeats=bool(measures))
+    else:
+        located = entries.withColumn("count", F.lit(1).cast("bigint"))
+    joined = _paired(reports, located, reports_repeat, located_repeat=False)
     values = (_PRECEDENCE.get(name, name) for name in columns)
     return joined.selectExpr(*values, "coalesce(count, 1) AS copies")
 

@@ -43,7 +43,7 @@ def ingest_sites(
     """Scrape the sites and publish the merged history. Reports gone from the sites stay in it."""
     scraped = scrape_sites(web, start_urls, f"{warehouse.path}/landing/reports.jsonl", test_mode)
     merged = REPORT_RULE.merge(warehouse.current("report_history"), scraped, arrival="url")
-    return warehouse.publish("report_history", merged)
+    return warehouse.publish("report_history", merged, keyed=True)
 
 
 def merge_report_lines(

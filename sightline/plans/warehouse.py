@@ -75,7 +75,11 @@ def build_checked(
     reports, entries, cache = sources.values()
     weather = materialize(unpack(cache, strict))
     columns = checked_columns(suite.get("reports_enriched", ()))
-    counted = enrich.counted_sightings(reports, entries, weather, columns)
+    reports_repeat = not warehouse.is_keyed("report_history")
+    weather_repeats = not warehouse.is_keyed("weather_cache")
+    counted = enrich.counted_sightings(
+        reports, entries, weather, columns, reports_repeat, weather_repeats
+    )
     results, measured = materialize_measured(
         run_checks(sources | {"weather": weather, "reports_enriched": counted}, suite),
         failed=F.expr("collect_set(if(passed, NULL, table_name))"),
@@ -93,7 +97,8 @@ def build_checked(
         warehouse.publish(name, table)
         return warehouse.expose(name)
 
-    sightings = enrich.build_sightings(reports, entries, publish_unless_blocked("weather", weather))
+    weather = publish_unless_blocked("weather", weather)
+    sightings = enrich.build_sightings(reports, entries, weather, reports_repeat=reports_repeat)
     return Build(checks, publish_unless_blocked("reports_enriched", sightings), passed=not failed)
 
 

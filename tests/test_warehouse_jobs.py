@@ -6,7 +6,9 @@ from datetime import date
 import pytest
 
 from sightline.cli import main
-from sightline.operators.checks import load_checks
+from sightline.operators import skew
+from sightline.operators.checks import NotNull, load_checks
+from sightline.operators.enrich import counted_sightings
 from sightline.operators.quality import run_checks
 from sightline.operators.weather import DAY_KEYS
 from sightline.plans.refresh import run_refresh
@@ -18,7 +20,7 @@ from sightline.plans.warehouse import (
 )
 from sightline.queries.inputs import RUN_DATE, recorded_weather, recorded_web
 from sightline.queries.warehouse import full_run
-from sightline.schemas import SIGHTINGS
+from sightline.schemas import SIGHTINGS, WEATHER_KEY
 from sightline.sources.csv_files import read_csv, write_csv
 from sightline.sources.data_folder import DataFolder
 from sightline.sources.tables import load, table_path
@@ -107,6 +109,65 @@ def test_checking_does_not_multiply_out_a_key_that_repeats_on_both_sides(spark,
     assert dict(rows_of(wide, "check_name", "failures")) == {"not_null": 0, "unique": 100_000}
 
 
+@pytest.fixture
+def searched_keys(monkeypatch):
+    """The key columns of every search for hot keys, each of which is a scan."""
+    searched, search = [], skew.hot_keys
+
+    def noting(frame, keys):
+        searched.append(list(keys))
+        return search(frame, keys)
+
+    monkeypatch.setattr(skew, "hot_keys", noting)
+    return searched
+
+
+def test_a_refresh_searches_each_side_of_the_weather_join_once_and_merged_reports_never(
+    spark, rough_tables, as_if_large, searched_keys
+):
+    full_run(spark, rough_tables)
+    assert searched_keys.count(WEATHER_KEY) == 2
+    assert ["number"] not in searched_keys
+
+
+def test_counting_wide_rows_does_not_read_weather_with_one_row_per_key(spark, tmp_path):
+    write_table(tmp_path, "weather", [{"hexid": CELL, "timestamp": NOON}])
+    reports = table(spark, "report_history", [report(1)])
+    entries = table(spark, "geocoded_history", [entry(2)])
+    weather = load(spark, tmp_path, "weather")
+    counted = counted_sightings(reports, entries, weather, ["number"], weather_repeats=False)
+    assert counted.inputFiles() == []
+    assert_same_rows(counted, [(1, 1), (2, 1)])
+
+
+@pytest.mark.parametrize("more_checks", [[], [NotNull("humidity")]])
+def test_keyed_sources_give_the_same_checks_and_rows(spark, tmp_path, more_checks):
+    suite = load_checks()
+    suite["reports_enriched"] += more_checks
+    sources = {
+        "report_history": [report(1), report(2, observed=""), report(None)],
+        "geocoded_history": [entry(1), entry(1), entry(3, hexid=None), entry(None)],
+        "weather_cache": [answer(), answer(None), answer("failed") | {"data": None}],
+    }
+
+    def build(keyed):
+        warehouse = DataFolder(spark, tmp_path / str(keyed))
+        for name, rows in sources.items():
+            warehouse.publish(name, table(spark, name, rows), keyed and name != "geocoded_history")
+        return build_checked(spark, warehouse.path, suite)
+
+    keyed, plain = build(True), build(False)
+    assert_same_rows(keyed.checks, rows_of(plain.checks))
+    assert_same_rows(keyed.sightings, rows_of(plain.sightings))
+
+
+def test_repeats_edited_into_a_keyed_source_reach_the_wide_checks(spark, warehouse):
+    warehouse.publish("weather_cache", table(spark, "weather_cache", [answer()]), keyed=True)
+    put_sources(warehouse, geocoded_history=[entry(1)], weather_cache=[answer(), answer()])
+    wide = build_checked(spark, warehouse.path).checks.where("table_name = 'reports_enriched'")
+    assert dict(rows_of(wide, "check_name", "failures")) == {"not_null": 0, "unique": 1}
+
+
 def test_empty_tables_pass_every_check(spark, warehouse):
     build = build_checked(spark, warehouse.path)
     assert build.passed
