@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.operators.skew import has_hot_keys, join_evenly, lookup
+from sightline.operators.skew import has_hot_keys, join_evenly, lookup, reduce_wanted
 from sightline.operators.weather import standing_answers, unpack
 from sightline.schemas import SIGHTINGS, WEATHER_KEY
 
@@ -82,10 +82,10 @@ def counted_sightings(
     return joined.selectExpr(*values, "coalesce(count, 1) AS copies")
 
 
-def weather_of(cache: DataFrame, entries: DataFrame) -> DataFrame:
+def weather_of(cache: DataFrame, entries: DataFrame, filter_first: bool = False) -> DataFrame:
     """The standing weather of the entries' keys; other payloads are not parsed."""
     wanted = entries.select(*WEATHER_KEY).distinct()
-    return unpack(standing_answers(lookup(cache, wanted, WEATHER_KEY, "semi")))
+    return unpack(reduce_wanted(cache, wanted, standing_answers, filter_first))
 
 
 def enrich_entries(entries: DataFrame, reports: DataFrame, weather: DataFrame) -> DataFrame:
@@ -97,9 +97,8 @@ def enrich_entries(entries: DataFrame, reports: DataFrame, weather: DataFrame) -
 def changed_rows(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The ``fresh`` wide rows that are an ``insert`` into, or an ``update`` of, ``stored``."""
     row = F.struct(*SIGHTINGS.names)
-    affected = stored.join(fresh.select("number"), "number", "semi")
     return (
-        fresh.join(affected.select("number", row.alias("before")), "number", "left")
+        fresh.join(stored.select("number", row.alias("before")), "number", "left")
         .where(~row.eqNullSafe(F.col("before")))
         .selectExpr("if(before IS NULL, 'insert', 'update') AS change", *SIGHTINGS.names)
     )

@@ -5,14 +5,14 @@ a full outer join. Most joins here follow a deduplication on the same key, so ho
 on a sample of the key columns and salted. Without hot keys the plan is the plain join.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.sources.scratch import materialize_counted
-from sightline.sources.sizes import input_bytes, input_rows
+from sightline.sources.sizes import input_bytes, input_rows, is_auto_broadcast
 
 HOT_KEY_ROWS_SETTING = "spark.sightline.hotKeyRows"
 
@@ -140,3 +140,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     if input_bytes(table) < _SCAN_SPLIT_BYTES and _has_few_rows(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return join_evenly(rows, table, keys, how, right_repeats=False)
+
+
+def reduce_wanted(
+    rows: DataFrame,
+    wanted: DataFrame,
+    one_per_key: Callable[[DataFrame], DataFrame],
+    filter_first: bool = False,
+) -> DataFrame:
+    """``one_per_key`` of the ``rows`` whose key is in ``wanted``, a table of distinct keys.
+
+    Keys that can be broadcast filter the rows before the shuffle. Otherwise all rows are shuffled
+    anyway, so they are reduced first: the join shares that shuffle and has no hot keys to look for.
+    That sorts each input split whole; ``filter_first`` spares this memory at the cost of a scan.
+    """
+    is_small = input_bytes(wanted) < _SCAN_SPLIT_BYTES and _has_few_rows(wanted)
+    if filter_first or is_small or is_auto_broadcast(wanted):
+        return one_per_key(lookup(rows, wanted, wanted.columns, "semi"))
+    # The optimizer would move a semi join back ahead of the reduction.
+    return one_per_key(rows).join(wanted, wanted.columns)

@@ -12,7 +12,7 @@ from sightline.operators.checks import CheckSuite, checked_columns, load_checks
 from sightline.operators.merge import MAP_RULE, REPORT_RULE, WEATHER_RULE
 from sightline.operators.quality import run_checks
 from sightline.operators.records import accepted_lines
-from sightline.operators.skew import lookup
+from sightline.operators.skew import reduce_wanted
 from sightline.operators.weather import (
     payload_problems,
     standing_answers,
@@ -137,27 +137,32 @@ def update_sightings(warehouse: DataFolder, lines: DataFrame, new_entries: DataF
     have taken in all earlier batches.
     """
     history, entries, cache = map(warehouse.current, SOURCE_TABLES)
+    same_number = F.col("number") == F.col("report_number")
+    # Only a run that builds the stored table needs the memory to reduce whole sources.
+    is_stored = warehouse.is_keyed("reports_enriched")
 
     def stored_sightings() -> DataFrame:
-        if warehouse.is_keyed("reports_enriched"):
+        if is_stored:
             return warehouse.current("reports_enriched")
         reports = REPORT_RULE.reduce(history.where("report_number IS NOT NULL"))
         weather = unpack(standing_answers(cache))
         sightings = enrich.build_sightings(reports, entries, weather, unique_keys=True)
         return warehouse.publish("reports_enriched", sightings, keyed=True)
 
-    def fresh_sightings() -> DataFrame:
+    def touched_and_fresh() -> tuple[DataFrame, DataFrame]:
         new_reports = materialize(accepted_lines(lines).where("report_number IS NOT NULL"))
-        numbers = new_entries.select("number").union(new_reports.select("report_number"))
+        numbers = new_reports.select("report_number").union(new_entries.select("number"))
         touched = materialize(numbers.distinct())
-        old_reports = lookup(history, touched.toDF("report_number"), ["report_number"], "semi")
-        reports = REPORT_RULE.merge(old_reports, new_reports, arrival="line_id")
-        located = materialize(MAP_RULE.merge(entries.join(touched, "number", "semi"), new_entries))
-        weather = enrich.weather_of(cache, located)
-        return materialize(enrich.build_sightings(reports, located, weather, unique_keys=True))
-
-    stored, fresh = together(warehouse.spark, stored_sightings, fresh_sightings)
-    changes = warehouse.publish("sighting_changes", enrich.changed_rows(stored, fresh))
+        merge_reports = partial(REPORT_RULE.merge, new=new_reports, arrival="line_id")
+        reports = reduce_wanted(history, touched, merge_reports, filter_first=is_stored)
+        old_entries = entries.join(touched, same_number, "semi")
+        located = materialize(MAP_RULE.merge(old_entries, new_entries))
+        weather = enrich.weather_of(cache, located, filter_first=is_stored)
+        return touched, enrich.build_sightings(reports, located, weather, unique_keys=True)
+
+    stored, (touched, fresh) = together(warehouse.spark, stored_sightings, touched_and_fresh)
+    affected = stored.join(touched, same_number, "semi")
+    changes = warehouse.publish("sighting_changes", enrich.changed_rows(affected, fresh))
     if not changes.isEmpty():
         warehouse.amend("reports_enriched", changes.drop("change"))
     return changes

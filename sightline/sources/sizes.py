@@ -22,6 +22,12 @@ def input_bytes(frame: DataFrame) -> int:
     return sum(int(leaf.computeStats().sizeInBytes()) for leaf in _inputs(frame))
 
 
+def is_auto_broadcast(frame: DataFrame) -> bool:
+    """Whether the planner takes ``frame`` to be small enough to broadcast it without a hint."""
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
 @lru_cache(256)
 def _parquet_rows(spark: SparkSession, files: tuple[str, ...], stored_bytes: int) -> int:
     """The rows that the footers declare. The size tells rewritten files from remembered ones."""

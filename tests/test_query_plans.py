@@ -4,14 +4,17 @@ import re
 
 import pytest
 
+from sightline.operators.enrich import changed_rows
 from sightline.operators.key_index import KeyIndex
 from sightline.operators.merge import MAP_RULE
 from sightline.operators.records import accepted_lines, sort_lines
+from sightline.operators.skew import HOT_KEY_ROWS_SETTING, reduce_wanted
 from sightline.plans.reports import scrape_sites
 from sightline.queries import insights, pages, quality, weather
 from sightline.queries.inputs import recorded_web
 from sightline.sources.tables import load
 from sightline.sources.web import RecordedWeb
+from tests.support import write_table
 
 
 @pytest.fixture
@@ -31,6 +34,32 @@ def test_a_merge_shuffles_once_and_reduces_each_key_before(spark, given_tables,
     assert re.search("WindowGroupLimit .* Partial", before_shuffle)
 
 
+def wanted_entries(spark, tables):
+    wanted = load(spark, tables, "geocoded_batches").select("number").distinct()
+    return reduce_wanted(load(spark, tables, "geocoded_history"), wanted, MAP_RULE.reduce)
+
+
+@pytest.mark.parametrize(
+    "setting", [{HOT_KEY_ROWS_SETTING: "8"}, {"spark.sql.autoBroadcastJoinThreshold": "-1"}]
+)
+def test_few_wanted_keys_filter_the_rows_first(spark, given_tables, configure, plan_of, setting):
+    configure(setting)
+    _, before_shuffle = re.split("Limit .* Partial", plan_of(wanted_entries(spark, given_tables)))
+    assert "BroadcastHashJoin" in before_shuffle
+
+
+def test_many_wanted_keys_share_the_reducing_shuffle(spark, given_tables, as_if_large, plan_of):
+    plan = plan_of(wanted_entries(spark, given_tables))
+    assert plan.count("Exchange") == 2
+    assert re.search(r"(?s)SortMergeJoin.*WindowGroupLimit [^\n]* Partial", plan)
+
+
+def test_a_comparison_of_wide_rows_scans_each_side_once(spark, tmp_path, plan_of):
+    write_table(tmp_path, "reports_enriched", [{"number": 1}])
+    stored, fresh = (load(spark, tmp_path, "reports_enriched") for _ in range(2))
+    assert plan_of(changed_rows(stored, fresh)).count("FileScan") == 2
+
+
 def test_a_line_is_parsed_once_although_its_fields_are_filtered(spark, given_tables, plan_of):
     plan = plan_of(accepted_lines(load(spark, given_tables, "scraped_lines")))
     assert plan.count("from_json") == 1

@@ -259,6 +259,46 @@ def test_updates_keep_one_row_per_number_and_do_not_rewrite_the_table(spark, war
         assert warehouse.versions("reports_enriched").numbers() == [0, 1]
 
 
+def test_a_large_update_searches_the_sources_for_hot_keys_only_if_it_filters_them_first(
+    spark, warehouse, as_if_large, searched_keys
+):
+    put_sources(warehouse, report_history=[report(1)] * 20, weather_cache=[answer()] * 20)
+    batch = table(spark, "geocoded_batches", map(entry, range(10)))
+    changes = update_sightings(warehouse, table(spark, "scraped_lines", []), batch)
+    assert_same_rows(changes.select("number", "humidity"), [(n, 1.0) for n in range(10)])
+    # The one search is that of the batch's own entries.
+    assert searched_keys == [WEATHER_KEY]
+
+    assert update_sightings(warehouse, table(spark, "scraped_lines", []), batch).isEmpty()
+    assert searched_keys[1:] == [["report_number"], WEATHER_KEY, WEATHER_KEY]
+
+
+def test_an_update_with_null_keys_and_repeated_rows(spark, warehouse, any_size):
+    put_sources(
+        warehouse,
+        report_history=[*map(report, (None, None, 1, 1, 2, 3, 50)), report(2, observed="")],
+        geocoded_history=[entry(1), entry(3), entry(51)],
+        weather_cache=[
+            *(answer(), answer(), answer(None, humidity=2)),
+            answer("failed") | {"data": None},
+            answer("failed") | {"date_pulled": date(2024, 2, 1)},
+        ],
+    )
+    # Made-up lines, one of them cut short on purpose.
+    texts = ['{"report_number": 4}', '{"report_number": 4}', '{"observed": "x"}', '{"report_n']
+    lines = table(spark, "scraped_lines", ({"line_id": n, "line": t} for n, t in enumerate(texts)))
+    batch = [entry(1), entry(1), entry(2, hexid=None), entry(3, hexid="failed"), entry(None)]
+    batch += map(entry, range(10, 20))
+    changes = update_sightings(warehouse, lines, table(spark, "geocoded_batches", batch))
+    assert_same_rows(
+        changes.select("change", "number", "observed", "humidity"),
+        [
+            *[("update", 2, "", None), ("update", 3, None, None), ("insert", 4, None, None)],
+            *[("insert", number, None, 1.0) for number in (None, *range(10, 20))],
+        ],
+    )
+
+
 class Unusable:
     """Stands in for a web or a weather service that fails whenever it is used."""
 
