crawl_levels: parse only the links that the walk follows

Symptom: Listing the visited URLs cost as much parsing as a whole scrape, 2,009 CPU seconds a GB.
Evidence: The parsing stage took 26 of 36 task seconds. It built an element tree and a JSON report for every page, although the visit log reads no report and about 3 % of the pages have a link to follow.
Fix: A crawl can now be asked to leave out the report records. A Spark expression then blanks each page that cannot have the classes of any link selector, before it is shuffled or sent to Python. Pages that spell a class with entities are still parsed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1028 -> 589 s, shuffle 0.38 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.35 GB, longest task 61 -> 21 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3483 -> 1371 s, shuffle 2.48 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 2.18 GB, longest task 149 -> 38 s, peak JVM execution memory of a task 344 -> 235 MB; with hot keys, at 1 GB of input CPU 1049 -> 479 s, shuffle 0.38 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.35 GB, longest task 63 -> 16 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -51,13 +51,17 @@ def _screened(web: Web, urls: DataFrame) -> DataFrame:
     return materialize(with_permission(urls, web.robots(urls)))
 
 
-def crawl(web: Web, start_urls: DataFrame, hops: Sequence[Hop] = FULL_CRAWL) -> list[Level]:
+def crawl(
+    web: Web, start_urls: DataFrame, hops: Sequence[Hop] = FULL_CRAWL, with_records: bool = True
+) -> list[Level]:
     """Visit the start URLs and follow the hops; no link is requested twice or against its rules.
 
-    Each page is parsed once. Raises ``ConnectionError`` if no live start page can be read.
+    Each page is parsed once. Clear ``with_records`` if the pages' reports are not needed: only
+    pages that may lead on are parsed then. Raises ``ConnectionError`` if no live start page can
+    be read.
     """
     selectors = sorted({hop.selector for hop in hops})
-    parse = partial(parse_fetches, selectors=selectors)
+    parse = partial(parse_fetches, selectors=selectors, with_records=with_records)
     is_partial = any(hop.take is not None for hop in hops)
     read = (lambda urls: materialize(parse(web.fetch(urls)))) if is_partial else web.reader(parse)
     levels: list[Level] = []

@@ -5,6 +5,8 @@ Python only finds the nodes of a page; everything that gives them meaning is a S
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_, or_
 from xml.etree.ElementTree import Element
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +29,10 @@ _LABEL_CLASS = "field"
 
 LINK_KINDS = {"listing": LISTING_LINKS, "report": REPORT_LINKS, "other": "a"}
 
+# A class attribute whose value may be spelled with entities. An unquoted value that runs into an
+# equals sign counts too, so that the search stays linear.
+_ENCODED_CLASS = r"""(?i)class\s*+=\s*+(?:"[^"&]*+&|'[^'&]*+&|(?!["'])[^\s&=]*+[&=])"""
+
 _HEADER_COLUMNS = ("report_number", "report_class", "pulled_datetime")
 _SAYS_ANYTHING = (
     "exists(map_values(fields), value -> value != '')"
@@ -166,21 +172,40 @@ def _json_record() -> Column:
     return F.to_json(F.map_concat(labelled, stamped))
 
 
-def parse_fetches(fetches: DataFrame, selectors: Sequence[str]) -> DataFrame:
+def _may_match(html: Column, selectors: Sequence[str]) -> Column:
+    """False only if each of the selectors asks for a class that the page cannot have."""
+
+    def names_its_classes(selector: str) -> Column:
+        return reduce(and_, (html.contains(step.partition(".")[2]) for step in selector.split()))
+
+    return reduce(or_, [*map(names_its_classes, selectors), html.rlike(_ENCODED_CLASS)])
+
+
+def parse_fetches(
+    fetches: DataFrame, selectors: Sequence[str], with_records: bool = True
+) -> DataFrame:
     """Replace ``html`` by all that a crawl needs of it, from one parse.
 
     ``hrefs`` lists each selector's links, and ``record`` is the page's report as JSON. Both are
-    null without a page, and the latter also if the page says nothing.
+    null without a page, and the latter also if the page says nothing. Clear ``with_records`` to
+    get ``hrefs`` alone; a page that no selector can match then counts as none and is not parsed.
     """
 
+    def hrefs(root: Element) -> list[list[str]]:
+        matches = (select(root, selector) for selector in selectors)
+        return [[link.get("href") for link in links if "href" in link.attrib] for links in matches]
+
     def parse(html: str) -> tuple:
-        root, hrefs = html_tree(html), []
-        for selector in selectors:
-            links = (link.get("href") for link in select(root, selector))
-            hrefs.append([href for href in links if href is not None])
-        return hrefs, _report_nodes(root)
+        root = html_tree(html)
+        return hrefs(root), _report_nodes(root)
 
     pages = fetches.withColumn("html", F.expr("if(status = 200, html, NULL)"))
+    if not with_records:
+        body = F.col("html")
+        linking = pages.withColumn("html", F.when(_may_match(body, selectors), body))
+        return parse_column(
+            linking, "html", lambda html: hrefs(html_tree(html)), "hrefs", "array<array<string>>"
+        )
     page_type = f"struct<hrefs:array<array<string>>, nodes:{_NODES_TYPE}>"
     parsed = parse_column(pages, "html", parse, "page", page_type).select("*", "page.*")
     record = F.when(F.expr(_SAYS_ANYTHING), _json_record()).alias("record")

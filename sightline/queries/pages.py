@@ -32,7 +32,7 @@ def parse_report_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def crawl_levels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What a crawl from the index pages finds at each URL that it meets."""
     web = recorded_web(spark, sf_dir)
-    return crawl.visit_log(crawl.crawl(web, web.index_urls()))
+    return crawl.visit_log(crawl.crawl(web, web.index_urls(), with_records=False))
 
 
 def polite_fetch(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -56,6 +56,44 @@ def test_labeled_fields(spark):
     assert found == FIELDS
 
 
+def crawl_links(spark, answers, with_records):
+    """Per ``(status, html)``, the listing links and the report links."""
+    rows = [(n, NOON, "http://a.example/", *answer) for n, answer in enumerate(answers)]
+    schema = "n int, fetched_at timestamp_ntz, url string, status int, html string"
+    selectors = [pages.LISTING_LINKS, pages.REPORT_LINKS]
+    parsed = pages.parse_fetches(spark.createDataFrame(rows, schema), selectors, with_records)
+    return [hrefs for _, hrefs in sorted(rows_of(parsed, "n", "hrefs"))]
+
+
+@pytest.mark.parametrize("with_records", [True, False])
+def test_links_are_found_however_their_classes_are_spelled(spark, with_records):
+    spellings = [
+        "class=reportcaption",
+        'class="wide&#32;reportcaption"',
+        'class="a>b report&#99;aption"',
+        "CLASS\n=\t'&#x72;eportcaption'",
+        "class=&#114;eportcaption",
+        "class=report&#1;caption",
+        "class=a='>'&#32;report&#99;aption",
+        'class="unclosed&Tab;report&#99;aption',
+    ]
+    bodies = [f"<span {spelling}><a name=top></a><a href=r></a><a href>" for spelling in spellings]
+    bodies.append("<table class=countytbl><tr><td class='&#99;&#115;'><a href=s>")
+    found = crawl_links(spark, [(200, html) for html in bodies], with_records)
+    assert found == [[[], ["r", ""]]] * len(spellings) + [[["s"], []]]
+
+
+def test_pages_that_cannot_lead_on_are_not_parsed_for_links(spark):
+    answers = [
+        (200, f"<p>{X} It&#39;s <a href='c?a=1&amp;b=2'>here</a>"),
+        (200, "<table class=countytbl><tr><td><a href=s>"),
+        (404, "<span class=reportcaption><a href=r>"),
+        (None, "<span class=reportcaption><a href=r>"),
+        *[(200, ""), (200, None)],
+    ]
+    assert crawl_links(spark, answers, with_records=False) == [None] * len(answers)
+
+
 def test_headers_and_empty_records(spark):
     number = '<span class="x reportheader">{}</span>'
     kind = "<span class=reportclassification>{}</span>"

@@ -105,6 +105,12 @@ def test_a_crawl_reads_each_recorded_page_once(spark, given_tables, tmp_path):
     assert reads.value == fetches.count()
 
 
+def test_a_crawl_for_its_visit_log_builds_no_report_records(spark, given_tables):
+    stored = pages.crawl_levels(spark, given_tables).inputFiles()
+    columns = spark.read.parquet(*stored, mergeSchema=True).columns
+    assert "hrefs" in columns and "record" not in columns
+
+
 def test_accepted_and_rejected_lines_come_from_one_pass(spark, given_tables):
     counted, reads = counting(spark, load(spark, given_tables, "scraped_lines"))
     assert sum(part.count() for part in sort_lines(counted)) == reads.value > 0
